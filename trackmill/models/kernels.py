@@ -1,0 +1,59 @@
+"""The few NumPy routines that run inside tasks, on one Arrow batch or block of rows at a time."""
+
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# These functions travel with the tasks that call them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """A non-empty column of equally long arrays, with one row per array."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def poisson_weights(keys: np.ndarray, draws: int) -> np.ndarray:
+    """For each 64-bit key, ``draws`` Poisson(1) numbers that depend on nothing but the key."""
+    # The increment, shifts and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+    counters = np.arange(1, math.ceil(draws / 4) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = keys.astype(np.uint64)[:, None] + counters
+    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    bits ^= bits >> np.uint64(31)
+    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+    count_at = np.searchsorted(cumulative, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+    return count_at[bits.view(np.uint16)[:, :draws]].astype(np.float64)
+
+
+def nearest(queries: np.ndarray, points: np.ndarray, k: int, same: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the indexes of and exact distances to its ``k`` nearest points, or all if fewer.
+
+    With ``same`` the queries are the points themselves, and none is its own neighbour.
+    """
+    origin = points[len(points) // 2]
+    shifted = points - origin
+    # Squared distance less the query's own squared length, which does not affect its order.
+    closeness = (-2 * (queries - origin)) @ shifted.T
+    closeness += (shifted**2).sum(axis=1)
+    if same:
+        np.fill_diagonal(closeness, np.inf)
+    chosen = np.empty((len(queries), min(k, len(points) - same)), dtype=np.int64)
+    for column in chosen.T:
+        column[:] = closeness.argmin(axis=1)
+        closeness[np.arange(len(queries)), column] = np.inf
+    # Summed axis by axis, so that a pair gets bit for bit the same distance wherever it is found.
+    squares = sum((queries[:, [axis]] - points[chosen, axis]) ** 2 for axis in range(points.shape[1]))
+    return chosen, np.sqrt(squares)
+
+
+def z_order(points: np.ndarray, rotation: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each point's place on a Z-order curve through a rotated grid. ``cuts`` has each axis's grid lines."""
+    width, bits = len(cuts), cuts.shape[1].bit_length()
+    cells = np.arange(1 << bits, dtype=np.int64)
+    spaced = sum(((cells >> bit) & 1) << (bit * width) for bit in range(bits))
+    rotated = points @ rotation
+    return sum(spaced[np.searchsorted(cuts[axis], rotated[:, axis])] << axis for axis in range(width))
