@@ -27,7 +27,7 @@ def run(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """
     filtered = drop_quoted_comma_lines(data_lines(read_export(spark, source)))
     text_sink(filtered, f"{output}/filtered", EXPORT_HEADER)
-    rows = materialize(typed_rows(spread(read_export(spark, f"{output}/filtered"), "line_id")))
+    rows = materialize(typed_rows(spread(read_export(spark, f"{output}/filtered", crlf=False), "line_id")))
     tracks = project_columns(rows)
     write_note(spark, f"{output}/schema.txt", tracks.schema.treeString())
     preview = project_columns(rows.orderBy("line_id").limit(PREVIEW_ROWS))

@@ -51,6 +51,11 @@ def means(measures: tuple[str, ...] = FEATURES) -> str:
     return ", ".join(f"avg({finite(name)}) AS avg_{name}" for name in measures)
 
 
+def with_null_row(source: str) -> str:
+    """The source and a row of nulls, so that every measure has a group even if the source is empty."""
+    return f"(FROM {source} UNION ALL BY NAME SELECT NULL AS popularity)"
+
+
 def stacked(source: str, measures: tuple[str, ...], keep: str = "NULL AS nothing") -> str:
     """One row per source row and ``measure``, with its finite ``value``."""
     selects = (f"SELECT {keep}, '{name}' AS measure, {finite(name)} AS value FROM {source}" for name in measures)

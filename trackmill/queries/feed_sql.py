@@ -63,7 +63,7 @@ FEED_ARTIST_SUMMARY = f"WITH {_FEED} {sql.artist_summary(sql.gated('fetches'))}"
 
 FEED_FEATURE_REGRESSIONS = f"""
 WITH {_FEED}, cleaned AS (FROM fetches WHERE {sql.IS_CLEAN})
-SELECT * EXCLUDE (covariance) FROM {sql.line_fits(sql.feature_pairs("cleaned"), "feature")}
+SELECT * EXCLUDE (covariance) FROM {sql.line_fits(sql.feature_pairs(sql.with_null_row("cleaned")), "feature")}
 """
 
 HUB_ARRIVALS = f"""

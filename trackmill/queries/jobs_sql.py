@@ -13,7 +13,7 @@ kpis AS (
 per_artist AS (SELECT * RENAME (artist AS item) FROM ({sql.artist_stats("cleaned")})),
 fits AS (
     SELECT feature AS item, pearson_corr, slope, intercept, r2
-    FROM {sql.line_fits(sql.feature_pairs("cleaned"), "feature")})
+    FROM {sql.line_fits(sql.feature_pairs(sql.with_null_row("cleaned")), "feature")})
 SELECT 'kpis' AS output, * FROM kpis UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE item)))
 UNION ALL
 SELECT 'per_artist', * FROM per_artist UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE item)))

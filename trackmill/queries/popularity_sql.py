@@ -4,7 +4,7 @@ from trackmill.queries import common_sql as sql
 from trackmill.queries.common_sql import CATALOGUE
 from trackmill.schema import FEATURES
 
-_PAIRS = sql.feature_pairs("cleaned")
+_PAIRS = sql.feature_pairs(sql.with_null_row("cleaned"))
 _FITS = sql.line_fits(_PAIRS, "feature")
 
 POPULARITY_BUCKET_KPIS = f"""
@@ -48,10 +48,10 @@ SELECT * EXCLUDE (covariance) FROM {sql.line_fits(sql.feature_pairs("listed", "g
 
 FEATURE_CORRELATION_MATRIX = f"""
 WITH {CATALOGUE},
-cells AS {sql.stacked("cleaned", (*FEATURES, "popularity"), "row_idx")},
+cells AS {sql.stacked(sql.with_null_row("cleaned"), (*FEATURES, "popularity"), "row_idx")},
 pairs AS (
     SELECT a.measure AS variable_a, b.measure AS variable_b, a.value AS x, b.value AS y
-    FROM cells a JOIN cells b ON a.row_idx = b.row_idx AND a.measure < b.measure)
+    FROM cells a JOIN cells b ON a.row_idx IS NOT DISTINCT FROM b.row_idx AND a.measure < b.measure)
 SELECT variable_a, variable_b, n, covariance, pearson_corr FROM {sql.line_fits("pairs", "variable_a, variable_b")}
 """
 

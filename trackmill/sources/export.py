@@ -13,20 +13,23 @@ MAX_BROADCAST_SPLITS = 1_000_000
 LINES_PER_FILE = 500_000
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, crlf: bool = True) -> DataFrame:
     """Read all text files under a path as (line_id, file_name, line_no, line).
 
-    Files are taken in name order, lines may end in LF or CRLF, and blank lines are kept. A large file
-    is read by many tasks; each numbers its own split and is then told how many lines come before it.
-    The text is read once and kept in a scratch table, because a second scan may be split differently.
+    Files are taken in name order and blank lines are kept. Lines end in LF or, unless ``crlf`` is off, in
+    CRLF. A large file is read by many tasks; each numbers its own split and is then told how many lines
+    come before it. The text is read once and kept in a scratch table, because a second scan may be split
+    differently.
     """
-    text = F.col("value")
+    line = F.col("value")
+    if crlf:
+        line = F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
     scanned = materialize(
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("scan_id"),
-            F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+            line.alias("line"),
         )
     )
     return scanned.join(_split_offsets(scanned), ["file_name", "split_start"]).select(
