@@ -1,6 +1,8 @@
-"""Strict reading of numbers and booleans. Nothing here raises, whether or not ANSI mode is on."""
+"""Strict reading of numbers and booleans. Nothing here raises, whether or not ANSI mode is on.
 
-import math
+These take column names and are written as SQL text. They are applied to dozens of columns at a time, and
+one parsed expression costs one call to the JVM where the same tree of Column operations costs many.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,39 +14,48 @@ WHOLE_NUMBER = r"\A[ \t]*+[+-]?[0-9]++[ \t]*+\z"
 BOOLEAN = r"(?i)\A[ \t]*+(?:true|false)[ \t]*+\z"
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN, which Spark orders above infinity, and for infinities; null for null."""
-    return F.abs(value.cast("double")) < math.inf
+def sql_double(value: float) -> str:
+    """A number as a SQL literal that reads back exactly."""
+    return f"double('{float(value)!r}')"
 
 
-def finite(value: Column) -> Column:
-    """The value as a double, with NaN and infinities made null."""
-    number = value.cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+def all_finite(*columns: str) -> Column:
+    """True if none of the numeric columns is null, NaN or infinite."""
+    return F.expr(" AND ".join(_is_finite(f"double(`{column}`)") for column in columns))
 
 
-def parse_number(text: Column) -> Column:
-    """The finite number that the text spells in decimal or exponent notation, else null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(NUMBER) & (F.abs(number) < math.inf), number)
+def finite(column: str) -> Column:
+    """A numeric column as a double, with NaN and infinities made null."""
+    number = f"double(`{column}`)"
+    return F.expr(f"IF({_is_finite(number)}, {number}, NULL)")
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
-    """Read a text field as the given type; null if it is empty or does not fit."""
+def parse_number(column: str) -> Column:
+    """The finite number that a text column spells in decimal or exponent notation, else null."""
+    number = f"try_cast(`{column}` AS double)"
+    return F.expr(f"IF(`{column}` RLIKE r'{NUMBER}' AND {_is_finite(number)}, {number}, NULL)")
+
+
+def parse_as(column: str, data_type: DataType) -> Column:
+    """Read a text column as the given type; null where it is empty or does not fit."""
     if isinstance(data_type, StringType):
-        return F.nullif(text, F.lit(""))
+        return F.expr(f"nullif(`{column}`, '')")
     if isinstance(data_type, DoubleType):
-        return parse_number(text)
-    if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(data_type.simpleString()))
-    if isinstance(data_type, BooleanType):
-        return F.when(text.rlike(BOOLEAN), text.try_cast("boolean"))
-    raise TypeError(f"cannot read a text field as {data_type.simpleString()}")
+        return parse_number(column)
+    if not isinstance(data_type, (IntegralType, BooleanType)):
+        raise TypeError(f"cannot read a text field as {data_type.simpleString()}")
+    pattern = BOOLEAN if isinstance(data_type, BooleanType) else WHOLE_NUMBER
+    return F.expr(f"IF(`{column}` RLIKE r'{pattern}', try_cast(`{column}` AS {data_type.simpleString()}), NULL)")
 
 
-def uniform_hash(seed: int, *keys: Column | str) -> Column:
-    """A pseudo-random double in [0, 1) fixed by the seed and keys.
+def uniform_hash(seed: int, *keys: str) -> Column:
+    """A pseudo-random double in [0, 1) fixed by the seed and the key columns.
 
     Unlike ``rand``, it is the same however the rows are split and however often a task is retried.
     """
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
+
+
+def _is_finite(number: str) -> str:
+    # Spark orders NaN above infinity, so one comparison rules out both.
+    return f"abs({number}) < double('inf')"

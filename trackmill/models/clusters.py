@@ -1,17 +1,15 @@
 """Clusters of tracks that sound alike, by k-means on the standardised features."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.concurrency import run_together
-from trackmill.models.inputs import Scaling, sql_double
+from trackmill.models.inputs import Scaling
 from trackmill.operators.sampling import SEED
 from trackmill.operators.segments import count_and_means
 from trackmill.schema import FEATURES
@@ -22,9 +20,11 @@ CLUSTERS = 8
 RESTARTS = 3
 
 # k-means stops when no centre moves by more than this many standard deviations.
-TOLERANCE = 0.01
+TOLERANCE = 0.02
 MAX_ITERATIONS = 100
 
+AXES = range(len(FEATURES))
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -38,65 +38,54 @@ class Clustering:
 
 def cluster_tracks(tracks: DataFrame, k: int = CLUSTERS, restarts: int = RESTARTS, seed: int = SEED) -> Clustering:
     """Cluster complete tracks. Clusters are numbered from 0 by size, and a centre is the mean of its tracks."""
-    spark = tracks.sparkSession
     tracks, measured = materialize_measured(tracks, n=F.count("*"))
     scaling = Scaling.fit(tracks)
-    points = tracks.withColumn("point", F.array(*scaling.standardised()))
-    seeds = _best_kmeans(points, k, restarts, seed) if measured["n"] else [np.zeros(len(FEATURES))]
-    seeds, groups = _fill_unused(points, seeds, k)
-
-    # One row per cluster.
-    rows = [(group.nearest, number, group.centre) for number, group in enumerate(groups)]
-    centres = small_table(spark, rows, "nearest int, cluster int, centre array<double>")
-    placed = points.withColumn("nearest", _closest(seeds)["index"]).join(F.broadcast(centres), "nearest")
-    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(FEATURES)))
+    points = tracks.withColumn("point", scaling.standardised())
+    grouped = _best_kmeans(points, k, restarts, seed) if measured["n"] else points.withColumn("group", F.lit(0))
+    grouped, centres = _use_all_groups(grouped, k)
+    placed = grouped.join(centres, "group")
     return Clustering(
-        assignments=placed.select("track_id", "cluster", F.expr(f"sqrt({squares})").alias("distance")),
-        centres=centres.select("cluster", *(F.col("centre")[axis].alias(name) for axis, name in enumerate(FEATURES))),
+        assignments=placed.select("track_id", "cluster", _distance().alias("distance")),
+        centres=centres.selectExpr("cluster", *(f"centre[{axis}] AS {FEATURES[axis]}" for axis in AXES)),
         scaling=scaling,
         profiles=placed.groupBy("cluster").agg(*count_and_means(tracks, ["popularity", *FEATURES])),
     )
 
 
-def _best_kmeans(points: DataFrame, k: int, restarts: int, seed: int) -> list[np.ndarray]:
-    """The centres of the best of several runs, since one run can settle in a poor local optimum."""
-    vectors = points.select(array_to_vector("point").alias("features"))
-    runs = {
-        f"run_{index}": partial(KMeans(k=k, seed=seed + index, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit, vectors)
-        for index in range(restarts)
-    }
+def _best_kmeans(points: DataFrame, k: int, restarts: int, seed: int) -> DataFrame:
+    """Add each point's ``group`` in the best of several runs, since one run can settle in a poor local optimum."""
+    vectors = points.withColumn("features", array_to_vector("point"))
+    learner = partial(KMeans, k=k, tol=TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="group")
+    runs = {f"run_{index}": partial(learner(seed=seed + index).fit, vectors) for index in range(restarts)}
     models = run_together(points.sparkSession, **runs).values()
-    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
 
 
-def _fill_unused(points: DataFrame, seeds: Sequence[Sequence[float]], k: int) -> tuple[list, list[Row]]:
-    """Make sure that ``k`` seeds have tracks, if possible, and return the seeds and their groups by size.
+def _use_all_groups(grouped: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Bring the number of groups up to ``k`` if there are that many distinct points, and find their centres.
 
-    k-means can miss a rare point among many copies of others. Each time, the worst-placed point becomes a seed.
+    k-means can miss a rare point among many copies of others. The worst-placed point then gets its own group.
     """
-    seeds, groups = list(seeds), _groups(points, seeds)
-    for _ in range(k):
-        if not 0 < len(groups) < k:
-            break
-        (worst,) = points.agg(F.max(F.struct(_closest(seeds)["square"], "point"))).first()
-        if worst[0] == 0:
+    centres, used = _centres(grouped)
+    for spare in range(k - used):
+        (worst,) = grouped.join(centres, "group").agg(F.max(F.struct(_distance(), "point"))).first()
+        if worst is None or worst[0] == 0:
             break
-        seeds.append(worst.point)
-        groups = _groups(points, seeds)
-    return seeds, groups
+        is_worst = F.col("point") == F.lit(worst.point)
+        grouped = grouped.withColumn("group", F.when(is_worst, k + spare).otherwise(F.col("group")))
+        centres, _ = _centres(grouped)
+    return grouped, centres
 
 
-def _groups(points: DataFrame, seeds: Sequence[Sequence[float]]) -> list[Row]:
-    centre = F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in range(len(FEATURES)))})")
-    grouped = points.groupBy(_closest(seeds)["index"].alias("nearest"))
-    groups = grouped.agg(F.count("*").alias("size"), centre.alias("centre")).collect()
-    return sorted(groups, key=lambda group: (-group.size, group.centre))
+def _centres(grouped: DataFrame) -> tuple[DataFrame, int]:
+    """Each group's ``cluster`` number and ``centre``, ready to be broadcast, and how many groups there are."""
+    centre = F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in AXES)})")
+    groups = grouped.groupBy("group").agg(F.count("*").alias("size"), centre.alias("centre")).collect()
+    groups.sort(key=lambda row: (-row.size, row.centre))
+    rows = [(row.group, number, row.centre) for number, row in enumerate(groups)]
+    table = small_table(grouped.sparkSession, rows, "group int, cluster int, centre array<double>")
+    return F.broadcast(table), len(rows)
 
 
-def _closest(seeds: Sequence[Sequence[float]]) -> Column:
-    """The ``square`` of the distance from ``point`` to its nearest seed, and that seed's ``index``."""
-    options = []
-    for index, seed in enumerate(seeds):
-        square = " + ".join(f"pow(point[{axis}] - {sql_double(value)}, 2)" for axis, value in enumerate(seed))
-        options.append(f"struct({square} AS square, {index} AS index)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
+def _distance() -> Column:
+    return F.expr(f"sqrt({' + '.join(f'pow(point[{axis}] - centre[{axis}], 2)' for axis in AXES)})")

@@ -10,6 +10,9 @@ from pyspark import cloudpickle
 # These functions travel with the tasks that call them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Distances are worked out for this many queries at a time, so that they stay in the processor's cache.
+QUERIES_IN_CACHE = 32
+
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
     """A non-empty column of equally long arrays, with one row per array."""
@@ -35,16 +38,18 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int, same: bool = False)
     With ``same`` the queries are the points themselves, and none is its own neighbour.
     """
     origin = points[len(points) // 2]
-    shifted = points - origin
-    # Squared distance less the query's own squared length, which does not affect its order.
-    closeness = (-2 * (queries - origin)) @ shifted.T
-    closeness += (shifted**2).sum(axis=1)
-    if same:
-        np.fill_diagonal(closeness, np.inf)
+    # The product of these is the squared distance less the query's squared length, which leaves its order alone.
+    left = np.column_stack([-2 * (queries - origin), np.ones(len(queries))])
+    right = np.vstack([(points - origin).T, ((points - origin) ** 2).sum(axis=1)])
     chosen = np.empty((len(queries), min(k, len(points) - same)), dtype=np.int64)
-    for column in chosen.T:
-        column[:] = closeness.argmin(axis=1)
-        closeness[np.arange(len(queries)), column] = np.inf
+    for start in range(0, len(queries), QUERIES_IN_CACHE):
+        closeness = left[start : start + QUERIES_IN_CACHE] @ right
+        rows = np.arange(len(closeness))
+        if same:
+            closeness[rows, start + rows] = np.inf
+        for place in range(chosen.shape[1]):
+            chosen[start + rows, place] = best = closeness.argmin(axis=1)
+            closeness[rows, best] = np.inf
     # Summed axis by axis, so that a pair gets bit for bit the same distance wherever it is found.
     squares = sum((queries[:, [axis]] - points[chosen, axis]) ** 2 for axis in range(points.shape[1]))
     return chosen, np.sqrt(squares)

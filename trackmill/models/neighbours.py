@@ -24,7 +24,7 @@ from trackmill.sources.tables import small_table
 
 NEIGHBOURS = 5
 TARGET_RECALL = 0.95
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 3000
 PROBES = 400
 CURVES_PER_PASS = 4
 MAX_PASSES = 12
@@ -45,7 +45,7 @@ def similar_tracks(
     are true nearest neighbours.
     """
     tracks, measured = materialize_measured(tracks, n=F.count("*"))
-    points = tracks.select("track_id", "popularity", F.array(*Scaling.fit(tracks).standardised()).alias("point"))
+    points = tracks.select("track_id", "popularity", Scaling.fit(tracks).standardised().alias("point"))
     k = min(k, measured["n"] - 1)
     if k < 1:
         schema = "track_id string, rank bigint, similar_id string, distance double, similar_popularity int"
@@ -111,7 +111,7 @@ def _search_along(points: DataFrame, n: int, curves: Sequence[tuple], k: int, bl
 
     spark = points.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    tasks = max(min(tasks, n * len(curves) // (4 * block_rows)), 1)
+    tasks = max(min(tasks, n * len(curves) // (2 * block_rows)), 1)
     # Sorting by the point keeps copies of it together, and the id lets a range cut through them.
     order = ["curve", "place", F.col("point")[0], "track_id"]
     return (

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.concurrency import run_together
+from trackmill.functions.numbers import sql_double
 from trackmill.functions.text import trim_blanks
-from trackmill.models.inputs import Scaling, split_label, sql_double
+from trackmill.models.inputs import Scaling, split_label
 from trackmill.operators.artists import ARTIST_SEPARATOR
 from trackmill.operators.cleaning import cast_numeric, distinct_tracks
 from trackmill.operators.skew import HotKeys
@@ -33,7 +34,7 @@ PRIOR_TRACKS = {"genre": 10, "artist": 5, "album": 3}
 ENCODING_FOLDS = 10
 
 # Standardised features are held within this many deviations, so that one wild value cannot decide a score.
-MAX_DEVIATION = 5.0
+MAX_DEVIATION = 5
 
 GROUP_SCHEMA = "key bigint, n_rows bigint, n bigint, total double, fold_n array<bigint>, fold_total array<double>"
 MODEL_SCHEMA = "logistic boolean, prior double, intercept double, coefficients array<double>"
@@ -88,7 +89,7 @@ class PopularityModel:
         rows = self._with_inputs(tracks, Scaling.load(spark, f"{self.path}/scaling"), model.prior, out_of_fold=False)
         terms = [f"{sql_double(value)} * inputs[{index}]" for index, value in enumerate(model.coefficients)]
         linear = F.expr(" + ".join([sql_double(model.intercept), *terms]))
-        score = 1 / (1 + F.exp(-linear)) if model.logistic else _clip(linear, 0.0, 100.0)
+        score = 1 / (1 + F.exp(-linear)) if model.logistic else F.least(F.greatest(linear, F.lit(0.0)), F.lit(100.0))
         return rows.select(*tracks.columns, score.alias("score"))
 
     def _with_inputs(self, rows: DataFrame, scaling: Scaling, prior: float, out_of_fold: bool) -> DataFrame:
@@ -104,8 +105,9 @@ class PopularityModel:
                 n, total = n - F.get("fold_n", "fold"), total - F.get("fold_total", "fold")
             effect = F.coalesce((total - n * prior) / (n + prior_tracks), F.lit(0.0)).alias(f"{name}_effect")
             rows = HotKeys.of(groups, name, "n_rows").join(rows, groups, "track_id", "left").select(*rows.columns, effect)
-        sound = [_clip(F.coalesce(z, F.lit(0.0)), -MAX_DEVIATION, MAX_DEVIATION) for z in scaling.standardised()]
-        return rows.withColumn("inputs", F.array(*sound, *(z * z for z in sound), *(f"{name}_effect" for name in PRIOR_TRACKS)))
+        sound = [f"least(greatest(z[{axis}], -{MAX_DEVIATION}), {MAX_DEVIATION})" for axis in range(len(FEATURES))]
+        inputs = [*sound, *(f"pow({z}, 2)" for z in sound), *(f"{name}_effect" for name in PRIOR_TRACKS)]
+        return rows.withColumn("z", scaling.standardised()).selectExpr("*", f"array({', '.join(inputs)}) AS inputs")
 
 
 def _group_totals(rows: DataFrame, group: str) -> DataFrame:
@@ -119,7 +121,3 @@ def _group_totals(rows: DataFrame, group: str) -> DataFrame:
         F.expr(f"array({counts})").alias("fold_n"),
         F.expr(f"array({sums})").alias("fold_total"),
     )
-
-
-def _clip(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -44,7 +44,7 @@ def clean_tracks(tracks: DataFrame) -> DataFrame:
 def as_number(df: DataFrame, name: str, default: float | None = None) -> Column:
     """A text or numeric column as a finite double. Anything else becomes ``default``."""
     is_text = isinstance(df.schema[name].dataType, StringType)
-    number = parse_number(F.col(name)) if is_text else finite(F.col(name))
+    number = parse_number(name) if is_text else finite(name)
     return number if default is None else F.coalesce(number, F.lit(float(default)))
 
 
@@ -60,7 +60,7 @@ def with_genre(tracks: DataFrame) -> DataFrame:
 
 def measure_rows(df: DataFrame, ids: Sequence[str], measures: Sequence[str], name: str = "measure") -> DataFrame:
     """One row per input row and numeric measure, with its ``value`` as a finite double or null."""
-    return df.unpivot(list(ids), list(measures), name, "value").withColumn("value", finite(F.col("value")))
+    return df.unpivot(list(ids), list(measures), name, "value").withColumn("value", finite("value"))
 
 
 def dedupe_by_key(
@@ -93,22 +93,18 @@ def duplicate_conflicts(tracks: DataFrame) -> DataFrame:
     """The tracks with several rows, and the columns in which those rows disagree.
 
     This shows what keeping one row per track loses. Null differs from every value; NaN equals NaN.
+    Values are compared by their 64-bit hashes, so that long titles need not be shuffled or sorted.
     """
+    rows = tracks.where(is_filled(F.col("track_id")))
     compared = sorted(set(TRACK_COLUMNS) - set(LISTING_KEY))
-    n_rows = F.count("*")
-
-    def disagrees(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | F.count(name).between(1, n_rows - 1)
-
-    return (
-        tracks.where(is_filled(F.col("track_id")))
-        .groupBy("track_id")
-        .agg(
-            n_rows.alias("n_rows"),
-            F.count_distinct("track_genre").alias("n_genres"),
-            F.min("popularity").alias("min_popularity"),
-            F.max("popularity").alias("max_popularity"),
-            F.concat_ws(",", *(F.when(disagrees(name), name) for name in compared)).alias("conflicts"),
-        )
-        .where(F.col("n_rows") > 1)
+    conflicts = [F.expr(f"IF(min(xxhash64({name})) < max(xxhash64({name})), '{name}', NULL)") for name in compared]
+    values = rows.groupBy("track_id").agg(
+        F.min("popularity").alias("min_popularity"),
+        F.max("popularity").alias("max_popularity"),
+        F.concat_ws(",", *conflicts).alias("conflicts"),
     )
+    # A distinct count takes a second shuffle, which only these two columns should have to go through.
+    counts = rows.groupBy("track_id").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("track_genre").alias("n_genres")
+    )
+    return counts.where(F.col("n_rows") > 1).join(values, "track_id")

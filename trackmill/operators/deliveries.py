@@ -111,7 +111,7 @@ def infer_schemas(deliveries: DataFrame) -> DataFrame:
     )
     fits = F.coalesce(
         F.when(text.rlike(WHOLE_NUMBER), whole_number_fits),
-        F.when(parse_number(text).isNotNull(), bit["double"]).when(text.rlike(BOOLEAN), bit["boolean"]),
+        F.when(parse_number("text").isNotNull(), bit["double"]).when(text.rlike(BOOLEAN), bit["boolean"]),
         F.lit(0),
     )
     accepted = with_headers(deliveries).where(F.col("status") == "ok")

@@ -87,7 +87,7 @@ def quoted_scan(lines: DataFrame, names: Sequence[str] = EXPORT_COLUMNS) -> Data
 
 def typed_columns(rows: DataFrame, schema: StructType = CATALOGUE_SCHEMA) -> DataFrame:
     """Give text columns the types of a schema. Empty and ill-typed fields become null."""
-    return rows.withColumns({field.name: parse_as(F.col(field.name), field.dataType) for field in schema})
+    return rows.withColumns({field.name: parse_as(field.name, field.dataType) for field in schema})
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def numeric_field_audit(rows: DataFrame, columns: Sequence[str] = NUMERIC_COLUMN
     The two means show how much it matters whether the fields without a number are skipped or taken as 0.
     """
     fields = rows.unpivot([], list(columns), "column_name", "text")
-    fields = computed_once(fields, "number", parse_number(F.col("text")))
+    fields = computed_once(fields, "number", parse_number("text"))
     totals = fields.groupBy("column_name").agg(
         F.count("*").alias("n"),
         F.count_if(trim_blanks(F.col("text")) == "").alias("n_empty"),

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.overlap import MEMBERS_PER_SLICE
+from trackmill.operators.overlap import MEMBERS_PER_SLICE, crowded_tracks
 from trackmill.operators.skew import HotKeys, materialize_sizes
 from trackmill.sources.storage import materialize
 
@@ -15,9 +15,9 @@ from trackmill.sources.storage import materialize
 class ArtistNetwork:
     """Edges prepared for repeated joins.
 
-    ``artists`` has every artist with its ``degree``, the number ``n_shared`` of its tracks that have
-    other artists too, and ``strength``, its total of shared tracks over all its links. ``casts`` has
-    those tracks with their ``cast_size``, and ``credits`` their edges, also with ``cast_size``.
+    ``artists`` has every artist with its ``degree`` and ``strength``, its total of shared tracks over all
+    its links. ``casts`` has the tracks with several artists and their ``cast_size``. ``credits`` has the
+    edges of those tracks, also with ``cast_size``.
     """
 
     artists: DataFrame
@@ -25,6 +25,7 @@ class ArtistNetwork:
     credits: DataFrame
     hot_artists: HotKeys
     hot_tracks: HotKeys
+    largest_cast: int
 
     @classmethod
     def of(cls, edges: DataFrame) -> Self:
@@ -35,15 +36,15 @@ class ArtistNetwork:
         sized = materialize(casts.hot.join(edges, casts.table, "artist", "left"))
         per_artist = sized.groupBy("artist").agg(
             F.count("*").alias("degree"),
-            F.count("cast_size").alias("n_shared"),
             F.coalesce(F.sum(F.col("cast_size") - 1), F.lit(0)).alias("strength"),
         )
         artists = materialize_sizes(per_artist, "artist", "degree")
-        return cls(artists.table, casts.table, sized.where(F.col("cast_size") > 1), artists.hot, casts.hot)
+        credits = sized.where(F.col("cast_size") > 1)
+        return cls(artists.table, casts.table, credits, artists.hot, casts.hot, casts.measured["largest"] or 1)
 
     def partners(self, credits: DataFrame) -> DataFrame:
         """Join some credits to the other artists of their tracks, named ``partner``."""
-        crowded = HotKeys.of(self.casts, "track_id", "cast_size", MEMBERS_PER_SLICE)
+        crowded = crowded_tracks(credits) if self.largest_cast > MEMBERS_PER_SLICE else HotKeys(("track_id",))
         others = self.credits.select("track_id", F.col("artist").alias("partner"))
         return crowded.join(credits, others, "artist").where(F.col("artist") != F.col("partner"))
 

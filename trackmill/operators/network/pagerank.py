@@ -3,27 +3,44 @@
 Up to a common factor the scores are the ``mass`` that solves ``mass = 1 + damping * inflow(mass)``, where
 every artist passes its mass on to its partners in proportion to weight. An artist without links has mass 1.
 
-Two things keep this cheap. Mass is pooled per track and handed to the cast, so no pairs are listed. And
-because links run both ways, the flow has real eigenvalues, which lets Chebyshev acceleration (Golub and
-Varga, 1961) do with a quarter of the steps of plain power iteration.
+Because links run both ways, the flow has real eigenvalues. That lets Chebyshev acceleration (Golub and
+Varga, 1961) do with about a quarter of the steps of plain power iteration.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.functions.numbers import sql_double
 from trackmill.operators.network.casts import ArtistNetwork, count_links
 from trackmill.operators.skew import HotKeys, materialize_sizes
 from trackmill.sources.storage import materialize, materialize_measured
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
-STEPS_PER_TABLE = 5
+
+# Up to this size a cast exchanges mass directly. A larger one pays into its track and draws from it.
+DIRECT_CAST_SIZE = 32
+
+STEPS_PER_TABLE = 4
 MAX_TABLES = 100
 
 
+class Routes(NamedTuple):
+    """Rows of ``id``, ``target`` and the ``share`` of the id's mass that the target receives.
+
+    Every artist has a route to itself, along which its own state travels. A step thus reads the state only
+    once, and several steps can be one plan.
+    """
+
+    table: DataFrame
+    hot_ids: HotKeys
+
+
 def artist_pagerank(network: ArtistNetwork, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Each artist's ``n_links`` and ``score``. Scores sum to 1.
 
@@ -42,10 +59,10 @@ def artist_pagerank(network: ArtistNetwork, damping: float = DAMPING, tolerance:
     circulating = totals["n_linked"] * damping / (1 - damping)
     linked = artists.where(F.col("strength") > 0)
     start = 1 + circulating * F.col("strength") / totals["strength"]
-    state = linked.select("id", "strength", "n_shared", start.alias("mass"), start.alias("previous"))
-    solved = _solve(state, _Pools(network, linked), damping, tolerance)
+    state = linked.select("id", start.alias("mass"), start.alias("previous"))
+    solved = _solve(state, _legs(network, linked), damping, tolerance)
     return (
-        artists.join(solved.select("id", "mass"), "id", "left")
+        artists.join(solved, "id", "left")
         .join(count_links(network), "artist", "left")
         .select(
             "artist",
@@ -55,59 +72,68 @@ def artist_pagerank(network: ArtistNetwork, damping: float = DAMPING, tolerance:
     )
 
 
-class _Pools:
-    """Who pays into and draws from which pool, as rows of an artist's ``id`` and a ``pool``.
+def _legs(network: ArtistNetwork, linked: DataFrame) -> list[Routes]:
+    """The routes that mass follows in one step: into the tracks with large casts, if any, and on to the artists."""
+    senders = linked.select("artist", "id", (1 / F.col("strength")).alias("share"))
+    credits = materialize(network.hot_artists.join(network.credits, senders, "track_id").drop("artist"))
+    small = credits.where(F.col("cast_size") <= DIRECT_CAST_SIZE)
+    direct = small.join(small.selectExpr("track_id", "id AS target"), "track_id").where("id != target")
+    to_self = linked.selectExpr("id", "id AS target", "0D AS share")
+    if network.largest_cast <= DIRECT_CAST_SIZE:
+        return [_routes(direct, to_self)]
 
-    Each shared track is a pool. Every artist also has a private pool, numbered below 0, that hands its own
-    state back to it. A step thus reads the state only once, and several steps can be one plan.
-    """
+    crowded = network.casts.where(F.col("cast_size") > DIRECT_CAST_SIZE)
+    pools = materialize(crowded.select("track_id", (-1 - F.monotonically_increasing_id()).alias("pool")))
+    members = network.hot_tracks.join(credits, pools, "id")
+    paid_in = members.selectExpr("id", "pool AS target", "share")
+    drawn = members.selectExpr("pool AS id", "id AS target", "1D AS share")
+    # An artist is not its own partner, so what it paid in itself is taken out again.
+    own_part = members.selectExpr("id", "id AS target", "-share AS share")
+    return [_routes(paid_in, to_self.withColumn("share", F.lit(1.0))), _routes(direct, to_self, drawn, own_part)]
 
-    def __init__(self, network: ArtistNetwork, linked: DataFrame):
-        casts = materialize_sizes(network.casts.withColumn("pool", F.monotonically_increasing_id()), "pool", "cast_size")
-        credits = network.hot_artists.join(network.credits, linked.select("artist", "id"), "track_id")
-        credits = network.hot_tracks.join(credits, casts.table.select("track_id", "pool"), "artist")
-        private = linked.select("id", (-1 - F.col("id")).alias("pool"))
-        self.members = materialize(credits.select("id", "pool").unionByName(private))
-        self.hot_pools: HotKeys = casts.hot
-        self.hot_ids: HotKeys = materialize_sizes(linked.select("id", "n_shared"), "id", "n_shared").hot
-
-    def step(self, state: DataFrame, damping: float, weight: float) -> DataFrame:
-        """One accelerated step. ``balanced`` is the plain update, and ``residual`` how far it moves."""
-        carried = ("strength", "n_shared", "mass", "previous")
-        pools = (
-            self.hot_ids.join(self.members, state, spread_by="pool")
-            .groupBy("pool")
-            .agg(
-                F.expr("sum(IF(pool >= 0, mass / strength, 0)) AS paid"),
-                *(F.expr(f"max(IF(pool < 0, {name}, NULL)) AS {name}") for name in carried),
-            )
-        )
-        drawn = (
-            self.hot_pools.join(self.members, pools, spread_by="id")
-            .groupBy("id")
-            .agg(F.expr("sum(paid) AS paid"), *(F.expr(f"max({name}) AS {name}") for name in carried))
-        )
-        # An artist is not its own partner, so what it paid in itself is taken out again.
-        balanced = f"(1 + {damping}D * (paid - n_shared * mass / strength))"
-        return drawn.selectExpr(
-            "id",
-            "strength",
-            "n_shared",
-            f"previous + {weight}D * ({balanced} - previous) AS mass",
-            "mass AS previous",
-            f"{balanced} AS balanced",
-            f"abs({balanced} - mass) AS residual",
+
+def _routes(*parts: DataFrame) -> Routes:
+    rows = reduce(DataFrame.unionByName, (part.select("id", "target", "share") for part in parts))
+    table = materialize(rows.groupBy("id", "target").agg(F.sum("share").alias("share")))
+    return Routes(table, materialize_sizes(table.groupBy("id").count(), "id", "count").hot)
+
+
+def _send(state: DataFrame, routes: Routes) -> DataFrame:
+    """The ``inflow`` of every target, beside its own ``mass`` and ``previous`` mass."""
+    return (
+        routes.hot_ids.join(routes.table, state, spread_by="target")
+        .groupBy("target")
+        .agg(
+            F.expr("sum(share * mass) AS inflow"),
+            F.expr("max(IF(id = target, mass, NULL)) AS mass"),
+            F.expr("max(IF(id = target, previous, NULL)) AS previous"),
         )
+        .withColumnRenamed("target", "id")
+    )
+
+
+def _step(state: DataFrame, legs: Sequence[Routes], damping: float, weight: float) -> DataFrame:
+    """One accelerated step. ``balanced`` is the plain update, and ``residual`` how far that moves."""
+    for routes in legs[:-1]:
+        state = _send(state, routes).selectExpr("id", "inflow AS mass", "previous")
+    balanced = f"(1 + {sql_double(damping)} * inflow)"
+    return _send(state, legs[-1]).selectExpr(
+        "id",
+        f"previous + {sql_double(weight)} * ({balanced} - previous) AS mass",
+        "mass AS previous",
+        f"{balanced} AS balanced",
+        f"abs({balanced} - mass) AS residual",
+    )
 
 
-def _solve(state: DataFrame, pools: _Pools, damping: float, tolerance: float) -> DataFrame:
+def _solve(state: DataFrame, legs: Sequence[Routes], damping: float, tolerance: float) -> DataFrame:
     weights = _chebyshev_weights(damping)
     for _ in range(MAX_TABLES):
         for weight in islice(weights, STEPS_PER_TABLE):
-            state = pools.step(state, damping, weight)
+            state = _step(state, legs, damping, weight)
         state, measured = materialize_measured(state, residual=F.max("residual"))
         if (measured["residual"] or 0) <= tolerance:
-            return state.select("id", F.col("balanced").alias("mass"))
+            return state.selectExpr("id", "balanced AS mass")
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
 
 

@@ -11,6 +11,11 @@ from trackmill.sources.storage import materialize
 MEMBERS_PER_SLICE = 64
 
 
+def crowded_tracks(members: DataFrame) -> HotKeys:
+    """The tracks with so many of these rows that joining them to the track's members is too much for one task."""
+    return HotKeys.of(members.groupBy("track_id").count(), "track_id", "count", MEMBERS_PER_SLICE)
+
+
 def shared_tracks(members: DataFrame, member: str, *aggregates: Column) -> DataFrame:
     """For every two members with a track in common: each one's tracks, the shared ones and their Jaccard index.
 
@@ -19,8 +24,7 @@ def shared_tracks(members: DataFrame, member: str, *aggregates: Column) -> DataF
     members is shared among tasks, and pairs are counted before they are shuffled.
     """
     first, second = f"{member}_a", f"{member}_b"
-    crowded = HotKeys.of(members.groupBy("track_id").count(), "track_id", "count", MEMBERS_PER_SLICE)
-    together = crowded.join(
+    together = crowded_tracks(members).join(
         members.withColumnRenamed(member, first),
         members.select("track_id", F.col(member).alias(second)),
         spread_by=first,

@@ -53,13 +53,15 @@ def approx_frequent_values(df: DataFrame, column: str, support: float = 0.001) -
     # The sketch errs by at most 3.5 / size of the rows, here under a quarter of the support.
     size = math.ceil(16 / support)
     most = math.ceil(2 / support)
+    # Spark fails to merge no sketches at all. The null row makes sure of one, and all go to the merging task.
+    texts = with_null_row(df.where(is_filled(F.col(column))).select(F.col(column).alias("text")))
     merged = (
-        df.where(is_filled(F.col(column)))
-        .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group"))
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(`{column}`, {size})").alias("sketch"))
+        texts.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group"))
+        .agg(F.count("text").alias("n"), F.expr(f"approx_top_k_accumulate(text, {size})").alias("sketch"))
+        .repartition(1)
         .agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"))
     )
-    candidates = merged.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {most}))")
+    candidates = merged.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {most}))").dropna()
     frequent = candidates.where(F.col("count") >= 0.75 * support * F.col("n"))
     return frequent.select(F.col("item").alias(column), F.col("count").alias("freq"))
 

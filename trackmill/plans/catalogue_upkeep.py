@@ -1,5 +1,6 @@
 """Keeping a stored catalogue, and the artist statistics made from it, current with the change feed."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,55 +11,65 @@ from trackmill.operators import changes
 from trackmill.operators.artists import STATS_MEASURES, explode_artists, per_artist_stats
 from trackmill.operators.cleaning import clean_tracks
 from trackmill.operators.skew import HotKeys
-from trackmill.schema import FEED_SCHEMA, LISTING_KEY, TRACK_COLUMNS, TRACK_SCHEMA
-from trackmill.sources.storage import cached
+from trackmill.schema import FEED_SCHEMA, LISTING_KEY, TRACK_COLUMNS
+from trackmill.sources.storage import materialize
 from trackmill.sources.tables import parquet_sink
 from trackmill.sources.versioned import VersionedTable
 
 FEED_BATCHES = 3
 
-LISTING_STATE_SCHEMA = StructType(
-    [*TRACK_SCHEMA, *(FEED_SCHEMA[name] for name in ("event_id", "fetched_at", "removed"))]
-).add("from_start", "boolean")
-ARTIST_STATS_SCHEMA = ", ".join(["artist string", "num_tracks bigint", *(f"avg_{m} double" for m in STATS_MEASURES)])
+# The track columns that the artist statistics are made from.
+STATS_COLUMNS = (*LISTING_KEY, "artists", "track_name", "popularity", "danceability", "energy", "duration_ms")
+STATS_SCHEMA = ", ".join(["artist string", "num_tracks bigint", *(f"avg_{name} double" for name in STATS_MEASURES)])
 
 
 class Catalogue:
     """The listings stored under a folder. Version 0 is the starting catalogue, and each merge adds one.
 
     Withdrawn listings stay as marked rows, so that an older event in a later merge cannot bring them back.
+    A row also notes whether its listing was there from the start, and whom it credited before its last change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = TRACK_COLUMNS):
         self.folder = folder
-        self.table = VersionedTable(spark, f"{folder}/listings", LISTING_STATE_SCHEMA, LISTING_KEY)
+        self.columns = list(columns)
+        self.event_columns = [*columns, "event_id", "fetched_at", "removed"]
+        schema = StructType([FEED_SCHEMA[name] for name in self.event_columns])
+        schema = schema.add("from_start", "boolean").add("former_artists", "string")
+        self.table = VersionedTable(spark, f"{folder}/listings", schema, LISTING_KEY)
 
     def create(self, tracks: DataFrame) -> None:
         """Store the starting listings, unless the table exists, and quarantine the rows that name none."""
-        if self.table.latest_version() is None:
-            parquet_sink(tracks.where(~changes.has_listing()), f"{self.folder}/quarantine/rows")
-            self.table.replace(0, changes.starting_listings(tracks).withColumn("from_start", F.lit(True)))
+        if self.table.latest_version() is not None:
+            return
+        parquet_sink(tracks.where(~changes.has_listing()), f"{self.folder}/quarantine/rows")
+        listings = changes.starting_listings(tracks.select("row_idx", *self.columns))
+        self.table.replace(0, listings.selectExpr("*", "true AS from_start", "string(NULL) AS former_artists"))
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply events as the next version. A merge that is stopped changes nothing and can be run again."""
+        """Apply events as the next version, and quarantine those that cannot be applied.
+
+        A merge that is stopped leaves the table as it was and can be run again.
+        """
         version = (self.table.latest_version() or 0) + 1
         parquet_sink(changes.unusable_events(feed), f"{self.folder}/quarantine/events/version={version}")
-        with cached(changes.deciding_events(changes.usable_events(feed))) as candidates:
-            newer = changes.superseding(candidates, self.table.read(matching=candidates))
-            self.table.merge(version, newer.withColumn("from_start", F.col("previous.from_start").eqNullSafe(True)))
+        candidates = materialize(changes.deciding_events(changes.usable_events(feed).select(*self.event_columns)))
+        newer = changes.superseding(candidates, self.table.read(matching=candidates))
+        notes = ["previous.from_start IS TRUE AS from_start", "previous.artists AS former_artists"]
+        self.table.merge(version, newer.selectExpr("*", *notes))
 
     def listings(self) -> DataFrame:
         """The live listings, each with its ``origin`` ('kept', 'updated' or 'inserted') and deciding ``event_id``."""
         origin = F.when(F.col("event_id").isNull(), "kept").when(F.col("from_start"), "updated").otherwise("inserted")
-        return self.table.read().where(~changes.is_removal()).select(*TRACK_COLUMNS, origin.alias("origin"), "event_id")
+        return self.table.read().where(~changes.is_removal()).select(*self.columns, origin.alias("origin"), "event_id")
 
 
 class ArtistStats:
-    """Per-artist statistics of a ``Catalogue`` in the same folder, refreshed batch by batch."""
+    """Per-artist statistics, refreshed batch by batch, and beside them a ``Catalogue`` of the columns they need."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.catalogue = Catalogue(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/artist_stats", ARTIST_STATS_SCHEMA, ["artist"])
+        self.catalogue = Catalogue(spark, f"{folder}/counted", STATS_COLUMNS)
+        self.table = VersionedTable(spark, f"{folder}/artist_stats", STATS_SCHEMA, ["artist"])
 
     def create(self, tracks: DataFrame) -> None:
         """Store the starting catalogue and its statistics, unless they exist."""
@@ -75,17 +86,17 @@ class ArtistStats:
         """Catch up with the catalogue, rewriting only the artists whose listings have changed since last time.
 
         Those artists are aggregated afresh from their current listings, so no rounding error builds up.
+        An artist that is left without any is deleted.
         """
         listings = self.catalogue.table
         done, version = self.table.latest_version(), listings.latest_version()
         if done == version:
             return
-        changed = listings.changes_after(done)
-        old_and_new = listings.read(before=done + 1, matching=changed).unionByName(changed)
+        old_and_new = listings.changes_after(done).selectExpr("explode(array(former_artists, artists)) AS artists")
+        affected = materialize(explode_artists(old_and_new).select("artist").distinct())
         busy = HotKeys.of(self.table.read(), "artist", "num_tracks")
-        with cached(explode_artists(old_and_new).select("artist").distinct()) as affected:
-            stats = per_artist_stats(busy.join(_credits(listings.read()), affected, "track_id", "left_semi"))
-            self.table.merge(version, affected.join(stats, "artist", "left"), delete=F.col("num_tracks").isNull())
+        stats = per_artist_stats(busy.join(_credits(listings.read()), affected, "track_id", "left_semi"))
+        self.table.merge(version, affected.join(stats, "artist", "left"), delete=F.col("num_tracks").isNull())
 
     def read(self) -> DataFrame:
         """The statistics after the last finished batch."""

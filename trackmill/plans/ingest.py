@@ -11,7 +11,7 @@ from trackmill.operators.deliveries import load_tracks, refused_files
 from trackmill.operators.lines import EXPORT_COLUMNS, data_lines, quoted_scan, typed_columns
 from trackmill.operators.skew import spread
 from trackmill.schema import TRACK_COLUMNS
-from trackmill.sources.export import read_export
+from trackmill.sources.export import read_delivered_files, read_export
 from trackmill.sources.tables import parquet_sink
 
 REQUIRED_COLUMNS = ("track_id",)
@@ -23,6 +23,11 @@ def load_export(spark: SparkSession, source: str, output: str) -> dict[str, Data
     return _store(typed_columns(quoted_scan(lines)), EXPORT_COLUMNS, ["file_name", "line_no"], output)
 
 
+def load_delivered_files(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+    """Load the small CSV files under ``source``, each by its own header, into one table."""
+    return load_deliveries(read_delivered_files(spark, source), output)
+
+
 def load_deliveries(deliveries: DataFrame, output: str) -> dict[str, DataFrame]:
     """Load files with differing headers into ``tracks``, ``quarantine`` and a list of the ``refused``."""
     refused = parquet_sink(refused_files(deliveries, REQUIRED_COLUMNS), f"{output}/refused")

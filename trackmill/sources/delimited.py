@@ -2,10 +2,12 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trackmill.sources.tables import small_table
+
 TAB = "\t"
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -69,12 +71,20 @@ def read_delimited(
 
 
 def text_sink(lines: DataFrame, path: str, header: str | None = None) -> None:
-    """Overwrite a folder with the ``line`` column as it is, starting every file with the header."""
+    """Overwrite a folder with the ``line`` column as it is.
+
+    Every file starts with the header, if one is given. Without any lines the header is written alone.
+    """
     line = F.col("line")
-    if header is not None:
-        starts_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
-        line = F.when(starts_file, F.concat(F.lit(f"{header}\n"), line)).otherwise(line)
-    lines.select(line.alias("line")).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    if header is None:
+        lines.select(line).write.mode("overwrite").text(path)
+        return
+    starts_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    headed = lines.select(F.when(starts_file, F.concat(F.lit(f"{header}\n"), line)).otherwise(line).alias("line"))
+    written = Observation()
+    headed.observe(written, F.count("*").alias("n")).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    if written.get["n"] == 0:
+        text_sink(small_table(lines.sparkSession, [(header,)], "line string"), path)
 
 
 def append_text_sink(lines: DataFrame, path: str) -> None:
