@@ -40,12 +40,15 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
     def apply(settings: dict) -> None:
         for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key))
+            earlier.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield apply
     for key, value in earlier.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

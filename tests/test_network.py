@@ -97,6 +97,38 @@ def test_pagerank(spark, data_dir):
         assert sum(row.score for row in result) == pytest.approx(1, abs=1e-9)
 
 
+def weights_between(graph, labels):
+    """The weight between each two groups, every shared track adding 1 to each of its artists."""
+    weights = defaultdict(Counter)
+    for cast in graph.casts.values():
+        for a, b in permutations(cast, 2):
+            weights[labels[a]][labels[b]] += 1 / (len(cast) - 1)
+    return weights
+
+
+def modularity(graph, labels):
+    weights = weights_between(graph, labels)
+    total = sum(row.total() for row in weights.values())
+    return sum(row[name] / total - (row.total() / total) ** 2 for name, row in weights.items())
+
+
+def greedy_communities(graph):
+    """Merge the best two groups, one pair at a time, for as long as modularity rises."""
+    names = sorted(graph.links)
+    between = weights_between(graph, {name: name for name in names})
+    weights, labels = np.array([[between[a][b] for b in names] for a in names]), np.arange(len(names))
+    while True:
+        volumes = weights.sum(axis=1)
+        gains = np.triu(weights - np.outer(volumes, volumes) / volumes.sum(), 1)
+        keep, drop = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[keep, drop] <= 0:
+            return dict(zip(names, labels))
+        labels[labels == drop] = keep
+        for side in (weights, weights.T):
+            side[keep] += side[drop]
+            side[drop] = 0
+
+
 def test_communities_keep_collaborations_inside(spark, data_dir):
     graph = Graph(data_dir)
     result = {row.artist: row for row in network.artist_communities(spark, data_dir).collect()}
@@ -114,9 +146,10 @@ def test_communities_keep_collaborations_inside(spark, data_dir):
         assert name == max(group, key=lambda artist: (len(graph.tracks[artist]), artist))
         assert (row.n_artists, row.n_tracks) == (len(group), len(set().union(*(graph.tracks[a] for a in group))))
         assert row.internal_share == (pytest.approx(inside[name] / volume[name]) if volume[name] else None)
-    if total := sum(volume.values()):
-        assert sum(inside.values()) / total > 0.8
-        assert sum(inside[name] / total - (volume[name] / total) ** 2 for name in volume) > 0.5
+    if volume:
+        assert inside.total() / volume.total() > 0.8
+        found = modularity(graph, {artist: row.community for artist, row in result.items()})
+        assert found >= 0.97 * modularity(graph, greedy_communities(graph))
 
 
 def test_a_hub_does_not_fuse_the_scenes_that_it_visits(spark, tmp_path):

@@ -58,9 +58,9 @@ def hub_edges(edges: DataFrame, min_degree: int = HUB_DEGREE) -> DataFrame:
     return threshold_edges(edges, significant_entities(entity_degrees(edges), min_degree))
 
 
-def cluster_sizes(hubs: DataFrame) -> DataFrame:
-    """Each hub's number of tracks as (artist, size), largest first."""
-    return hubs.select("artist", F.col("degree").alias("size")).orderBy(*most_first("size", "artist"))
+def cluster_sizes(edges: DataFrame) -> DataFrame:
+    """From the edges of hubs, each hub's number of tracks as (artist, size), largest first."""
+    return entity_degrees(edges).withColumnRenamed("degree", "size").orderBy(*most_first("size", "artist"))
 
 
 def top_entity_ego_edges(edges: DataFrame, hubs: DataFrame) -> DataFrame:

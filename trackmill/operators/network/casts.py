@@ -16,13 +16,13 @@ class ArtistNetwork:
     """Edges prepared for repeated joins.
 
     ``artists`` has every artist with its ``degree`` and ``strength``, its total of shared tracks over all
-    its links. ``casts`` has the tracks with several artists and their ``cast_size``. ``credits`` has the
-    edges of those tracks, also with ``cast_size``.
+    its links. ``casts`` has the tracks with several artists and their ``cast_size``. ``edges`` has all
+    edges with that size, which is null on a solo track.
     """
 
     artists: DataFrame
     casts: DataFrame
-    credits: DataFrame
+    edges: DataFrame
     hot_artists: HotKeys
     hot_tracks: HotKeys
     largest_cast: int
@@ -35,12 +35,15 @@ class ArtistNetwork:
         casts = materialize_sizes(sizes.where(F.col("cast_size") > 1), "track_id", "cast_size")
         sized = materialize(casts.hot.join(edges, casts.table, "artist", "left"))
         per_artist = sized.groupBy("artist").agg(
-            F.count("*").alias("degree"),
-            F.coalesce(F.sum(F.col("cast_size") - 1), F.lit(0)).alias("strength"),
+            F.count("*").alias("degree"), F.coalesce(F.sum(F.col("cast_size") - 1), F.lit(0)).alias("strength")
         )
         artists = materialize_sizes(per_artist, "artist", "degree")
-        credits = sized.where(F.col("cast_size") > 1)
-        return cls(artists.table, casts.table, credits, artists.hot, casts.hot, casts.measured["largest"] or 1)
+        return cls(artists.table, casts.table, sized, artists.hot, casts.hot, casts.measured["largest"] or 1)
+
+    @property
+    def credits(self) -> DataFrame:
+        """The edges of the tracks with several artists."""
+        return self.edges.where("cast_size > 1")
 
     def partners(self, credits: DataFrame) -> DataFrame:
         """Join some credits to the other artists of their tracks, named ``partner``."""

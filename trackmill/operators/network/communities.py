@@ -1,8 +1,9 @@
 """Communities of artists who mostly work with each other, found by raising modularity (Newman, 2004).
 
 All artists start alone. At every level each group picks the neighbour whose merger gains the most
-modularity, and joins it if that neighbour is larger and is staying put itself. Modularity discounts the
-links that a busy artist would have by chance, so one big hub does not swallow the network.
+modularity, and joins it if that neighbour is larger and is staying put itself. A last sweep lets single
+artists leave a group that an early merger dragged them into. Modularity discounts the links that a busy
+artist would have by chance, so one big hub does not swallow the network.
 """
 
 import math
@@ -15,7 +16,7 @@ from trackmill.operators.genres import genre_tracks
 from trackmill.operators.hubs import build_edges, edge_outcomes, track_values
 from trackmill.operators.network.casts import ArtistNetwork
 from trackmill.operators.network.contraction import Level, both_directions, final_labels, relabel
-from trackmill.operators.skew import SizedKeys, materialize_sizes
+from trackmill.operators.skew import HotKeys, SizedKeys, materialize_sizes
 from trackmill.sources.storage import materialize, materialize_measured
 
 # Up to this size a cast is linked directly. A larger one is linked through a node that stands for the track.
@@ -28,19 +29,19 @@ def detect_communities(network: ArtistNetwork, min_gain: float = MIN_MODULARITY_
 
     Merging stops after the first level that is expected to gain no more than ``min_gain`` of modularity.
     """
-    links, levels = _weighted_links(network), []
+    links, nodes = first_links, first_nodes = _weigh(_weighted_links(network))
+    if not nodes.measured["n_keys"]:
+        return network.artists.withColumn("label", F.col("artist"))
+    levels = []
     while True:
-        links = materialize(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-        volumes = links.groupBy("node").agg(F.sum("weight").alias("volume"), F.count("*").alias("n_links"))
-        nodes = materialize_sizes(volumes, "node", "n_links", volume=F.sum("volume"))
-        if not nodes.measured["n_keys"]:
-            break
-        moves, measured = materialize_measured(_best_moves(links, nodes), gain=F.sum("gain"))
+        moves, measured = materialize_measured(_best_mergers(links, nodes), gain=F.sum("gain"))
         levels.append(Level(moves, nodes.hot))
         if (measured["gain"] or 0) <= min_gain:
             break
-        links = relabel(links, levels[-1])
-    return final_labels(network.artists, "artist", levels)
+        links, nodes = _weigh(relabel(links, levels[-1]))
+    merged = materialize(final_labels(first_nodes.table, "node", levels))
+    labels = _best_groups(first_links, first_nodes._replace(table=merged)).toDF("artist", "label")
+    return network.artists.join(labels, "artist", "left").withColumn("label", F.coalesce("label", "artist"))
 
 
 def _weighted_links(network: ArtistNetwork) -> DataFrame:
@@ -59,25 +60,41 @@ def _weighted_links(network: ArtistNetwork) -> DataFrame:
     return direct.toDF(*names).unionByName(both_directions(through_track.toDF(*names)))
 
 
-def _best_moves(links: DataFrame, nodes: SizedKeys) -> DataFrame:
+def _weigh(links: DataFrame) -> tuple[DataFrame, SizedKeys]:
+    """Add up parallel links, and each node's links as its ``volume``. Links within a group count too."""
+    links = materialize(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+    volumes = links.groupBy("node").agg(F.sum("weight").alias("volume"), F.count("*").alias("n_links"))
+    return links, materialize_sizes(volumes, "node", "n_links", volume=F.sum("volume"))
+
+
+def _best_mergers(links: DataFrame, nodes: SizedKeys) -> DataFrame:
     """Every node's ``target`` at this level, and the modularity ``gain`` of those that move."""
     total = float(nodes.measured["volume"])
     own = nodes.table.select("node", "volume")
-    offers = nodes.hot.join(links.where(F.col("node") != F.col("neighbour")), own, "neighbour")
+    offers = nodes.hot.join(links.where("node != neighbour"), own, "neighbour")
     offers = nodes.hot.renamed("neighbour").join(offers, own.toDF("neighbour", "their_volume"), "node")
     gain = 2 * (F.col("weight") / total - (F.col("volume") / total) * (F.col("their_volume") / total))
-    best = (
-        offers.where(gain > 0)
-        .groupBy("node", "volume")
-        .agg(F.max(F.struct(gain.alias("gain"), "their_volume", F.col("neighbour").alias("target"))).alias("best"))
-        .select("node", "volume", "best.*")
-    )
-    wishes = best.where(F.expr("(their_volume, target) > (volume, node)")).select("node", "target", "gain")
+    offer = F.struct(gain.alias("gain"), "their_volume", F.col("neighbour").alias("target"))
+    best = offers.where(gain > 0).groupBy("node", "volume").agg(F.max(offer).alias("best"))
+    wishes = best.where("(best.their_volume, best.target) > (volume, node)").select("node", "best.target", "best.gain")
     leaving = wishes.select(F.col("node").alias("target"))
     granted = nodes.hot.renamed("target").join(wishes, leaving, "node", "left_anti")
     return own.join(granted, "node", "left").select("node", F.coalesce("target", "node").alias("target"), "gain")
 
 
+def _best_groups(links: DataFrame, nodes: SizedKeys) -> DataFrame:
+    """For every labelled node, the ``label`` among its neighbours' that it is tied to most beyond chance."""
+    groups = nodes.table.groupBy("label").agg(F.sum("volume").alias("group_volume"), F.count("*").alias("n_nodes"))
+    members = HotKeys.of(groups, "label", "n_nodes").join(nodes.table, groups, "node")
+    theirs = members.selectExpr("node AS neighbour", "label", "group_volume")
+    ties = nodes.hot.renamed("neighbour").join(links, theirs, "node")
+    ties = ties.groupBy("node", "label", "group_volume").agg(F.sum("weight").alias("weight"))
+    ties = nodes.hot.join(ties, nodes.table.selectExpr("node", "volume", "label AS own_label"), "label")
+    others = F.expr("group_volume - IF(label = own_label, volume, 0)")
+    excess = F.col("weight") - F.col("volume") * (others / nodes.measured["volume"])
+    return ties.groupBy("node").agg(F.max(F.struct(excess, F.expr("label = own_label"), "label"))["label"])
+
+
 def artist_communities(tracks: DataFrame) -> DataFrame:
     """One row per artist with its ``community``, named after its busiest artist, and that community's profile.
 
@@ -85,38 +102,31 @@ def artist_communities(tracks: DataFrame) -> DataFrame:
     with its share of those tracks, and their mean energy. ``internal_share`` is the part of the members'
     collaborations that stay inside the community; it is null for an artist who always works alone.
     """
-    edges = materialize(build_edges(tracks))
-    network = ArtistNetwork.of(edges)
+    network = ArtistNetwork.of(build_edges(tracks))
     members = materialize(detect_communities(network))
-    per_community = members.groupBy("label").agg(
-        F.max(F.struct("degree", "artist"))["artist"].alias("community"), F.count("*").alias("n_artists")
-    )
-    communities = materialize_sizes(per_community, "label", "n_artists")
+    busiest = F.max(F.struct("degree", "artist"))["artist"]
+    named = members.groupBy("label").agg(busiest.alias("community"), F.count("*").alias("n_artists"))
+    profiles = materialize_sizes(named.join(_profiles(tracks, network, members), "label"), "label", "n_artists")
+    return profiles.hot.join(members.select("artist", "label"), profiles.table, spread_by="artist").drop("label")
 
-    labelled = network.hot_artists.join(edges, members.select("artist", "label"), "track_id")
-    repertoire = materialize(labelled.groupBy("label", "track_id").agg(F.count("*").alias("n_members")))
-    described = edge_outcomes(repertoire, track_values(tracks, ["energy"])).join(network.casts, "track_id", "left")
+
+def _profiles(tracks: DataFrame, network: ArtistNetwork, members: DataFrame) -> DataFrame:
+    labelled = network.hot_artists.join(network.edges, members.select("artist", "label"), "track_id")
+    repertoire = materialize(labelled.groupBy("label", "track_id", "cast_size").agg(F.count("*").alias("n_members")))
     n, size = F.col("n_members"), F.col("cast_size")
-    sound = described.groupBy("label").agg(
-        F.count("*").alias("n_tracks"),
-        F.avg("energy").alias("avg_energy"),
-        (F.sum(n * (n - 1) / (size - 1)) / F.sum(F.when(size > 1, n))).alias("internal_share"),
-    )
-    genres = (
-        repertoire.join(genre_tracks(tracks), "track_id")
-        .groupBy("label", "genre")
-        .count()
+    sound = (
+        edge_outcomes(repertoire, track_values(tracks, ["energy"]))
         .groupBy("label")
-        .agg(F.max(F.struct("count", "genre")).alias("top"))
+        .agg(
+            F.count("*").alias("n_tracks"),
+            (F.sum(n * (n - 1) / (size - 1)) / F.sum(F.when(size > 1, n))).alias("internal_share"),
+            F.avg("energy").alias("avg_energy"),
+        )
     )
-    profiles = communities.table.join(sound, "label").join(genres, "label", "left")
-    return communities.hot.join(members.select("artist", "label"), profiles, spread_by="artist").select(
-        "artist",
-        "community",
-        "n_artists",
-        "n_tracks",
-        "internal_share",
+    per_genre = repertoire.join(genre_tracks(tracks), "track_id").groupBy("label", "genre").count()
+    top_genres = per_genre.groupBy("label").agg(F.max(F.struct("count", "genre")).alias("top"))
+    return sound.join(top_genres, "label", "left").select(
+        *sound.columns,
         F.col("top.genre").alias("top_genre"),
         (F.col("top.count") / F.col("n_tracks")).alias("top_genre_share"),
-        "avg_energy",
     )

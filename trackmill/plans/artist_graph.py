@@ -23,41 +23,53 @@ def run(spark: SparkSession, source: str, output: str, min_degree: int = hubs.HU
     export = read_export(spark, source)
     require_columns(export, ["track_id", "energy"])
     lines = data_lines(export)
-    rows = materialize(delimited_scan(drop_quoted_comma_lines(lines)).select("track_id", "artists", "track_genre"))
-    edges = materialize(hubs.build_edges(rows))
+    plain = delimited_scan(drop_quoted_comma_lines(lines)).select("track_id", "artists", "track_genre")
+    parsed = run_together(
+        spark, rows=partial(materialize, plain), lookup=partial(write_energy_lookup, quoted_scan(lines), output)
+    )
+    edges = materialize(hubs.build_edges(parsed["rows"]))
     degrees = materialize(hubs.entity_degrees(edges))
     hub_artists = hubs.significant_entities(degrees, min_degree)
-    hub_edges = materialize(hubs.threshold_edges(edges, hub_artists))
+    energies = hubs.track_values(parsed["lookup"], ["energy"])
+    outcomes = materialize(hubs.edge_outcomes(hubs.threshold_edges(edges, hub_artists), energies))
+    hub_edges = outcomes.drop("energy")
     return run_together(
         spark,
-        hub_outcomes=partial(_write_energy_reports, lines, hub_edges, output),
-        genre_rankings=partial(write_genre_rankings, rows, hub_edges, output),
+        hub_outcomes=partial(write_hub_outcomes, outcomes, output),
+        genre_rankings=partial(write_genre_rankings, parsed["rows"], hub_edges, output),
         degrees=partial(write_degrees, degrees, output, min_degree),
-        hub_edges=partial(write_hub_edges, hub_edges, hub_artists, output),
-        edges=partial(write_edges, edges, output),
+        hub_edges=partial(write_hub_edges, hub_edges, output),
         top_hub_edges=partial(write_top_hub_edges, hub_edges, hub_artists, output),
+        hub_edge_energy=partial(write_edge_energy, outcomes, output),
+        edges=partial(write_edges, edges, output),
     )
 
 
 def write_edges(edges: DataFrame, output: str) -> DataFrame:
     """Write all (artist, track_id) edges."""
-    return tsv_sink(edges, f"{output}/edges")
+    tsv_sink(edges, f"{output}/edges")
+    return edges
 
 
 def write_degrees(degrees: DataFrame, output: str, min_degree: int = hubs.HUB_DEGREE) -> DataFrame:
     """Write all artists in rank order, with their degree and whether they are hubs."""
-    return tsv_sink(hubs.rank_degrees(degrees, min_degree), f"{output}/degrees")
+    ranked = hubs.rank_degrees(degrees, min_degree)
+    tsv_sink(ranked, f"{output}/degrees")
+    return ranked
 
 
-def write_hub_edges(hub_edges: DataFrame, hub_artists: DataFrame, output: str) -> DataFrame:
-    """Write the hubs' sizes, largest first, and their edges."""
-    tsv_sink(hubs.cluster_sizes(hub_artists), f"{output}/hub_sizes")
-    return tsv_sink(hub_edges, f"{output}/hub_edges")
+def write_hub_edges(hub_edges: DataFrame, output: str) -> DataFrame:
+    """Write the hubs' edges, and their sizes with the largest first."""
+    tsv_sink(hub_edges.select(*hubs.EDGE), f"{output}/hub_edges")
+    tsv_sink(hubs.cluster_sizes(hub_edges), f"{output}/hub_sizes")
+    return hub_edges
 
 
 def write_top_hub_edges(edges: DataFrame, hub_artists: DataFrame, output: str) -> DataFrame:
     """Write the edges of the largest hub, ready for a graph drawing tool."""
-    return tsv_sink(hubs.top_entity_ego_edges(edges, hub_artists), f"{output}/top_hub_edges")
+    ego_edges = materialize(hubs.top_entity_ego_edges(edges, hub_artists))
+    tsv_sink(ego_edges, f"{output}/top_hub_edges")
+    return ego_edges
 
 
 def write_genre_rankings(rows: DataFrame, hub_edges: DataFrame, output: str) -> DataFrame:
@@ -69,47 +81,40 @@ def write_genre_rankings(rows: DataFrame, hub_edges: DataFrame, output: str) ->
 
 
 def write_edge_energy(outcomes: DataFrame, output: str) -> DataFrame:
-    """Write the hub edges whose track has an energy, sorted by artist. The sort reads its input twice."""
+    """Write the hub edges whose track has an energy, sorted by artist."""
     known = outcomes.select(*hubs.EDGE, "energy").dropna()
-    return tsv_sink(known.orderBy(*hubs.EDGE), f"{output}/hub_edge_energy")
+    tsv_sink(known.orderBy(*hubs.EDGE), f"{output}/hub_edge_energy")
+    return known
 
 
 def write_energy_lookup(rows: DataFrame, output: str) -> DataFrame:
     """Write the distinct pairs of track id and energy text found on well-formed rows."""
-    return tsv_sink(extract_key_value(rows), f"{output}/energy_lookup")
+    lookup = materialize(extract_key_value(rows))
+    tsv_sink(lookup, f"{output}/energy_lookup")
+    return lookup
 
 
-def _write_energy_reports(lines: DataFrame, hub_edges: DataFrame, output: str) -> DataFrame:
-    energies = hubs.track_values(write_energy_lookup(quoted_scan(lines), output), ["energy"])
-    outcomes = materialize(hubs.edge_outcomes(hub_edges, energies))
-    written = run_together(
-        lines.sparkSession,
-        edges=partial(write_edge_energy, outcomes, output),
-        summary=lambda: tsv_sink(hubs.cluster_outcomes(outcomes).orderBy("artist"), f"{output}/hub_outcomes", header=True),
-    )
-    return written["summary"]
+def write_hub_outcomes(outcomes: DataFrame, output: str) -> DataFrame:
+    """Write each hub's size and the count, mean and median of its energy, with a header."""
+    return tsv_sink(hubs.cluster_outcomes(outcomes).orderBy("artist"), f"{output}/hub_outcomes", header=True)
 
 
 def graph_stages(spark: SparkSession, source: str, min_degree: int = hubs.HUB_DEGREE) -> list[Stage]:
     """The steps from an export to the hubs' sizes, as stages that are saved one by one."""
 
-    def hub_artists(done: dict[str, DataFrame]) -> DataFrame:
-        return hubs.significant_entities(done["entity_counts"], min_degree)
+    def filtered_lines(done: dict[str, DataFrame]) -> DataFrame:
+        return drop_quoted_comma_lines(data_lines(read_export(spark, source)))
+
+    def hub_edges(done: dict[str, DataFrame]) -> DataFrame:
+        hub_artists = hubs.significant_entities(done["entity_counts"], min_degree)
+        return hubs.threshold_edges(done["edges"], hub_artists).select(*hubs.EDGE)
 
     return [
-        Stage(
-            "dataset_clean",
-            lambda done: drop_quoted_comma_lines(data_lines(read_export(spark, source))),
-            depends_on=input_fingerprint(spark, source),
-        ),
+        Stage("dataset_clean", filtered_lines, depends_on=input_fingerprint(spark, source)),
         Stage("edges", lambda done: hubs.build_edges(delimited_scan(done["dataset_clean"]))),
         Stage("entity_counts", lambda done: hubs.entity_degrees(done["edges"])),
-        Stage(
-            "edges_thresholded",
-            lambda done: hubs.threshold_edges(done["edges"], hub_artists(done)).select(*hubs.EDGE),
-            depends_on=f"min_degree={min_degree}",
-        ),
-        Stage("cluster_sizes", lambda done: hubs.cluster_sizes(hub_artists(done))),
+        Stage("edges_thresholded", hub_edges, depends_on=f"min_degree={min_degree}"),
+        Stage("cluster_sizes", lambda done: hubs.cluster_sizes(done["edges_thresholded"])),
     ]
 
 

@@ -15,7 +15,7 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_track_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the graph of artists and their tracks as a list of distinct edges."""
-    return artist_graph.write_edges(_edges(spark, data_dir), output_folder(spark, output))
+    return artist_graph.write_edges(materialize(_edges(spark, data_dir)), output_folder(spark, output))
 
 
 def artist_degrees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,9 +35,8 @@ def hub_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cut the graph down to the edges of hubs, and write those and the hubs' sizes."""
-    edges = materialize(_edges(spark, data_dir))
-    artists = hubs.significant_entities(hubs.entity_degrees(edges))
-    return artist_graph.write_hub_edges(hubs.threshold_edges(edges, artists), artists, output_folder(spark, output))
+    edges = materialize(hubs.hub_edges(_edges(spark, data_dir)))
+    return artist_graph.write_hub_edges(edges, output_folder(spark, output))
 
 
 def top_hub_ego_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

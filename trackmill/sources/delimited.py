@@ -55,7 +55,10 @@ def tsv_sink(df: DataFrame, path: str, header: bool = False, mode: str = "overwr
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType, sep: str = ",", header: bool = True
 ) -> DataFrame:
-    """Read back what ``delimited_sink`` wrote, value for value."""
+    """Read back what ``delimited_sink`` wrote, value for value.
+
+    The one exception is U+FEFF as the very first character of a file, which is taken for a byte order mark.
+    """
     # Under the default null marker Spark reads "" as null too. No text can equal a fresh marker.
     null_marker = uuid.uuid4().hex
     return spark.read.schema(schema).csv(
@@ -63,6 +66,7 @@ def read_delimited(
         sep=sep,
         header=header,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         lineSep="\n",
         multiLine=True,
         nullValue=null_marker,
