@@ -6,7 +6,11 @@ import random
 from tests.support import PLAIN_TRACK, csv_line, event, line_rows, track_rows
 from trackmill.schema import EXPORT_HEADER, FEATURES, NUMERIC_COLUMNS
 
-NAMES = ["Ann", "ann", " Ann", "Ann\t", "Bo", "Cy  D", "Zoë", "Zoë", " Ed", "～", "\U0001f3b8", 'Q"t', "", " "]
+ODD_IDS = [None, "", " ", "T1", "t1 ", "t\U0001f3b8"]
+NAMES = [
+    *["Ann", "ann", " Ann", "Ann\t", "Bo", "Cy  D"],
+    *["Zoë", "Zoe\u0308", "\u00a0Ed", "～", "\U0001f3b8", 'Q"t', "", " "],
+]
 TITLES = [
     "",
     " ",
@@ -34,11 +38,11 @@ FEATURE_VALUES = [None, math.nan, math.inf, -math.inf, 0.0, 1e-300, 0.071, 0.025
 
 NUMBER_TEXTS = [
     *["", " ", "0", "-0", "-1", "+7", "007", "54.0", "0.50", ".5", "5.", "4.1e-05", "1E2", " 12\t", '"33"', "(54)"],
-    *["n/a", "3:47", "54pts", "NaN", "Infinity", "1e999", "0x1p3", "5d", "1_0", "-", "٥", "5 ", "5 "],
+    *["n/a", "3:47", "54pts", "NaN", "Infinity", "1e999", "0x1p3", "5d", "1_0", "-", "٥", "5\u00a0", "5\u2028"],
 ]
 WIDE_NUMBER_TEXTS = ["2147483648", "9223372036854775808"]
 FIELD_TEXTS = [
-    *["", " ", "( )", "( a )", "[x] ", "\x0bpadded\x0c", " ", "back\\", "Ann; Bo;;Ann\t", "a\rb", "a b"],
+    *["", " ", "( )", "( a )", "[x] ", "\x0bpadded\x0c", "\u00a0", "back\\", "Ann; Bo;;Ann\t", "a\rb", "a\u2028b"],
     *['"a,b"', '"a ""b"""', '""', '""""', '"back\\"', ' "spaced"', 'stray"quote', '"open', "un,quoted", '",",'],
     '"' + 'long ""quoted"" ' * 900 + '"',
 ]
@@ -52,7 +56,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
 
 def _listing(rng: random.Random, ids: int) -> dict:
     return {
-        "track_id": rng.choice([None, "", " ", "T1", "t1 ", "t\U0001f3b8"]) if rng.random() < 0.1 else f"t{rng.randrange(ids):x}",
+        "track_id": rng.choice(ODD_IDS) if rng.random() < 0.1 else f"t{rng.randrange(ids):x}",
         "artists": None if rng.random() < 0.05 else ";".join(rng.choices(NAMES, k=rng.choice([1, 1, 2, 4]))),
         "album_name": rng.choice([None, *TITLES]),
         "track_name": rng.choice([None, *TITLES]),
@@ -107,7 +111,8 @@ def _line(rng: random.Random, row_idx: int) -> str:
     for _ in range(rng.choice([0, 0, 1, 1, 2])):
         fields[rng.choice(["track_id", "artists", "album_name", "track_name", "track_genre"])] = rng.choice(FIELD_TEXTS)
     line = csv_line(row_idx, **fields)
-    damaged = ["", " \t", "()", ",", f"  {line} ", f"{line}\r", f"{line},", line[: rng.randrange(len(line))], EXPORT_HEADER]
+    cut_short = line[: rng.randrange(len(line))]
+    damaged = ["", " \t", "()", ",", f"  {line} ", f"{line}\r", f"{line},", cut_short, EXPORT_HEADER]
     return rng.choice(damaged) if rng.random() < 0.15 else line
 
 

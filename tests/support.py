@@ -14,7 +14,12 @@ from pyspark.sql.types import StructType
 
 from trackmill.schema import CATALOGUE_SCHEMA, DELIVERY_SCHEMA, EXPORT_HEADER, FEED_SCHEMA, LINE_SCHEMA, TRACK_COLUMNS
 
-SCHEMAS = {"tracks": CATALOGUE_SCHEMA, "track_lines": LINE_SCHEMA, "track_files": DELIVERY_SCHEMA, "track_feed": FEED_SCHEMA}
+SCHEMAS = {
+    "tracks": CATALOGUE_SCHEMA,
+    "track_lines": LINE_SCHEMA,
+    "track_files": DELIVERY_SCHEMA,
+    "track_feed": FEED_SCHEMA,
+}
 START = dt.datetime(2025, 3, 1, tzinfo=dt.UTC)
 
 # A made-up listing that passes every check.
@@ -107,13 +112,17 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples in a fixed order, with timestamps in UTC."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
     columns = [
-        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in arrow.columns
+        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        for column in _as_arrow(table).columns
     ]
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6g}" if isinstance(value, float) else "" for value in row]
@@ -127,9 +136,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Check column names, numeric types and rows."""
-    got, wanted = actual.toArrow(), expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = _as_arrow(actual), _as_arrow(expected)
     assert got.column_names == wanted.column_names, f"{got.column_names} != {wanted.column_names}"
     for ours, theirs in zip(got.schema, wanted.schema):
         if pa.types.is_integer(theirs.type) or pa.types.is_floating(theirs.type):

@@ -13,8 +13,6 @@ from trackmill.functions.csv import first_line, last_position, split_lines, spli
 from trackmill.sources.tables import small_table
 
 
-
-
 def evaluate(spark, expression, values, data_type="string"):
     table = small_table(spark, [(value,) for value in values], f"value {data_type}")
     return table.select(expression).toArrow().column(0).to_pylist()
@@ -65,8 +63,9 @@ def test_plain_split_keeps_empty_fields(spark):
 
 def test_lines_end_in_lf_or_crlf(spark):
     contents = ["h", "h\n", "h\r\n\r\nb", "h\rx\n\n", "h\r"]
-    assert evaluate(spark, split_lines(F.col("value")), contents) == [["h"], ["h"], ["h", "", "b"], ["h\rx", ""], ["h\r"]]
-    assert evaluate(spark, first_line(F.col("value")), [*contents, "", None]) == ["h", "h", "h", "h\rx", "h\r", None, None]
+    value = F.col("value")
+    assert evaluate(spark, split_lines(value), contents) == [["h"], ["h"], ["h", "", "b"], ["h\rx", ""], ["h\r"]]
+    assert evaluate(spark, first_line(value), [*contents, "", None]) == ["h", "h", "h", "h\rx", "h\r", None, None]
 
 
 def test_a_repeated_name_means_its_last_column(spark):

@@ -61,9 +61,11 @@ def test_the_popularity_study_replaces_all_its_outputs(spark, tmp_path, source,
     popularity_study.run(spark, source, str(out))
     assert not old_files.keys() & file_times(out).keys()
     for table in ("kpis", "kpis_by_bucket"):
-        assert pd.read_parquet(out / table)[["popularity_bucket", "num_tracks"]].values.tolist() == [["00-19", 2], ["80-100", 1]]
+        kpis = pd.read_parquet(out / table)
+        assert kpis[["popularity_bucket", "num_tracks"]].values.tolist() == [["00-19", 2], ["80-100", 1]]
     assert pd.read_parquet(out / "per_artist")[["artist", "num_tracks"]].values.tolist() == [["Ann", 4], ["Bo", 2]]
-    assert pd.read_parquet(out / "correlations").feature[0] == pd.read_parquet(out / "regressions").feature[0] == "energy"
+    for table in ("correlations", "regressions"):
+        assert pd.read_parquet(out / table).feature[0] == "energy"
 
 
 def test_the_profile_describes_the_filtered_copy(spark, source, out):
@@ -79,7 +81,8 @@ def test_the_frequency_report_appends_only_its_top_genres(spark, source, out):
     for _ in range(2):
         frequency_report.run(spark, source, str(out))
     assert written_lines(out / "energy") == ["0.4\t2", "0.6\t1", "0.2\t1", '""\t1']
-    assert written_lines(out / "popularity_energy_tempo") == [",,", "0,0.6,120.0", "10,0.2,120.0", "30,0.4,120.0", "85,0.4,120.0"]
+    combinations = written_lines(out / "popularity_energy_tempo")
+    assert combinations == [",,", "0,0.6,120.0", "10,0.2,120.0", "30,0.4,120.0", "85,0.4,120.0"]
     assert written_lines(out / "top_genres") == ["1\tpop\t3", "2\tRock\t1", '3\t""\t1'] * 2
     assert sorted(written_lines(out / "filtered", EXPORT_HEADER)) == [*GOOD, UNPOPULAR, RAGGED]
 
@@ -98,11 +101,13 @@ def test_the_quality_report_appends_only_its_passing_lines(spark, source, out):
     by_popularity = written_lines(out / "by_popularity", "popularity\tspeechiness\tinstrumentalness")
     assert by_popularity == [f"{popularity}\t0.05\t0.0" for popularity in (85, 30, 10, 0)]
     rejects = written_lines(out / "rejects", "line_id\tfile_name\tline_no\treason\tdetail")
-    assert sorted(re.sub(r"file:.*/", "", line) for line in rejects) == ["6\t2.csv\t3\tzero_popularity\t", "8\t2.csv\t5\tfield_count\t2"]
+    logged = sorted(re.sub(r"file:.*/", "", line) for line in rejects)
+    assert logged == ["6\t2.csv\t3\tzero_popularity\t", "8\t2.csv\t5\tfield_count\t2"]
     assert written_lines(out / "reject_totals", "passed\tremoved") == ["3\t2"]
     assert "Ann\t3\t41.67\t0.050000\t0.000000\t0.002247\t2\t1\t0" in written_lines(out / "artist_summary")
     assert sorted(written_lines(out / "name_lengths", "bucket,frequency")) == ["Medium,1", "Short,3"]
-    assert written_lines(out / "album_words", "genre,word,word_count") == ["pop,album,1", "pop,big,1", "pop,blue,1", "rock,album,1"]
+    words = written_lines(out / "album_words", "genre,word,word_count")
+    assert words == ["pop,album,1", "pop,big,1", "pop,blue,1", "rock,album,1"]
 
 
 def test_the_artist_graph_writes_every_table(spark, tmp_path, out):
@@ -125,8 +130,9 @@ def test_the_artist_graph_writes_every_table(spark, tmp_path, out):
 
 
 def test_the_artist_graph_writes_nothing_if_a_header_lacks_energy(spark, tmp_path, out):
+    source = write_export(tmp_path / "in", header=EXPORT_HEADER.replace("energy", "power"))
     with pytest.raises(HeaderError):
-        artist_graph.run(spark, write_export(tmp_path / "in", header=EXPORT_HEADER.replace("energy", "power")), str(out))
+        artist_graph.run(spark, source, str(out))
     assert not out.exists()
 
 
@@ -141,7 +147,8 @@ def test_sorted_outputs_follow_their_order_across_files(spark, many_tasks, awkwa
 
 class TestStagedGraph:
     def runs(self, spark, source, out, min_degree=2):
-        return [row.made_in_run for row in sorted(artist_graph.run_staged(spark, source, str(out), min_degree).collect())]
+        report = artist_graph.run_staged(spark, source, str(out), min_degree)
+        return [row.made_in_run for row in sorted(report.collect())]
 
     def stop_in_fourth_stage(self, spark, source, out, min_degree):
         stages = artist_graph.graph_stages(spark, source, min_degree)
@@ -171,7 +178,9 @@ class TestStagedGraph:
 
 def test_every_export_line_is_loaded_or_quarantined(spark, source, out):
     results = ingest.load_export(spark, source, str(out))
-    assert_rows(results["tracks"].where("row_idx > 2").select("row_idx", "album_name"), [(3, "Album"), (4, "Hits, Live")])
+    assert results["tracks"].count() == 5
+    later_rows = results["tracks"].where("row_idx > 2")
+    assert_rows(later_rows.select("row_idx", "album_name"), [(3, "Album"), (4, "Hits, Live")])
     assert_rows(results["quarantine"].select("line_no", "line"), [(5, RAGGED)])
 
 
@@ -182,7 +191,8 @@ def test_deliveries_are_loaded_quarantined_or_refused(spark, tmp_path, out):
     results = ingest.load_delivered_files(spark, str(tmp_path / "in"), str(out))
     assert_rows(results["tracks"].select("line_no", "track_id", "popularity", "energy"), [(2, "t1", 54.0, None)])
     assert_rows(results["quarantine"].drop("file_id"), [(3, "1,2,3")])
-    assert_rows(results["refused"].select("reason", "lacks"), [("missing_required", "track_id"), ("malformed", "track_id")])
+    refused = results["refused"].select("reason", "lacks")
+    assert_rows(refused, [("missing_required", "track_id"), ("malformed", "track_id")])
 
 
 class TestCatalogueUpkeep:

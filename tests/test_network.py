@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
 
 from tests.support import assert_rows, run_sql, track_rows, write_tables
+from trackmill.concurrency import run_together
 from trackmill.operators import skew
 from trackmill.operators.network import casts, core, pagerank
 from trackmill.queries import hubs_sql, network
@@ -51,43 +53,57 @@ def shapes_dir(tmp_path_factory):
     return cast_tables(tmp_path_factory.mktemp("shapes"), all_casts)
 
 
-@pytest.fixture(params=["small_dir", "shapes_dir", "empty_dir"])
-def data_dir(request, monkeypatch):
-    if request.param == "shapes_dir":
-        monkeypatch.setattr(skew, "ROWS_PER_SLICE", 10)
+@pytest.fixture(scope="module", params=["small_dir", "shapes_dir", "empty_dir"])
+def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def test_components(spark, data_dir):
+@pytest.fixture(scope="module")
+def results(spark, data_dir, shapes_dir):
+    """All five algorithms, run side by side. On the shapes, a key with more than ten rows counts as hot."""
+    with pytest.MonkeyPatch.context() as patch:
+        if data_dir == shapes_dir:
+            patch.setattr(skew, "ROWS_PER_SLICE", 10)
+        return run_together(
+            spark,
+            components=partial(network.artist_components, spark, data_dir),
+            hops=partial(network.hops_from_top_hub, spark, data_dir),
+            core=partial(network.collaboration_core, spark, data_dir),
+            pagerank=partial(network.artist_pagerank, spark, data_dir),
+            communities=partial(network.artist_communities, spark, data_dir),
+        )
+
+
+def test_components(data_dir, results):
     graph, expected = Graph(data_dir), []
     for artist in graph.links:
         members = graph.distances(artist)
         expected.append((artist, min(members), len(members), len(set().union(*(graph.tracks[m] for m in members)))))
-    assert_rows(network.artist_components(spark, data_dir), expected)
+    assert_rows(results["components"], expected)
 
 
-def test_hops(spark, data_dir):
+def test_hops(data_dir, results):
     graph = Graph(data_dir)
     source = max(graph.tracks, key=lambda artist: (len(graph.tracks[artist]), artist), default=None)
     hops = graph.distances(source) if source else {}
     closer = {artist: [p for p in graph.links[artist] if hops[p] < hops[artist]] for artist in hops}
     expected = [(artist, hops.get(artist), min(closer.get(artist, []), default=None)) for artist in graph.links]
-    assert_rows(network.hops_from_top_hub(spark, data_dir), expected)
+    assert_rows(results["hops"], expected)
 
 
-def test_core(spark, data_dir):
+def test_core(data_dir, results):
     links = Graph(data_dir).links
     members = set(links)
     while weak := {artist for artist in members if len(links[artist].keys() & members) < 5}:
         members -= weak
     expected = [(artist, len(links[artist].keys() & members), len(links[artist])) for artist in members]
-    assert_rows(network.collaboration_core(spark, data_dir), expected)
+    assert_rows(results["core"], expected)
 
 
-def test_pagerank(spark, data_dir):
+def test_pagerank(data_dir, results):
     links = Graph(data_dir).links
     names = sorted(links)
-    result = sorted(network.artist_pagerank(spark, data_dir).collect())
+    result = sorted(results["pagerank"].collect())
     assert [(row.artist, row.n_links) for row in result] == [(name, len(links[name])) for name in names]
     if names:
         weights = np.array([[links[a][b] if links[a] else 1 for b in names] for a in names], dtype=float)
@@ -129,9 +145,9 @@ def greedy_communities(graph):
             side[drop] = 0
 
 
-def test_communities_keep_collaborations_inside(spark, data_dir):
+def test_communities_keep_collaborations_inside(data_dir, results):
     graph = Graph(data_dir)
-    result = {row.artist: row for row in network.artist_communities(spark, data_dir).collect()}
+    result = {row.artist: row for row in results["communities"].collect()}
     assert result.keys() == graph.links.keys()
     members, inside, volume = defaultdict(set), Counter(), Counter()
     for artist, row in result.items():
@@ -160,7 +176,8 @@ def test_a_hub_does_not_fuse_the_scenes_that_it_visits(spark, tmp_path):
         for cast in [*combinations(scene, 2), *combinations(scene, 3), *(["hub", name] for name in scene[:3])]
     ]
     tracks = track_rows(listing | {"track_id": f"t{n}"} for n, listing in enumerate(listings))
-    result = {row.artist: row for row in network.artist_communities(spark, write_tables(tmp_path, tracks=tracks)).collect()}
+    data_dir = write_tables(tmp_path, tracks=tracks)
+    result = {row.artist: row for row in network.artist_communities(spark, data_dir).collect()}
     for index, (genre, scene) in enumerate(scenes.items()):
         assert len({result[artist].community for artist in scene}) == 1
         assert result[scene[0]].top_genre == genre

@@ -18,7 +18,8 @@ def test_cleaning_keeps_empty_names_but_not_blank_artists(spark):
     )
     cleaned = cleaning.clean_tracks(tracks)
     assert_rows(
-        cleaned.select("row_idx", "artists", "track_name", "duration_min"), [(1, "Ann", "", 1.5), (3, "\t", "Song", 3.0)]
+        cleaned.select("row_idx", "artists", "track_name", "duration_min"),
+        [(1, "Ann", "", 1.5), (3, "\t", "Song", 3.0)],
     )
     assert cleaning.clean_tracks(cleaned).collect() == cleaned.collect()
 
@@ -86,7 +87,16 @@ def test_the_gate_takes_rules_of_the_caller(spark):
 def test_a_header_without_a_required_column_is_an_error(spark, header):
     export = frame(spark, line_rows([csv_line()], header=header), LINE_SCHEMA)
     with pytest.raises(lines.HeaderError, match="part-0.csv lacks .*energy"):
-        lines.require_columns(export, ["track_id", "energy"])
+        lines.locate_columns(export, ["track_id", "energy"])
+
+
+def test_columns_are_found_by_name_if_all_files_agree(spark):
+    rows = line_rows([], [], header='energy,"track_id",energy')
+    located = lines.locate_columns(frame(spark, rows, LINE_SCHEMA), ["track_id", "energy"], width=3)
+    assert located == ["field_1", "track_id", "energy"]
+    rows[1]["line"] = "track_id,energy,tempo"
+    with pytest.raises(lines.HeaderError, match="differently"):
+        lines.locate_columns(frame(spark, rows, LINE_SCHEMA), ["track_id", "energy"], width=3)
 
 
 def test_words_are_ascii_runs_without_stop_words(spark):

@@ -18,7 +18,8 @@ def shuffles(df):
 
 def scans(df):
     """The columns that each Parquet scan reads."""
-    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(df))]
+    listed = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(df))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in listed]
 
 
 @pytest.fixture
@@ -56,7 +57,8 @@ def test_a_top_list_is_cut_before_it_is_ranked(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [hub_queries.hub_track_rows, hub_queries.hub_feature_outcomes, genres.top_artists_per_genre, genres.genre_overlap]
+    "query",
+    [hub_queries.hub_track_rows, hub_queries.hub_feature_outcomes, genres.top_artists_per_genre, genres.genre_overlap],
 )
 def test_joins_and_windows_stay_partitioned_and_in_the_jvm(spark, small_dir, query):
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", physical_plan(query(spark, small_dir)))

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, held against that SQL on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_table, run_sql
@@ -108,11 +110,24 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Start the queries of all selected cases on threads, since one small job leaves most cores idle."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    cases = [(item.callspec.params["query"], item.callspec.params["folder"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {(query, folder): pool.submit(run, query, request.getfixturevalue(folder)) for query, folder in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_table(query(spark, data_dir), run_sql(data_dir, EXPECTED[query]))
+def test_query_matches_its_sql(request, results, query, folder):
+    assert_same_table(results[query, folder].result(), run_sql(request.getfixturevalue(folder), EXPECTED[query]))
 
 
 def test_inference_recovers_the_catalogue_types(spark, medium_dir):

@@ -1,8 +1,8 @@
 """The building blocks that share a large table or a hot key among tasks."""
 
 import random
-import statistics
 from itertools import accumulate
+from statistics import mean, median
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ def skewed(spark):
 def test_a_salted_join_equals_a_plain_one(skewed, how):
     sizes = skewed.groupBy("key").count()
     lookup = sizes.where("key % 3 != 1")
-    assert_same_table(skew.HotKeys.of(sizes, "key", "count").join(skewed, lookup, "id", how), skewed.join(lookup, "key", how))
+    salted = skew.HotKeys.of(sizes, "key", "count").join(skewed, lookup, "id", how)
+    assert_same_table(salted, skewed.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_the_hot_key(skewed):
@@ -72,7 +73,7 @@ def test_medians_are_exact(spark):
     groups = {size: [rng.choice([0.5, rng.random()]) for _ in range(size)] for size in (*range(1, 12), 800, 801)}
     groups |= {-1: [1.0, 2.0, 3.0, 10.0], -2: [rng.random() for _ in range(600)]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(0, None)]
-    expected = [(key, len(values), statistics.mean(values), statistics.median(values)) for key, values in groups.items()]
+    expected = [(key, len(values), mean(values), median(values)) for key, values in groups.items()]
     medians = ranking.exact_medians(small_table(spark, rows, "key int, value double"), ["key"], "value")
     assert_rows(medians, [*expected, (0, 0, None, None)])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, line_rows, physical_plan, tracks_frame, written_lines
 from trackmill.operators.segments import with_popularity_bucket
-from trackmill.schema import LINE_SCHEMA
+from trackmill.schema import EXPORT_HEADER, LINE_SCHEMA
 from trackmill.sources import storage, versioned
 from trackmill.sources.delimited import append_text_sink, csv_scan, delimited_sink, text_sink
 from trackmill.sources.export import read_delivered_files, read_export, unpack_export
@@ -19,12 +19,13 @@ from trackmill.sources.tables import parquet_sink, partitioned_parquet_sink, sma
 
 def test_lines_are_numbered_across_splits_and_files(spark, configure, tmp_path):
     first = ["header", *(f"line {n}" if n % 7 else "" for n in range(300)), "header", "a\rb"]
-    (tmp_path / "a.csv").write_bytes(("﻿" + "\r\n".join(first)).encode())
+    (tmp_path / "a.csv").write_bytes(("\ufeff" + "\r\n".join(first)).encode())
     (tmp_path / "b.csv").write_bytes(b"")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress("header\nZoë\n".encode()))
     configure({"spark.sql.files.maxPartitionBytes": 200})
     lines = read_export(spark, str(tmp_path))
-    expected = [("a.csv", n, line) for n, line in enumerate(first, 1)] + [("c.csv.gz", 1, "header"), ("c.csv.gz", 2, "Zoë")]
+    expected = [("a.csv", n, line) for n, line in enumerate(first, 1)]
+    expected += [("c.csv.gz", 1, "header"), ("c.csv.gz", 2, "Zoë")]
     named = lines.withColumn("file_name", F.substring_index("file_name", "/", -1))
     assert_rows(named, [(line_id, *line) for line_id, line in enumerate(expected, 1)])
 
@@ -38,6 +39,13 @@ def test_unpacking_cuts_long_files_and_repeats_their_header(spark, tmp_path, n_l
     assert [row.line for row in lines if row.line_no == 1] == ["h"] * (max(math.ceil(n_lines / 4), 1) + 1)
 
 
+def test_unpacking_gives_every_file_exactly_one_header(spark, tmp_path):
+    rows = [(-(2**62), "a", 0, "x"), (5, "a", 1, "h"), (6, "a", 1, "h"), (2**62, "a", 0, "y"), (7, "_b/c", 9, "z")]
+    unpack_export(small_table(spark, rows, LINE_SCHEMA), str(tmp_path / "out"))
+    lines = sorted(read_export(spark, str(tmp_path / "out")).collect())
+    assert [row[2:] for row in lines] == [(1, EXPORT_HEADER), (2, "z"), (1, "h"), (2, "x"), (3, "y")]
+
+
 def test_delivered_files_are_read_whole(spark, tmp_path):
     (tmp_path / "sender").mkdir()
     (tmp_path / "sender" / "a.csv").write_bytes(b"track_id\r\nt1")
@@ -49,7 +57,7 @@ def test_delivered_files_are_read_whole(spark, tmp_path):
 
 @pytest.mark.parametrize(("sep", "header"), [(",", True), ("\t", False)])
 def test_delimited_files_read_back_without_loss(spark, tmp_path, sep, header):
-    texts = ["".join(letters) for n in range(4) for letters in product('a,\t"\\\r\n #\x00﻿', repeat=n)]
+    texts = ["".join(letters) for n in range(4) for letters in product('a,\t"\\\r\n #\x00\ufeff', repeat=n)]
     doubles = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324, -1.7976931348623157e308]
     rows = [(text, doubles[n % len(doubles)], text) for n, text in enumerate([None, *reversed(texts)])]
     table = small_table(spark, rows, "first string, number double, last string")

@@ -28,7 +28,10 @@ EXPECTED = {
 # The side output of a job, and the events that belong in it.
 SET_ASIDE = {
     LatestListings: ("quarantine", "(track_id <> '' AND track_genre <> '') IS NOT TRUE OR fetched_at IS NULL"),
-    DailyBucketKpis: ("late", "removed IS NOT TRUE AND track_id IS NOT NULL AND received_at > fetched_at + INTERVAL 48 HOUR"),
+    DailyBucketKpis: (
+        "late",
+        "removed IS NOT TRUE AND track_id IS NOT NULL AND received_at > fetched_at + INTERVAL 48 HOUR",
+    ),
 }
 
 

@@ -7,7 +7,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from trackmill.plans import artist_graph, catalogue_profile, frequency_report, ingest, popularity_study, quality_report
-from trackmill.queries import catalogue, deliveries, estimates, export, feed, genres, hubs, jobs, models, network, popularity
+from trackmill.queries import (
+    catalogue,
+    deliveries,
+    estimates,
+    export,
+    feed,
+    genres,
+    hubs,
+    jobs,
+    models,
+    network,
+    popularity,
+)
 from trackmill.session import STREAMING_SETTINGS, build_session
 from trackmill.sources.tables import parquet_sink
 from trackmill.streaming.daily_kpis import DailyBucketKpis

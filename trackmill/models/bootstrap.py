@@ -5,7 +5,7 @@ rows into weighted sums for all resamples with one matrix product, so the data i
 those sums are shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,8 @@ def correlation_intervals(
     ``tracks`` has one row per ``track_id``. The draws depend only on that id and the seed.
     """
     columns = [*features, target]
-    rows = materialize(cast_numeric(tracks, columns).select(F.xxhash64(F.lit(seed), "track_id").alias("draw"), *columns))
+    draw = F.xxhash64(F.lit(seed), "track_id").alias("draw")
+    rows = materialize(cast_numeric(tracks, columns).select(draw, *columns))
     centred = [F.col(name) - mean for name, mean in zip(columns, Scaling.fit(rows, columns).means)]
     task_sums = rows.select("draw", F.array(*centred).alias("values")).mapInArrow(
         _resample_sums(list(features), resamples),
@@ -48,7 +49,8 @@ def correlation_intervals(
     )
     sums = task_sums.groupBy("feature", "resample").agg(*(F.sum(name).alias(name) for name in SUMS))
     tail = (1 - confidence) / 2
-    bounds = sums.where(F.col("n") > 1).groupBy("feature").agg(F.percentile(_correlation(), [tail, 1 - tail]).alias("ci"))
+    interval = F.percentile(_correlation(), [tail, 1 - tail])
+    bounds = sums.where(F.col("n") > 1).groupBy("feature").agg(interval.alias("ci"))
     # Rounding hides the last digits, which depend on the order in which tasks add up their rows.
     low, high = (F.round(F.get("ci", end), 10) for end in (0, 1))
     fits = feature_fits(rows, features, target).join(bounds, "feature", "left")
@@ -62,7 +64,9 @@ def _correlation() -> Column:
     return F.when(defined, (xy - x * y / n) / F.sqrt(x_spread * y_spread))
 
 
-def _resample_sums(features: list[str], resamples: int):
+def _resample_sums(features: list[str], resamples: int) -> Callable:
+    """A task function that reduces its rows to the ``SUMS`` of every feature and resample."""
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(SUMS) * len(features), resamples))
         for batch in batches:

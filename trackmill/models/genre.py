@@ -5,6 +5,7 @@ takes a fixed number of passes however many genres and tracks there are.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -53,7 +54,8 @@ class GenreModel:
         spark = tracks.sparkSession
         inputs = _prepared(PREPARATION)
         rows = tracks.where(F.col("genre").isNotNull()).withColumns(inputs)
-        means = materialize(rows.groupBy("genre").agg(F.count("*").alias("n"), *(F.avg(name).alias(name) for name in inputs)))
+        averages = [F.avg(name).alias(name) for name in inputs]
+        means = materialize(rows.groupBy("genre").agg(F.count("*").alias("n"), *averages))
         preparation = small_table(spark, PREPARATION, PREPARATION_SCHEMA)
         done = run_together(
             spark,
@@ -78,7 +80,7 @@ class GenreModel:
         return scored.select(*tracks.columns, F.col("_best.genre").alias("predicted_genre"))
 
 
-def _prepared(preparation) -> dict[str, Column]:
+def _prepared(preparation: Iterable[tuple]) -> dict[str, Column]:
     """Each feature's rescaled value, in alphabetical order."""
     inputs = {}
     for feature, scale, margin in sorted(preparation):

@@ -85,7 +85,8 @@ def cross_validate(
         training = sum((part for other, part in sorted(per_fold.items()) if other != fold), Moments.empty(len(columns)))
         for name, predictors in models.items():
             fit = least_squares(training, predictors)
-            fits.append((name, fold, training.n, *((fit.coefficients.tolist(), fit.intercept) if fit else (None, None))))
+            coefficients, intercept = (fit.coefficients.tolist(), fit.intercept) if fit else (None, None)
+            fits.append((name, fold, training.n, coefficients, intercept))
     # One row per model and fold.
     schema = "model string, fold int, n_train bigint, coefficients array<double>, intercept double"
     fitted = F.broadcast(small_table(tracks.sparkSession, fits, schema))

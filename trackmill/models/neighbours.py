@@ -59,9 +59,8 @@ def similar_tracks(
     for _ in range(MAX_PASSES):
         curves = [_random_curve(sample, rng) for _ in range(CURVES_PER_PASS)]
         found = _search_along(points, measured["n"], curves, k, block_rows)
-        nearest_first = F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))))
-        merged = (found if best is None else found.unionByName(best)).groupBy("track_id")
-        best, lists = materialize_measured(merged.agg(F.slice(nearest_first, 1, k).alias("near")), shortest=F.min(F.size("near")))
+        merged = _keep_nearest(found if best is None else found.unionByName(best), k)
+        best, lists = materialize_measured(merged, shortest=F.min(F.size("near")))
         if lists["shortest"] == k and _recall(best, radii, k) >= target_recall:
             break
     else:
@@ -122,6 +121,12 @@ def _search_along(points: DataFrame, n: int, curves: Sequence[tuple], k: int, bl
     )
 
 
+def _keep_nearest(found: DataFrame, k: int) -> DataFrame:
+    """Merge each track's lists, of which it has one per curve, into that of its ``k`` nearest."""
+    nearest_first = F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))))
+    return found.groupBy("track_id").agg(F.slice(nearest_first, 1, k).alias("near"))
+
+
 def _true_radii(points: DataFrame, ids: Sequence[str], sample: np.ndarray, k: int) -> DataFrame:
     """Each probe's exact distance to its ``k``-th nearest other track, from one scan of all tracks."""
 

@@ -23,7 +23,7 @@ from trackmill.operators.artists import ARTIST_SEPARATOR
 from trackmill.operators.cleaning import cast_numeric, distinct_tracks
 from trackmill.operators.skew import HotKeys
 from trackmill.schema import FEATURES
-from trackmill.sources.storage import materialize, materialize_measured
+from trackmill.sources.storage import materialize
 from trackmill.sources.tables import parquet_sink, small_table
 
 # The least popularity of the two highest bands.
@@ -36,14 +36,18 @@ ENCODING_FOLDS = 10
 # Standardised features are held within this many deviations, so that one wild value cannot decide a score.
 MAX_DEVIATION = 5
 
-GROUP_SCHEMA = "key bigint, n_rows bigint, n bigint, total double, fold_n array<bigint>, fold_total array<double>"
+TOTALS_SCHEMA = "n_rows bigint, n bigint, total double, fold_n array<bigint>, fold_total array<double>"
 MODEL_SCHEMA = "logistic boolean, prior double, intercept double, coefficients array<double>"
 
 
 def model_inputs(catalogue: DataFrame) -> DataFrame:
     """Each clean track once, with its ``split``, popularity, finite features and hashed groups."""
     lead = trim_blanks(F.substring_index("artists", ARTIST_SEPARATOR, 1))
-    groups = {"genre": F.xxhash64(F.lower("track_genre")), "artist": F.xxhash64(lead), "album": F.xxhash64(lead, "album_name")}
+    groups = {
+        "genre": F.xxhash64(F.lower("track_genre")),
+        "artist": F.xxhash64(lead),
+        "album": F.xxhash64(lead, "album_name"),
+    }
     tracks = distinct_tracks(catalogue.withColumns(groups), ["popularity", *FEATURES, *groups])
     return materialize(cast_numeric(tracks, FEATURES).withColumn("split", split_label()))
 
@@ -64,23 +68,19 @@ class PopularityModel:
             }
         )
         training = rows.where(F.col("label").isNotNull())
-        prepared = run_together(
-            spark,
-            scaling=partial(Scaling.fit, training),
-            labels=partial(Scaling.fit, training, ["label"]),
-            **{name: partial(parquet_sink, _group_totals(rows, name), f"{self.path}/{name}") for name in PRIOR_TRACKS},
+        saves = {name: partial(parquet_sink, _group_totals(rows, name), f"{self.path}/{name}") for name in PRIOR_TRACKS}
+        measured = run_together(
+            spark, scaling=partial(Scaling.fit, training), labels=partial(Scaling.fit, training, ["label"]), **saves
         )
-        scaling, (prior,), (label_spread,) = prepared["scaling"], prepared["labels"].means, prepared["labels"].stddevs
+        scaling, (prior,), (label_spread,) = measured["scaling"], measured["labels"].means, measured["labels"].stddevs
         if label_spread:
-            examples = materialize(self._with_inputs(training, scaling, prior, out_of_fold=True).select("label", "inputs"))
-            learner = LogisticRegression(regParam=1e-4, tol=1e-4) if logistic else LinearRegression(regParam=1e-3, solver="normal")
-            fitted = learner.fit(examples.withColumn("features", array_to_vector("inputs")))
-            intercept, coefficients = fitted.intercept, fitted.coefficients.toArray().tolist()
+            intercept, coefficients = _regress(self._with_inputs(training, scaling, prior, out_of_fold=True), logistic)
         else:
             # Without two different labels there is nothing to learn but the label itself.
             intercept, coefficients = (math.copysign(math.inf, prior - 0.5) if logistic else prior), []
         scaling.save(spark, f"{self.path}/scaling")
-        parquet_sink(small_table(spark, [(logistic, prior, intercept, coefficients)], MODEL_SCHEMA), f"{self.path}/regression")
+        regression = small_table(spark, [(logistic, prior, intercept, coefficients)], MODEL_SCHEMA)
+        parquet_sink(regression, f"{self.path}/regression")
 
     def score(self, tracks: DataFrame) -> DataFrame:
         """Add ``score`` from the saved model: a popularity within 0 to 100, or a probability. It is never null."""
@@ -99,22 +99,33 @@ class PopularityModel:
         label back from it. A missing feature or an unseen group counts as average.
         """
         for name, prior_tracks in PRIOR_TRACKS.items():
-            groups = rows.sparkSession.read.schema(GROUP_SCHEMA).parquet(f"{self.path}/{name}").withColumnRenamed("key", name)
+            groups = rows.sparkSession.read.schema(f"{name} bigint, {TOTALS_SCHEMA}").parquet(f"{self.path}/{name}")
             n, total = F.col("n"), F.col("total")
             if out_of_fold:
                 n, total = n - F.get("fold_n", "fold"), total - F.get("fold_total", "fold")
             effect = F.coalesce((total - n * prior) / (n + prior_tracks), F.lit(0.0)).alias(f"{name}_effect")
-            rows = HotKeys.of(groups, name, "n_rows").join(rows, groups, "track_id", "left").select(*rows.columns, effect)
+            joined = HotKeys.of(groups, name, "n_rows").join(rows, groups, "track_id", "left")
+            rows = joined.select(*rows.columns, effect)
         sound = [f"least(greatest(z[{axis}], -{MAX_DEVIATION}), {MAX_DEVIATION})" for axis in range(len(FEATURES))]
         inputs = [*sound, *(f"pow({z}, 2)" for z in sound), *(f"{name}_effect" for name in PRIOR_TRACKS)]
         return rows.withColumn("z", scaling.standardised()).selectExpr("*", f"array({', '.join(inputs)}) AS inputs")
 
 
+def _regress(examples: DataFrame, logistic: bool) -> tuple[float, list[float]]:
+    """The intercept and coefficients of ``label`` on ``inputs``, lightly regularised so that they are unique."""
+    vectors = materialize(examples.select("label", "inputs")).withColumn("features", array_to_vector("inputs"))
+    if logistic:
+        fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(vectors)
+    else:
+        fitted = LinearRegression(regParam=1e-3, solver="normal").fit(vectors)
+    return fitted.intercept, fitted.coefficients.toArray().tolist()
+
+
 def _group_totals(rows: DataFrame, group: str) -> DataFrame:
     """Per group, its number of rows and the count and sum of its labels, overall and per fold."""
     counts = ", ".join(f"count(label) FILTER (WHERE fold = {fold})" for fold in range(ENCODING_FOLDS))
     sums = ", ".join(f"coalesce(sum(label) FILTER (WHERE fold = {fold}), 0)" for fold in range(ENCODING_FOLDS))
-    return rows.groupBy(F.col(group).alias("key")).agg(
+    return rows.groupBy(group).agg(
         F.count("*").alias("n_rows"),
         F.count("label").alias("n"),
         F.sum("label").alias("total"),

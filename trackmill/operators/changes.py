@@ -56,7 +56,7 @@ def superseding(candidates: DataFrame, current: DataFrame, key: Sequence[str] =
     Both sides have one row per key. ``previous`` is null for a key that is new.
     """
     before = current.select(*key, F.struct(*current.columns).alias("previous"))
-    is_newer = F.expr("previous.fetched_at IS NULL OR (fetched_at, event_id) > (previous.fetched_at, previous.event_id)")
+    is_newer = "previous.fetched_at IS NULL OR (fetched_at, event_id) > (previous.fetched_at, previous.event_id)"
     return candidates.join(before, list(key), "left").where(is_newer)
 
 
@@ -93,8 +93,9 @@ def _join_runs(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
     in_time = Window.partitionBy(*by).orderBy("valid_from")
     state = F.struct("gone", "popularity")
     continues = F.lag(state).over(in_time).eqNullSafe(state) & F.lag("valid_to").over(in_time).isNull()
+    end = F.coalesce("valid_to", F.lead("valid_from").over(in_time))
     return (
-        pieces.withColumns({"starts": ~continues, "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_time))})
+        pieces.withColumns({"starts": ~continues, "valid_to": end})
         .withColumn("run", F.count_if("starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*by, "run", "gone", "popularity")
         .agg(

@@ -1,7 +1,7 @@
 """Filtering, normalising and splitting the raw lines of a CSV export.
 
 All steps take a table with a text column ``line`` and work on streams as well as on stored tables,
-except ``require_columns`` and the two reports at the end.
+except ``locate_columns`` and the two reports at the end.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackmill.functions.csv import split_plain, split_quoted
+from trackmill.functions.csv import last_position, split_plain, split_quoted
 from trackmill.functions.numbers import parse_as, parse_number
 from trackmill.functions.text import has_quoted_comma, normalized_line, trim_blanks
 from trackmill.operators.ranking import top_k
@@ -22,7 +22,7 @@ PREVIEW_LINES = 10
 
 
 class HeaderError(ValueError):
-    """A file's header lacks a column that the job cannot do without."""
+    """An export's headers do not say where a column is that the job cannot do without."""
 
 
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -96,14 +96,23 @@ def typed_rows(lines: DataFrame) -> DataFrame:
     return typed_columns(rows.select("line_id", *EXPORT_COLUMNS))
 
 
-def require_columns(lines: DataFrame, required: Sequence[str]) -> None:
-    """Raise ``HeaderError`` unless every file's header names all the required columns."""
-    wanted = F.lit(list(required))
-    missing = F.coalesce(F.array_except(wanted, split_quoted(F.col("line"))), wanted)
-    headers = lines.where(F.col("line_no") == 1).select("file_name", missing.alias("missing"))
-    faulty = headers.where(F.size("missing") > 0).orderBy("file_name").first()
-    if faulty:
-        raise HeaderError(f"the header of {faulty.file_name} lacks {', '.join(faulty.missing)}")
+def locate_columns(lines: DataFrame, required: Sequence[str], width: int = EXPORT_WIDTH) -> list[str]:
+    """Find columns by their header name, and return names for ``quoted_scan`` that put them in place.
+
+    Raises ``HeaderError`` if a file's header lacks one of them, or if files disagree on where they are.
+    """
+    names = F.slice(split_quoted(F.col("line")), 1, width)
+    positions = F.array(*(last_position(names, name) for name in required)).alias("positions")
+    headers = lines.where(F.col("line_no") == 1).groupBy(positions).agg(F.min("file_name").alias("file_name"))
+    layouts = headers.orderBy(F.size(F.array_compact("positions")), "file_name").take(2)
+    placed = dict(enumerate(required, start=1))
+    for layout in layouts:
+        if missing := [name for name, position in zip(required, layout.positions) if position is None]:
+            raise HeaderError(f"the header of {layout.file_name} lacks {', '.join(missing)}")
+        placed = dict(zip(layout.positions, required))
+    if len(layouts) > 1:
+        raise HeaderError(f"{layouts[0].file_name} and {layouts[1].file_name} order their columns differently")
+    return [placed.get(position, f"field_{position}") for position in range(1, width + 1)]
 
 
 def before_after_preview(before: DataFrame, after: DataFrame, n: int = PREVIEW_LINES) -> DataFrame:

@@ -29,7 +29,8 @@ def core_members(network: ArtistNetwork, k: int) -> DataFrame:
     """
     safe = network.credits.where(F.col("cast_size") > k).select("artist").distinct()
     at_risk = network.hot_artists.join(network.credits.where(F.col("cast_size") <= k), safe, "track_id", "left_anti")
-    links, measured = materialize_measured(network.partners(at_risk).select("artist", "partner").distinct(), n=F.count("*"))
+    links = network.partners(at_risk).select("artist", "partner").distinct()
+    links, measured = materialize_measured(links, n=F.count("*"))
     while measured["n"]:
         before = measured["n"]
         weak = links.groupBy("artist").count().where(F.col("count") < k).select("artist")

@@ -13,6 +13,9 @@ from trackmill.operators.profiling import with_null_row
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
+# KLL sketches of this size miss a rank by under 0.0002 of the rows in 99 cases of 100.
+KLL_SIZE = 16384
+
 # HyperLogLog sketches of 2**14 registers: about 8 KB each, with a standard error below 1%.
 HLL_LOG_SIZE = 14
 COUNTED = ("tracks", "albums", "artists")
@@ -27,18 +30,21 @@ def approx_medians(df: DataFrame, by: Sequence[str], value: str, rank_error: flo
     return df.groupBy(*by).agg(F.count(value).alias("n"), median.alias("median"))
 
 
-def approx_quantiles(
-    df: DataFrame, measures: Sequence[str], percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.00025
-) -> DataFrame:
+def approx_quantiles(df: DataFrame, measures: Sequence[str], percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per measure and percentile, the exact ``n`` of finite values and an ``estimate``.
 
-    The estimate is one of the values and lies within ``rank_error * n`` positions of the true one.
+    The estimate is one of the values, and lies within ``0.001 * n`` positions of the true one.
     """
-    estimates = F.percentile_approx("value", [p / 100 for p in percentiles], math.ceil(1 / rank_error))
-    return (
+    merged = (
         measure_rows(with_null_row(df.select(*measures)), [], measures)
+        .groupBy("measure", _merge_group())
+        .agg(F.count("value").alias("n"), F.expr(f"kll_sketch_agg_double(value, {KLL_SIZE}) AS sketch"))
         .groupBy("measure")
-        .agg(F.count("value").alias("n"), estimates.alias("estimates"))
+        .agg(F.sum("n").alias("n"), F.expr(f"kll_merge_agg_double(sketch, {KLL_SIZE}) AS sketch"))
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percentile / 100 for percentile in percentiles]))
+    return (
+        merged.select("measure", "n", F.when(F.col("n") > 0, estimates).alias("estimates"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("index", "percentile"))
         .select("measure", "percentile", "n", F.get("estimates", "index").alias("estimate"))
     )
@@ -56,7 +62,7 @@ def approx_frequent_values(df: DataFrame, column: str, support: float = 0.001) -
     # Spark fails to merge no sketches at all. The null row makes sure of one, and all go to the merging task.
     texts = with_null_row(df.where(is_filled(F.col(column))).select(F.col(column).alias("text")))
     merged = (
-        texts.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group"))
+        texts.groupBy(_merge_group())
         .agg(F.count("text").alias("n"), F.expr(f"approx_top_k_accumulate(text, {size})").alias("sketch"))
         .repartition(1)
         .agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"))
@@ -68,9 +74,8 @@ def approx_frequent_values(df: DataFrame, column: str, support: float = 0.001) -
 
 def genre_sketches(tracks: DataFrame) -> DataFrame:
     """Per genre, the exact ``n_rows`` and sketches of its distinct ``tracks``, ``albums`` and ``artists``."""
-    credits = with_genre(tracks).select(
-        "genre", "track_id", "album_name", F.posexplode_outer(F.split("artists", ARTIST_SEPARATOR)).alias("index", "artist")
-    )
+    items = F.posexplode_outer(F.split("artists", ARTIST_SEPARATOR)).alias("index", "artist")
+    credits = with_genre(tracks).select("genre", "track_id", "album_name", items)
 
     def sketch(text: Column) -> Column:
         return F.hll_sketch_agg(F.nullif(text, F.lit("")), HLL_LOG_SIZE)
@@ -95,3 +100,7 @@ def combine_sketches(sketches: DataFrame, name: str = "") -> DataFrame:
 def estimate_distinct(sketches: DataFrame) -> DataFrame:
     """Turn rows of sketches into ``n_tracks``, ``n_albums`` and ``n_artists``."""
     return sketches.select("genre", "n_rows", *(F.hll_sketch_estimate(name).alias(f"n_{name}") for name in COUNTED))
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("group")

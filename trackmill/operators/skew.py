@@ -16,7 +16,7 @@ ROWS_PER_SLICE = 20_000
 
 # Between these sizes, an input of a few files keeps a few cores busy for longer than a shuffle takes.
 MIN_SPREAD_BYTES = 1 << 20
-MAX_SPREAD_BYTES = 1 << 30
+MAX_SPREAD_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackmill.concurrency import run_together
 from trackmill.operators import genres, hubs
 from trackmill.operators.deliveries import extract_key_value
-from trackmill.operators.lines import data_lines, delimited_scan, drop_quoted_comma_lines, quoted_scan, require_columns
+from trackmill.operators.lines import data_lines, delimited_scan, drop_quoted_comma_lines, locate_columns, quoted_scan
 from trackmill.plans.stages import Stage, input_fingerprint, run_stages
 from trackmill.sources.delimited import tsv_sink
 from trackmill.sources.export import read_export
@@ -21,12 +21,10 @@ def run(spark: SparkSession, source: str, output: str, min_degree: int = hubs.HU
     Energies are read with full CSV quoting, so lines that the graph leaves out still supply them.
     """
     export = read_export(spark, source)
-    require_columns(export, ["track_id", "energy"])
     lines = data_lines(export)
+    quoted = quoted_scan(lines, locate_columns(export, ["track_id", "energy"]))
     plain = delimited_scan(drop_quoted_comma_lines(lines)).select("track_id", "artists", "track_genre")
-    parsed = run_together(
-        spark, rows=partial(materialize, plain), lookup=partial(write_energy_lookup, quoted_scan(lines), output)
-    )
+    parsed = run_together(spark, rows=partial(materialize, plain), lookup=partial(write_energy_lookup, quoted, output))
     edges = materialize(hubs.build_edges(parsed["rows"]))
     degrees = materialize(hubs.entity_degrees(edges))
     hub_artists = hubs.significant_entities(degrees, min_degree)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackmill.concurrency import run_together
 from trackmill.operators.deliveries import load_tracks, refused_files
@@ -30,15 +29,17 @@ def load_delivered_files(spark: SparkSession, source: str, output: str) -> dict[
 
 def load_deliveries(deliveries: DataFrame, output: str) -> dict[str, DataFrame]:
     """Load files with differing headers into ``tracks``, ``quarantine`` and a list of the ``refused``."""
-    refused = parquet_sink(refused_files(deliveries, REQUIRED_COLUMNS), f"{output}/refused")
     place = ["file_id", "line_no"]
-    return _store(load_tracks(deliveries, REQUIRED_COLUMNS), [*place, *TRACK_COLUMNS], place, output) | {"refused": refused}
+    stored = _store(load_tracks(deliveries, REQUIRED_COLUMNS), [*place, *TRACK_COLUMNS], place, output)
+    return stored | {"refused": parquet_sink(refused_files(deliveries, REQUIRED_COLUMNS), f"{output}/refused")}
 
 
 def _store(rows: DataFrame, columns: Sequence[str], place: Sequence[str], output: str) -> dict[str, DataFrame]:
     """Write the well-formed rows and the text of the others. Only the first of the two passes parses values."""
+    loaded = rows.where("well_formed").select(*columns)
+    malformed = rows.where("NOT well_formed").select(*place, "line")
     return run_together(
         rows.sparkSession,
-        tracks=partial(parquet_sink, rows.where("well_formed").select(*columns), f"{output}/tracks"),
-        quarantine=partial(parquet_sink, rows.where(~F.col("well_formed")).select(*place, "line"), f"{output}/quarantine"),
+        tracks=partial(parquet_sink, loaded, f"{output}/tracks"),
+        quarantine=partial(parquet_sink, malformed, f"{output}/quarantine"),
     )

@@ -18,6 +18,7 @@ from trackmill.sources.export import read_export
 from trackmill.sources.storage import freeze, materialize
 from trackmill.sources.tables import parquet_sink, partitioned_parquet_sink
 
+STUDIED_COLUMNS = ("line_id", "row_idx", "track_id", "artists", "popularity", "duration_min", *FEATURES)
 ARTIST_FILES = 4
 LAST_ROW = 2**63 - 1
 
@@ -25,7 +26,7 @@ LAST_ROW = 2**63 - 1
 def run(spark: SparkSession, source: str, output: str, artist_files: int | None = ARTIST_FILES) -> dict[str, DataFrame]:
     """Study the CSV files under ``source``, replace the tables under ``output`` and return them by name."""
     cleaned = clean_tracks(typed_rows(spread(read_export(spark, source), "line_id")))
-    tracks = materialize(cleaned.select("line_id", "row_idx", "track_id", "artists", "popularity", "duration_min", *FEATURES))
+    tracks = materialize(cleaned.select(*STUDIED_COLUMNS))
     results = run_together(
         spark,
         kpis=partial(write_kpis, tracks, output),

@@ -51,8 +51,8 @@ def run(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     Only the passing lines and the artist summary are gated. The other reports cover all consistent lines.
     """
     lines = read_export(spark, source)
-    judged = apply_gate(normalized_rows(spread(lines, "line_id")))
-    rows = materialize(judged.select(*lines.columns, "n_fields", "outcome", "detail", *REPORTED_FIELDS))
+    parsed = apply_gate(normalized_rows(spread(lines, "line_id")))
+    rows = materialize(parsed.select(*lines.columns, "n_fields", "outcome", "detail", *REPORTED_FIELDS))
     gated = data_lines(rows)
     consistent, passed = keep_consistent_rows(gated), passed_rows(gated)
     results = run_together(

@@ -1,6 +1,6 @@
 """Cleaning, describing and exporting the stored catalogue."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,8 @@ def gated_artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_name_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class every row's track name as short, medium or long."""
-    return read_tracks(spark, data_dir).select("row_idx", "track_name", length_bucket(F.col("track_name")).alias("bucket"))
+    names = read_tracks(spark, data_dir).select("row_idx", "track_name")
+    return names.withColumn("bucket", length_bucket(F.col("track_name")))
 
 
 def describe_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str, output: str | None
     exports = run_together(
         spark, csv=partial(delimited_sink, tracks, f"{folder}/csv"), tsv=partial(tsv_sink, tracks, f"{folder}/tsv")
     )
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("format"), "*") for name, rows in exports.items()))
+    csv, tsv = (rows.select(F.lit(name).alias("format"), "*") for name, rows in exports.items())
+    return csv.unionByName(tsv)
 
 
 def csv_inferred_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

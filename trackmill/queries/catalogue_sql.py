@@ -17,7 +17,8 @@ FROM tracks WHERE {sql.IS_CLEAN}
 ONE_ROW_PER_TRACK = "FROM tracks QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY row_idx) = 1"
 
 _CONFLICTS = ", ".join(
-    f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in sorted(set(TRACK_COLUMNS) - set(LISTING_KEY))
+    f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END"
+    for name in sorted(set(TRACK_COLUMNS) - set(LISTING_KEY))
 )
 DUPLICATE_TRACK_CONFLICTS = f"""
 SELECT track_id, count(*) AS n_rows, count(DISTINCT track_genre) AS n_genres,
@@ -52,7 +53,8 @@ COLUMN_SUMMARIES = " UNION ALL BY NAME ".join(
         for name in NUMERIC_COLUMNS
     ]
     + [
-        f"SELECT '{name}' AS column_name, count({name}) AS n, min({name}) AS min_text, max({name}) AS max_text FROM tracks"
+        f"""SELECT '{name}' AS column_name, count({name}) AS n,
+            min({name}) AS min_text, max({name}) AS max_text FROM tracks"""
         for name in _TEXT_COLUMNS
     ]
 )
@@ -70,7 +72,9 @@ FROM tracks GROUP BY album_name QUALIFY rank <= 50
 
 POPULARITY_ENERGY_TEMPO = "SELECT DISTINCT popularity, energy, tempo FROM tracks"
 
-ROWS_WITH_POPULARITY_BUCKET = f"SELECT row_idx, track_id, popularity, {sql.POPULARITY_BUCKET} AS popularity_bucket FROM tracks"
+ROWS_WITH_POPULARITY_BUCKET = f"""
+SELECT row_idx, track_id, popularity, {sql.POPULARITY_BUCKET} AS popularity_bucket FROM tracks
+"""
 
 ROWS_PER_EXPORT_FORMAT = "SELECT 'csv' AS format, * FROM tracks UNION ALL SELECT 'tsv', * FROM tracks"
 

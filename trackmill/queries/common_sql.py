@@ -155,7 +155,7 @@ normalized_rows AS (
     SELECT * EXCLUDE (f), if(line = '', 0, len(f)) AS n_fields, {_PLAIN_COLUMNS}
     FROM (SELECT *, string_split(line, ',') AS f FROM normalized)),
 consistent AS (FROM normalized_rows WHERE line_no <> 1 AND n_fields = 21),
-judged AS (
+gated_lines AS (
     SELECT *, CASE WHEN n_fields <> 21 THEN 'field_count'
         WHEN '' IN (track_id, artists, track_name) THEN 'empty_key'
         WHEN coalesce({number("duration_ms")}, 0) <= 0 THEN 'non_positive_duration'
@@ -164,6 +164,6 @@ judged AS (
     FROM normalized_rows WHERE line_no <> 1),
 outcomes AS (
     SELECT line_id, data_lines.file_name, coalesce(outcome, 'quoted_comma') AS outcome
-    FROM data_lines LEFT JOIN judged USING (line_id)),
+    FROM data_lines LEFT JOIN gated_lines USING (line_id)),
 well_formed AS (FROM (SELECT line_id, line, {csv_fields("line")} AS f FROM data_lines) WHERE len(f) = 21),
 typed_rows AS (SELECT line, {_TYPED_COLUMNS} FROM well_formed)"""

@@ -58,7 +58,9 @@ LEFT JOIN inferred USING (file_id, position)
 
 FILE_QUALITY_TOTALS = f"""
 WITH {_FILES},
-plain AS (SELECT file_id, string_split(replace(header, '"', ''), ',') AS names, string_split(line, ',') AS f FROM file_lines),
+plain AS (
+    SELECT file_id, string_split(replace(header, '"', ''), ',') AS names, string_split(line, ',') AS f
+    FROM file_lines),
 verdicts AS (
     SELECT file_id, coalesce(
         len(f) = len(names) AND {_field("track_id")} <> '' AND {_field("artists")} <> ''
@@ -70,7 +72,8 @@ FROM track_files LEFT JOIN verdicts USING (file_id) GROUP BY file_id
 """
 
 _TYPED_COLUMNS = ", ".join(
-    f"{sql.typed(_field(field.name), field.dataType.simpleString())} AS {field.name}" for field in DELIVERED_TRACK_SCHEMA
+    f"{sql.typed(_field(field.name), field.dataType.simpleString())} AS {field.name}"
+    for field in DELIVERED_TRACK_SCHEMA
 )
 DELIVERED_TRACKS = f"""
 WITH {_FILES} SELECT file_id, line_no, {_TYPED_COLUMNS} FROM well_formed WHERE list_contains(names, 'track_id')

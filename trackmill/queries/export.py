@@ -41,7 +41,8 @@ def sample_lines(spark: SparkSession, data_dir: str, output: str | None = None)
     """Save a repeatable uniform sample of 1,000 filtered data lines as one CSV file with a header."""
     candidates = lines.drop_quoted_comma_lines(lines.data_lines(read_lines(spark, data_dir)))
     sample = freeze(sample_n(candidates.select("line_id", "line"), ["line_id"]))
-    text_sink(sample.coalesce(1).sortWithinPartitions("line_id"), f"{output_folder(spark, output)}/sample", EXPORT_HEADER)
+    one_file = sample.coalesce(1).sortWithinPartitions("line_id")
+    text_sink(one_file, f"{output_folder(spark, output)}/sample", EXPORT_HEADER)
     return sample
 
 

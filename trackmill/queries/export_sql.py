@@ -44,18 +44,18 @@ SELECT row_number() OVER (
 FROM consistent
 """
 
-QUALITY_PASSED_LINES = f"WITH {EXPORT} SELECT line_id, line FROM judged WHERE outcome = 'passed'"
+QUALITY_PASSED_LINES = f"WITH {EXPORT} SELECT line_id, line FROM gated_lines WHERE outcome = 'passed'"
 
 QUALITY_REJECT_LOG = f"""
 WITH {EXPORT}
 SELECT line_id, file_name, line_no, outcome AS reason,
     CASE outcome WHEN 'field_count' THEN n_fields::VARCHAR WHEN 'non_positive_duration' THEN duration_ms END AS detail
-FROM judged WHERE outcome <> 'passed'
+FROM gated_lines WHERE outcome <> 'passed'
 """
 
 QUALITY_TOTALS = f"""
 WITH {EXPORT}
-SELECT count(*) FILTER (outcome = 'passed') AS passed, count(*) FILTER (outcome <> 'passed') AS removed FROM judged
+SELECT count(*) FILTER (outcome = 'passed') AS passed, count(*) FILTER (outcome <> 'passed') AS removed FROM gated_lines
 """
 
 TRACK_NAME_LENGTH_BUCKETS = f"""
@@ -74,7 +74,8 @@ NUMERIC_FIELD_AUDIT = f"WITH {EXPORT} " + " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) FILTER (text = '') AS n_empty, count(number) AS n_numeric,
         count(*) FILTER (text <> '' AND number IS NULL) AS n_bad,
         avg(number) AS mean_skipping, avg(coalesce(number, 0)) AS mean_as_zero
-    FROM (SELECT trim(f[{position}], {sql.BLANKS}) AS text, {sql.number(f"f[{position}]")} AS number FROM well_formed)"""
+    FROM (SELECT trim(f[{position}], {sql.BLANKS}) AS text, {sql.number(f"f[{position}]")} AS number
+        FROM well_formed)"""
     for position, name in enumerate(CATALOGUE_SCHEMA.names, 1)
     if name in NUMERIC_COLUMNS
 )

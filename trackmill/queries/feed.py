@@ -25,7 +25,9 @@ def catalogue_merge(spark: SparkSession, data_dir: str, output: str | None = Non
     return catalogue.listings()
 
 
-def artist_stats_refresh(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = FEED_BATCHES) -> DataFrame:
+def artist_stats_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = FEED_BATCHES
+) -> DataFrame:
     """Store the per-artist statistics and keep them current, batch by batch, without redoing unaffected artists."""
     stats = ArtistStats(spark, output_folder(spark, output))
     stats.create(read_tracks(spark, data_dir))

@@ -17,8 +17,10 @@ starting AS (
 merged AS (
     SELECT {sql.TRACK_LIST}, 'kept' AS origin, NULL::BIGINT AS event_id
     FROM starting ANTI JOIN deciding USING (track_id, track_genre)
-    UNION ALL SELECT {sql.TRACK_LIST}, 'updated', event_id FROM live SEMI JOIN starting USING (track_id, track_genre)
-    UNION ALL SELECT {sql.TRACK_LIST}, 'inserted', event_id FROM live ANTI JOIN starting USING (track_id, track_genre))"""
+    UNION ALL SELECT {sql.TRACK_LIST}, 'updated', event_id
+    FROM live SEMI JOIN starting USING (track_id, track_genre)
+    UNION ALL SELECT {sql.TRACK_LIST}, 'inserted', event_id
+    FROM live ANTI JOIN starting USING (track_id, track_genre))"""
 
 MERGED_CATALOGUE = f"WITH {_FEED} FROM merged"
 
@@ -39,7 +41,9 @@ SELECT track_id, track_genre, min(fetched_at)::TIMESTAMP AS valid_from,
 FROM numbered WHERE NOT gone GROUP BY track_id, track_genre, popularity, run
 """
 
-LINES_PER_OUTCOME = f"WITH {EXPORT} SELECT file_name, outcome, count(*) AS n_lines FROM outcomes GROUP BY file_name, outcome"
+LINES_PER_OUTCOME = f"""
+WITH {EXPORT} SELECT file_name, outcome, count(*) AS n_lines FROM outcomes GROUP BY file_name, outcome
+"""
 
 LATEST_LISTINGS = f"WITH {_FEED} SELECT {sql.TRACK_LIST}, event_id, fetched_at::TIMESTAMP AS fetched_at FROM live"
 

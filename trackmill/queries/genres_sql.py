@@ -5,7 +5,8 @@ from trackmill.queries.common_sql import CATALOGUE
 
 _RANKED = f"""{CATALOGUE},
 counts AS (
-    SELECT genre, count(*) AS overall_freq, count(*) FILTER (track_id IN (SELECT track_id FROM hub_edges)) AS cluster_freq
+    SELECT genre, count(*) AS overall_freq,
+        count(*) FILTER (track_id IN (SELECT track_id FROM hub_edges)) AS cluster_freq
     FROM genre_rows GROUP BY genre),
 ranked AS (
     SELECT *, row_number() OVER (ORDER BY overall_freq DESC, genre DESC) AS overall_rank,

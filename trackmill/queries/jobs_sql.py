@@ -49,7 +49,7 @@ _SUMMARY_NUMBERS = ", ".join(
     f"coalesce({sql.number(name)}, 0) AS {name}" for name in ("popularity", "speechiness", "instrumentalness")
 )
 EXPORT_ARTIST_SUMMARY = f"""
-WITH {EXPORT}, passed AS (SELECT artists, {_SUMMARY_NUMBERS} FROM judged WHERE outcome = 'passed')
+WITH {EXPORT}, passed AS (SELECT artists, {_SUMMARY_NUMBERS} FROM gated_lines WHERE outcome = 'passed')
 {sql.artist_summary("passed")}
 """
 

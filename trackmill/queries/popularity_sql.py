@@ -69,7 +69,8 @@ SELECT feature, n, pearson_corr AS spearman_corr FROM {sql.line_fits("ranks", "f
 FEATURE_POPULARITY_GRID = f"""
 WITH {CATALOGUE},
 ranged AS (
-    SELECT feature, x, y AS popularity, min(x) OVER (PARTITION BY feature) AS lo, max(x) OVER (PARTITION BY feature) AS hi
+    SELECT feature, x, y AS popularity,
+        min(x) OVER (PARTITION BY feature) AS lo, max(x) OVER (PARTITION BY feature) AS hi
     FROM {_PAIRS} WHERE x + y IS NOT NULL)
 SELECT feature, if(hi = lo, 0, least(floor((20 * (x - lo)) / (hi - lo)), 19))::INT AS bin,
     {sql.POPULARITY_BUCKET} AS popularity_bucket, count(*) AS n, avg(x) AS avg_value, avg(popularity) AS avg_popularity

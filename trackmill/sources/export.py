@@ -5,12 +5,13 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackmill.schema import EXPORT_HEADER
 from trackmill.sources.storage import materialize
 from trackmill.sources.tables import small_table
 
 # Up to this many splits (128 TB at the default split size), their offsets go to every executor.
 MAX_BROADCAST_SPLITS = 1_000_000
-LINES_PER_FILE = 500_000
+LINES_PER_FILE = 100_000
 
 
 def read_export(spark: SparkSession, path: str, crlf: bool = True) -> DataFrame:
@@ -57,29 +58,32 @@ def _split_offsets(scanned: DataFrame) -> DataFrame:
 
 
 def unpack_export(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Write an archived table of lines back out as the text files it came from.
+    """Write an archived table of lines to a new folder, as the text files that it came from.
 
-    A file with more than ``lines_per_file`` data lines is cut into pieces, each starting with that
-    file's own header, so that no task has to write a huge file alone.
+    A file with more than ``lines_per_file`` data lines is cut into pieces, so that no task has to write it
+    alone. Every piece starts with its file's header, or with the standard one if the table holds none.
     """
-    line_no = F.col("line_no")
-    pieces = lines.select(
-        "file_name",
-        F.floor(F.greatest(line_no - 2, F.lit(0)) / lines_per_file).alias("piece"),
-        "line_no",
-        "line",
+    is_header, line_id = F.col("line_no") == 1, F.col("line_id").cast("double")
+    files = materialize(
+        lines.groupBy("file_name").agg(
+            F.min(line_id).alias("first_id"),
+            (F.max(line_id) - F.min(line_id) + 1).alias("id_span"),
+            F.greatest(F.ceil(F.count_if(~is_header) / lines_per_file), F.lit(1)).alias("n_pieces"),
+        )
     )
-    later_pieces = pieces.where(line_no > lines_per_file + 1).select("file_name", "piece").distinct()
-    repeated_headers = later_pieces.join(pieces.where(line_no == 1).drop("piece"), "file_name")
+    last_piece = F.col("n_pieces") - 1
+    piece = F.least(F.floor((line_id - F.col("first_id")) * F.col("n_pieces") / F.col("id_span")), last_piece)
+    data = lines.where(~is_header).join(files, "file_name").select("file_name", piece.alias("piece"), "line_id", "line")
+    own_headers = lines.where(is_header).groupBy("file_name").agg(F.min("line").alias("line"))
+    headers = files.join(own_headers, "file_name", "left").fillna(EXPORT_HEADER, "line")
+    headers = headers.select("file_name", F.explode(F.sequence(F.lit(0), last_piece)).alias("piece"), "line")
     (
-        pieces.unionByName(repeated_headers)
+        data.unionByName(headers, allowMissingColumns=True)
         .withColumn("piece", F.lpad(F.col("piece").cast("string"), 9, "0"))
         .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", "line_no")
-        .drop("line_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("maxRecordsPerFile", 0)
+        .sortWithinPartitions("file_name", "piece", F.asc_nulls_first("line_id"))
+        .drop("line_id")
+        .write.option("maxRecordsPerFile", 0)
         .partitionBy("file_name", "piece")
         .text(path, lineSep="\r\n")
     )

@@ -61,8 +61,8 @@ class VersionedTable:
     def merge(self, version: int, rows: DataFrame, delete: Column | None = None) -> None:
         """Upsert one row per key as a version, deleting the keys of the rows where ``delete`` is true."""
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        stamp = F.lit(version).cast("bigint")
-        self._write(version, "changes", rows.select(*self.schema.names, deleted.alias("_deleted"), stamp.alias("_version")))
+        bookkeeping = [deleted.alias("_deleted"), F.lit(version).cast("bigint").alias("_version")]
+        self._write(version, "changes", rows.select(*self.schema.names, *bookkeeping))
         if version % CHANGES_PER_SNAPSHOT == 0:
             self.replace(version, self.read(before=version + 1))
 

@@ -40,7 +40,10 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
 
     def start(self, source: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Start or resume. With an ``interval`` such as '1 minute' the job keeps running; else it stops when caught up."""
+        """Start or resume the job.
+
+        With an ``interval`` such as '1 minute' it keeps running; without one it stops when it has caught up.
+        """
         reader = self.spark.readStream.schema(self.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

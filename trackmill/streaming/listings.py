@@ -1,6 +1,6 @@
 """The latest state of each listing in the change feed, and the genre ranking that follows from it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,15 +61,16 @@ class TopGenres(StreamJob):
             current = self.listings.read(before=batch_no, matching=candidates)
             with cached(superseding(candidates, current)) as changed:
                 self.listings.merge(batch_no, changed)
-                moves = changed.select(F.lower("track_genre").alias("genre"), _change_in_listings().alias("freq"))
-                counts = moves.unionByName(self.counts.read(before=batch_no)).groupBy("genre").agg(F.sum("freq").alias("freq"))
-                self.counts.replace(batch_no, counts.where(F.col("freq") > 0))
+                self.counts.replace(batch_no, _updated_counts(self.counts.read(before=batch_no), changed))
         self.ranking.replace(batch_no, top_k(self.counts.read(), most_first("freq", "genre"), self.k))
 
     def result(self) -> DataFrame:
         return self.ranking.read()
 
 
-def _change_in_listings() -> Column:
-    was_live = F.col("previous").isNotNull() & ~F.col("previous.removed").eqNullSafe(True)
-    return (~is_removal()).cast("bigint") - was_live.cast("bigint")
+def _updated_counts(counts: DataFrame, changed: DataFrame) -> DataFrame:
+    is_live = ~is_removal()
+    was_live = F.expr("previous IS NOT NULL AND previous.removed IS NOT TRUE")
+    difference = is_live.cast("bigint") - was_live.cast("bigint")
+    moves = changed.select(F.lower("track_genre").alias("genre"), difference.alias("freq"))
+    return moves.unionByName(counts).groupBy("genre").agg(F.sum("freq").alias("freq")).where(F.col("freq") > 0)

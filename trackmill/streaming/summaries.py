@@ -4,6 +4,10 @@ An event may be delivered again however late, so every event id stays in the sta
 watermark. The aggregates are the batch operators themselves, applied to the stream.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.operators.artists import SUMMARY_MEASURES, per_artist_summary
@@ -23,6 +27,21 @@ SUMMARY_SCHEMA = (
 FITS_SCHEMA = "feature string, n bigint, pearson_corr double, slope double, intercept double, r2 double"
 
 
+def once_per_event(stream: DataFrame) -> DataFrame:
+    """Pass on the first delivery of each ``event_id`` and no other.
+
+    On a stream, ``dropDuplicates`` sends all copies of an event to one task. So each task first drops the
+    copies among its own rows, which lets a sender that repeats one event endlessly do no harm.
+    """
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["event_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates(["event_id"])
+
+
 class ArtistSummary(StreamJob):
     """Keeps the gated per-artist summary, upserting only the artists that a batch mentions."""
 
@@ -34,7 +53,7 @@ class ArtistSummary(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         passed = quality_filter(stream.where(~is_removal())).select("event_id", "artists", *SUMMARY_MEASURES)
-        return per_artist_summary(passed.dropDuplicates(["event_id"]))
+        return per_artist_summary(once_per_event(passed))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         self.summary.merge(batch_no, batch)
@@ -54,7 +73,7 @@ class FeatureRegressions(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         fetches = clean_tracks(stream.where(~is_removal())).select("event_id", "popularity", *FEATURES)
-        return fit_lines(feature_pairs(fetches.dropDuplicates(["event_id"])), ["feature"])
+        return fit_lines(feature_pairs(once_per_event(fetches)), ["feature"])
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         self.fits.replace(batch_no, batch.coalesce(1))
