@@ -2,16 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import assert_rows, run_sql, track_rows, write_tables
 from trackmill.concurrency import run_together
 from trackmill.operators import skew
-from trackmill.operators.network import casts, core, pagerank
+from trackmill.operators.network import casts, components, core, pagerank
 from trackmill.queries import hubs_sql, network
 
 
@@ -82,6 +83,14 @@ def test_components(data_dir, results):
     assert_rows(results["components"], expected)
 
 
+def test_components_of_long_chains(spark):
+    # Too long for any one batch of links to see a chain whole.
+    edges = spark.range(90_000).selectExpr("id % 3 chain", "id div 3 place", "explode(array(id, id + 3)) track")
+    edges = edges.selectExpr("format_string('%d-%05d', chain, place) artist", "string(track) track_id")
+    found = components.artist_components(edges).groupBy("component", "n_artists", "n_tracks").count()
+    assert_rows(found, [(f"{chain}-00000", 30_000, 30_001, 30_000) for chain in range(3)])
+
+
 def test_hops(data_dir, results):
     graph = Graph(data_dir)
     source = max(graph.tracks, key=lambda artist: (len(graph.tracks[artist]), artist), default=None)
@@ -184,12 +193,11 @@ def test_a_hub_does_not_fuse_the_scenes_that_it_visits(spark, tmp_path):
         assert result[scene[0]].avg_energy == pytest.approx(index / 10, abs=0.05)
 
 
-def test_a_giant_cast_is_not_expanded_into_its_pairs(spark):
-    # 100,000 artists on one track would be ten billion pairs.
-    size = 100_000
-    edges = spark.range(size + 2).selectExpr(
-        f"string(IF(id = {size + 1}, 0, id)) AS artist", f"IF(id < {size}, 'giant', 'duet') AS track_id"
-    )
-    graph = casts.ArtistNetwork.of(edges)
-    assert_rows(pagerank.artist_pagerank(graph).groupBy("n_links").count(), [(1, 1), (size - 1, size - 1), (size, 1)])
-    assert core.core_members(graph, 5).count() == size
+def test_giant_casts_are_not_expanded_into_their_pairs(spark):
+    # Two overlapping casts of 40,000 would be three billion pairs.
+    all_casts = {"first": (0, 40_000, 1), "second": (20_000, 60_000, 1), "duet": (0, 60_000, 59_999), "trio": (0, 3, 1)}
+    parts = [spark.range(*ids).selectExpr("string(id) artist", f"'{name}' track_id") for name, ids in all_casts.items()]
+    graph = casts.ArtistNetwork.of(reduce(DataFrame.union, parts))
+    n_links = pagerank.artist_pagerank(graph).groupBy("n_links").count()
+    assert_rows(n_links, [(39_999, 39_998), (40_000, 2), (59_999, 20_000)])
+    assert core.core_members(graph, 5).count() == 60_000

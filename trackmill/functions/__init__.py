@@ -1 +1 @@
-"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Column expressions built from Spark's own functions, and the few NumPy routines that run inside tasks."""

@@ -62,3 +62,14 @@ def z_order(points: np.ndarray, rotation: np.ndarray, cuts: np.ndarray) -> np.nd
     spaced = sum(((cells >> bit) & 1) << (bit * width) for bit in range(bits))
     rotated = points @ rotation
     return sum(spaced[np.searchsorted(cuts[axis], rotated[:, axis])] << axis for axis in range(width))
+
+
+def least_connected(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` numbered nodes, the least node that the given links connect it to."""
+    least = np.arange(n)
+    while (least[starts] != least[ends]).any():
+        a, b = least[starts], least[ends]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least != least[least]).any():
+            least = least[least]
+    return least

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.functions.kernels import as_matrix, poisson_weights
 from trackmill.models.inputs import Scaling
-from trackmill.models.kernels import as_matrix, poisson_weights
 from trackmill.operators.cleaning import cast_numeric
 from trackmill.operators.sampling import SEED
 from trackmill.operators.statistics import TARGET, feature_fits

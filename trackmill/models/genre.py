@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trackmill.concurrency import run_together
+from trackmill.functions.kernels import as_matrix
 from trackmill.functions.numbers import sql_double
 from trackmill.models.inputs import Moments, moments
-from trackmill.models.kernels import as_matrix
 from trackmill.sources.storage import materialize
 from trackmill.sources.tables import parquet_sink, small_table
 

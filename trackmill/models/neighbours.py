@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.functions.kernels import as_matrix, nearest, z_order
 from trackmill.models.inputs import Scaling
-from trackmill.models.kernels import as_matrix, nearest, z_order
 from trackmill.operators.ranking import top_k_per_group
 from trackmill.operators.sampling import SEED, sample_n
 from trackmill.sources.storage import materialize, materialize_measured

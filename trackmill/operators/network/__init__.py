@@ -1,6 +1,6 @@
 """The network of artists, in which two are linked if they share a track.
 
-A track's cast is the set of its artists. The algorithms here pass through the tracks instead of listing
-the pairs within each cast, so one compilation with thousands of credits costs thousands of rows, not
-millions. Every iteration ends in a stored table, from which the next one starts.
+A track's cast is the set of its artists. The algorithms here pass through a large cast's track instead of
+listing its pairs, so one compilation with thousands of credits costs thousands of rows, not millions.
+Every iteration ends in a stored table, from which the next one starts.
 """

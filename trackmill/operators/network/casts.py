@@ -6,23 +6,24 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.overlap import MEMBERS_PER_SLICE, crowded_tracks
+from trackmill.operators.overlap import crowded_tracks
 from trackmill.operators.skew import HotKeys, materialize_sizes
-from trackmill.sources.storage import materialize
+from trackmill.sources.storage import materialize, materialize_measured
+
+# Only casts up to this size are ever expanded into pairs, which keeps the pairs linear in the edges.
+SMALL_CAST = 32
 
 
 @dataclass(frozen=True)
 class ArtistNetwork:
     """Edges prepared for repeated joins.
 
-    ``artists`` has every artist with its ``degree`` and ``strength``, its total of shared tracks over all
-    its links. ``casts`` has the tracks with several artists and their ``cast_size``. ``edges`` has all
-    edges with that size, which is null on a solo track.
+    ``edges`` has every (artist, track_id) with the track's ``cast_size``. ``artists`` has every artist with
+    a unique numeric ``id``, its ``degree``, and its ``strength``: the shared tracks summed over its links.
     """
 
-    artists: DataFrame
-    casts: DataFrame
     edges: DataFrame
+    artists: DataFrame
     hot_artists: HotKeys
     hot_tracks: HotKeys
     largest_cast: int
@@ -30,44 +31,66 @@ class ArtistNetwork:
     @classmethod
     def of(cls, edges: DataFrame) -> Self:
         """Prepare distinct (artist, track_id) edges."""
-        edges = materialize(edges.select("artist", "track_id"))
-        sizes = edges.groupBy("track_id").agg(F.count("*").alias("cast_size"))
-        casts = materialize_sizes(sizes.where(F.col("cast_size") > 1), "track_id", "cast_size")
-        sized = materialize(casts.hot.join(edges, casts.table, "artist", "left"))
-        per_artist = sized.groupBy("artist").agg(
-            F.count("*").alias("degree"), F.coalesce(F.sum(F.col("cast_size") - 1), F.lit(0)).alias("strength")
-        )
-        artists = materialize_sizes(per_artist, "artist", "degree")
-        return cls(artists.table, casts.table, sized, artists.hot, casts.hot, casts.measured["largest"] or 1)
+        casts = _cast_sizes(edges).where("cast_size > 1")
+        sized = HotKeys.of(casts, "track_id", "cast_size").join(edges, casts, "artist", "left").fillna(1, "cast_size")
+        edges, measured = materialize_measured(sized, largest=F.max("cast_size"))
+        largest_cast = measured["largest"] or 0
+        hot_tracks = HotKeys.settled(_cast_sizes(edges.where("cast_size > 1")), "track_id", "cast_size", largest_cast)
+        per_artist = edges.groupBy("artist").agg(F.expr("count(*) AS degree"), F.expr("sum(cast_size - 1) AS strength"))
+        artists = materialize_sizes(per_artist.withColumn("id", F.monotonically_increasing_id()), "artist", "degree")
+        return cls(edges, artists.table, artists.hot, hot_tracks, largest_cast)
 
     @property
     def credits(self) -> DataFrame:
         """The edges of the tracks with several artists."""
         return self.edges.where("cast_size > 1")
 
-    def partners(self, credits: DataFrame) -> DataFrame:
-        """Join some credits to the other artists of their tracks, named ``partner``."""
-        crowded = crowded_tracks(credits) if self.largest_cast > MEMBERS_PER_SLICE else HotKeys(("track_id",))
-        others = self.credits.select("track_id", F.col("artist").alias("partner"))
-        return crowded.join(credits, others, "artist").where(F.col("artist") != F.col("partner"))
 
+def _cast_sizes(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("track_id").agg(F.count("*").alias("cast_size"))
+
+
+def small_cast_pairs(credits: DataFrame, max_size: int = SMALL_CAST, member: str = "artist") -> DataFrame:
+    """Join each credit in a cast of at most ``max_size`` to the other members of that cast, as ``partner``."""
+    small = credits.where(F.col("cast_size") <= max_size)
+    partners = small.select("track_id", F.col(member).alias("partner"))
+    return small.join(partners, "track_id").where(F.col(member) != F.col("partner"))
 
-def count_links(network: ArtistNetwork) -> DataFrame:
-    """The exact number ``n_links`` of distinct partners of each artist that has any.
 
-    An artist's largest cast counts by its size alone. Only the members of its other casts are listed,
-    to find those who are not in the largest as well.
+def count_links(network: ArtistNetwork, among: DataFrame | None = None) -> DataFrame:
+    """The number ``n_links`` of distinct partners of each artist that has any, optionally ``among`` some artists.
+
+    Partners from small casts are listed. Those from large casts are counted a whole circle at a time, a
+    circle being the artists who are in exactly the same large casts.
     """
-    largest = network.credits.groupBy("artist").agg(F.max(F.struct("cast_size", "track_id")).alias("cast"))
-    homes = largest.select("artist", F.col("cast.track_id").alias("home"), F.col("cast.cast_size").alias("home_size"))
-    away = network.hot_artists.join(network.credits, homes, "track_id").where(F.col("track_id") != F.col("home"))
-    at_home = network.credits.select(F.col("track_id").alias("home"), F.col("artist").alias("partner"))
-    further = (
-        network.partners(away)
-        .select("artist", "home", "partner")
-        .distinct()
-        .join(at_home, ["home", "partner"], "left_anti")
-        .select("artist", F.lit(1).alias("n"))
-    )
-    counts = homes.select("artist", (F.col("home_size") - 1).alias("n")).unionByName(further)
-    return counts.groupBy("artist").agg(F.sum("n").alias("n_links"))
+    credits = network.credits
+    if among is not None:
+        credits = materialize(network.hot_artists.join(credits, among, "track_id", "left_semi"))
+    pairs = small_cast_pairs(credits).select("artist", "partner").distinct()
+    if network.largest_cast <= SMALL_CAST:
+        return pairs.groupBy("artist").agg(F.count("*").alias("n_links"))
+
+    members, touching = _circles(network, credits.where(F.col("cast_size") > SMALL_CAST))
+    sizes = materialize_sizes(members.groupBy("circle").count(), "circle", "count")
+    reach = touching.join(sizes.table.toDF("their_circle", "count"), "their_circle")
+    reach = reach.groupBy("circle").agg(F.expr("sum(count) - 1 AS n"))
+    in_large_casts = sizes.hot.join(members, reach, "artist").select("artist", "n")
+
+    pairs = network.hot_artists.join(pairs, members, "partner", "left")
+    theirs = members.toDF("partner", "their_circle")
+    pairs = network.hot_artists.renamed("partner").join(pairs, theirs, "artist", "left")
+    # Only two artists who both have a circle can have been counted already.
+    in_circles = F.expr("circle IS NOT NULL AND their_circle IS NOT NULL")
+    uncounted = pairs.where(in_circles).join(touching, ["circle", "their_circle"], "left_anti")
+    others = pairs.where(~in_circles).unionByName(uncounted).selectExpr("artist", "1 AS n")
+    totals = in_large_casts.unionByName(others).groupBy("artist").agg(F.sum("n").alias("n_links"))
+    return totals.where("n_links > 0")
+
+
+def _circles(network: ArtistNetwork, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each artist's ``circle``, named by a 128-bit hash of its large casts, and the circles that share a cast."""
+    name = F.expr("concat(bit_xor(xxhash64(1, track_id)), ':', bit_xor(xxhash64(2, track_id)))")
+    members = materialize(large.groupBy("artist").agg(name.alias("circle")))
+    presence = materialize(network.hot_artists.join(large, members, "track_id").select("track_id", "circle").distinct())
+    meetings = crowded_tracks(presence).join(presence, presence.toDF("track_id", "their_circle"), "circle")
+    return members, meetings.select("circle", "their_circle").distinct()

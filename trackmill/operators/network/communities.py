@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trackmill.operators.artists import ARTIST_SEPARATOR
 from trackmill.operators.genres import genre_tracks
 from trackmill.operators.hubs import build_edges, edge_outcomes, track_values
-from trackmill.operators.network.casts import ArtistNetwork
+from trackmill.operators.network.casts import ArtistNetwork, small_cast_pairs
 from trackmill.operators.network.contraction import Level, both_directions, final_labels, relabel
 from trackmill.operators.skew import HotKeys, SizedKeys, materialize_sizes
 from trackmill.sources.storage import materialize, materialize_measured
@@ -49,7 +49,7 @@ def _weighted_links(network: ArtistNetwork) -> DataFrame:
     size = F.col("cast_size")
     # Divisible by every number of partners, so weights are whole and their sums do not depend on row order.
     unit = F.lit(math.lcm(*range(1, DIRECT_CAST_SIZE))).cast("bigint")
-    direct = network.partners(network.credits.where(size <= DIRECT_CAST_SIZE)).select(
+    direct = small_cast_pairs(network.credits, DIRECT_CAST_SIZE).select(
         "artist", "partner", (unit / (size - 1)).cast("bigint")
     )
     # No artist's name holds the separator, so these nodes cannot be mistaken for one.
@@ -119,7 +119,7 @@ def _profiles(tracks: DataFrame, network: ArtistNetwork, members: DataFrame) ->
         .groupBy("label")
         .agg(
             F.count("*").alias("n_tracks"),
-            (F.sum(n * (n - 1) / (size - 1)) / F.sum(F.when(size > 1, n))).alias("internal_share"),
+            (F.sum(F.try_divide(n * (n - 1), size - 1)) / F.sum(F.when(size > 1, n))).alias("internal_share"),
             F.avg("energy").alias("avg_energy"),
         )
     )

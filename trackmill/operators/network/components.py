@@ -1,8 +1,14 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.functions.kernels import least_connected
 from trackmill.operators.network.contraction import Level, both_directions, final_labels, relabel
 from trackmill.operators.skew import HotKeys, materialize_sizes
 from trackmill.sources.storage import materialize, materialize_measured
@@ -12,17 +18,14 @@ def artist_components(edges: DataFrame) -> DataFrame:
     """Each artist's ``component``, named after its least artist, with its ``n_artists`` and ``n_tracks``.
 
     Linking every artist of a track to just one of them, its anchor, connects exactly the same artists
-    as linking all pairs would.
+    as linking all pairs would. It also lets the anchor count the track, once.
     """
-    edges = materialize(edges)
-    per_track = edges.groupBy("track_id").agg(F.min("artist").alias("anchor"), F.count("*").alias("cast_size"))
-    tracks = materialize_sizes(per_track, "track_id", "cast_size")
-    anchored = tracks.hot.join(edges, tracks.table.where(F.col("cast_size") > 1), spread_by="artist")
-    levels = _contract_fully(both_directions(anchored.select("artist", "anchor").toDF("node", "neighbour")))
-
-    anchors = tracks.table.select(F.col("anchor").alias("artist"), F.lit(1).alias("anchored"))
-    artists = edges.select("artist", F.lit(0).alias("anchored")).unionByName(anchors)
-    artists = artists.groupBy("artist").agg(F.sum("anchored").alias("anchored"))
+    tracks = edges.groupBy("track_id").agg(F.min("artist").alias("anchor"), F.count("*").alias("cast_size"))
+    anchored = HotKeys.of(tracks, "track_id", "cast_size").join(edges, tracks, spread_by="artist")
+    anchored = materialize(anchored.groupBy("artist", "anchor").count())
+    levels = _contract_fully(anchored.selectExpr("artist AS node", "anchor AS neighbour"))
+
+    artists = anchored.groupBy("artist").agg(F.expr("sum(IF(artist = anchor, count, 0)) AS anchored"))
     labelled = materialize(final_labels(artists, "artist", levels))
     components = labelled.groupBy("label").agg(
         F.min("artist").alias("component"), F.count("*").alias("n_artists"), F.sum("anchored").alias("n_tracks")
@@ -37,17 +40,38 @@ def _contract_fully(links: DataFrame) -> list[Level]:
     Each node becomes whichever of itself and its neighbours comes first in a fresh pseudo-random order.
     That is expected to remove at least a quarter of the nodes, so even a long chain takes few levels.
     """
-    node, neighbour = F.col("node"), F.col("neighbour")
     levels: list[Level] = []
     while True:
-        links, measured = materialize_measured(links.where(node != neighbour).distinct(), n=F.count("*"))
-        if measured["n"] == 0:
+        level = len(levels)
+        shortened = _shorten_paths(links.where("node != neighbour"), level)
+        links, measured = materialize_measured(shortened, n=F.count("*"))
+        if not measured["n"]:
             return levels
-        seed = F.lit(len(levels))
-        own, theirs = (F.struct(F.xxhash64(seed, end).alias("draw"), end.alias("name")) for end in (node, neighbour))
-        choices = links.groupBy("node").agg(
-            F.least(own, F.min(theirs))["name"].alias("target"), F.count("*").alias("n_links")
-        )
+        own, theirs = (F.struct(_draw(end, level), F.col(end).alias("name")) for end in ("node", "neighbour"))
+        target = F.least(own, F.min(theirs))["name"]
+        choices = both_directions(links).groupBy("node").agg(target.alias("target"), F.count("*").alias("n_links"))
         moves = materialize_sizes(choices, "node", "n_links")
         levels.append(Level(moves.table, moves.hot))
-        links = relabel(links, levels[-1])
+        links = relabel(links, levels[-1]).distinct()
+
+
+def _shorten_paths(links: DataFrame, level: int) -> DataFrame:
+    """Within each batch of links, link every node straight to the first in the order that it is connected to.
+
+    This is to connectivity what a partial aggregate is to a sum: it changes no result and saves levels.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts, ends, *draws = batch.columns
+            names = pa.concat_arrays([starts, ends]).take(pc.sort_indices(pa.concat_arrays(draws))).unique()
+            first = least_connected(*(pc.index_in(end, names).to_numpy() for end in (starts, ends)), len(names))
+            others = np.flatnonzero(first != np.arange(len(names)))
+            yield pa.record_batch({"node": names.take(others), "neighbour": names.take(first[others])})
+
+    drawn = links.select("node", "neighbour", _draw("node", level), _draw("neighbour", level).alias("their_draw"))
+    return drawn.mapInArrow(stars, "node string, neighbour string")
+
+
+def _draw(column: str, level: int) -> Column:
+    return F.xxhash64(F.lit(level), column).alias("draw")

@@ -1,6 +1,6 @@
 """Shrinking a graph level by level by merging nodes, and tracing where each original node ended up.
 
-Links are rows of ``node`` and ``neighbour``, present in both directions.
+Links are rows of ``node`` and ``neighbour``.
 """
 
 from collections.abc import Sequence

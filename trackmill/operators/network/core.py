@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.network.casts import ArtistNetwork, count_links
-from trackmill.sources.storage import materialize_measured
+from trackmill.operators.network.casts import ArtistNetwork, count_links, small_cast_pairs
+from trackmill.operators.skew import broadcast_if_few
+from trackmill.sources.storage import materialize, materialize_measured
 
 CORE_LINKS = 5
 
@@ -14,10 +15,7 @@ def collaboration_core(network: ArtistNetwork, k: int = CORE_LINKS) -> DataFrame
 
     ``core_links`` counts an artist's partners in the core, and ``n_links`` those in the whole network.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    inside = network.hot_artists.join(network.credits, core_members(network, k), "track_id", "left_semi")
-    core_links = count_links(ArtistNetwork.of(inside)).withColumnRenamed("n_links", "core_links")
+    core_links = count_links(network, among=core_members(network, k)).withColumnRenamed("n_links", "core_links")
     return core_links.join(count_links(network), "artist")
 
 
@@ -27,16 +25,19 @@ def core_members(network: ArtistNetwork, k: int) -> DataFrame:
     The members of a cast larger than ``k`` hold each other in the core whatever else goes. So only the
     other artists' links are listed, and each of their tracks gives fewer than ``k``.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     safe = network.credits.where(F.col("cast_size") > k).select("artist").distinct()
-    at_risk = network.hot_artists.join(network.credits.where(F.col("cast_size") <= k), safe, "track_id", "left_anti")
-    links = network.partners(at_risk).select("artist", "partner").distinct()
-    links, measured = materialize_measured(links, n=F.count("*"))
-    while measured["n"]:
-        before = measured["n"]
-        weak = links.groupBy("artist").count().where(F.col("count") < k).select("artist")
-        kept = network.hot_artists.join(links, weak, "partner", "left_anti")
-        kept = network.hot_artists.renamed("partner").join(kept, weak.toDF("partner"), "artist", "left_anti")
-        links, measured = materialize_measured(kept, n=F.count("*"))
-        if measured["n"] == before:
-            break
-    return safe.unionByName(links.select("artist").distinct())
+    pairs = small_cast_pairs(network.credits, k).select("artist", "partner").distinct()
+    links = materialize(network.hot_artists.join(pairs, safe, "partner", "left_anti"))
+    tallies = links.selectExpr("artist", "1 AS n")
+    is_weak = F.col("n") < k
+    while True:
+        standing = tallies.groupBy("artist").agg(F.sum("n").alias("n")).where("n > 0")
+        standing, measured = materialize_measured(standing, weak=F.count_if(is_weak))
+        if not measured["weak"]:
+            return safe.unionByName(standing.select("artist"))
+        # Each weak artist leaves, and takes one link from each of its partners.
+        leaving = broadcast_if_few(standing.where(is_weak).selectExpr("artist AS partner"), measured["weak"])
+        lost = network.hot_artists.renamed("partner").join(links, leaving, "artist", "left_semi")
+        tallies = standing.where(~is_weak).unionByName(lost.selectExpr("artist", "-1 AS n"))

@@ -2,12 +2,12 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.operators.network.casts import ArtistNetwork
 from trackmill.operators.ranking import most_first
-from trackmill.sources.storage import scratch_folder
+from trackmill.sources.storage import materialize_measured, scratch_folder
 from trackmill.sources.tables import parquet_sink
 
 
@@ -20,22 +20,22 @@ def hops_from(network: ArtistNetwork, sources: DataFrame) -> DataFrame:
     """Every artist's least number of links to one of the source artists, as (artist, hops, via).
 
     ``via`` is the least name among its partners one hop closer. Both are null for an artist that cannot
-    be reached. Each ring of artists is written once; the search ends at the first empty ring.
+    be reached. Each ring of artists, and its tracks, is stored before it is joined. Spark thus knows
+    when a ring is small, and then scans the edges without shuffling them.
     """
     spark = sources.sparkSession
     rings = scratch_folder(spark)
-    start = sources.select("artist", F.lit(None).cast("string").alias("via"))
-    previous = frontier = parquet_sink(start, f"{rings}/hops=0")
+    previous = frontier = parquet_sink(sources.selectExpr("artist", "string(NULL) AS via"), f"{rings}/hops=0")
     for hops in count(1):
-        left = network.hot_artists.join(network.credits, frontier.select("artist"), "track_id", "left_semi")
-        tracks = left.groupBy("track_id").agg(F.min("artist").alias("via"))
+        exits = network.hot_artists.join(network.credits, frontier.select("artist"), "track_id", "left_semi")
+        tracks = exits.groupBy("track_id").agg(F.min("artist").alias("via"))
+        tracks, measured = materialize_measured(tracks, n=F.count("*"))
+        if not measured["n"]:
+            break
         reached = network.hot_tracks.join(network.credits, tracks, "artist")
         # Links run both ways, so an artist seen before can only be in one of the last two rings.
         seen = frontier.unionByName(previous).select("artist")
         ring = reached.groupBy("artist").agg(F.min("via").alias("via")).join(seen, "artist", "left_anti")
-        size = Observation()
-        previous, frontier = frontier, parquet_sink(ring.observe(size, F.count("*").alias("n")), f"{rings}/hops={hops}")
-        if size.get["n"] == 0:
-            break
+        previous, frontier = frontier, parquet_sink(ring, f"{rings}/hops={hops}")
     distances = spark.read.schema("artist string, via string, hops int").parquet(rings)
     return network.artists.join(distances, "artist", "left").select("artist", "hops", "via")

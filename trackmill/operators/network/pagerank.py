@@ -16,16 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.numbers import sql_double
-from trackmill.operators.network.casts import ArtistNetwork, count_links
+from trackmill.operators.network.casts import SMALL_CAST, ArtistNetwork, count_links, small_cast_pairs
 from trackmill.operators.skew import HotKeys, materialize_sizes
 from trackmill.sources.storage import materialize, materialize_measured
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
 
-# Up to this size a cast exchanges mass directly. A larger one pays into its track and draws from it.
-DIRECT_CAST_SIZE = 32
-
 STEPS_PER_TABLE = 4
 MAX_TABLES = 100
 
@@ -49,12 +46,8 @@ def artist_pagerank(network: ArtistNetwork, damping: float = DAMPING, tolerance:
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    artists, totals = materialize_measured(
-        network.artists.withColumn("id", F.monotonically_increasing_id()),
-        n=F.count("*"),
-        n_linked=F.count_if(F.col("strength") > 0),
-        strength=F.sum("strength"),
-    )
+    artists = network.artists
+    (totals,) = artists.selectExpr("count(*) n", "count_if(strength > 0) n_linked", "sum(strength) strength").collect()
     # The mass that is in flight among linked artists. The start has exactly this much, and each step keeps it.
     circulating = totals["n_linked"] * damping / (1 - damping)
     linked = artists.where(F.col("strength") > 0)
@@ -73,18 +66,21 @@ def artist_pagerank(network: ArtistNetwork, damping: float = DAMPING, tolerance:
 
 
 def _legs(network: ArtistNetwork, linked: DataFrame) -> list[Routes]:
-    """The routes that mass follows in one step: into the tracks with large casts, if any, and on to the artists."""
+    """The routes that mass follows in one step, leg by leg.
+
+    A small cast exchanges mass directly. A large one pays into a pool, numbered below 0, on a first leg,
+    and draws from it on the last.
+    """
     senders = linked.select("artist", "id", (1 / F.col("strength")).alias("share"))
     credits = materialize(network.hot_artists.join(network.credits, senders, "track_id").drop("artist"))
-    small = credits.where(F.col("cast_size") <= DIRECT_CAST_SIZE)
-    direct = small.join(small.selectExpr("track_id", "id AS target"), "track_id").where("id != target")
+    direct = small_cast_pairs(credits, member="id").withColumnRenamed("partner", "target")
     to_self = linked.selectExpr("id", "id AS target", "0D AS share")
-    if network.largest_cast <= DIRECT_CAST_SIZE:
+    if network.largest_cast <= SMALL_CAST:
         return [_routes(direct, to_self)]
 
-    crowded = network.casts.where(F.col("cast_size") > DIRECT_CAST_SIZE)
-    pools = materialize(crowded.select("track_id", (-1 - F.monotonically_increasing_id()).alias("pool")))
-    members = network.hot_tracks.join(credits, pools, "id")
+    large = credits.where(F.col("cast_size") > SMALL_CAST)
+    pools = materialize(large.select("track_id").distinct().withColumn("pool", -1 - F.monotonically_increasing_id()))
+    members = network.hot_tracks.join(large, pools, "id")
     paid_in = members.selectExpr("id", "pool AS target", "share")
     drawn = members.selectExpr("pool AS id", "id AS target", "1D AS share")
     # An artist is not its own partner, so what it paid in itself is taken out again.

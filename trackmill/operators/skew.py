@@ -14,6 +14,9 @@ MAX_HOT_KEYS = 1000
 MAX_SLICES = 4096
 ROWS_PER_SLICE = 20_000
 
+# A table of names or paths with up to this many rows is worth sending to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
 # Between these sizes, an input of a few files keeps a few cores busy for longer than a shuffle takes.
 MIN_SPREAD_BYTES = 1 << 20
 MAX_SPREAD_BYTES = 256 << 20
@@ -42,6 +45,17 @@ class HotKeys:
         slices = F.least(F.ceil(F.col(size) / rows_per_slice), F.lit(MAX_SLICES))
         return cls(keys, heaviest.select(*keys, slices.alias("_slices")))
 
+    @classmethod
+    def settled(cls, sizes: DataFrame, key: str, size: str, largest: int) -> Self:
+        """Like ``of``, but evaluated once, for use in many joins. ``largest`` is the greatest size, already known.
+
+        If even that is not hot, nothing is read and the joins are plain ones.
+        """
+        if largest <= ROWS_PER_SLICE:
+            return cls((key,))
+        slices = cls.of(sizes, key, size).slices
+        return cls((key,), small_table(sizes.sparkSession, slices.collect(), slices.schema))
+
     def renamed(self, *keys: str) -> Self:
         """The same hot values under other column names, such as the two ends of a link."""
         return replace(self, keys=keys, slices=None if self.slices is None else self.slices.toDF(*keys, "_slices"))
@@ -73,15 +87,14 @@ class SizedKeys(NamedTuple):
 
 
 def materialize_sizes(sizes: DataFrame, key: str, size: str, **measures: Column) -> SizedKeys:
-    """Store a table of key sizes and settle its hot keys once, for use in many joins.
-
-    If no key is hot, those joins are plain ones.
-    """
+    """Store a table of key sizes and settle its hot keys. ``n_keys`` is always among the aggregates taken."""
     table, measured = materialize_measured(sizes, n_keys=F.count("*"), largest=F.max(size), **measures)
-    if (measured["largest"] or 0) <= ROWS_PER_SLICE:
-        return SizedKeys(table, HotKeys((key,)), measured)
-    slices = HotKeys.of(table, key, size).slices
-    return SizedKeys(table, HotKeys((key,), small_table(table.sparkSession, slices.collect(), slices.schema)), measured)
+    return SizedKeys(table, HotKeys.settled(table, key, size, measured["largest"] or 0), measured)
+
+
+def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
+    """Have a narrow table of known length broadcast if it is short enough. Otherwise its joins shuffle."""
+    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:

@@ -39,14 +39,15 @@ def run(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
         text_sink(combinations.toDF("line").orderBy("line"), f"{output}/{COMBINATIONS}")
         return combinations
 
-    top_genres = rank_frequencies(counts_of("track_genre"), TOP_VALUES)
     written = run_together(
         spark,
         filtered=partial(text_sink, lines, f"{output}/filtered", EXPORT_HEADER),
-        log=partial(append_top_genres, top_genres, output),
         **{column: partial(write_frequencies, column) for column in COUNTED_COLUMNS},
         **{COMBINATIONS: write_combinations},
     )
+    # The append comes last, so that a run which fails and is repeated does not log its list twice.
+    top_genres = rank_frequencies(counts_of("track_genre"), TOP_VALUES)
+    append_top_genres(top_genres, output)
     return {name: written[name] for name in (*COUNTED_COLUMNS, COMBINATIONS)} | {"top_genres": top_genres}
 
 

@@ -58,7 +58,7 @@ class HubArrivals(StreamJob):
 
     def _advance(self, news: DataFrame, batch_no: int) -> DataFrame:
         """The new progress of the artists with edges that are new, or older than was thought."""
-        before = self.progress.read(before=batch_no, matching=news)
+        before = self.progress.read(before=batch_no, matching=news.select("artist").distinct())
         dated = news.select(*EDGE, "added_at").unionByName(before.select("artist", F.inline("earliest")))
         dated = dated.groupBy(*EDGE).agg(F.min("added_at").alias("added_at"))
         earliest = (
