@@ -97,10 +97,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(args: argparse.Namespace) -> None:
+    lines = []
     for title, entries in (("Jobs", JOBS), ("Streams", STREAMS), ("Queries", QUERIES)):
-        print(f"{title}:")
-        for name, entry in sorted(entries.items()):
-            print(f"  {name:32} {inspect.getdoc(entry).splitlines()[0].replace('``', '')}")
+        lines.append(f"{title}:")
+        lines += [f"  {name:32} {inspect.getdoc(entry).splitlines()[0]}" for name, entry in sorted(entries.items())]
+    print("\n".join(lines).replace("``", ""))
 
 
 def _run_job(args: argparse.Namespace) -> None:

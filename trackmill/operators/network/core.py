@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.operators.network.casts import ArtistNetwork, count_links, small_cast_pairs
-from trackmill.operators.skew import broadcast_if_few
 from trackmill.sources.storage import materialize, materialize_measured
+from trackmill.sources.tables import broadcast_if_few
 
 CORE_LINKS = 5
 

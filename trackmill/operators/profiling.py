@@ -14,6 +14,10 @@ from trackmill.sources.tables import small_table
 # The length of the lists of commonest values.
 TOP_VALUES = 50
 
+# The columns of the list of distinct combinations, and of the export that is sorted by popularity.
+COMBINED_COLUMNS = ("popularity", "energy", "tempo")
+SORTED_COLUMNS = ("popularity", "speechiness", "instrumentalness")
+
 
 def frequency_table(df: DataFrame, column: str) -> DataFrame:
     """Rows per value of a column, as (value, freq). Null is a value."""
@@ -36,16 +40,13 @@ def top_k_values(df: DataFrame, column: str, k: int = TOP_VALUES) -> DataFrame:
     return rank_frequencies(frequency_table(df, column), k)
 
 
-def distinct_projection(df: DataFrame, columns: Sequence[str] = ("popularity", "energy", "tempo")) -> DataFrame:
+def distinct_projection(df: DataFrame, columns: Sequence[str] = COMBINED_COLUMNS) -> DataFrame:
     """The distinct combinations of some columns."""
     return df.select(*columns).distinct()
 
 
 def sorted_projection(
-    df: DataFrame,
-    columns: Sequence[str] = ("popularity", "speechiness", "instrumentalness"),
-    by: str = "popularity",
-    row_id: str = "line_id",
+    df: DataFrame, columns: Sequence[str] = SORTED_COLUMNS, by: str = "popularity", row_id: str = "line_id"
 ) -> DataFrame:
     """Some columns of every row, numbered by ``position`` in descending order of ``by``.
 

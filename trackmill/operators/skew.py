@@ -14,9 +14,6 @@ MAX_HOT_KEYS = 1000
 MAX_SLICES = 4096
 ROWS_PER_SLICE = 20_000
 
-# A table of names or paths with up to this many rows is worth sending to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
-
 # Between these sizes, an input of a few files keeps a few cores busy for longer than a shuffle takes.
 MIN_SPREAD_BYTES = 1 << 20
 MAX_SPREAD_BYTES = 256 << 20
@@ -92,11 +89,6 @@ def materialize_sizes(sizes: DataFrame, key: str, size: str, **measures: Column)
     return SizedKeys(table, HotKeys.settled(table, key, size, measured["largest"] or 0), measured)
 
 
-def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
-    """Have a narrow table of known length broadcast if it is short enough. Otherwise its joins shuffle."""
-    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
-
-
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a modest input that is stored in fewer files than there are cores.
 

@@ -15,8 +15,9 @@ from trackmill.sources.storage import materialize
 
 
 def run(spark: SparkSession, source: str, output: str, min_degree: int = hubs.HUB_DEGREE) -> dict[str, DataFrame]:
-    """Analyse the text files under ``source``, replace the TSV tables under ``output`` and return them by name.
+    """Build an export's graph of artists and tracks, and report on its hubs' genres and energy.
 
+    Reads the text files under ``source``, replaces the TSV tables under ``output`` and returns them by name.
     Nothing is written if a header lacks ``track_id`` or ``energy``, and the first error ends the run.
     Energies are read with full CSV quoting, so lines that the graph leaves out still supply them.
     """

@@ -21,8 +21,9 @@ RANKED_COLUMNS = ("danceability", "track_genre")
 
 
 def run(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
-    """Profile the CSV files under ``source``, replace the results under ``output`` and return them by name.
+    """Filter an export, and give its schema, first rows, column summaries and commonest values.
 
+    Reads the CSV files under ``source``, replaces the results under ``output`` and returns them by name.
     The profile describes the filtered copy as it was written, which is what analysts go on to use.
     """
     filtered = drop_quoted_comma_lines(data_lines(read_export(spark, source)))

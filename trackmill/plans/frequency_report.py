@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackmill.concurrency import run_together
 from trackmill.operators.lines import data_lines, delimited_scan, drop_quoted_comma_lines
-from trackmill.operators.profiling import TOP_VALUES, frequency_tables, rank_frequencies
+from trackmill.operators.profiling import COMBINED_COLUMNS, TOP_VALUES, frequency_tables, rank_frequencies
 from trackmill.operators.ranking import most_first
 from trackmill.schema import EXPORT_HEADER
 from trackmill.sources.delimited import text_sink, tsv_sink
@@ -15,14 +15,14 @@ from trackmill.sources.export import read_export
 from trackmill.sources.storage import materialize
 
 COUNTED_COLUMNS = ("danceability", "energy")
-COMBINED_COLUMNS = ("popularity", "energy", "tempo")
 COMBINATIONS = "_".join(COMBINED_COLUMNS)
 
 
 def run(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
-    """Report on the text files under ``source`` and return this run's reports by name.
+    """Count an export's danceability, energy and genres, and list its popularity, energy and tempo.
 
-    The top genres are appended to those of earlier runs; everything else under ``output`` is replaced.
+    Reads the text files under ``source`` and returns this run's reports by name. The top genres are
+    appended to those of earlier runs; everything else under ``output`` is replaced.
     """
     lines = drop_quoted_comma_lines(data_lines(read_export(spark, source)))
     rows = delimited_scan(lines).withColumn(COMBINATIONS, F.concat_ws(",", *COMBINED_COLUMNS))

@@ -23,8 +23,12 @@ ARTIST_FILES = 4
 LAST_ROW = 2**63 - 1
 
 
-def run(spark: SparkSession, source: str, output: str, artist_files: int | None = ARTIST_FILES) -> dict[str, DataFrame]:
-    """Study the CSV files under ``source``, replace the tables under ``output`` and return them by name."""
+def run(spark: SparkSession, source: str, output: str, artist_files: int | None = None) -> dict[str, DataFrame]:
+    """Store an export's band KPIs, artist statistics, correlations, regressions and plot data.
+
+    Reads the CSV files under ``source``, replaces the tables under ``output`` and returns them by name.
+    ``artist_files`` caps the number of files of the artist statistics.
+    """
     cleaned = clean_tracks(typed_rows(spread(read_export(spark, source), "line_id")))
     tracks = materialize(cleaned.select(*STUDIED_COLUMNS))
     results = run_together(

@@ -45,10 +45,11 @@ REPORTED_FIELDS = (
 
 
 def run(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
-    """Report on the text files under ``source`` and return this run's results by name.
+    """Normalise and gate an export, log the rejected lines and summarise the rest.
 
-    Passing lines are appended to those of earlier runs; everything else under ``output`` is replaced.
-    Only the passing lines and the artist summary are gated. The other reports cover all consistent lines.
+    Reads the text files under ``source`` and returns this run's results by name. Passing lines are appended
+    to those of earlier runs; everything else under ``output`` is replaced. Only the passing lines and the
+    artist summary are gated. The other reports cover all consistent lines.
     """
     lines = read_export(spark, source)
     parsed = apply_gate(normalized_rows(spread(lines, "line_id")))

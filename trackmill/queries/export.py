@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trackmill.operators import lines, quality
 from trackmill.operators.cleaning import cast_numeric
+from trackmill.operators.profiling import SORTED_COLUMNS
 from trackmill.operators.sampling import sample_n
 from trackmill.operators.skew import spread
 from trackmill.plans import quality_report
@@ -81,7 +82,9 @@ def album_duration_key_frequencies(spark: SparkSession, data_dir: str, output: s
 
 def popularity_sorted_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export popularity, speechiness and instrumentalness of every consistent line, most popular first."""
-    return quality_report.write_sorted_projection(_consistent(spark, data_dir), output_folder(spark, output))
+    # A sort reads its input twice, which should not mean parsing it twice.
+    rows = materialize(_consistent(spark, data_dir).select("line_id", *SORTED_COLUMNS))
+    return quality_report.write_sorted_projection(rows, output_folder(spark, output))
 
 
 def quality_passed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

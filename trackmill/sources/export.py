@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from trackmill.schema import EXPORT_HEADER
 from trackmill.sources.storage import materialize
-from trackmill.sources.tables import small_table
+from trackmill.sources.tables import broadcast_if_few, small_table
 
-# Up to this many splits (128 TB at the default split size), their offsets go to every executor.
-MAX_BROADCAST_SPLITS = 1_000_000
 LINES_PER_FILE = 100_000
 
 
@@ -53,8 +51,7 @@ def _split_offsets(scanned: DataFrame) -> DataFrame:
         in_export += n_lines
         in_file[file_name] += n_lines
     schema = "file_name string, split_start bigint, to_line_id bigint, to_line_no bigint"
-    table = small_table(scanned.sparkSession, offsets, schema)
-    return F.broadcast(table) if len(offsets) <= MAX_BROADCAST_SPLITS else table
+    return broadcast_if_few(small_table(scanned.sparkSession, offsets, schema), len(offsets))
 
 
 def unpack_export(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:

@@ -4,11 +4,15 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trackmill.schema import CATALOGUE_SCHEMA, DELIVERY_SCHEMA, FEED_SCHEMA, LINE_SCHEMA
 
+# A table of keys or paths with up to this many rows is worth sending to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a catalogue folder keeps a table, be it one file or a folder of files."""
@@ -62,3 +66,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
+    """Have a narrow table of known length broadcast if it is short enough. Otherwise its joins shuffle."""
+    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df

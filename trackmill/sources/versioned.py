@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from trackmill.sources.storage import find_paths, write_note
-from trackmill.sources.tables import small_table
+from trackmill.sources.tables import broadcast_if_few, small_table
 
 FINISHED = "_FINISHED"
 CHANGES_PER_SNAPSHOT = 20
@@ -35,8 +35,11 @@ class VersionedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that the table held before a version.
 
-        ``matching`` keeps only the keys that occur in it. If it is small, the table is not shuffled.
+        ``matching`` keeps only the keys that occur in it. It is counted, and if it is short the table is only
+        scanned, not shuffled.
         """
+        if matching is not None:
+            matching = broadcast_if_few(matching.select(*self.key), matching.count())
         finished = [(version, kind) for version, kind in self._finished() if before is None or version < before]
         base = max((version for version, kind in finished if kind == "snapshot"), default=-1)
         later = [version for version, kind in finished if kind == "changes" and version > base]
@@ -79,7 +82,7 @@ class VersionedTable:
         rows = self.spark.read.schema(schema).parquet(*(self._folder(version, kind) for version in versions))
         if matching is None:
             return rows
-        return rows.join(matching.select(*self.key), self.key, "left_semi").select(*schema.names)
+        return rows.join(matching, self.key, "left_semi").select(*schema.names)
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}.{kind}"
