@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, assert_same_table, physical_plan, run_sql
 from trackmill.operators import ranking, skew
 from trackmill.queries import genres, genres_sql, hubs, hubs_sql, network, network_sql, popularity, popularity_sql
-from trackmill.sources.tables import small_table
+from trackmill.sources.tables import MAX_BROADCAST_ROWS, broadcast_if_few, read_lines, small_table
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -44,12 +44,26 @@ def test_a_salted_join_spreads_the_hot_key(skewed):
 def test_the_list_of_hot_keys_is_bounded(spark):
     sizes = spark.range(5 * skew.MAX_HOT_KEYS).withColumn("size", F.lit(10**12))
     slices = skew.HotKeys.of(sizes, "id", "size").slices
-    assert_rows(slices.agg(F.count("*"), F.max("_slices")), [(skew.MAX_HOT_KEYS, skew.MAX_SLICES)])
+    assert_rows(slices.agg(F.count("*"), F.max("n_slices")), [(skew.MAX_HOT_KEYS, skew.MAX_SLICES)])
 
 
 def test_joins_that_would_repeat_lookup_rows_are_refused(skewed):
     with pytest.raises(ValueError):
-        skew.HotKeys(("key",)).join(skewed, skewed, "id", "full")
+        skew.HotKeys("key").join(skewed, skewed, "id", "full")
+
+
+def test_a_table_is_broadcast_only_while_it_is_short(skewed):
+    for n_rows, strategy in ((MAX_BROADCAST_ROWS, "BroadcastHashJoin"), (MAX_BROADCAST_ROWS + 1, "SortMergeJoin")):
+        assert strategy in physical_plan(skewed.join(broadcast_if_few(skewed, n_rows), "id"))
+
+
+def test_only_an_input_of_modest_size_is_spread(spark, medium_dir, monkeypatch):
+    lines = read_lines(spark, medium_dir)
+    assert skew.spread(lines, "line_id") is lines
+    monkeypatch.setattr(skew, "MIN_SPREAD_BYTES", 0)
+    assert skew.spread(lines, "line_id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(skew, "MAX_SPREAD_BYTES", 1)
+    assert skew.spread(lines, "line_id") is lines
 
 
 def test_positions_run_through_all_partitions_in_order(skewed):

@@ -1,6 +1,5 @@
 """Keeping work even when one key holds much of the data, or the input has too few splits."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple, Self
 
@@ -28,19 +27,16 @@ class HotKeys:
     never what the join returns.
     """
 
-    keys: tuple[str, ...]
+    key: str
     slices: DataFrame | None = None
 
     @classmethod
-    def of(
-        cls, sizes: DataFrame, keys: str | Sequence[str], size: str, rows_per_slice: int | None = None
-    ) -> Self:
+    def of(cls, sizes: DataFrame, key: str, size: str, rows_per_slice: int | None = None) -> Self:
         """Find the hot keys in a table with one row per key, whose ``size`` column counts its rows."""
-        keys = (keys,) if isinstance(keys, str) else tuple(keys)
         rows_per_slice = rows_per_slice or ROWS_PER_SLICE
-        heaviest = sizes.where(F.col(size) > rows_per_slice).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
+        heaviest = sizes.where(F.col(size) > rows_per_slice).orderBy(F.desc(size), key).limit(MAX_HOT_KEYS)
         slices = F.least(F.ceil(F.col(size) / rows_per_slice), F.lit(MAX_SLICES))
-        return cls(keys, heaviest.select(*keys, slices.alias("_slices")))
+        return cls(key, heaviest.select(key, slices.alias("n_slices")))
 
     @classmethod
     def settled(cls, sizes: DataFrame, key: str, size: str, largest: int) -> Self:
@@ -49,30 +45,31 @@ class HotKeys:
         If even that is not hot, nothing is read and the joins are plain ones.
         """
         if largest <= ROWS_PER_SLICE:
-            return cls((key,))
+            return cls(key)
         slices = cls.of(sizes, key, size).slices
-        return cls((key,), small_table(sizes.sparkSession, slices.collect(), slices.schema))
+        return cls(key, small_table(sizes.sparkSession, slices.collect(), slices.schema))
 
-    def renamed(self, *keys: str) -> Self:
-        """The same hot values under other column names, such as the two ends of a link."""
-        return replace(self, keys=keys, slices=None if self.slices is None else self.slices.toDF(*keys, "_slices"))
+    def renamed(self, key: str) -> Self:
+        """The same hot values in a column of another name, such as the other end of a link."""
+        return replace(self, key=key)
 
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to ``lookup`` on the keys, as an inner, left, semi or anti join.
+        """Join ``rows`` to ``lookup`` on the key, as an inner, left, semi or anti join.
 
         The rows of a hot key are salted by the hash of ``spread_by``, which should vary among them,
         and the key's lookup rows are copied to each slice.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
-        keys = list(self.keys)
         if self.slices is None:
-            return rows.join(lookup, keys, how)
-        hot = F.broadcast(self.slices)
-        slices = F.coalesce("_slices", F.lit(1))
-        salted = rows.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
-        copied = lookup.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        return salted.drop("_slices").join(copied.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
+            return rows.join(lookup, self.key, how)
+        hot = F.broadcast(self.slices.toDF(self.key, "_slice"))
+        n_slices = F.coalesce("_slice", F.lit(1))
+        own_slice = F.pmod(F.xxhash64(spread_by), n_slices)
+        every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
+        salted = rows.join(hot, self.key, "left").withColumn("_slice", own_slice)
+        copied = lookup.join(hot, self.key, "left").withColumn("_slice", every_slice)
+        return salted.join(copied, [self.key, "_slice"], how).drop("_slice")
 
 
 class SizedKeys(NamedTuple):

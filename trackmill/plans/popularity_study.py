@@ -48,7 +48,8 @@ def write_kpis(cleaned: DataFrame, output: str) -> DataFrame:
     """
     rows = project_columns(cleaned, ["track_id", "row_idx", "popularity", *FEATURES])
     tracks = dedupe_by_key(rows.withColumn("row_idx", F.coalesce("row_idx", F.lit(LAST_ROW))))
-    kpis = parquet_sink(segmented_kpis(tracks).orderBy("popularity_bucket"), f"{output}/kpis", max_files=1)
+    five_rows = segmented_kpis(tracks).coalesce(1).sortWithinPartitions("popularity_bucket")
+    kpis = parquet_sink(five_rows, f"{output}/kpis")
     partitioned_parquet_sink(kpis, f"{output}/kpis_by_bucket", "popularity_bucket")
     return kpis
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackmill.sources.storage import find_paths, read_note, write_note
+from trackmill.sources.storage import list_folder, read_note, write_note
 from trackmill.sources.tables import parquet_sink
 
 
@@ -39,7 +39,7 @@ def run_stages(spark: SparkSession, stages: Sequence[Stage], output: str) -> Dat
     A stage is recorded as finished only after its table is complete. It is kept as long as neither its
     own ``depends_on`` nor that of an earlier stage changes. Returns (stage_no, stage, row_count, made_in_run).
     """
-    run_no = len(find_paths(spark, f"{output}/_runs", "run-*")) + 1
+    run_no = len(list_folder(spark, f"{output}/_runs")) + 1
     write_note(spark, f"{output}/_runs/run-{run_no}")
     done, report, history = {}, [], hashlib.sha256()
     for stage_no, stage in enumerate(stages, start=1):

@@ -20,10 +20,12 @@ _CSV_FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
 
 def finite(value: str) -> str:
+    """A number as a double, or null if it is NaN or infinite."""
     return f"CASE WHEN isfinite({value}::DOUBLE) THEN {value}::DOUBLE END"
 
 
 def number(text: str) -> str:
+    """The finite number that a text spells, or null."""
     value = f"try_cast(trim({text}, {BLANKS}) AS DOUBLE)"
     spelled = rf"regexp_full_match({text}, '[ \t]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t]*')"
     return f"CASE WHEN {spelled} AND isfinite({value}) THEN {value} END"
@@ -48,6 +50,7 @@ def csv_fields(line: str) -> str:
 
 
 def means(measures: tuple[str, ...] = FEATURES) -> str:
+    """The aggregates ``avg_<measure>`` over finite values."""
     return ", ".join(f"avg({finite(name)}) AS avg_{name}" for name in measures)
 
 
@@ -124,6 +127,7 @@ def album_words(albums: str) -> str:
 
 
 def genre_albums(source: str) -> str:
+    """The distinct (genre, album) in lower case and without quotes."""
     return f"""(SELECT DISTINCT replace(lower(track_genre), '"', '') AS genre,
         replace(lower(album_name), '"', '') AS album FROM {source})"""
 

@@ -80,10 +80,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under a folder that match a glob pattern, sorted."""
-    file_system, path = _locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of a folder; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    # Joined in the JVM, so that a long listing is not fetched entry by entry.
+    listing = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
+    return [entry.rpartition("/")[2] for entry in listing.splitlines()]
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

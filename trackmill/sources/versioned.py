@@ -1,16 +1,14 @@
 """A keyed Parquet table that takes upserts and deletes without being rewritten each time."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from trackmill.sources.storage import find_paths, write_note
+from trackmill.sources.storage import list_folder, write_note
 from trackmill.sources.tables import broadcast_if_few, small_table
 
-FINISHED = "_FINISHED"
 CHANGES_PER_SNAPSHOT = 20
 
 
@@ -72,7 +70,7 @@ class VersionedTable:
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         if (version, kind) not in self._finished():
             rows.write.mode("overwrite").parquet(self._folder(version, kind))
-            write_note(self.spark, f"{self._folder(version, kind)}/{FINISHED}")
+            write_note(self.spark, f"{self.path}/_finished/{version}.{kind}")
 
     def _scan(self, kind: str, versions: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
         bookkeeping = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
@@ -88,5 +86,5 @@ class VersionedTable:
         return f"{self.path}/{version:010d}.{kind}"
 
     def _finished(self) -> set[tuple[int, str]]:
-        marks = (re.search(r"/(\d+)\.(\w+)/\w+$", mark) for mark in find_paths(self.spark, self.path, f"*/{FINISHED}"))
-        return {(int(mark[1]), mark[2]) for mark in marks if mark}
+        marks = (name.split(".") for name in list_folder(self.spark, f"{self.path}/_finished"))
+        return {(int(mark[0]), mark[1]) for mark in marks if mark[0].isdigit()}

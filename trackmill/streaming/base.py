@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from trackmill.schema import FEED_SCHEMA
-from trackmill.sources.storage import cached, find_paths, is_file
+from trackmill.sources.storage import cached, is_file, list_folder
 from trackmill.sources.tables import parquet_sink, small_table
 
 
@@ -68,7 +68,7 @@ class StreamJob(ABC):
     def read_output(self, name: str, schema: str) -> DataFrame:
         """The given columns of the named output, which is empty until a batch has written to it."""
         empty = small_table(self.spark, [], schema)
-        if not find_paths(self.spark, self.output, name):
+        if name not in list_folder(self.spark, self.output):
             return empty
         return self.spark.read.schema(schema).parquet(f"{self.output}/{name}").select(*empty.columns)
 
