@@ -7,13 +7,23 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same_table, csv_line, event, frame, rows_of, tracks_frame, written_lines
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    csv_line,
+    event,
+    frame,
+    rows_of,
+    run_sql,
+    tracks_frame,
+    written_lines,
+)
 from trackmill.concurrency import run_together
 from trackmill.operators.lines import HeaderError
 from trackmill.plans import artist_graph, catalogue_profile, frequency_report, ingest, popularity_study, quality_report
 from trackmill.plans.catalogue_upkeep import ArtistStats, Catalogue
 from trackmill.plans.stages import run_stages
-from trackmill.queries import export, hubs
+from trackmill.queries import export, export_sql, hubs
 from trackmill.schema import EXPORT_HEADER, FEED_SCHEMA
 from trackmill.sources.tables import read_lines
 
@@ -136,6 +146,12 @@ def test_the_artist_graph_writes_nothing_if_a_header_lacks_energy(spark, tmp_pat
     assert not out.exists()
 
 
+def test_a_job_takes_a_table_of_lines_in_place_of_files(spark, awkward_dir, out):
+    results = quality_report.run(spark, read_lines(spark, awkward_dir), str(out))
+    assert_same_table(results["rejects"], run_sql(awkward_dir, export_sql.QUALITY_REJECT_LOG))
+    assert_same_table(results["previews"], run_sql(awkward_dir, export_sql.BEFORE_AFTER_PREVIEW))
+
+
 def test_sorted_outputs_follow_their_order_across_files(spark, many_tasks, awkward_dir, out):
     kept = export.drop_quoted_comma_lines(spark, awkward_dir, str(out))
     assert written_lines(out / "filtered") == [row.line for row in sorted(kept.collect())]

@@ -10,18 +10,18 @@ from trackmill.operators.deliveries import extract_key_value
 from trackmill.operators.lines import data_lines, delimited_scan, drop_quoted_comma_lines, locate_columns, quoted_scan
 from trackmill.plans.stages import Stage, input_fingerprint, run_stages
 from trackmill.sources.delimited import tsv_sink
-from trackmill.sources.export import read_export
+from trackmill.sources.export import Export, export_lines, read_export
 from trackmill.sources.storage import materialize
 
 
-def run(spark: SparkSession, source: str, output: str, min_degree: int = hubs.HUB_DEGREE) -> dict[str, DataFrame]:
+def run(spark: SparkSession, source: Export, output: str, min_degree: int = hubs.HUB_DEGREE) -> dict[str, DataFrame]:
     """Build an export's graph of artists and tracks, and report on its hubs' genres and energy.
 
-    Reads the text files under ``source``, replaces the TSV tables under ``output`` and returns them by name.
+    Reads ``source``, replaces the TSV tables under ``output`` and returns them by name.
     Nothing is written if a header lacks ``track_id`` or ``energy``, and the first error ends the run.
     Energies are read with full CSV quoting, so lines that the graph leaves out still supply them.
     """
-    export = read_export(spark, source)
+    export = export_lines(spark, source)
     lines = data_lines(export)
     quoted = quoted_scan(lines, locate_columns(export, ["track_id", "energy"]))
     plain = delimited_scan(drop_quoted_comma_lines(lines)).select("track_id", "artists", "track_genre")

@@ -12,7 +12,7 @@ from trackmill.operators.profiling import describe_table, top_k_values
 from trackmill.operators.skew import spread
 from trackmill.schema import EXPORT_HEADER
 from trackmill.sources.delimited import text_sink
-from trackmill.sources.export import read_export
+from trackmill.sources.export import Export, export_lines, read_export
 from trackmill.sources.storage import materialize, write_note
 from trackmill.sources.tables import parquet_sink
 
@@ -20,13 +20,13 @@ PREVIEW_ROWS = 5
 RANKED_COLUMNS = ("danceability", "track_genre")
 
 
-def run(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def run(spark: SparkSession, source: Export, output: str) -> dict[str, DataFrame]:
     """Filter an export, and give its schema, first rows, column summaries and commonest values.
 
-    Reads the CSV files under ``source``, replaces the results under ``output`` and returns them by name.
+    Reads ``source``, replaces the results under ``output`` and returns them by name.
     The profile describes the filtered copy as it was written, which is what analysts go on to use.
     """
-    filtered = drop_quoted_comma_lines(data_lines(read_export(spark, source)))
+    filtered = drop_quoted_comma_lines(data_lines(export_lines(spark, source)))
     text_sink(filtered, f"{output}/filtered", EXPORT_HEADER)
     rows = materialize(typed_rows(spread(read_export(spark, f"{output}/filtered", crlf=False), "line_id")))
     tracks = project_columns(rows)

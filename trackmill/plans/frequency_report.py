@@ -11,20 +11,20 @@ from trackmill.operators.profiling import COMBINED_COLUMNS, TOP_VALUES, frequenc
 from trackmill.operators.ranking import most_first
 from trackmill.schema import EXPORT_HEADER
 from trackmill.sources.delimited import text_sink, tsv_sink
-from trackmill.sources.export import read_export
+from trackmill.sources.export import Export, export_lines
 from trackmill.sources.storage import materialize
 
 COUNTED_COLUMNS = ("danceability", "energy")
 COMBINATIONS = "_".join(COMBINED_COLUMNS)
 
 
-def run(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def run(spark: SparkSession, source: Export, output: str) -> dict[str, DataFrame]:
     """Count an export's danceability, energy and genres, and list its popularity, energy and tempo.
 
-    Reads the text files under ``source`` and returns this run's reports by name. The top genres are
+    Reads ``source`` and returns this run's reports by name. The top genres are
     appended to those of earlier runs; everything else under ``output`` is replaced.
     """
-    lines = drop_quoted_comma_lines(data_lines(read_export(spark, source)))
+    lines = drop_quoted_comma_lines(data_lines(export_lines(spark, source)))
     rows = delimited_scan(lines).withColumn(COMBINATIONS, F.concat_ws(",", *COMBINED_COLUMNS))
     counts = materialize(frequency_tables(rows, [*COUNTED_COLUMNS, "track_genre", COMBINATIONS]))
 

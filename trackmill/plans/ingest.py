@@ -10,15 +10,15 @@ from trackmill.operators.deliveries import load_tracks, refused_files
 from trackmill.operators.lines import EXPORT_COLUMNS, data_lines, quoted_scan, typed_columns
 from trackmill.operators.skew import spread
 from trackmill.schema import TRACK_COLUMNS
-from trackmill.sources.export import read_delivered_files, read_export
+from trackmill.sources.export import Export, export_lines, read_delivered_files
 from trackmill.sources.tables import parquet_sink
 
 REQUIRED_COLUMNS = ("track_id",)
 
 
-def load_export(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
-    """Load the CSV files under ``source``, all of the export layout, into ``tracks`` and ``quarantine``."""
-    lines = data_lines(spread(read_export(spark, source), "line_id"))
+def load_export(spark: SparkSession, source: Export, output: str) -> dict[str, DataFrame]:
+    """Load an export into the typed table ``tracks``, and its malformed lines into ``quarantine``."""
+    lines = data_lines(spread(export_lines(spark, source), "line_id"))
     return _store(typed_columns(quoted_scan(lines)), EXPORT_COLUMNS, ["file_name", "line_no"], output)
 
 

@@ -14,7 +14,7 @@ from trackmill.operators.segments import segmented_kpis
 from trackmill.operators.skew import spread
 from trackmill.operators.statistics import feature_correlations, feature_fits, feature_regressions, scatter_trend_data
 from trackmill.schema import FEATURES
-from trackmill.sources.export import read_export
+from trackmill.sources.export import Export, export_lines
 from trackmill.sources.storage import freeze, materialize
 from trackmill.sources.tables import parquet_sink, partitioned_parquet_sink
 
@@ -23,13 +23,13 @@ ARTIST_FILES = 4
 LAST_ROW = 2**63 - 1
 
 
-def run(spark: SparkSession, source: str, output: str, artist_files: int | None = None) -> dict[str, DataFrame]:
+def run(spark: SparkSession, source: Export, output: str, artist_files: int | None = None) -> dict[str, DataFrame]:
     """Store an export's band KPIs, artist statistics, correlations, regressions and plot data.
 
-    Reads the CSV files under ``source``, replaces the tables under ``output`` and returns them by name.
+    Reads ``source``, replaces the tables under ``output`` and returns them by name.
     ``artist_files`` caps the number of files of the artist statistics.
     """
-    cleaned = clean_tracks(typed_rows(spread(read_export(spark, source), "line_id")))
+    cleaned = clean_tracks(typed_rows(spread(export_lines(spark, source), "line_id")))
     tracks = materialize(cleaned.select(*STUDIED_COLUMNS))
     results = run_together(
         spark,

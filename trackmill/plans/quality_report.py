@@ -15,7 +15,7 @@ from trackmill.operators.skew import spread
 from trackmill.operators.words import album_words_by_genre, distinct_genre_albums
 from trackmill.schema import EXPORT_HEADER
 from trackmill.sources.delimited import append_text_sink, delimited_sink, text_sink, tsv_sink
-from trackmill.sources.export import read_export
+from trackmill.sources.export import Export, export_lines
 from trackmill.sources.storage import freeze, materialize
 
 # The columns that get a frequency table, and how many of its rows are kept (None for all).
@@ -44,14 +44,14 @@ REPORTED_FIELDS = (
 )
 
 
-def run(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def run(spark: SparkSession, source: Export, output: str) -> dict[str, DataFrame]:
     """Normalise and gate an export, log the rejected lines and summarise the rest.
 
-    Reads the text files under ``source`` and returns this run's results by name. Passing lines are appended
+    Reads ``source`` and returns this run's results by name. Passing lines are appended
     to those of earlier runs; everything else under ``output`` is replaced. Only the passing lines and the
     artist summary are gated. The other reports cover all consistent lines.
     """
-    lines = read_export(spark, source)
+    lines = export_lines(spark, source)
     parsed = apply_gate(normalized_rows(spread(lines, "line_id")))
     rows = materialize(parsed.select(*lines.columns, "n_fields", "outcome", "detail", *REPORTED_FIELDS))
     gated = data_lines(rows)

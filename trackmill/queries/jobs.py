@@ -1,6 +1,7 @@
 """The whole batch jobs, run on the archived export.
 
-The jobs read text files, so each query first unpacks the table of lines into the files it came from.
+Each query first unpacks the table of lines into the files it came from, and so repeats the run exactly as it
+goes on a fresh export. To save that copy, call a job's ``run`` with the table of lines itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession

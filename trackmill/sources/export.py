@@ -11,6 +11,14 @@ from trackmill.sources.tables import broadcast_if_few, small_table
 
 LINES_PER_FILE = 100_000
 
+# An export is given as the location of its text files, or as a table of its numbered lines.
+Export = str | DataFrame
+
+
+def export_lines(spark: SparkSession, source: Export) -> DataFrame:
+    """The numbered lines of an export in either form. A table of lines is used as it is, without a copy."""
+    return source if isinstance(source, DataFrame) else read_export(spark, source)
+
 
 def read_export(spark: SparkSession, path: str, crlf: bool = True) -> DataFrame:
     """Read all text files under a path as (line_id, file_name, line_no, line).

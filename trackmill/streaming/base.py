@@ -15,7 +15,8 @@ class StreamJob(ABC):
     """A job that follows a folder of Parquet files and keeps its results under ``output``.
 
     After a stop, Spark replays the unfinished batch under the same number. Every job writes a batch to
-    places named after that number, so a replay neither loses nor doubles anything.
+    places named after that number, so a replay neither loses nor doubles anything. The checkpoint and the
+    results therefore belong together: to start afresh, use a new ``output``.
     """
 
     schema: StructType = FEED_SCHEMA
