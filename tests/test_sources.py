@@ -133,6 +133,10 @@ class TestVersionedTable:
         assert_rows(table.read(matching=small_table(table.spark, [(2,), (2,), (3,)], "key int")), [(2, "b")])
         assert not any("0000000001" in name for name in table.read().inputFiles())
 
+    def test_a_small_batch_is_one_file(self, table):
+        table.merge(1, table.spark.range(0, 50, 1, 10).selectExpr("int(id) AS key", "'a' AS value"))
+        assert len(table.read().inputFiles()) == 1
+
     def test_a_finished_version_is_never_rewritten(self, table):
         self.merge(table, 1, {1: "a"})
         self.merge(table, 1, {1: "b"})

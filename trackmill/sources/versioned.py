@@ -63,7 +63,8 @@ class VersionedTable:
         """Upsert one row per key as a version, deleting the keys of the rows where ``delete`` is true."""
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         bookkeeping = [deleted.alias("_deleted"), F.lit(version).cast("bigint").alias("_version")]
-        self._write(version, "changes", rows.select(*self.schema.names, *bookkeeping))
+        # Without rebalancing, even a tiny batch could leave one file per shuffle partition.
+        self._write(version, "changes", rows.select(*self.schema.names, *bookkeeping).hint("rebalance"))
         if version % CHANGES_PER_SNAPSHOT == 0:
             self.replace(version, self.read(before=version + 1))
 
