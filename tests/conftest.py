@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.support import write_tables
 from trackmill.operators import skew
+from trackmill.operators.network import components
 from trackmill.session import build_session
 
 
@@ -57,16 +58,28 @@ def many_tasks(configure: Callable[[dict], None], monkeypatch: pytest.MonkeyPatc
     """Make a few rows behave like many: shuffled joins, uncoalesced partitions and hot keys."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 5)
+    monkeypatch.setattr(components, "LINKS_PER_BLOCK", 5)
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 QUERIES_IN_CACHE = 32
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have at least ``n_rows`` rows. The last block may have fewer."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= n_rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def as_matrix(vectors: pa.Array) -> np.ndarray:
     """A non-empty column of equally long arrays, with one row per array."""
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)

@@ -8,10 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.functions.kernels import least_connected
+from trackmill.functions.kernels import in_blocks, least_connected
 from trackmill.operators.network.contraction import Level, both_directions, final_labels, relabel
 from trackmill.operators.skew import HotKeys, materialize_sizes
-from trackmill.sources.storage import materialize, materialize_measured
+from trackmill.sources.storage import materialize, materialize_measured, release
+
+# A task holds about this many links in memory at a time.
+LINKS_PER_BLOCK = 500_000
 
 
 def artist_components(edges: DataFrame) -> DataFrame:
@@ -23,10 +26,9 @@ def artist_components(edges: DataFrame) -> DataFrame:
     tracks = edges.groupBy("track_id").agg(F.min("artist").alias("anchor"), F.count("*").alias("cast_size"))
     anchored = HotKeys.of(tracks, "track_id", "cast_size").join(edges, tracks, spread_by="artist")
     anchored = materialize(anchored.groupBy("artist", "anchor").count())
-    levels = _contract_fully(anchored.selectExpr("artist AS node", "anchor AS neighbour"))
-
     artists = anchored.groupBy("artist").agg(F.expr("sum(IF(artist = anchor, count, 0)) AS anchored"))
-    labelled = materialize(final_labels(artists, "artist", levels))
+    labelled = with_component_labels(artists, "artist", anchored.selectExpr("artist AS node", "anchor AS neighbour"))
+    release(anchored)
     components = labelled.groupBy("label").agg(
         F.min("artist").alias("component"), F.count("*").alias("n_artists"), F.sum("anchored").alias("n_tracks")
     )
@@ -34,43 +36,62 @@ def artist_components(edges: DataFrame) -> DataFrame:
     return described.select("artist", "component", "n_artists", "n_tracks")
 
 
+def with_component_labels(nodes: DataFrame, column: str, links: DataFrame) -> DataFrame:
+    """Store ``nodes`` with a ``label`` that two of them share exactly if ``links`` connect them.
+
+    Links are rows of ``node`` and ``neighbour``, of the same type as ``column``.
+    """
+    levels = _contract_fully(links)
+    labelled = materialize(final_labels(nodes, column, levels))
+    release(*(level.moves for level in levels))
+    return labelled
+
+
 def _contract_fully(links: DataFrame) -> list[Level]:
     """Merge nodes until no link is left.
 
     Each node becomes whichever of itself and its neighbours comes first in a fresh pseudo-random order.
     That is expected to remove at least a quarter of the nodes, so even a long chain takes few levels.
+    Once the links that are left fit in one block, shortening its paths is the last level.
     """
     levels: list[Level] = []
+    superseded: list[DataFrame] = []
     while True:
         level = len(levels)
         shortened = _shorten_paths(links.where("node != neighbour"), level)
         links, measured = materialize_measured(shortened, n=F.count("*"))
-        if not measured["n"]:
-            return levels
+        release(*superseded)
+        if measured["n"] <= LINKS_PER_BLOCK:
+            moves = materialize(_shorten_paths(links.coalesce(1), level).toDF("node", "target"))
+            release(links)
+            return [*levels, Level(moves, HotKeys("node"))]
         own, theirs = (F.struct(_draw(end, level), F.col(end).alias("name")) for end in ("node", "neighbour"))
         target = F.least(own, F.min(theirs))["name"]
         choices = both_directions(links).groupBy("node").agg(target.alias("target"), F.count("*").alias("n_links"))
         moves = materialize_sizes(choices, "node", "n_links")
         levels.append(Level(moves.table, moves.hot))
+        superseded = [links]
         links = relabel(links, levels[-1]).distinct()
 
 
 def _shorten_paths(links: DataFrame, level: int) -> DataFrame:
-    """Within each batch of links, link every node straight to the first in the order that it is connected to.
+    """Within each block of links, link every node straight to the first in the order that it is connected to.
 
     This is to connectivity what a partial aggregate is to a sum: it changes no result and saves levels.
     """
+    block_rows = LINKS_PER_BLOCK
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts, ends, *draws = batch.columns
+        for block in in_blocks(batches, block_rows):
+            starts, ends, *draws = block.columns
             names = pa.concat_arrays([starts, ends]).take(pc.sort_indices(pa.concat_arrays(draws))).unique()
             first = least_connected(*(pc.index_in(end, names).to_numpy() for end in (starts, ends)), len(names))
             others = np.flatnonzero(first != np.arange(len(names)))
             yield pa.record_batch({"node": names.take(others), "neighbour": names.take(first[others])})
 
+    node_type = links.schema["node"].dataType.simpleString()
     drawn = links.select("node", "neighbour", _draw("node", level), _draw("neighbour", level).alias("their_draw"))
-    return drawn.mapInArrow(stars, "node string, neighbour string")
+    return drawn.mapInArrow(stars, f"node {node_type}, neighbour {node_type}")
 
 
 def _draw(column: str, level: int) -> Column:

@@ -10,9 +10,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# The folder that ``materialize`` made for each table. ``release`` removes nothing but these.
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may go without naming one."""
@@ -45,9 +49,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later plans start from that table, read only the columns they use and know its real size.
     """
-    path = f"{scratch_folder(df.sparkSession)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(f"{folder}/table")
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
+    _SCRATCH_FOLDERS[table] = folder
+    return table
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -57,6 +63,15 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return table, observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the storage of scratch tables that no later plan reads. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _SCRATCH_FOLDERS.pop(table, None):
+            file_system, path = _locate(table.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once as a reliable checkpoint, which keeps its partitions and their order."""
     context = df.sparkSession.sparkContext
@@ -103,12 +118,12 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
-def write_note(spark: SparkSession, location: str, text: str = "") -> None:
+def write_note(spark: SparkSession, location: str, content: str | bytes = "") -> None:
     """Write a small bookkeeping file, such as the mark that an output is complete."""
     file_system, path = _locate(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
