@@ -16,7 +16,7 @@ from trackmill.llm.corpus import evaluated_once
 from trackmill.llm.licence_rules import CATEGORIES, DENIAL, FALLBACK, KEYWORDS, RULES, SENTENCES, UNKNOWN_GRANT, Rule
 
 # A sentence ends at its punctuation, but not after "v.", or at a line with only comment marks or nothing.
-SENTENCE_END = r"[.!?;](?<!\bv\.)\s|\n[ \t\r#*/;%-]*\n"
+SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r#*/;%-]*\n"
 # Applied in order to a lower-case sentence.
 NORMAL_FORMS = (
     (r"licenc", "licens"),
@@ -69,16 +69,17 @@ def _normalised(sentence: Column) -> Column:
 
 def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
     """The known sentences in one normalised sentence, in order. Headers often run several together."""
-    places = (
-        F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("place"), F.lit(name).alias("name"))
-        for name, pattern in sentences.items()
-    )
-    known = F.sort_array(F.filter(F.array(*places), lambda match: match["place"] > 0))["name"]
+
+    def find(name: str, pattern: str) -> Column:
+        end = F.length(F.regexp_extract(sentence, rf"^.*?\b(?:{pattern})\b", 0))
+        return F.struct(end.alias("end"), F.lit(name).alias("name"))
 
     def or_unknown(names: Column) -> Column:
         is_unknown = (F.size(names) == 0) & sentence.rlike(UNKNOWN_GRANT)
         return F.when(is_unknown, F.array(F.lit("unknown_grant"))).otherwise(names)
 
+    matches = F.array(*(find(name, pattern) for name, pattern in sentences.items()))
+    known = F.sort_array(F.filter(matches, lambda match: match["end"] > 0))["name"]
     return F.when(sentence.rlike(DENIAL), F.array()).otherwise(F.transform(F.array(known), or_unknown)[0])
 
 
