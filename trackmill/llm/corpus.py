@@ -52,8 +52,8 @@ def lower_ascii(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def evaluated_once(*columns: Column) -> Column:
-    """Select named columns so that Spark does not copy their costly expressions into later filters and lambdas."""
+def evaluated_once(*columns: Column | str) -> Column:
+    """Select named columns so that Spark pushes no later filter past them and copies none of their expressions."""
     return F.inline(F.array(F.struct(*columns)))
 
 

@@ -63,7 +63,7 @@ def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     columns = """warc_type string, warc_target_uri string, warc_payload_digest string, page_id bigint,
         refers_to_page_id bigint, http_headers map<string, string>, payload binary"""
-    archived = read_warc(spark, folder, columns, verify_digests=True).where("warc_type IN ('response', 'revisit')")
+    archived = read_warc(spark, folder, columns, where="warc_type IN ('response', 'revisit')", verify_digests=True)
     stated_bytes = F.col("http_headers")["content-length"].cast("bigint")
     return archived.select(
         "page_id",

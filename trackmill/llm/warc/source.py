@@ -18,11 +18,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from trackmill.llm.corpus import evaluated_once
 from trackmill.llm.tasks import ship_package
 from trackmill.llm.warc import records
 
@@ -60,9 +61,12 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: str = ALL_COLUMNS, **options: Any) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, columns: str = ALL_COLUMNS, where: Column | str = "true", **options: Any
+) -> DataFrame:
     """The records of a ``.warc`` or ``.warc.gz`` file, or of all such files under a folder.
 
+    Comparisons of headers in ``where`` are pushed into the reader, which skips the blocks of other records.
     Spark does not tell a Python source which columns a query uses, so name them in ``columns``: without
     ``payload`` and ``http_headers`` no block is read. ``payload`` is the decoded body of an HTTP record, and the
     whole block of any other. A header that is absent or not of its column's type is null.
@@ -72,7 +76,10 @@ def read_warc(spark: SparkSession, path: str, columns: str = ALL_COLUMNS, **opti
     """
     register(spark)
     settings = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
-    return spark.read.format("warc").schema(columns).options(**settings).load(path)
+    loaded = spark.read.format("warc").schema(columns).options(**settings).load(path)
+    # Spark 4.1 keeps one set of pushed filters per ``load``, so a filter pushed by one later query would be
+    # applied in every other. Later filters are therefore kept out of the scan.
+    return loaded.where(where).select(evaluated_once(*loaded.columns))
 
 
 def write_warc(rows: DataFrame, folder: str, **options: Any) -> None:
