@@ -22,6 +22,9 @@ from trackmill.sources.storage import materialize, materialize_measured, release
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+# The 64-bit words of the bitmap that rules pairs out before their sets are fetched.
+PARITY_WORDS = 4
+
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
@@ -58,7 +61,9 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
         F.first("buckets").alias("buckets"),
         F.count("*").alias("n_rows"),
     )
-    nodes = materialize_sizes(distinct.withColumn("node", F.monotonically_increasing_id()), "fingerprint", "n_rows")
+    # Much-copied texts get the least ids and so become centres, since their variants mostly resemble them.
+    node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("n_rows")), 57)
+    nodes = materialize_sizes(distinct.withColumn("node", node), "fingerprint", "n_rows")
 
     links = _links(docs, nodes.table, Fraction(threshold).limit_denominator(10_000), shingle_words)
     labelled = with_component_labels(nodes.table.select("node", "fingerprint", "least_id"), "node", links)
@@ -118,13 +123,16 @@ def _prefix_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     With shingles ordered rarest first, two sets overlap by at most what is left of each from the first
     shingle that they share. Nodes of one label that are alike in those figures are matched as one cell,
-    so the members of a large group are never paired with each other.
+    so the members of a large group are never paired with each other. Of the pairs that remain, only those are
+    listed whose parity bitmaps also allow the overlap (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
     """
     size, left = F.col("size"), F.col("left")
     prefixes = materialize(_prefixes(sets, threshold))
     # The smaller set of a pair needs at least the overlap that it would need with one of its own size.
     as_smaller = prefixes.where(_suffices(left, size, size, threshold)).select(
-        F.struct("shingle", "label", "size", "left").alias("cell"), F.col("node").alias("neighbour")
+        F.struct("shingle", "label", "size", "left").alias("cell"),
+        F.col("node").alias("neighbour"),
+        F.col("parity").alias("their_parity"),
     )
     cells = materialize_sizes(as_smaller.groupBy("cell").count(), "cell", "count")
     hot_shingles = HotKeys.of(prefixes.groupBy("shingle").count(), "shingle", "count")
@@ -133,8 +141,12 @@ def _prefix_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
         & (F.struct("cell.size", "cell.label") < F.struct("size", "label"))
         & _suffices(F.least(left, "cell.left"), size, F.col("cell.size"), threshold)
     )
-    pairs = cells.hot.join(as_smaller, matches.select("cell", "node"), spread_by="neighbour")
-    return pairs.select("node", "neighbour").distinct()
+    pairs = cells.hot.join(as_smaller, matches.select("cell", "node", "size", "parity"), spread_by="neighbour")
+    # Every bit in which the bitmaps differ stands for a shingle that only one of the two has.
+    n_unmatched = " + ".join(f"bit_count(parity.bits[{n}] ^ their_parity.bits[{n}])" for n in range(PARITY_WORDS))
+    most_overlap = F.expr(f"(parity.n_shared + their_parity.n_shared - ({n_unmatched})) DIV 2")
+    possible = pairs.where(_suffices(most_overlap, size, F.col("cell.size"), threshold))
+    return possible.select("node", "neighbour").distinct()
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -145,17 +157,22 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size, shared = F.col("size"), F.col("shared")
     entries = sets.select("node", "label", F.size("set").alias("size"), F.explode("set").alias("shingle"))
     common = materialize_sizes(entries.groupBy("shingle").count().where("count > 1"), "shingle", "count")
+    bits = (
+        F.expr(f"bit_xor(IF(pmod(shiftright(shingle, 6), {PARITY_WORDS}) = {n}, shiftleft(1L, int(shingle & 63)), 0))")
+        for n in range(PARITY_WORDS)
+    )
     ordered = (
         common.hot.join(entries, common.table, spread_by="node")
         .groupBy("node", "label", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"),
+            F.struct(F.count("*").alias("n_shared"), F.array(*bits).alias("bits")).alias("parity"),
+        )
     )
     least_overlap = F.ceil(size.cast("bigint") * threshold.numerator / threshold.denominator)
     prefix = F.slice(shared, 1, F.greatest(F.size(shared) - least_overlap + 1, F.lit(0)).cast("int"))
-    listed = ordered.select(
-        "node", "label", "size", F.size(shared).alias("n_shared"), F.posexplode(prefix).alias("place", "shingle")
-    )
-    return listed.selectExpr("node", "label", "size", "shingle", "n_shared - place AS left")
+    listed = ordered.select("node", "label", "size", "parity", F.posexplode(prefix).alias("place", "shingle"))
+    return listed.withColumn("left", F.expr("parity.n_shared - place")).drop("place")
 
 
 def _suffices(overlap: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
