@@ -1,12 +1,15 @@
 """Streams must end with the same result however their input is cut, ordered and interrupted."""
 
+from collections import defaultdict
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, assert_same_table, event, rows_of, run_sql, write_tables
+from tests.support import assert_rows, assert_same_table, event, frame, rows_of, run_sql, write_tables
+from trackmill.plans.catalogue_upkeep import ArtistStats
 from trackmill.queries import feed_sql
-from trackmill.session import STREAMING_SETTINGS
+from trackmill.schema import FEED_SCHEMA
 from trackmill.sources import versioned
 from trackmill.sources.tables import read_tracks, table_path
 from trackmill.streaming.daily_kpis import DailyBucketKpis
@@ -37,7 +40,7 @@ SET_ASIDE = {
 
 @pytest.mark.parametrize("job_type", EXPECTED)
 def test_a_stream_survives_a_crash_and_resumes(spark, configure, monkeypatch, awkward_dir, tmp_path, job_type):
-    configure({"spark.sql.shuffle.partitions": 2, **STREAMING_SETTINGS})
+    configure({"spark.sql.shuffle.partitions": 2})
     monkeypatch.setattr(versioned, "CHANGES_PER_SNAPSHOT", 2)
     rows = pq.read_table(table_path(awkward_dir, "track_lines" if job_type is QualityGate else "track_feed"))
     source, output = tmp_path / "in", str(tmp_path / "out")
@@ -74,6 +77,39 @@ def test_a_stream_has_a_result_before_any_file_arrives(spark, empty_dir, tmp_pat
     assert_same_table(result, run_sql(empty_dir, EXPECTED[job_type]))
 
 
+@pytest.mark.parametrize("job_type", [LatestListings, TopGenres, DailyBucketKpis, HubArrivals, ArtistStats])
+def test_a_batch_of_one_event_reads_one_part_of_each_table(spark, monkeypatch, tmp_path, job_type):
+    events = [event(n, n, track_id=f"t{n}", artists=f"a{n}") for n in range(200)]
+    first, second = frame(spark, events, FEED_SCHEMA), frame(spark, [events[7] | {"event_id": 999}], FEED_SCHEMA)
+    job = job_type(spark, str(tmp_path))
+    if job_type is ArtistStats:
+        job.create(first.withColumnRenamed("event_id", "row_idx"))
+    else:
+        job.write_batch(job.transform(first), 1)
+    parts_read, scan = defaultdict(set), versioned.VersionedTable._scan
+
+    def recording(table, kind, folders, matching=None):
+        parts_read[table.path] |= {folder.partition("part=")[2] for folder in folders} - {""}
+        return scan(table, kind, folders, matching)
+
+    monkeypatch.setattr(versioned.VersionedTable, "_scan", recording)
+    if job_type is ArtistStats:
+        job.apply(second)
+    else:
+        job.write_batch(job.transform(second), 2)
+    assert max(map(len, parts_read.values())) == 1 and len({path.name for path in tmp_path.rglob("part=*")}) >= 8
+
+
+@pytest.mark.parametrize("job_type", [ArtistSummary, FeatureRegressions])
+def test_event_ids_are_remembered_on_disk_without_python(spark, awkward_dir, tmp_path, capsys, job_type):
+    query = job_type(spark, str(tmp_path)).start(table_path(awkward_dir, "track_feed"))
+    query.awaitTermination()
+    assert all("rocksdbGetCount" in state["customMetrics"] for state in query.lastProgress["stateOperators"])
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
 def test_a_running_stream_publishes_after_every_batch(spark, tmp_path):
     steps = [
         (event(1, 5), [(1, "pop", 1)]),

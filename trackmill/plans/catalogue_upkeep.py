@@ -1,42 +1,59 @@
 """Keeping a stored catalogue, and the artist statistics made from it, current with the change feed."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trackmill.functions.numbers import finite
 from trackmill.operators import changes
-from trackmill.operators.artists import STATS_MEASURES, explode_artists, per_artist_stats
+from trackmill.operators.artists import STATS_MEASURES, explode_artists
 from trackmill.operators.cleaning import clean_tracks
-from trackmill.operators.skew import HotKeys
 from trackmill.schema import FEED_SCHEMA, LISTING_KEY, TRACK_COLUMNS
-from trackmill.sources.storage import materialize
+from trackmill.sources.storage import materialize, release
 from trackmill.sources.tables import parquet_sink
-from trackmill.sources.versioned import VersionedTable
+from trackmill.sources.versioned import BUCKETS, VersionedTable
 
 FEED_BATCHES = 3
 
 # The track columns that the artist statistics are made from.
 STATS_COLUMNS = (*LISTING_KEY, "artists", "track_name", "popularity", "danceability", "energy", "duration_ms")
-STATS_SCHEMA = ", ".join(["artist string", "num_tracks bigint", *(f"avg_{name} double" for name in STATS_MEASURES)])
+
+# What is stored for each measure: how many values there are, and their sum. That is a decimal, so taking a value
+# out again leaves no rounding error behind. Values too large for it are summed apart, as ``excess``.
+TOTAL_TYPES = {"n": "bigint", "sum": "decimal(38, 18)", "excess": "double"}
+TOTALS = {"num_tracks": "bigint"} | {f"{t}_{name}": kind for name in STATS_MEASURES for t, kind in TOTAL_TYPES.items()}
+STATS_SCHEMA = ", ".join(["artist string", *(f"{name} {kind}" for name, kind in TOTALS.items())])
 
 
 class Catalogue:
     """The listings stored under a folder. Version 0 is the starting catalogue, and each merge adds one.
 
     Withdrawn listings stay as marked rows, so that an older event in a later merge cannot bring them back.
-    A row also notes whether its listing was there from the start, and whom it credited before its last change.
+    A row also notes whether its listing was there from the start and, if ``keep_former`` is set, the row that it
+    replaced.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = TRACK_COLUMNS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Sequence[str] = TRACK_COLUMNS,
+        buckets: int = BUCKETS,
+        keep_former: bool = False,
+    ):
         self.folder = folder
         self.columns = list(columns)
         self.event_columns = [*columns, "event_id", "fetched_at", "removed"]
         schema = StructType([FEED_SCHEMA[name] for name in self.event_columns])
-        schema = schema.add("from_start", "boolean").add("former_artists", "string")
-        self.table = VersionedTable(spark, f"{folder}/listings", schema, LISTING_KEY)
+        self.former_type = StructType([FEED_SCHEMA[name] for name in (*columns, "removed")])
+        schema = schema.add("from_start", "boolean")
+        if keep_former:
+            schema = schema.add("former", self.former_type)
+        self.table = VersionedTable(spark, f"{folder}/listings", schema, LISTING_KEY, buckets)
 
     def create(self, tracks: DataFrame) -> None:
         """Store the starting listings, unless the table exists, and quarantine the rows that name none."""
@@ -44,7 +61,8 @@ class Catalogue:
             return
         parquet_sink(tracks.where(~changes.has_listing()), f"{self.folder}/quarantine/rows")
         listings = changes.starting_listings(tracks.select("row_idx", *self.columns))
-        self.table.replace(0, listings.selectExpr("*", "true AS from_start", "string(NULL) AS former_artists"))
+        notes = {"from_start": F.lit(True), "former": F.lit(None).cast(self.former_type)}
+        self.table.replace(0, listings.withColumns(notes))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply events as the next version, and quarantine those that cannot be applied.
@@ -55,8 +73,10 @@ class Catalogue:
         parquet_sink(changes.unusable_events(feed), f"{self.folder}/quarantine/events/version={version}")
         candidates = materialize(changes.deciding_events(changes.usable_events(feed).select(*self.event_columns)))
         newer = changes.superseding(candidates, self.table.read(matching=candidates))
-        notes = ["previous.from_start IS TRUE AS from_start", "previous.artists AS former_artists"]
-        self.table.merge(version, newer.selectExpr("*", *notes))
+        former = F.struct(*(F.col("previous")[name].alias(name) for name in self.former_type.names))
+        notes = {"from_start": F.expr("previous.from_start IS TRUE"), "former": former}
+        self.table.merge(version, newer.withColumns(notes))
+        release(candidates)
 
     def listings(self) -> DataFrame:
         """The live listings, each with its ``origin`` ('kept', 'updated' or 'inserted') and deciding ``event_id``."""
@@ -67,15 +87,15 @@ class Catalogue:
 class ArtistStats:
     """Per-artist statistics, refreshed batch by batch, and beside them a ``Catalogue`` of the columns they need."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.catalogue = Catalogue(spark, f"{folder}/counted", STATS_COLUMNS)
-        self.table = VersionedTable(spark, f"{folder}/artist_stats", STATS_SCHEMA, ["artist"])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self.catalogue = Catalogue(spark, f"{folder}/counted", STATS_COLUMNS, buckets, keep_former=True)
+        self.table = VersionedTable(spark, f"{folder}/artist_stats", STATS_SCHEMA, ["artist"], buckets)
 
     def create(self, tracks: DataFrame) -> None:
         """Store the starting catalogue and its statistics, unless they exist."""
         self.catalogue.create(tracks)
         if self.table.latest_version() is None:
-            self.table.replace(0, per_artist_stats(_credits(self.catalogue.table.read(before=1))))
+            self.table.replace(0, _summed(_contributions(self.catalogue.table.read(before=1), 1)))
 
     def apply(self, events: DataFrame) -> None:
         """Merge a batch of events and refresh the statistics. Applying a batch again changes nothing."""
@@ -83,28 +103,42 @@ class ArtistStats:
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with the catalogue, rewriting only the artists whose listings have changed since last time.
+        """Catch up with the catalogue: add each changed listing to its artists, and take out the row it replaced.
 
-        Those artists are aggregated afresh from their current listings, so no rounding error builds up.
-        An artist that is left without any is deleted.
+        No other listing is read. An artist that is left without any is deleted.
         """
         listings = self.catalogue.table
         done, version = self.table.latest_version(), listings.latest_version()
         if done == version:
             return
-        old_and_new = listings.changes_after(done).selectExpr("explode(array(former_artists, artists)) AS artists")
-        affected = materialize(explode_artists(old_and_new).select("artist").distinct())
-        busy = HotKeys.of(self.table.read(), "artist", "num_tracks")
-        stats = per_artist_stats(busy.join(_credits(listings.read()), affected, "track_id", "left_semi"))
-        self.table.merge(version, affected.join(stats, "artist", "left"), delete=F.col("num_tracks").isNull())
+        changed = listings.changes_after(done)
+        differences = materialize(_summed(_contributions(changed, 1), _contributions(changed.select("former.*"), -1)))
+        totals = _summed(differences, self.table.read(matching=differences))
+        self.table.merge(version, totals, delete=F.col("num_tracks") == 0)
+        release(differences)
 
     def read(self) -> DataFrame:
-        """The statistics after the last finished batch."""
-        return self.table.read()
+        """Each artist's number of credits and mean measures after the last finished batch."""
+        means = (f"try_divide(double(sum_{name}) + excess_{name}, n_{name}) AS avg_{name}" for name in STATS_MEASURES)
+        return self.table.read().selectExpr("artist", "num_tracks", *means)
+
+
+def _contributions(listings: DataFrame, sign: int) -> DataFrame:
+    """What each credit of the live listings adds to its artist's ``TOTALS``, or takes from them."""
+
+    def parts(name: str) -> list[Column]:
+        value = finite(name) * sign
+        exact = value.try_cast("decimal(28, 18)")
+        return [F.when(value.isNotNull(), sign), exact, F.when(exact.isNull(), value)]
+
+    credits = explode_artists(clean_tracks(listings.where(~changes.is_removal())))
+    values = [part for name in STATS_MEASURES for part in parts(name)]
+    return credits.select("artist", F.lit(sign), *values).toDF("artist", *TOTALS)
 
 
-def _credits(listings: DataFrame) -> DataFrame:
-    return explode_artists(clean_tracks(listings.where(~changes.is_removal())))
+def _summed(*tables: DataFrame) -> DataFrame:
+    sums = (F.expr(f"coalesce(CAST(sum({name}) AS {kind}), 0) AS {name}") for name, kind in TOTALS.items())
+    return reduce(DataFrame.unionByName, tables).groupBy("artist").agg(*sums)
 
 
 def arrival_batches(feed: DataFrame, batches: int = FEED_BATCHES) -> list[DataFrame]:

@@ -26,3 +26,17 @@ STREAMING_SETTINGS = {
 def build_session(name: str = "trackmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and shuffle width are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session whose streams keep their state in RocksDB, unless it names another store itself.
+
+    Every batch commits every state partition, so where the session sets no number of them, there is one per core.
+    """
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **STREAMING_SETTINGS}
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in (defaults | spark.conf.getAll).items():
+        if key in defaults or (inherited.get(key) != value and copy.conf.isModifiable(key)):
+            copy.conf.set(key, value)
+    return copy

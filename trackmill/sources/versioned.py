@@ -1,91 +1,143 @@
-"""A keyed Parquet table that takes upserts and deletes without being rewritten each time."""
+"""A keyed Parquet table that takes upserts and deletes at the cost of the parts that they touch."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from trackmill.sources.storage import list_folder, write_note
+from trackmill.sources.storage import list_folder, read_note, write_note
 from trackmill.sources.tables import broadcast_if_few, small_table
 
+BUCKETS = 8
 CHANGES_PER_SNAPSHOT = 20
 
+# For each part, the folders that make it up, oldest first.
+Chains = dict[int, list[str]]
+
 
 class VersionedTable:
-    """Numbered folders, each holding either a whole snapshot or the rows that one batch changed.
+    """Numbered folders, each holding a snapshot of some parts or the rows that one batch changed in them.
+
+    A row's part is one of ``buckets`` by the hash of its key, or the whole number that the SQL expression
+    ``part`` makes of the key. The first write settles this for good; aim at a few gigabytes per part. Lookups
+    read only the parts of their keys, and a part is compacted once it has gathered many changes of its own.
 
-    A folder counts only once it is marked as finished and is never touched again. So a stopped write
-    leaves the table as it was, and writing a version a second time changes nothing. One writer at a time
-    is assumed. Folders before the second-newest snapshot are no longer read and may be expired.
+    A version counts only once it is marked as finished and is never touched again. So a stopped write leaves
+    the table as it was, and writing a version a second time changes nothing. One writer at a time is assumed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        buckets: int = BUCKETS,
+        part: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.key = list(key)
+        by_hash = f"pmod(xxhash64({', '.join(key)}), {buckets})" if key else "0"
+        self.part = self._contents().get("part", part or by_hash)
 
     def latest_version(self) -> int | None:
         """The newest finished version, or None if the table has never been written."""
-        return max((version for version, _ in self._finished()), default=None)
+        return max(self._finished(), default=None)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
         """The current rows, or those that the table held before a version.
 
-        ``matching`` keeps only the keys that occur in it. It is counted, and if it is short the table is only
-        scanned, not shuffled.
+        ``parts`` keeps only those parts, or else ``matching`` only the keys that occur in it. It is counted, and
+        if it is short the parts of its keys are only scanned, not shuffled.
         """
-        if matching is not None:
-            matching = broadcast_if_few(matching.select(*self.key), matching.count())
-        finished = [(version, kind) for version, kind in self._finished() if before is None or version < before]
-        base = max((version for version, kind in finished if kind == "snapshot"), default=-1)
-        later = [version for version, kind in finished if kind == "changes" and version > base]
-        rows = self._scan("snapshot", [base] if base >= 0 else [], matching)
-        if not later:
-            return rows
-        changes = self._scan("changes", later, matching)
-        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        if len(later) > 1:
-            changes = changes.groupBy(*self.key).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
-        return changes.where(~F.col("_deleted")).select(*self.schema.names).unionByName(untouched)
+        chains = self._chains(before)
+        if chains and matching is not None:
+            n_keys, parts = matching.agg(F.count("*"), F.collect_set(F.expr(self.part))).first()
+            matching = broadcast_if_few(matching.select(*self.key), n_keys)
+        return self._resolve(chains if parts is None else {part: chains.get(part, []) for part in parts}, matching)
 
     def changes_after(self, version: int) -> DataFrame:
         """Every row that a later ``merge`` was given, deleted ones too."""
-        later = [number for number, kind in self._finished() if kind == "changes" and number > version]
+        later = [name for number, name in self._finished().items() if number > version]
         return self._scan("changes", later).select(*self.schema.names)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a version."""
-        self._write(version, "snapshot", rows.select(*self.schema.names))
+        name = f"{version:010d}.snapshot"
+        if version not in self._finished():
+            self._finish(name, {part: [name] for part in self._write(name, rows.select(*self.schema.names))})
 
     def merge(self, version: int, rows: DataFrame, delete: Column | None = None) -> None:
         """Upsert one row per key as a version, deleting the keys of the rows where ``delete`` is true."""
+        if version in self._finished():
+            return
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         bookkeeping = [deleted.alias("_deleted"), F.lit(version).cast("bigint").alias("_version")]
-        # Without rebalancing, even a tiny batch could leave one file per shuffle partition.
-        self._write(version, "changes", rows.select(*self.schema.names, *bookkeeping).hint("rebalance"))
-        if version % CHANGES_PER_SNAPSHOT == 0:
-            self.replace(version, self.read(before=version + 1))
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        if (version, kind) not in self._finished():
-            rows.write.mode("overwrite").parquet(self._folder(version, kind))
-            write_note(self.spark, f"{self.path}/_finished/{version}.{kind}")
+        changes, snapshot, chains = f"{version:010d}.changes", f"{version:010d}.snapshot", self._chains()
+        for part in self._write(changes, rows.select(*self.schema.names, *bookkeeping)):
+            chains.setdefault(part, []).append(changes)
+        if long := {part: chain for part, chain in chains.items() if len(chain) >= CHANGES_PER_SNAPSHOT}:
+            filled = self._write(snapshot, self._resolve(long))
+            chains |= {part: [snapshot] if part in filled else [] for part in long}
+        self._finish(changes, chains)
+
+    def expired_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that none of the newest versions reads, for the store's own clean-up to remove.
+
+        A stream that replays a batch needs the version before it too, hence the default.
+        """
+        finished = self._finished()
+        kept = sorted(finished)[-keep_versions:]
+        read = {name for version in kept for chain in self._chains(version + 1).values() for name in chain}
+        older = (name for name in list_folder(self.spark, self.path) if kept and name < f"{kept[0]:010d}")
+        return [f"{self.path}/{name}" for name in sorted(older) if name[0].isdigit() and name not in read]
+
+    def _resolve(self, chains: Chains, matching: DataFrame | None = None) -> DataFrame:
+        folders = [f"{name}/part={part}" for part, chain in chains.items() for name in chain]
+        rows, changes = self._scan("snapshot", folders, matching), self._scan("changes", folders, matching)
+        n_changes = max((sum(name.endswith(".changes") for name in chain) for chain in chains.values()), default=0)
+        if not n_changes:
+            return rows
+        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
+        if n_changes > 1:
+            changes = changes.groupBy(*self.key).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
+        return changes.where(~F.col("_deleted")).select(*self.schema.names).unionByName(untouched)
 
-    def _scan(self, kind: str, versions: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, kind: str, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
         bookkeeping = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
         schema = StructType([*self.schema, *bookkeeping]) if kind == "changes" else self.schema
-        if not versions:
+        paths = [f"{self.path}/{folder}" for folder in folders if f".{kind}" in folder]
+        if not paths:
             return small_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(*(self._folder(version, kind) for version in versions))
-        if matching is None:
-            return rows
-        return rows.join(matching, self.key, "left_semi").select(*schema.names)
-
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:010d}.{kind}"
-
-    def _finished(self) -> set[tuple[int, str]]:
-        marks = (name.split(".") for name in list_folder(self.spark, f"{self.path}/_finished"))
-        return {(int(mark[0]), mark[1]) for mark in marks if mark[0].isdigit()}
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if matching is None else rows.join(matching, self.key, "left_semi").select(*schema.names)
+
+    def _write(self, name: str, rows: DataFrame) -> set[int]:
+        """Write a folder and return the parts that it has rows of."""
+        # Without rebalancing, even a tiny batch could leave one file per part and shuffle partition.
+        by_part = rows.withColumn("part", F.expr(self.part)).hint("rebalance", "part")
+        writer = by_part.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("part").parquet(f"{self.path}/{name}")
+        entries = list_folder(self.spark, f"{self.path}/{name}")
+        return {int(entry.removeprefix("part=")) for entry in entries if entry.startswith("part=")}
+
+    def _finish(self, name: str, chains: Chains) -> None:
+        write_note(self.spark, f"{self.path}/{name}/_contents.json", json.dumps({"part": self.part, "chains": chains}))
+        write_note(self.spark, f"{self.path}/_finished/{name}")
+
+    def _chains(self, before: int | None = None) -> Chains:
+        return {int(part): chain for part, chain in self._contents(before).get("chains", {}).items()}
+
+    def _contents(self, before: int | None = None) -> dict:
+        names = [name for version, name in self._finished().items() if before is None or version < before]
+        return json.loads(read_note(self.spark, f"{self.path}/{max(names)}/_contents.json")) if names else {}
+
+    def _finished(self) -> dict[int, str]:
+        marks = list_folder(self.spark, f"{self.path}/_finished")
+        return {int(name.partition(".")[0]): name for name in marks if name[0].isdigit()}

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from trackmill.schema import FEED_SCHEMA
+from trackmill.session import stateful_session
 from trackmill.sources.storage import cached, is_file, list_folder
 from trackmill.sources.tables import parquet_sink, small_table
 
@@ -45,7 +46,8 @@ class StreamJob(ABC):
 
         With an ``interval`` such as '1 minute' it keeps running; without one it stops when it has caught up.
         """
-        reader = self.spark.readStream.schema(self.schema)
+        session = self.spark if self.output_mode == "append" else stateful_session(self.spark)
+        reader = session.readStream.schema(self.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (

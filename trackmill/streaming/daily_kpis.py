@@ -27,14 +27,14 @@ class DailyBucketKpis(StreamJob):
 
     Events received more than ``max_delay_hours`` after their fetch go to ``late`` instead. That is judged
     from the event's own two times and not by a watermark, so it does not depend on how batches fall, and
-    a day's figures are published at once and then corrected.
+    a day's figures are published at once and then corrected. A batch reads and redoes only its own days.
     """
 
     def __init__(self, spark: SparkSession, output: str, max_delay_hours: int = MAX_DELAY_HOURS):
         super().__init__(spark, output)
         self.max_delay_hours = max_delay_hours
         schema = event_schema("track_id", "popularity", *FEATURES).add("fetch_day", "date")
-        self.fetches = VersionedTable(spark, f"{output}/daily_fetches", schema, DAILY_KEY)
+        self.fetches = VersionedTable(spark, f"{output}/daily_fetches", schema, DAILY_KEY, part="unix_date(fetch_day)")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(~is_removal()).dropna(subset=["track_id", "fetched_at"])
@@ -46,13 +46,12 @@ class DailyBucketKpis(StreamJob):
         utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_DAY).cast("int"))
         in_time = batch.where(~is_late).withColumn("fetch_day", utc_day).select(*self.fetches.schema.names)
         with cached(deciding_events(in_time, DAILY_KEY)) as candidates:
-            first_day, last_day = candidates.agg(F.min("fetch_day"), F.max("fetch_day")).first()
-            if first_day is None:
+            (days,) = candidates.agg(F.collect_set(F.unix_date("fetch_day"))).first()
+            if not days:
                 return
-            touched = F.col("fetch_day").between(first_day, last_day)
-            current = self.fetches.read(before=batch_no, matching=candidates).where(touched)
+            current = self.fetches.read(before=batch_no, matching=candidates)
             self.fetches.merge(batch_no, superseding(candidates, current, DAILY_KEY))
-        kpis = segmented_kpis(self.fetches.read().where(touched), by=["fetch_day"])
+        kpis = segmented_kpis(self.fetches.read(parts=days), by=["fetch_day"])
         partitioned_parquet_sink(kpis.repartition("fetch_day"), f"{self.output}/kpis", "fetch_day", keep_others=True)
 
     def result(self) -> DataFrame:

@@ -7,7 +7,7 @@ from trackmill.operators.changes import is_removal
 from trackmill.operators.hubs import EDGE, HUB_DEGREE, build_edges, credited_edges, entity_degrees
 from trackmill.operators.ranking import top_k_per_group
 from trackmill.sources.storage import cached
-from trackmill.sources.versioned import VersionedTable
+from trackmill.sources.versioned import BUCKETS, VersionedTable
 from trackmill.streaming.base import StreamJob
 
 EDGE_SCHEMA = "artist string, track_id string, added_at timestamp"
@@ -23,12 +23,12 @@ class HubArrivals(StreamJob):
     ``min_degree`` new edges can decide that moment, so only those are kept at hand, however big it grows.
     """
 
-    def __init__(self, spark: SparkSession, output: str, min_degree: int = HUB_DEGREE):
+    def __init__(self, spark: SparkSession, output: str, min_degree: int = HUB_DEGREE, buckets: int = BUCKETS):
         super().__init__(spark, output)
         self.min_degree = min_degree
-        self.edges = VersionedTable(spark, f"{output}/edges", EDGE_SCHEMA, EDGE)
-        self.progress = VersionedTable(spark, f"{output}/progress", PROGRESS_SCHEMA, ["artist"])
-        self.hubs = VersionedTable(spark, f"{output}/hubs", HUB_SCHEMA, ["artist"])
+        self.edges = VersionedTable(spark, f"{output}/edges", EDGE_SCHEMA, EDGE, buckets)
+        self.progress = VersionedTable(spark, f"{output}/progress", PROGRESS_SCHEMA, ["artist"], buckets)
+        self.hubs = VersionedTable(spark, f"{output}/hubs", HUB_SCHEMA, ["artist"], buckets)
 
     def seed(self, tracks: DataFrame) -> None:
         """Start from a catalogue's edges, which have no date. Does nothing once the job has a hub table."""

@@ -9,7 +9,7 @@ from trackmill.operators.profiling import TOP_VALUES
 from trackmill.operators.ranking import most_first, top_k
 from trackmill.schema import FEED_SCHEMA, LISTING_KEY, TRACK_COLUMNS
 from trackmill.sources.storage import cached
-from trackmill.sources.versioned import VersionedTable
+from trackmill.sources.versioned import BUCKETS, VersionedTable
 from trackmill.streaming.base import StreamJob
 
 
@@ -25,9 +25,9 @@ class LatestListings(StreamJob):
     arriving later would bring the listing back.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, buckets: int = BUCKETS):
         super().__init__(spark, output)
-        self.listings = VersionedTable(spark, f"{output}/listings", event_schema(*TRACK_COLUMNS), LISTING_KEY)
+        self.listings = VersionedTable(spark, f"{output}/listings", event_schema(*TRACK_COLUMNS), LISTING_KEY, buckets)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         self.append_batch(unusable_events(batch), "quarantine", batch_no)
@@ -46,10 +46,10 @@ class TopGenres(StreamJob):
     those differences to the stored counts instead of counting all listings again.
     """
 
-    def __init__(self, spark: SparkSession, output: str, k: int = TOP_VALUES):
+    def __init__(self, spark: SparkSession, output: str, k: int = TOP_VALUES, buckets: int = BUCKETS):
         super().__init__(spark, output)
         self.k = k
-        self.listings = VersionedTable(spark, f"{output}/listings", event_schema(*LISTING_KEY), LISTING_KEY)
+        self.listings = VersionedTable(spark, f"{output}/listings", event_schema(*LISTING_KEY), LISTING_KEY, buckets)
         self.counts = VersionedTable(spark, f"{output}/genre_counts", "genre string, freq bigint")
         self.ranking = VersionedTable(spark, f"{output}/top_genres", "rank bigint, genre string, freq bigint")
 

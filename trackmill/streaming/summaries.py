@@ -1,14 +1,11 @@
 """Running aggregates over all fetches in the change feed.
 
-An event may be delivered again however late, so every event id stays in the state store; there is no
-watermark. The aggregates are the batch operators themselves, applied to the stream.
+An event may be delivered again however late, so every event id stays in the state store, on disk; there is
+no watermark. The aggregates are the batch operators themselves, applied to the stream.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackmill.operators.artists import SUMMARY_MEASURES, per_artist_summary
 from trackmill.operators.changes import is_removal
@@ -17,9 +14,11 @@ from trackmill.operators.quality import quality_filter
 from trackmill.operators.statistics import feature_pairs, fit_lines
 from trackmill.schema import FEATURES
 from trackmill.sources.tables import small_table
-from trackmill.sources.versioned import VersionedTable
+from trackmill.sources.versioned import BUCKETS, VersionedTable
 from trackmill.streaming.base import StreamJob
 
+LANES = 256
+
 SUMMARY_SCHEMA = (
     "artist string, track_count bigint, avg_popularity double, avg_speechiness double, "
     "avg_instrumentalness double, avg_speech_ratio double, bucket_hi bigint, bucket_mid bigint, bucket_lo bigint"
@@ -30,16 +29,12 @@ FITS_SCHEMA = "feature string, n bigint, pearson_corr double, slope double, inte
 def once_per_event(stream: DataFrame) -> DataFrame:
     """Pass on the first delivery of each ``event_id`` and no other.
 
-    On a stream, ``dropDuplicates`` sends all copies of an event to one task. So each task first drops the
-    copies among its own rows, which lets a sender that repeats one event endlessly do no harm.
+    On a stream, ``dropDuplicates`` sends all copies of an event to one task, and Spark allows no partial
+    aggregate before it. So copies are first dropped within each of many lanes, and at most one per lane goes
+    on. A sender that repeats one event endlessly then does no harm.
     """
-
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch["event_id"].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
-
-    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates(["event_id"])
+    laned = stream.withColumn("_lane", F.spark_partition_id() % LANES)
+    return laned.dropDuplicates(["event_id", "_lane"]).drop("_lane").dropDuplicates(["event_id"])
 
 
 class ArtistSummary(StreamJob):
@@ -47,9 +42,9 @@ class ArtistSummary(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, buckets: int = BUCKETS):
         super().__init__(spark, output)
-        self.summary = VersionedTable(spark, f"{output}/artist_summary", SUMMARY_SCHEMA, ["artist"])
+        self.summary = VersionedTable(spark, f"{output}/artist_summary", SUMMARY_SCHEMA, ["artist"], buckets)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         passed = quality_filter(stream.where(~is_removal())).select("event_id", "artists", *SUMMARY_MEASURES)
