@@ -3,7 +3,9 @@
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,7 @@ from tests.support import write_tables
 from trackmill.operators import skew
 from trackmill.operators.network import components
 from trackmill.session import build_session
+from trackmill.sources import storage
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +64,27 @@ def many_tasks(configure: Callable[[dict], None], monkeypatch: pytest.MonkeyPatc
     monkeypatch.setattr(components, "LINKS_PER_BLOCK", 5)
 
 
+class ScratchTable(NamedTuple):
+    columns: list[str]
+    n_rows: int
+    folder: Path
+
+
+@pytest.fixture
+def scratch_tables(monkeypatch: pytest.MonkeyPatch) -> list[ScratchTable]:
+    """The scratch tables that the test has written so far, in order."""
+    written = []
+
+    class Recording(dict):
+        def __setitem__(self, table, folder):
+            n_rows = sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*"))
+            written.append(ScratchTable(table.columns, n_rows, Path(folder)))
+            super().__setitem__(table, folder)
+
+    monkeypatch.setattr(storage, "_SCRATCH_FOLDERS", Recording())
+    return written
+
+
 def _sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

@@ -28,6 +28,13 @@ def test_a_job_takes_a_single_file_and_a_threshold(tmp_path):
     assert written_lines(tmp_path / "out/hub_sizes") == ["Ann\t1"]
 
 
+def test_a_study_takes_its_sample_and_features(tmp_path):
+    (tmp_path / "export.csv").write_text(f"{EXPORT_HEADER}\n{csv_line()}\n")
+    options = ["--fraction", "1", "--seed", "7", "--features", "tempo", "energy"]
+    cli.main(["job", "delivery-study", str(tmp_path / "export.csv"), str(tmp_path / "out"), *options])
+    assert sorted(pd.read_parquet(tmp_path / "out/plots").feature) == ["energy", "tempo"]
+
+
 def test_an_option_that_the_job_lacks_is_refused():
     with pytest.raises(SystemExit, match="takes no --min-degree"):
         cli.main(["job", "quality-report", "in", "out", "--min-degree", "1"])

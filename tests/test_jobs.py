@@ -1,5 +1,6 @@
 """What the batch jobs write, and how they behave when they are run again or stopped."""
 
+import json
 import re
 from dataclasses import replace
 
@@ -23,8 +24,9 @@ from trackmill.operators.lines import HeaderError
 from trackmill.plans import artist_graph, catalogue_profile, frequency_report, ingest, popularity_study, quality_report
 from trackmill.plans.catalogue_upkeep import ArtistStats, Catalogue
 from trackmill.plans.stages import run_stages
-from trackmill.queries import export, export_sql, hubs
+from trackmill.queries import export, export_sql, hubs, jobs
 from trackmill.schema import EXPORT_HEADER, FEED_SCHEMA
+from trackmill.sources import export as export_files
 from trackmill.sources.tables import read_lines
 
 GOOD = [
@@ -44,6 +46,11 @@ def write_export(folder, lines=(*GOOD, UNPOPULAR, QUOTED, RAGGED), header=EXPORT
     return str(folder)
 
 
+def rearranged(lines, positions):
+    """The lines with only the fields at these positions, in that order."""
+    return [",".join(line.split(",")[position] for position in positions) for line in lines]
+
+
 def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
 
@@ -80,7 +87,7 @@ def test_the_popularity_study_replaces_all_its_outputs(spark, tmp_path, source,
 
 def test_the_profile_describes_the_filtered_copy(spark, source, out):
     results = catalogue_profile.run(spark, source, str(out))
-    assert sorted(written_lines(out / "filtered", EXPORT_HEADER)) == [*GOOD, UNPOPULAR, RAGGED]
+    assert written_lines(out / "filtered", EXPORT_HEADER) == [*GOOD, UNPOPULAR, RAGGED]
     assert "popularity: integer" in (out / "schema.txt").read_text()
     assert_rows(results["preview"].select("popularity"), [(10,), (85,), (30,), (0,)])
     popularity = results["description"].where("column_name = 'popularity'")
@@ -93,15 +100,15 @@ def test_the_frequency_report_appends_only_its_top_genres(spark, source, out):
     assert written_lines(out / "energy") == ["0.4\t2", "0.6\t1", "0.2\t1", '""\t1']
     combinations = written_lines(out / "popularity_energy_tempo")
     assert combinations == [",,", "0,0.6,120.0", "10,0.2,120.0", "30,0.4,120.0", "85,0.4,120.0"]
-    assert written_lines(out / "top_genres") == ["1\tpop\t3", "2\tRock\t1", '3\t""\t1'] * 2
-    assert sorted(written_lines(out / "filtered", EXPORT_HEADER)) == [*GOOD, UNPOPULAR, RAGGED]
+    assert written_lines(out / "top_genres") == ["1\t3\tpop", "2\t1\tRock", '3\t1\t""'] * 2
+    assert written_lines(out / "filtered", EXPORT_HEADER) == [*GOOD, UNPOPULAR, RAGGED]
 
 
 def test_the_quality_report_appends_only_its_passing_lines(spark, source, out):
     for _ in range(2):
         quality_report.run(spark, source, str(out))
     assert sorted(written_lines(out / "passed")) == sorted(GOOD * 2)
-    assert sorted(written_lines(out / "consistent", EXPORT_HEADER)) == [*GOOD, UNPOPULAR]
+    assert written_lines(out / "consistent", EXPORT_HEADER) == [*GOOD, UNPOPULAR]
     after = [EXPORT_HEADER, *GOOD[:2], EXPORT_HEADER, GOOD[2], UNPOPULAR]
     assert written_lines(out / "preview_after") == after
     assert written_lines(out / "preview_before") == [*after, QUOTED, RAGGED]
@@ -152,6 +159,67 @@ def test_a_job_takes_a_table_of_lines_in_place_of_files(spark, awkward_dir, out)
     assert_same_table(results["previews"], run_sql(awkward_dir, export_sql.BEFORE_AFTER_PREVIEW))
 
 
+def test_a_job_on_files_in_pieces_logs_true_names_and_numbers(spark, many_tasks, monkeypatch, awkward_dir, out):
+    monkeypatch.setattr(export_files, "LINES_PER_PIECE", 70)
+    jobs.quality_report_job(spark, awkward_dir, str(out))
+    expected = run_sql(awkward_dir, export_sql.QUALITY_REJECT_LOG)
+    logged = [line.split("\t")[:4] for line in written_lines(out / "rejects", "\t".join(expected.column_names))]
+    assert sorted(logged) == sorted([str(value) for value in row[:4]] for row in rows_of(expected))
+    in_order = {"consistent": export_sql.CONSISTENT_LINES, "passed": export_sql.QUALITY_PASSED_LINES}
+    for name, sql in in_order.items():
+        header = EXPORT_HEADER if name == "consistent" else None
+        assert written_lines(out / name, header) == [line for _, line in sorted(rows_of(run_sql(awkward_dir, sql)))]
+
+    jobs.csv_typed_load(spark, awkward_dir, str(out))
+    quarantine = spark.read.parquet(str(out / "quarantine"))
+    assert quarantine.count() and quarantine.subtract(read_lines(spark, awkward_dir).drop("line_id")).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "result", "copy"),
+    [
+        (popularity_study.run, "regressions", None),
+        (catalogue_profile.run, "description", "filtered"),
+        (frequency_report.run, "energy", "filtered"),
+        (quality_report.run, "artist_summary", "consistent"),
+        (artist_graph.run, "edges", None),
+        (ingest.load_export, "tracks", None),
+    ],
+)
+def test_jobs_follow_the_header_and_store_the_lines_at_most_once(spark, scratch_tables, tmp_path, job, result, copy):
+    lines = [*GOOD, UNPOPULAR] * 50
+    standard = job(spark, write_export(tmp_path / "standard", lines), str(tmp_path / "expected"))[result]
+    of_all_lines = [table.columns for table in scratch_tables if table.n_rows >= len(lines)]
+    assert len(of_all_lines) <= 1 and all("track_id" in columns for columns in of_all_lines)
+
+    header, *backwards = rearranged([EXPORT_HEADER, *lines], range(20, 0, -1))
+    found = job(spark, write_export(tmp_path / "backwards", backwards, header), str(tmp_path / "out"))[result]
+    assert_same_table(found.drop("row_idx"), standard.drop("row_idx"))
+    if copy:
+        assert written_lines(tmp_path / "out" / copy, header) == backwards
+
+    with pytest.raises(HeaderError, match="lacks"):
+        job(spark, write_export(tmp_path / "headless", lines, header=lines[0]), str(tmp_path / "refused"))
+    assert not (tmp_path / "refused").exists()
+
+
+def test_files_that_disagree_on_their_columns_are_refused(spark, tmp_path, source, out):
+    (tmp_path / "in" / "3.csv").write_text(EXPORT_HEADER.replace("danceability,energy", "energy,danceability"))
+    with pytest.raises(HeaderError, match="1.csv and .*3.csv lay their columns out differently"):
+        ingest.load_export(spark, source, str(out))
+
+
+def test_the_study_takes_options_skips_absent_features_and_accounts_for_malformed_lines(spark, tmp_path, out):
+    header, *lines = rearranged([EXPORT_HEADER, *GOOD], [*range(18), 19, 20])
+    source = write_export(tmp_path / "in", [*lines, RAGGED], header)
+    results = popularity_study.run(spark, source, str(out), fraction=1, features=["energy", "tempo"])
+    assert results["kpis"].columns == ["popularity_bucket", "num_tracks", "avg_energy"]
+    assert_rows(results["trends"], [("energy", 3, 237.5, -37.5)])
+    assert_rows(results["plots"].groupBy("feature", "kind").count(), [("energy", "point", 3), ("energy", "line", 100)])
+    assert pd.read_parquet(out / "quarantine")[["line_no", "line"]].values.tolist() == [[3, RAGGED]]
+    assert json.loads((out / "line_counts.json").read_text()) == {"well_formed": 3, "malformed": 1}
+
+
 def test_sorted_outputs_follow_their_order_across_files(spark, many_tasks, awkward_dir, out):
     kept = export.drop_quoted_comma_lines(spark, awkward_dir, str(out))
     assert written_lines(out / "filtered") == [row.line for row in sorted(kept.collect())]

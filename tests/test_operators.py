@@ -9,6 +9,7 @@ from tests.support import assert_rows, at, csv_line, event, frame, line_rows, li
 from trackmill.operators import artists, changes, cleaning, genres, hubs, lines, profiling, quality, statistics, words
 from trackmill.operators.segments import segmented_kpis
 from trackmill.schema import EXPORT_HEADER, FEED_SCHEMA, LINE_SCHEMA
+from trackmill.sources.export import open_export
 from trackmill.sources.tables import small_table
 
 
@@ -87,16 +88,28 @@ def test_the_gate_takes_rules_of_the_caller(spark):
 def test_a_header_without_a_required_column_is_an_error(spark, header):
     export = frame(spark, line_rows([csv_line()], header=header), LINE_SCHEMA)
     with pytest.raises(lines.HeaderError, match="part-0.csv lacks .*energy"):
-        lines.locate_columns(export, ["track_id", "energy"])
+        open_export(spark, export, ["track_id", "energy"])
 
 
 def test_columns_are_found_by_name_if_all_files_agree(spark):
     rows = line_rows([], [], header='energy,"track_id",energy')
-    located = lines.locate_columns(frame(spark, rows, LINE_SCHEMA), ["track_id", "energy"], width=3)
-    assert located == ["field_1", "track_id", "energy"]
+    located = open_export(spark, frame(spark, rows, LINE_SCHEMA), ["track_id", "energy"])
+    assert located.columns == ("field_1", "track_id", "energy")
     rows[1]["line"] = "track_id,energy,tempo"
     with pytest.raises(lines.HeaderError, match="differently"):
-        lines.locate_columns(frame(spark, rows, LINE_SCHEMA), ["track_id", "energy"], width=3)
+        open_export(spark, frame(spark, rows, LINE_SCHEMA), ["track_id", "energy"])
+
+
+def test_a_header_is_read_to_its_end_and_never_invented(spark):
+    assert lines.header_columns("x," * 40 + " energy\t")[40] == "energy"
+    with pytest.raises(lines.HeaderError, match="no file has a header"):
+        open_export(spark, frame(spark, line_rows([csv_line()])[1:], LINE_SCHEMA))
+
+
+def test_without_an_order_any_one_whole_row_stands_for_its_key(spark):
+    rows = [("a", 1, None), ("a", None, 2), ("b", 3, 3)]
+    kept = cleaning.dedupe_by_key(small_table(spark, rows, "track_id string, x int, y int"), order_by=None).collect()
+    assert sorted(row.track_id for row in kept) == ["a", "b"] and set(map(tuple, kept)) < set(rows)
 
 
 def test_words_are_ascii_runs_without_stop_words(spark):

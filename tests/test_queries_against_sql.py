@@ -53,6 +53,8 @@ EXPECTED = {
     deliveries.file_quality_totals: deliveries_sql.FILE_QUALITY_TOTALS,
     deliveries.mixed_header_load: deliveries_sql.DELIVERED_TRACKS,
     deliveries.track_energy_lookup: deliveries_sql.TRACK_ENERGY_LOOKUP,
+    deliveries.delivery_cleaning_job: deliveries_sql.DELIVERED_LINE_OUTCOMES,
+    popularity.popularity_variance_by_category: popularity_sql.VARIANCE_BY_CATEGORY,
     catalogue.track_columns: catalogue_sql.TRACK_COLUMNS_ONLY,
     catalogue.clean_tracks: catalogue_sql.CLEAN_TRACKS,
     catalogue.one_row_per_track: catalogue_sql.ONE_ROW_PER_TRACK,
@@ -80,7 +82,7 @@ EXPECTED = {
     genres.top_genres_in_clusters: genres_sql.TOP_GENRES_IN_CLUSTERS,
     genres.genre_ranking_comparison: genres_sql.GENRE_RANKING_COMPARISON,
     genres.hub_genre_lift: genres_sql.HUB_GENRE_LIFT,
-    genres.top_genres_append_log: genres_sql.TOP_GENRES_LOGGED_TWICE,
+    genres.top_genres_append_log: genres_sql.TOP_GENRES_LOGGED_ONCE,
     genres.top_artists_per_genre: genres_sql.TOP_ARTISTS_PER_GENRE,
     genres.genre_overlap: genres_sql.GENRE_OVERLAP,
     genres.genre_albums: genres_sql.GENRE_ALBUMS,

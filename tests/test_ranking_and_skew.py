@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, assert_same_table, physical_plan, run_sql
 from trackmill.operators import ranking, skew
+from trackmill.operators.deliveries import load_tracks
+from trackmill.operators.hubs import edge_outcomes
 from trackmill.queries import genres, genres_sql, hubs, hubs_sql, network, network_sql, popularity, popularity_sql
-from trackmill.sources.tables import MAX_BROADCAST_ROWS, broadcast_if_few, read_lines, small_table
+from trackmill.schema import DELIVERY_SCHEMA
+from trackmill.sources.tables import MAX_BROADCAST_ROWS, broadcast_if_few, small_table
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -57,13 +60,14 @@ def test_a_table_is_broadcast_only_while_it_is_short(skewed):
         assert strategy in physical_plan(skewed.join(broadcast_if_few(skewed, n_rows), "id"))
 
 
-def test_only_an_input_of_modest_size_is_spread(spark, medium_dir, monkeypatch):
-    lines = read_lines(spark, medium_dir)
-    assert skew.spread(lines, "line_id") is lines
-    monkeypatch.setattr(skew, "MIN_SPREAD_BYTES", 0)
-    assert skew.spread(lines, "line_id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(skew, "MAX_SPREAD_BYTES", 1)
-    assert skew.spread(lines, "line_id") is lines
+def test_one_large_delivered_file_is_parsed_by_all_tasks(spark):
+    files = [(n, f"{n}.csv", "track_id\n" + "t\n" * (1000 if n == 0 else 20)) for n in range(100)]
+    assert largest_share(load_tracks(small_table(spark, files, DELIVERY_SCHEMA))) < 0.16
+
+
+def test_the_edges_of_a_huge_cast_get_their_values_in_all_tasks(skewed):
+    edges = skewed.selectExpr("string(id) AS artist", "string(IF(id % 3 = 0, 0, id)) AS track_id")
+    assert largest_share(edge_outcomes(edges, edges.groupBy("track_id").agg(F.max("artist").alias("value")))) < 0.2
 
 
 def test_positions_run_through_all_partitions_in_order(skewed):

@@ -8,10 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, line_rows, physical_plan, tracks_frame, written_lines
+from tests.support import assert_rows, assert_same_table, frame, line_rows, physical_plan, tracks_frame, written_lines
 from trackmill.operators.segments import with_popularity_bucket
-from trackmill.schema import EXPORT_HEADER, LINE_SCHEMA
-from trackmill.sources import storage, versioned
+from trackmill.schema import LINE_SCHEMA
+from trackmill.sources import delimited, storage, versioned
 from trackmill.sources.delimited import append_text_sink, csv_scan, delimited_sink, text_sink
 from trackmill.sources.export import read_delivered_files, read_export, unpack_export
 from trackmill.sources.tables import parquet_sink, partitioned_parquet_sink, small_table
@@ -30,20 +30,28 @@ def test_lines_are_numbered_across_splits_and_files(spark, configure, tmp_path):
     assert_rows(named, [(line_id, *line) for line_id, line in enumerate(expected, 1)])
 
 
+def test_a_scan_that_is_split_anew_fails_instead_of_misnumbering(spark, configure, tmp_path):
+    (tmp_path / "a.csv").write_text("line\n" * 100)
+    lines = read_export(spark, str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": 200})
+    with pytest.raises(Exception, match="changed after their lines were counted"):
+        lines.where("line_no != 1").count()
+
+
 @pytest.mark.parametrize("n_lines", [0, 4, 5, 12])
-def test_unpacking_cuts_long_files_and_repeats_their_header(spark, tmp_path, n_lines):
+def test_a_long_file_is_unpacked_in_pieces_that_keep_its_name_and_numbers(spark, tmp_path, n_lines):
     data = [f"{n}\r" if n % 3 else "" for n in range(n_lines)]
-    unpack_export(frame(spark, line_rows(data, ["last"], header="h"), LINE_SCHEMA), str(tmp_path / "out"), 4)
-    lines = sorted(read_export(spark, str(tmp_path / "out")).collect())
-    assert [row.line for row in lines if row.line_no > 1] == [*data, "last"]
-    assert [row.line for row in lines if row.line_no == 1] == ["h"] * (max(math.ceil(n_lines / 4), 1) + 1)
+    lines = frame(spark, line_rows(data, ["last"], header="h"), LINE_SCHEMA)
+    unpack_export(lines, str(tmp_path / "out"), 4)
+    assert len(list((tmp_path / "out").rglob("part-*"))) == (n_lines + 1) // 4 + 2
+    assert_same_table(read_export(spark, str(tmp_path / "out")), lines)
 
 
-def test_unpacking_gives_every_file_exactly_one_header(spark, tmp_path):
-    rows = [(-(2**62), "a", 0, "x"), (5, "a", 1, "h"), (6, "a", 1, "h"), (2**62, "a", 0, "y"), (7, "_b/c", 9, "z")]
+def test_unpacking_keeps_irregular_numbers_and_odd_file_names(spark, tmp_path):
+    rows = [(-(2**62), "a", 0, "x"), (5, "a", 1, "h"), (6, "a", 1, "h"), (2**62, "a", 0, "y"), (7, "_b/c d%", 9, "z")]
+    rows += [(8, "", 1, "h"), (9, "007", 1, "h")]
     unpack_export(small_table(spark, rows, LINE_SCHEMA), str(tmp_path / "out"))
-    lines = sorted(read_export(spark, str(tmp_path / "out")).collect())
-    assert [row[2:] for row in lines] == [(1, EXPORT_HEADER), (2, "z"), (1, "h"), (2, "x"), (3, "y")]
+    assert_rows(read_export(spark, str(tmp_path / "out")), rows)
 
 
 def test_delivered_files_are_read_whole(spark, tmp_path):
@@ -67,6 +75,13 @@ def test_delimited_files_read_back_without_loss(spark, tmp_path, sep, header):
     assert_rows(stored.select("last"), [row[2:] for row in rows])
 
 
+def test_no_delimited_file_outgrows_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "ROWS_PER_FILE", 10)
+    assert delimited_sink(spark.range(0, 25, 1, 1), str(tmp_path / "out")).count() == 25
+    assert written_lines(tmp_path / "out", "id") == [str(n) for n in range(25)]
+    assert len(list((tmp_path / "out").glob("part-*"))) == 3
+
+
 def test_doubled_quotes_do_not_shift_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text('name,plays\n"say ""a,b""",3\n')
     assert_rows(csv_scan(spark, str(tmp_path)), [('say "a,b"', 3)])
@@ -106,6 +121,15 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert storage.output_folder(spark) != storage.output_folder(spark)
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch, stored = storage.materialize(spark.range(3)), parquet_sink(spark.range(3), str(tmp_path / "out"))
+    files = scratch.inputFiles()
+    storage.release(stored, scratch.select("id"))
+    assert scratch.count() == stored.count() == 3
+    storage.release(scratch)
+    assert not any(storage.is_file(spark, name) for name in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -117,7 +141,7 @@ class TestVersionedTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return versioned.VersionedTable(spark, str(tmp_path / "table"), self.SCHEMA, ["key"])
+        return versioned.VersionedTable(spark, str(tmp_path / "table"), self.SCHEMA, ["key"], buckets=1)
 
     def merge(self, table, version, batch):
         table.merge(version, small_table(table.spark, batch.items(), self.SCHEMA), delete=F.col("value").isNull())
@@ -137,6 +161,18 @@ class TestVersionedTable:
         table.merge(1, table.spark.range(0, 50, 1, 10).selectExpr("int(id) AS key", "'a' AS value"))
         assert len(table.read().inputFiles()) == 1
 
+    def test_parts_are_read_and_compacted_on_their_own(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(versioned, "CHANGES_PER_SNAPSHOT", 3)
+        table = versioned.VersionedTable(spark, str(tmp_path), self.SCHEMA, ["key"], part="key % 2")
+        for version, batch in enumerate([{1: "a", 2: "b"}, {2: "c"}, {2: None, 4: "d"}, {4: "e"}, {4: None}], 1):
+            self.merge(table, version, batch)
+        reopened = versioned.VersionedTable(spark, str(tmp_path), self.SCHEMA, ["key"], buckets=5)
+        even = reopened.read(before=5, matching=small_table(spark, [(2,), (4,)], "key int"))
+        assert_rows(even, [(4, "e")])
+        assert all("part=0" in name for name in even.inputFiles()) and not list(tmp_path.glob("*.snapshot/part=1"))
+        assert_rows(reopened.read(), [(1, "a")])
+        assert reopened.expired_folders() == [f"{tmp_path}/000000000{version}.changes" for version in (2, 3)]
+
     def test_a_finished_version_is_never_rewritten(self, table):
         self.merge(table, 1, {1: "a"})
         self.merge(table, 1, {1: "b"})

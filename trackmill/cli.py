@@ -6,7 +6,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from trackmill.plans import artist_graph, catalogue_profile, frequency_report, ingest, popularity_study, quality_report
+from trackmill.plans import (
+    artist_graph,
+    catalogue_profile,
+    delivery_cleaning,
+    frequency_report,
+    ingest,
+    popularity_study,
+    quality_report,
+)
 from trackmill.queries import (
     catalogue,
     deliveries,
@@ -20,7 +28,7 @@ from trackmill.queries import (
     network,
     popularity,
 )
-from trackmill.session import STREAMING_SETTINGS, build_session
+from trackmill.session import build_session
 from trackmill.sources.tables import parquet_sink
 from trackmill.streaming.daily_kpis import DailyBucketKpis
 from trackmill.streaming.hub_arrivals import HubArrivals
@@ -37,6 +45,8 @@ JOBS = {
     "artist-graph-staged": artist_graph.run_staged,
     "load-export": ingest.load_export,
     "load-deliveries": ingest.load_delivered_files,
+    "delivery-study": popularity_study.run_on_deliveries,
+    "delivery-cleaning": delivery_cleaning.run,
 }
 
 STREAMS = {
@@ -76,6 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("source", help="a CSV file or a folder of them")
     job.add_argument("output", help="the folder to write the results under")
     job.add_argument("--min-degree", type=int, help="for the artist graph: the tracks that make a hub")
+    job.add_argument("--fraction", type=float, help="for the studies: the share of points to plot")
+    job.add_argument("--seed", type=int, help="for the studies: which points are drawn")
+    job.add_argument("--features", nargs="+", help="for the studies: the audio features to study")
     job.set_defaults(run=_run_job)
 
     stream = commands.add_parser("stream", help="follow a folder of Parquet files")
@@ -85,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running, with this pause between batches, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
     stream.add_argument("--catalogue", help="for hub-arrivals: a Parquet table of the tracks to start from")
+    stream.add_argument("--buckets", type=int, help="into how many parts new keyed tables are divided")
     stream.set_defaults(run=_run_stream)
 
     query = commands.add_parser("query", help="run a ready-made query on a catalogue folder")
@@ -106,17 +120,16 @@ def _list(args: argparse.Namespace) -> None:
 
 def _run_job(args: argparse.Namespace) -> None:
     job = JOBS[args.name]
-    options = {} if args.min_degree is None else {"min_degree": args.min_degree}
-    if options and not _takes(job, "min_degree"):
-        raise SystemExit(f"{args.name} takes no --min-degree")
+    options = _given_options(args, job, "min_degree", "fraction", "seed", "features")
     job(build_session(f"trackmill {args.name}"), args.source, args.output, **options)
 
 
 def _run_stream(args: argparse.Namespace) -> None:
     if args.catalogue and STREAMS[args.name] is not HubArrivals:
         raise SystemExit(f"{args.name} takes no --catalogue")
-    spark = build_session(f"trackmill {args.name}", STREAMING_SETTINGS)
-    job = STREAMS[args.name](spark, args.output)
+    options = _given_options(args, STREAMS[args.name], "buckets")
+    spark = build_session(f"trackmill {args.name}")
+    job = STREAMS[args.name](spark, args.output, **options)
     if args.catalogue:
         job.seed(spark.read.parquet(args.catalogue))
     job.start(args.source, args.interval, args.files_per_batch).awaitTermination()
@@ -131,5 +144,13 @@ def _run_query(args: argparse.Namespace) -> None:
     result.show(args.rows)
 
 
+def _given_options(args: argparse.Namespace, target: Callable, *names: str) -> dict:
+    options = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+    for name in options:
+        if not _takes(target, name):
+            raise SystemExit(f"{args.name} takes no --{name.replace('_', '-')}")
+    return options
+
+
 def _takes(function: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(function).parameters

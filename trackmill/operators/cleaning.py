@@ -64,14 +64,17 @@ def measure_rows(df: DataFrame, ids: Sequence[str], measures: Sequence[str], nam
 
 
 def dedupe_by_key(
-    df: DataFrame, key: str | Sequence[str] = "track_id", order_by: Column | str = "row_idx", last: bool = False
+    df: DataFrame, key: str | Sequence[str] = "track_id", order_by: Column | str | None = "row_idx", last: bool = False
 ) -> DataFrame:
     """Keep the row of least ``order_by`` for each key, or that of greatest if ``last`` is set.
 
-    Null keys count as one key, and ``order_by`` must not be null. Every task reduces its own rows before
-    the shuffle, so a key with very many rows costs no more than any other.
+    With None for ``order_by``, any one row is kept; otherwise its values must not be null. Null keys count as
+    one key. Every task reduces its own rows before the shuffle, so a key with very many rows costs no more than
+    any other.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if order_by is None:
+        return df.dropDuplicates(keys)
     others = [field for field in df.schema if field.name not in keys]
     pick = F.max_by if last else F.min_by
     if others and isinstance(order_by, str) and all(isinstance(f.dataType, NumericType) for f in others):

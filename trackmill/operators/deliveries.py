@@ -12,17 +12,18 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from trackmill.functions.csv import first_line, last_position, split_lines, split_plain, split_quoted
 from trackmill.functions.numbers import BOOLEAN, WHOLE_NUMBER, parse_number
-from trackmill.functions.text import is_filled, without_quotes
-from trackmill.operators.lines import computed_once, typed_columns
-from trackmill.operators.quality import apply_gate, quality_summary, track_rules
-from trackmill.operators.skew import spread
+from trackmill.functions.text import has_quoted_comma, is_filled, normalized_line, without_quotes
+from trackmill.operators.lines import computed_once, data_lines, normalize_lines, typed_columns
+from trackmill.operators.quality import GATED_COLUMNS, Rule, apply_gate, quality_summary, track_rules
 from trackmill.schema import TRACK_COLUMNS, TRACK_SCHEMA
 
 # Some senders write popularity as 54.0, so deliveries read it as a double.
 DELIVERED_TRACK_SCHEMA = StructType(
     [StructField(f.name, DoubleType()) if f.name == "popularity" else f for f in TRACK_SCHEMA]
 )
-GATED_COLUMNS = ("track_id", "artists", "track_name", "duration_ms", "popularity")
+
+# The outcome of a file's first line.
+HEADER = "header"
 
 # The types that a column can be given, most specific first.
 INFERRED_TYPES = ("int", "bigint", "double", "boolean")
@@ -72,6 +73,13 @@ def refused_files(deliveries: DataFrame, required: Sequence[str]) -> DataFrame:
     return refused.select("file_id", "file_name", F.col("status").alias("reason"), lacks.alias("lacks"))
 
 
+def delivered_columns(deliveries: DataFrame, columns: Sequence[str], required: Sequence[str]) -> list[str]:
+    """Those of the columns that are required or that at least one accepted file has, in the order given."""
+    accepted = with_headers(deliveries, required).where(F.col("status") == "ok")
+    found = accepted.agg(*(F.bool_or(F.array_contains("names", name)) for name in columns)).first()
+    return [name for name, is_found in zip(columns, found) if is_found or name in required]
+
+
 def scan_by_name(deliveries: DataFrame, columns: Sequence[str], required: Sequence[str]) -> DataFrame:
     """The data lines of all accepted files, with ``well_formed`` and the named columns as unquoted text.
 
@@ -148,18 +156,46 @@ def quality_totals(deliveries: DataFrame) -> DataFrame:
     return deliveries.select("file_id").join(totals, "file_id", "left").fillna(0)
 
 
+def delivered_line_outcomes(deliveries: DataFrame) -> DataFrame:
+    """Every line of every file with its ``outcome``: 'header', 'quoted_comma', or that of the quality gate.
+
+    ``line`` and its file's ``header`` are normalised, except for a data line with a quoted comma. The originals
+    are ``raw_header`` and, where it differs, ``raw_line``. Null and empty files have no lines.
+    """
+    files = deliveries.where(F.col("content") != "").withColumn("raw_header", first_line(F.col("content")))
+    files = computed_once(files, "header", normalized_line(F.col("raw_header")))
+    files = computed_once(files, "names", F.transform(split_plain(F.col("header")), without_quotes))
+    of_file = ["file_name", "raw_header", "header"]
+    lines = normalize_lines(_all_lines(files, GATED_COLUMNS, of_file).withColumn("raw_line", F.col("line")))
+    rows = computed_once(lines, "fields", split_plain(F.col("line")))
+    rows = rows.select("*", F.size("fields").alias("n_fields"), *_named_fields(GATED_COLUMNS))
+    rules = [Rule(HEADER, F.col("line_no") == 1), Rule("quoted_comma", has_quoted_comma(F.col("raw_line")))]
+    line = F.expr("IF(outcome = 'quoted_comma', raw_line, line)")
+    gated = apply_gate(rows, rules + track_rules(rows, F.col("width")))
+    texts = (line.alias("line"), F.nullif(F.col("raw_line"), line).alias("raw_line"))
+    return gated.select("file_id", *of_file, "line_no", "outcome", "detail", *texts)
+
+
 def _data_lines(files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """One row per data line, with its header's ``width`` and the ``positions`` of the given columns."""
+    return data_lines(_all_lines(files, columns))
+
+
+def _all_lines(files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per line, with its header's ``width`` and the ``positions`` of the given columns.
+
+    The lines are dealt out anew before they are parsed, so that a very large file is shared among all tasks.
+    """
     names = F.col("names")
     laid_out = files.select(
         "file_id",
         "content",
+        *keep,
         F.array_size(names).alias("width"),
         F.transform(_text_array(columns), lambda name: last_position(names, name)).alias("positions"),
     )
     lines = laid_out.select("*", F.posexplode(split_lines(F.col("content"))).alias("index", "line"))
-    numbered = lines.where(F.col("index") > 0).withColumn("line_no", F.col("index").cast("bigint") + 1)
-    return spread(numbered.drop("content", "index"), "file_id", "line_no")
+    numbered = lines.withColumn("line_no", F.col("index").cast("bigint") + 1).drop("content", "index")
+    return numbered.repartition("file_id", "line_no")
 
 
 def _named_fields(columns: Sequence[str]) -> list[Column]:

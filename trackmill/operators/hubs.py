@@ -83,9 +83,13 @@ def track_values(df: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def edge_outcomes(edges: DataFrame, values: DataFrame) -> DataFrame:
-    """Attach the rows of ``track_values`` to the edges. An edge whose track has none gets nulls."""
+    """Attach the rows of ``track_values`` to the edges. An edge whose track has none gets nulls.
+
+    The edges of a track with a huge cast are shared among tasks.
+    """
     measures = [name for name in values.columns if name != "track_id"]
-    return edges.join(values, "track_id", "left").select(*edges.columns, *measures)
+    crowded = HotKeys.of(edges.groupBy("track_id").count(), "track_id", "count")
+    return crowded.join(edges, values, "artist", "left").select(*edges.columns, *measures)
 
 
 def hub_track_values(df: DataFrame, measures: Sequence[str], min_degree: int = HUB_DEGREE) -> DataFrame:

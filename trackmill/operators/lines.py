@@ -1,16 +1,17 @@
 """Filtering, normalising and splitting the raw lines of a CSV export.
 
 All steps take a table with a text column ``line`` and work on streams as well as on stored tables,
-except ``locate_columns`` and the two reports at the end.
+except the two reports at the end. ``names`` are the columns by position, as ``header_columns`` gives them.
 """
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackmill.functions.csv import last_position, split_plain, split_quoted
+from trackmill.functions.csv import split_plain, split_quoted
 from trackmill.functions.numbers import parse_as, parse_number
 from trackmill.functions.text import has_quoted_comma, normalized_line, trim_blanks
 from trackmill.operators.ranking import top_k
@@ -25,6 +26,22 @@ class HeaderError(ValueError):
     """An export's headers do not say where a column is that the job cannot do without."""
 
 
+def header_columns(header: str) -> tuple[str, ...]:
+    """The column at each position of an export's header, ignoring quotes and white space around the names.
+
+    An unnamed first column is ``row_idx``, and a repeated name means its last column. Positions that hold none
+    of the catalogue's columns are called ``field_<position>``. A header with invalid quoting has no columns.
+    """
+    unpadded = ",".join(part.strip() for part in header.split(","))
+    try:
+        names = next(csv.reader([unpadded], strict=True)) or [""]
+    except csv.Error:
+        return ()
+    last = {name: position for position, name in enumerate([names[0] or "row_idx", *names[1:]], 1)}
+    placed = {last[name]: name for name in EXPORT_COLUMNS if name in last}
+    return tuple(placed.get(position, f"field_{position}") for position in range(1, len(names) + 1))
+
+
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a costly expression that later filters use more than once.
 
@@ -64,14 +81,14 @@ def keep_consistent_rows(rows: DataFrame, n_fields: int = EXPORT_WIDTH) -> DataF
     return rows.where(F.col("n_fields") == n_fields)
 
 
-def normalized_rows(lines: DataFrame) -> DataFrame:
+def normalized_rows(lines: DataFrame, names: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """Drop lines with quoted commas, normalise the rest and split them. Ragged rows stay."""
-    return delimited_scan(normalize_lines(drop_quoted_comma_lines(lines)))
+    return delimited_scan(normalize_lines(drop_quoted_comma_lines(lines)), names)
 
 
-def consistent_rows(lines: DataFrame) -> DataFrame:
+def consistent_rows(lines: DataFrame, names: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """The normalised data lines of full width, which the quality reports are made from."""
-    return keep_consistent_rows(normalized_rows(data_lines(lines)))
+    return keep_consistent_rows(normalized_rows(data_lines(lines), names), len(names))
 
 
 def quoted_scan(lines: DataFrame, names: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
@@ -86,33 +103,20 @@ def quoted_scan(lines: DataFrame, names: Sequence[str] = EXPORT_COLUMNS) -> Data
 
 
 def typed_columns(rows: DataFrame, schema: StructType = CATALOGUE_SCHEMA) -> DataFrame:
-    """Give text columns the types of a schema. Empty and ill-typed fields become null."""
-    return rows.withColumns({field.name: parse_as(field.name, field.dataType) for field in schema})
-
+    """Give those text columns of a schema that the table has their types. Empty and ill-typed fields become null."""
+    present = set(rows.columns)
+    return rows.withColumns({f.name: parse_as(f.name, f.dataType) for f in schema if f.name in present})
 
-def typed_rows(lines: DataFrame) -> DataFrame:
-    """The well-formed data lines of an export as catalogue rows, with their ``line_id``."""
-    rows = quoted_scan(data_lines(lines)).where("well_formed")
-    return typed_columns(rows.select("line_id", *EXPORT_COLUMNS))
 
+def typed_rows(lines: DataFrame, names: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    """The data lines of an export with ``well_formed`` and, where that holds, their typed columns."""
+    return typed_columns(quoted_scan(data_lines(lines), names))
 
-def locate_columns(lines: DataFrame, required: Sequence[str], width: int = EXPORT_WIDTH) -> list[str]:
-    """Find columns by their header name, and return names for ``quoted_scan`` that put them in place.
 
-    Raises ``HeaderError`` if a file's header lacks one of them, or if files disagree on where they are.
-    """
-    names = F.slice(split_quoted(F.col("line")), 1, width)
-    positions = F.array(*(last_position(names, name) for name in required)).alias("positions")
-    headers = lines.where(F.col("line_no") == 1).groupBy(positions).agg(F.min("file_name").alias("file_name"))
-    layouts = headers.orderBy(F.size(F.array_compact("positions")), "file_name").take(2)
-    placed = dict(enumerate(required, start=1))
-    for layout in layouts:
-        if missing := [name for name, position in zip(required, layout.positions) if position is None]:
-            raise HeaderError(f"the header of {layout.file_name} lacks {', '.join(missing)}")
-        placed = dict(zip(layout.positions, required))
-    if len(layouts) > 1:
-        raise HeaderError(f"{layouts[0].file_name} and {layouts[1].file_name} order their columns differently")
-    return [placed.get(position, f"field_{position}") for position in range(1, width + 1)]
+def with_absent_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add those of the text columns that the rows lack, as empty fields."""
+    present = set(rows.columns)
+    return rows.select("*", *(F.lit("").alias(name) for name in columns if name not in present))
 
 
 def before_after_preview(before: DataFrame, after: DataFrame, n: int = PREVIEW_LINES) -> DataFrame:

@@ -16,6 +16,9 @@ from trackmill.schema import EXPORT_WIDTH
 
 PASSED = "passed"
 
+# The columns that the standard rules read.
+GATED_COLUMNS = ("track_id", "artists", "track_name", "duration_ms", "popularity")
+
 # Everything that can happen to a raw line, in the order that it is checked.
 LINE_OUTCOMES = ("quoted_comma", "field_count", "empty_key", "non_positive_duration", "zero_popularity", PASSED)
 

@@ -1,4 +1,4 @@
-"""Counts and feature means per band of popularity, speechiness or title length."""
+"""Counts and feature means per band of popularity, speechiness or title length, and popularity by category."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.buckets import length_bucket, popularity_bucket, speech_bucket, speech_ratio
+from trackmill.functions.text import is_filled, trim_blanks
 from trackmill.operators.cleaning import as_number, clean_tracks, distinct_tracks, present_columns
 from trackmill.schema import FEATURES
+from trackmill.sources.tables import small_table
+
+CODED_COLUMNS = ("explicit", "key", "mode", "time_signature")
 
 
 def with_popularity_bucket(df: DataFrame) -> DataFrame:
@@ -56,3 +60,43 @@ def genre_bucket_kpis(catalogue: DataFrame, features: Sequence[str] = FEATURES)
     by_genre, by_bucket = F.col("genre") != "", F.col("popularity_bucket") != ""
     level = F.when(by_genre & by_bucket, "genre_bucket").when(by_genre, "genre").when(by_bucket, "bucket")
     return kpis.select(level.otherwise("all").alias("level"), "*")
+
+
+def variance_by_category(catalogue: DataFrame) -> DataFrame:
+    """Per ``factor``, the share ``eta_squared`` of the variance of popularity that lies between its levels.
+
+    Each track counts once, and under its first artist. Many small levels explain much by chance alone, which
+    ``adjusted`` takes out. Sums of whole numbers are kept exact, so that constant popularity is recognised.
+    """
+    tracks = distinct_tracks(catalogue, ["popularity", "artists", "album_name", "track_genre", *CODED_COLUMNS])
+    artist, album = trim_blanks(F.substring_index("artists", ";", 1)), F.col("album_name")
+    factors = {name: F.col(name).cast("string") for name in CODED_COLUMNS} | {
+        "genre": F.lower("track_genre"),
+        "artist": artist,
+        "album": F.when(is_filled(artist) & is_filled(album), F.concat_ws(";", artist, album)),
+    }
+    values = tracks.withColumns({"y": F.col("popularity").cast("decimal(10, 0)"), **factors})
+    levels = (
+        values.unpivot("y", list(factors), "factor", "level")
+        .where("y IS NOT NULL AND level != ''")
+        .groupBy("factor", "level")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(y) AS total"), F.expr("sum(y * y) AS squares"))
+    )
+    sums = levels.groupBy("factor").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("count(*) AS n_levels"),
+        F.expr("sum(double(n * squares - total * total) / n) AS within"),
+        F.expr("double(sum(n) * sum(squares) - sum(total) * sum(total)) / sum(n) AS overall"),
+    )
+    names = small_table(catalogue.sparkSession, [(name,) for name in factors], "factor string")
+    return (
+        names.join(sums, "factor", "left")
+        .fillna(0, ["n", "n_levels"])
+        .selectExpr(
+            "factor",
+            "n",
+            "n_levels",
+            "1 - try_divide(within, overall) AS eta_squared",
+            "1 - try_divide(within * (n - 1), overall * (n - n_levels)) AS adjusted",
+        )
+    )

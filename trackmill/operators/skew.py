@@ -1,4 +1,4 @@
-"""Keeping work even when one key holds much of the data, or the input has too few splits."""
+"""Keeping work even when one key holds much of the data."""
 
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple, Self
@@ -6,17 +6,13 @@ from typing import Any, NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.sources.storage import file_size, materialize_measured
+from trackmill.sources.storage import materialize_measured
 from trackmill.sources.tables import small_table
 
 MAX_HOT_KEYS = 1000
 MAX_SLICES = 4096
 ROWS_PER_SLICE = 20_000
 
-# Between these sizes, an input of a few files keeps a few cores busy for longer than a shuffle takes.
-MIN_SPREAD_BYTES = 1 << 20
-MAX_SPREAD_BYTES = 256 << 20
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -84,17 +80,3 @@ def materialize_sizes(sizes: DataFrame, key: str, size: str, **measures: Column)
     """Store a table of key sizes and settle its hot keys. ``n_keys`` is always among the aggregates taken."""
     table, measured = materialize_measured(sizes, n_keys=F.count("*"), largest=F.max(size), **measures)
     return SizedKeys(table, HotKeys.settled(table, key, size, measured["largest"] or 0), measured)
-
-
-def spread(df: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a modest input that is stored in fewer files than there are cores.
-
-    This is for costly per-row work such as parsing. A large input already has enough splits and is
-    returned as it is, without a shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) < cores and MIN_SPREAD_BYTES < sum(file_size(spark, f) for f in files) < MAX_SPREAD_BYTES:
-        return df.repartition(cores, *key)
-    return df

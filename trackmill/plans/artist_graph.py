@@ -7,24 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from trackmill.concurrency import run_together
 from trackmill.operators import genres, hubs
 from trackmill.operators.deliveries import extract_key_value
-from trackmill.operators.lines import data_lines, delimited_scan, drop_quoted_comma_lines, locate_columns, quoted_scan
+from trackmill.operators.lines import data_lines, delimited_scan, drop_quoted_comma_lines, quoted_scan
 from trackmill.plans.stages import Stage, input_fingerprint, run_stages
 from trackmill.sources.delimited import tsv_sink
-from trackmill.sources.export import Export, export_lines, read_export
+from trackmill.sources.export import ExportSource, open_export
 from trackmill.sources.storage import materialize
 
+EDGE_COLUMNS = ("track_id", "artists")
 
-def run(spark: SparkSession, source: Export, output: str, min_degree: int = hubs.HUB_DEGREE) -> dict[str, DataFrame]:
+
+def run(
+    spark: SparkSession, source: ExportSource, output: str, min_degree: int = hubs.HUB_DEGREE
+) -> dict[str, DataFrame]:
     """Build an export's graph of artists and tracks, and report on its hubs' genres and energy.
 
-    Reads ``source``, replaces the TSV tables under ``output`` and returns them by name.
-    Nothing is written if a header lacks ``track_id`` or ``energy``, and the first error ends the run.
+    Reads ``source`` by its header, replaces the TSV tables under ``output`` and returns them by name.
+    Nothing is written if a header lacks the id, artists, genre or energy, and the first error ends the run.
     Energies are read with full CSV quoting, so lines that the graph leaves out still supply them.
     """
-    export = export_lines(spark, source)
-    lines = data_lines(export)
-    quoted = quoted_scan(lines, locate_columns(export, ["track_id", "energy"]))
-    plain = delimited_scan(drop_quoted_comma_lines(lines)).select("track_id", "artists", "track_genre")
+    export = open_export(spark, source, [*EDGE_COLUMNS, "track_genre", "energy"])
+    lines = data_lines(export.lines)
+    quoted = quoted_scan(lines, export.columns)
+    plain = delimited_scan(drop_quoted_comma_lines(lines), export.columns).select(*EDGE_COLUMNS, "track_genre")
     parsed = run_together(spark, rows=partial(materialize, plain), lookup=partial(write_energy_lookup, quoted, output))
     edges = materialize(hubs.build_edges(parsed["rows"]))
     degrees = materialize(hubs.entity_degrees(edges))
@@ -102,7 +106,9 @@ def graph_stages(spark: SparkSession, source: str, min_degree: int = hubs.HUB_DE
     """The steps from an export to the hubs' sizes, as stages that are saved one by one."""
 
     def filtered_lines(done: dict[str, DataFrame]) -> DataFrame:
-        return drop_quoted_comma_lines(data_lines(read_export(spark, source)))
+        export = open_export(spark, source, EDGE_COLUMNS)
+        rows = delimited_scan(drop_quoted_comma_lines(data_lines(export.lines)), export.columns)
+        return rows.select(*export.lines.columns, *EDGE_COLUMNS)
 
     def hub_edges(done: dict[str, DataFrame]) -> DataFrame:
         hub_artists = hubs.significant_entities(done["entity_counts"], min_degree)
@@ -110,7 +116,7 @@ def graph_stages(spark: SparkSession, source: str, min_degree: int = hubs.HUB_DE
 
     return [
         Stage("dataset_clean", filtered_lines, depends_on=input_fingerprint(spark, source)),
-        Stage("edges", lambda done: hubs.build_edges(delimited_scan(done["dataset_clean"]))),
+        Stage("edges", lambda done: hubs.build_edges(done["dataset_clean"])),
         Stage("entity_counts", lambda done: hubs.entity_degrees(done["edges"])),
         Stage("edges_thresholded", hub_edges, depends_on=f"min_degree={min_degree}"),
         Stage("cluster_sizes", lambda done: hubs.cluster_sizes(done["edges_thresholded"])),

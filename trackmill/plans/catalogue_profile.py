@@ -9,26 +9,29 @@ from trackmill.concurrency import run_together
 from trackmill.operators.cleaning import project_columns
 from trackmill.operators.lines import data_lines, drop_quoted_comma_lines, typed_rows
 from trackmill.operators.profiling import describe_table, top_k_values
-from trackmill.operators.skew import spread
-from trackmill.schema import EXPORT_HEADER
+from trackmill.plans.ingest import set_malformed_aside
+from trackmill.schema import TRACK_COLUMNS
 from trackmill.sources.delimited import text_sink
-from trackmill.sources.export import Export, export_lines, read_export
-from trackmill.sources.storage import materialize, write_note
+from trackmill.sources.export import ExportSource, open_export, read_export
+from trackmill.sources.storage import write_note
 from trackmill.sources.tables import parquet_sink
 
 PREVIEW_ROWS = 5
 RANKED_COLUMNS = ("danceability", "track_genre")
 
 
-def run(spark: SparkSession, source: Export, output: str) -> dict[str, DataFrame]:
+def run(spark: SparkSession, source: ExportSource, output: str) -> dict[str, DataFrame]:
     """Filter an export, and give its schema, first rows, column summaries and commonest values.
 
-    Reads ``source``, replaces the results under ``output`` and returns them by name.
-    The profile describes the filtered copy as it was written, which is what analysts go on to use.
+    Reads ``source`` by its header, replaces the results under ``output`` and returns them by name. The profile
+    describes the filtered copy as it was written, which is what analysts go on to use. The copy's malformed
+    lines are counted and quarantined.
     """
-    filtered = drop_quoted_comma_lines(data_lines(export_lines(spark, source)))
-    text_sink(filtered, f"{output}/filtered", EXPORT_HEADER)
-    rows = materialize(typed_rows(spread(read_export(spark, f"{output}/filtered", crlf=False), "line_id")))
+    export = open_export(spark, source, RANKED_COLUMNS)
+    filtered = drop_quoted_comma_lines(data_lines(export.lines))
+    text_sink(filtered.orderBy("line_id"), f"{output}/filtered", export.header)
+    copy = read_export(spark, f"{output}/filtered", crlf=False)
+    rows = set_malformed_aside(typed_rows(copy, export.columns), ["line_id", *TRACK_COLUMNS], output)
     tracks = project_columns(rows)
     write_note(spark, f"{output}/schema.txt", tracks.schema.treeString())
     preview = project_columns(rows.orderBy("line_id").limit(PREVIEW_ROWS))

@@ -9,23 +9,23 @@ from trackmill.concurrency import run_together
 from trackmill.operators.lines import data_lines, delimited_scan, drop_quoted_comma_lines
 from trackmill.operators.profiling import COMBINED_COLUMNS, TOP_VALUES, frequency_tables, rank_frequencies
 from trackmill.operators.ranking import most_first
-from trackmill.schema import EXPORT_HEADER
 from trackmill.sources.delimited import text_sink, tsv_sink
-from trackmill.sources.export import Export, export_lines
+from trackmill.sources.export import ExportSource, open_export
 from trackmill.sources.storage import materialize
 
 COUNTED_COLUMNS = ("danceability", "energy")
 COMBINATIONS = "_".join(COMBINED_COLUMNS)
 
 
-def run(spark: SparkSession, source: Export, output: str) -> dict[str, DataFrame]:
+def run(spark: SparkSession, source: ExportSource, output: str) -> dict[str, DataFrame]:
     """Count an export's danceability, energy and genres, and list its popularity, energy and tempo.
 
-    Reads ``source`` and returns this run's reports by name. The top genres are
-    appended to those of earlier runs; everything else under ``output`` is replaced.
+    Reads ``source`` by its header and returns this run's reports by name. The top genres are appended to those
+    of earlier runs; everything else under ``output`` is replaced.
     """
-    lines = drop_quoted_comma_lines(data_lines(export_lines(spark, source)))
-    rows = delimited_scan(lines).withColumn(COMBINATIONS, F.concat_ws(",", *COMBINED_COLUMNS))
+    export = open_export(spark, source, [*COUNTED_COLUMNS, *COMBINED_COLUMNS, "track_genre"])
+    lines = drop_quoted_comma_lines(data_lines(export.lines))
+    rows = delimited_scan(lines, export.columns).withColumn(COMBINATIONS, F.concat_ws(",", *COMBINED_COLUMNS))
     counts = materialize(frequency_tables(rows, [*COUNTED_COLUMNS, "track_genre", COMBINATIONS]))
 
     def counts_of(report: str) -> DataFrame:
@@ -41,7 +41,7 @@ def run(spark: SparkSession, source: Export, output: str) -> dict[str, DataFrame
 
     written = run_together(
         spark,
-        filtered=partial(text_sink, lines, f"{output}/filtered", EXPORT_HEADER),
+        filtered=partial(text_sink, lines.orderBy("line_id"), f"{output}/filtered", export.header),
         **{column: partial(write_frequencies, column) for column in COUNTED_COLUMNS},
         **{COMBINATIONS: write_combinations},
     )
@@ -52,8 +52,8 @@ def run(spark: SparkSession, source: Export, output: str) -> dict[str, DataFrame
 
 
 def append_top_genres(ranking: DataFrame, output: str) -> DataFrame:
-    """Add a ranking to the tab-separated log of top genres, and return the whole log."""
-    lines = ranking.select("rank", F.col("value").alias("track_genre"), "freq")
+    """Add a ranking to the tab-separated log of rank, count and genre, and return the whole log."""
+    lines = ranking.select("rank", "freq", F.col("value").alias("track_genre"))
     return tsv_sink(lines, f"{output}/top_genres", mode="append")
 
 

@@ -1,25 +1,33 @@
 """Loading CSV exports and deliveries into typed Parquet tables. Whatever is not loaded is accounted for."""
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackmill.concurrency import run_together
+from trackmill.operators.cleaning import present_columns
 from trackmill.operators.deliveries import load_tracks, refused_files
-from trackmill.operators.lines import EXPORT_COLUMNS, data_lines, quoted_scan, typed_columns
-from trackmill.operators.skew import spread
+from trackmill.operators.lines import EXPORT_COLUMNS, data_lines, quoted_scan, typed_columns, with_absent_columns
 from trackmill.schema import TRACK_COLUMNS
-from trackmill.sources.export import Export, export_lines, read_delivered_files
+from trackmill.sources.export import ExportSource, open_export, read_delivered_files
+from trackmill.sources.storage import materialize_measured, write_note
 from trackmill.sources.tables import parquet_sink
 
 REQUIRED_COLUMNS = ("track_id",)
+EXPORT_LINE = ("file_name", "line_no")
 
 
-def load_export(spark: SparkSession, source: Export, output: str) -> dict[str, DataFrame]:
-    """Load an export into the typed table ``tracks``, and its malformed lines into ``quarantine``."""
-    lines = data_lines(spread(export_lines(spark, source), "line_id"))
-    return _store(typed_columns(quoted_scan(lines)), EXPORT_COLUMNS, ["file_name", "line_no"], output)
+def load_export(spark: SparkSession, source: ExportSource, output: str) -> dict[str, DataFrame]:
+    """Load an export into the typed table ``tracks``, and its malformed lines into ``quarantine``.
+
+    Columns are found by the header, and those that it lacks are null.
+    """
+    export = open_export(spark, source, REQUIRED_COLUMNS)
+    rows = with_absent_columns(quoted_scan(data_lines(export.lines), export.columns), EXPORT_COLUMNS)
+    return _store(typed_columns(rows), EXPORT_COLUMNS, EXPORT_LINE, output)
 
 
 def load_delivered_files(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
@@ -34,6 +42,21 @@ def load_deliveries(deliveries: DataFrame, output: str) -> dict[str, DataFrame]:
     return stored | {"refused": parquet_sink(refused_files(deliveries, REQUIRED_COLUMNS), f"{output}/refused")}
 
 
+def set_malformed_aside(
+    rows: DataFrame, columns: Sequence[str], output: str, place: Sequence[str] = EXPORT_LINE
+) -> DataFrame:
+    """Parse lines once, and return those of the columns that the well-formed ones have.
+
+    The others replace the table ``quarantine`` with their text, and ``line_counts.json`` counts both kinds.
+    """
+    columns, well_formed = present_columns(rows, columns), F.col("well_formed")
+    parsed = rows.select(*columns, well_formed, F.when(~well_formed, F.struct(*place, "line")).alias("malformed"))
+    parsed, counts = materialize_measured(parsed, well_formed=F.count_if(well_formed), malformed=F.count("malformed"))
+    parquet_sink(parsed.where(~well_formed).select("malformed.*"), f"{output}/quarantine")
+    write_note(rows.sparkSession, f"{output}/line_counts.json", json.dumps(counts))
+    return parsed.where(well_formed).select(*columns)
+
+
 def _store(rows: DataFrame, columns: Sequence[str], place: Sequence[str], output: str) -> dict[str, DataFrame]:
     """Write the well-formed rows and the text of the others. Only the first of the two passes parses values."""
     loaded = rows.where("well_formed").select(*columns)

@@ -1,54 +1,107 @@
 """The popularity study: how sound differs between popularity bands, by artist and feature by feature."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.concurrency import run_together
+from trackmill.operators import deliveries, statistics
 from trackmill.operators.artists import explode_artists, per_artist_stats
 from trackmill.operators.cleaning import clean_tracks, dedupe_by_key, project_columns
 from trackmill.operators.lines import typed_rows
 from trackmill.operators.ranking import most_first
+from trackmill.operators.sampling import SAMPLE_FRACTION, SEED
 from trackmill.operators.segments import segmented_kpis
-from trackmill.operators.skew import spread
-from trackmill.operators.statistics import feature_correlations, feature_fits, feature_regressions, scatter_trend_data
+from trackmill.plans.ingest import set_malformed_aside
 from trackmill.schema import FEATURES
-from trackmill.sources.export import Export, export_lines
-from trackmill.sources.storage import freeze, materialize
+from trackmill.sources.export import ExportSource, open_deliveries, open_export
+from trackmill.sources.storage import freeze
 from trackmill.sources.tables import parquet_sink, partitioned_parquet_sink
 
-STUDIED_COLUMNS = ("line_id", "row_idx", "track_id", "artists", "popularity", "duration_min", *FEATURES)
+REQUIRED_COLUMNS = ("track_id", "track_name", "artists", "popularity")
+ARTIST_COLUMNS = ("duration_ms", "danceability", "energy")
+DELIVERED_LINE = ("file_id", "line_no")
 ARTIST_FILES = 4
 LAST_ROW = 2**63 - 1
 
 
-def run(spark: SparkSession, source: Export, output: str, artist_files: int | None = None) -> dict[str, DataFrame]:
+def run(
+    spark: SparkSession,
+    source: ExportSource,
+    output: str,
+    artist_files: int | None = None,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SEED,
+    features: Sequence[str] = FEATURES,
+) -> dict[str, DataFrame]:
     """Store an export's band KPIs, artist statistics, correlations, regressions and plot data.
 
-    Reads ``source``, replaces the tables under ``output`` and returns them by name.
-    ``artist_files`` caps the number of files of the artist statistics.
+    Reads ``source`` by its header, replaces the tables under ``output`` and returns them by name. Features that
+    the export lacks are skipped, and malformed lines are counted and quarantined. ``fraction`` and ``seed`` draw
+    the plotted points, and ``artist_files`` caps the number of files of the artist statistics.
     """
-    cleaned = clean_tracks(typed_rows(spread(export_lines(spark, source), "line_id")))
-    tracks = materialize(cleaned.select(*STUDIED_COLUMNS))
+    export = open_export(spark, source, REQUIRED_COLUMNS)
+    columns = _studied(features, "line_id", "row_idx")
+    rows = set_malformed_aside(typed_rows(export.lines, export.columns), columns, output)
+    return _study(clean_tracks(rows), output, ["line_id"], features, fraction, seed, artist_files)
+
+
+def run_on_deliveries(
+    spark: SparkSession,
+    source: str | DataFrame,
+    output: str,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SEED,
+    features: Sequence[str] = FEATURES,
+) -> dict[str, DataFrame]:
+    """Run the popularity study over delivered files, each of which is read by its own header.
+
+    Files that lack an id, name, artists or popularity column are listed in ``refused``. A feature that no other
+    file has is left out of every output. Deliveries have no order, so any one row stands for a track in the KPIs.
+    """
+    files = open_deliveries(spark, source)
+    refused = parquet_sink(deliveries.refused_files(files, REQUIRED_COLUMNS), f"{output}/refused")
+    columns = [*DELIVERED_LINE, *deliveries.delivered_columns(files, _studied(features), REQUIRED_COLUMNS)]
+    rows = set_malformed_aside(deliveries.load_tracks(files, REQUIRED_COLUMNS), columns, output, DELIVERED_LINE)
+    return _study(clean_tracks(rows), output, DELIVERED_LINE, features, fraction, seed, None) | {"refused": refused}
+
+
+def _studied(features: Sequence[str], *ids: str) -> list[str]:
+    return list(dict.fromkeys([*ids, *REQUIRED_COLUMNS, *ARTIST_COLUMNS, *features]))
+
+
+def _study(
+    tracks: DataFrame,
+    output: str,
+    key: Sequence[str],
+    features: Sequence[str],
+    fraction: float,
+    seed: int,
+    artist_files: int | None,
+) -> dict[str, DataFrame]:
     results = run_together(
-        spark,
-        kpis=partial(write_kpis, tracks, output),
+        tracks.sparkSession,
+        kpis=partial(write_kpis, tracks, output, features),
         per_artist=partial(write_artist_stats, tracks, output, artist_files),
-        plots=partial(write_plot_data, tracks, output, "line_id"),
-        fits=partial(_write_fits, tracks, output),
+        plots=partial(write_plot_data, tracks, output, key, features, fraction, seed),
+        fits=partial(_write_fits, tracks, output, features),
     )
-    return results.pop("fits") | results
+    return results.pop("fits") | results.pop("plots") | results
 
 
-def write_kpis(cleaned: DataFrame, output: str) -> DataFrame:
+def write_kpis(cleaned: DataFrame, output: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Store the KPIs per popularity band, plainly and with one folder per band.
 
-    Each track counts once, by its first row. A row without an index comes last.
+    Each track counts once: by its row of least ``row_idx``, null coming last, or without that column by any row.
     """
-    rows = project_columns(cleaned, ["track_id", "row_idx", "popularity", *FEATURES])
-    tracks = dedupe_by_key(rows.withColumn("row_idx", F.coalesce("row_idx", F.lit(LAST_ROW))))
-    five_rows = segmented_kpis(tracks).coalesce(1).sortWithinPartitions("popularity_bucket")
+    rows = project_columns(cleaned, ["track_id", "row_idx", "popularity", *features])
+    if "row_idx" in rows.columns:
+        tracks = dedupe_by_key(rows.withColumn("row_idx", F.coalesce("row_idx", F.lit(LAST_ROW))))
+    else:
+        tracks = dedupe_by_key(rows, order_by=None)
+    five_rows = segmented_kpis(tracks, features).coalesce(1).sortWithinPartitions("popularity_bucket")
     kpis = parquet_sink(five_rows, f"{output}/kpis")
     partitioned_parquet_sink(kpis, f"{output}/kpis_by_bucket", "popularity_bucket")
     return kpis
@@ -62,21 +115,37 @@ def write_artist_stats(cleaned: DataFrame, output: str, max_files: int | None =
 
 def write_correlations(fits: DataFrame, output: str) -> DataFrame:
     """Store the features ranked by their correlation with popularity."""
-    return parquet_sink(feature_correlations(fits), f"{output}/correlations")
+    return parquet_sink(statistics.feature_correlations(fits), f"{output}/correlations")
 
 
 def write_regressions(fits: DataFrame, output: str) -> DataFrame:
     """Store the one-feature regression lines, best fit first."""
-    return parquet_sink(feature_regressions(fits), f"{output}/regressions")
+    return parquet_sink(statistics.feature_regressions(fits), f"{output}/regressions")
+
 
+def write_plot_data(
+    cleaned: DataFrame,
+    output: str,
+    key: Sequence[str] = ("row_idx",),
+    features: Sequence[str] = FEATURES,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SEED,
+) -> dict[str, DataFrame]:
+    """Store ``plots``, with a folder for each feature's sample and trend line, and those lines' ``trends``.
 
-def write_plot_data(cleaned: DataFrame, output: str, key: str = "row_idx") -> DataFrame:
-    """Store each feature's sample and trend line in a folder of its own. ``key`` must identify a row."""
-    return partitioned_parquet_sink(scatter_trend_data(cleaned, key=key), f"{output}/plots", "feature")
+    ``key`` must identify a row.
+    """
+    sample = statistics.plot_sample(cleaned, key, features, fraction, seed)
+    trends = statistics.fit_lines(sample, ["feature"]).select("feature", "n", "slope", "intercept")
+    return run_together(
+        cleaned.sparkSession,
+        plots=partial(partitioned_parquet_sink, statistics.scatter_trend_data(sample), f"{output}/plots", "feature"),
+        trends=partial(parquet_sink, trends, f"{output}/trends"),
+    )
 
 
-def _write_fits(cleaned: DataFrame, output: str) -> dict[str, DataFrame]:
-    fits = freeze(feature_fits(cleaned))
+def _write_fits(cleaned: DataFrame, output: str, features: Sequence[str]) -> dict[str, DataFrame]:
+    fits = freeze(statistics.feature_fits(cleaned, features))
     return {"correlations": write_correlations(fits, output), "regressions": write_regressions(fits, output)}
 
 
@@ -89,3 +158,15 @@ def all_metrics(results: dict[str, DataFrame]) -> DataFrame:
         return long.select(F.lit(name).alias("output"), F.col(item).alias("item"), "metric", "value")
 
     return reduce(DataFrame.unionByName, map(metrics, ("kpis", "per_artist", "correlations", "regressions")))
+
+
+def points_and_fits(results: dict[str, DataFrame]) -> DataFrame:
+    """From a study of deliveries: the plotted points, and per feature its full fit beside that of its points."""
+    points = results["plots"].where(F.col("kind") == "point").select("feature", "kind", *DELIVERED_LINE, "x", "y")
+    fits = (
+        results["correlations"]
+        .selectExpr("feature", "'fit' AS kind", "0L AS file_id", "0L AS line_no", "n", "pearson_corr")
+        .join(results["regressions"].select("feature", "r2", "slope", "intercept"), "feature")
+        .join(results["trends"].drop("n").toDF("feature", "trend_slope", "trend_intercept"), "feature", "left")
+    )
+    return points.unionByName(fits, allowMissingColumns=True)

@@ -7,15 +7,26 @@ from pyspark.sql import functions as F
 
 from trackmill.concurrency import run_together
 from trackmill.operators.artists import per_artist_summary
-from trackmill.operators.lines import before_after_preview, data_lines, keep_consistent_rows, normalized_rows
+from trackmill.operators.lines import (
+    before_after_preview,
+    data_lines,
+    keep_consistent_rows,
+    normalized_rows,
+    with_absent_columns,
+)
 from trackmill.operators.profiling import frequency_tables, rank_frequencies, sorted_projection
-from trackmill.operators.quality import apply_gate, passed_rows, quality_rejects, quality_summary
+from trackmill.operators.quality import (
+    GATED_COLUMNS,
+    apply_gate,
+    passed_rows,
+    quality_rejects,
+    quality_summary,
+    track_rules,
+)
 from trackmill.operators.segments import length_histogram
-from trackmill.operators.skew import spread
 from trackmill.operators.words import album_words_by_genre, distinct_genre_albums
-from trackmill.schema import EXPORT_HEADER
 from trackmill.sources.delimited import append_text_sink, delimited_sink, text_sink, tsv_sink
-from trackmill.sources.export import Export, export_lines
+from trackmill.sources.export import Export, ExportSource, open_export
 from trackmill.sources.storage import freeze, materialize
 
 # The columns that get a frequency table, and how many of its rows are kept (None for all).
@@ -44,42 +55,48 @@ REPORTED_FIELDS = (
 )
 
 
-def run(spark: SparkSession, source: Export, output: str) -> dict[str, DataFrame]:
+def run(spark: SparkSession, source: ExportSource, output: str) -> dict[str, DataFrame]:
     """Normalise and gate an export, log the rejected lines and summarise the rest.
 
-    Reads ``source`` and returns this run's results by name. Passing lines are appended
+    Reads ``source`` by its header and returns this run's results by name. Passing lines are appended
     to those of earlier runs; everything else under ``output`` is replaced. Only the passing lines and the
     artist summary are gated. The other reports cover all consistent lines.
     """
-    lines = export_lines(spark, source)
-    parsed = apply_gate(normalized_rows(spread(lines, "line_id")))
-    rows = materialize(parsed.select(*lines.columns, "n_fields", "outcome", "detail", *REPORTED_FIELDS))
-    gated = data_lines(rows)
-    consistent, passed = keep_consistent_rows(gated), passed_rows(gated)
+    export = open_export(spark, source, GATED_COLUMNS)
+    kept = [*export.lines.columns, "n_fields", "outcome", "detail", *REPORTED_FIELDS]
+    rows = materialize(gated_rows(export).select(*kept))
+    gated, full_width = data_lines(rows), keep_consistent_rows(rows, len(export.columns))
+    consistent, passed = data_lines(full_width), passed_rows(gated)
     results = run_together(
         spark,
         frequencies=partial(write_frequencies, consistent, output),
         by_popularity=partial(write_sorted_projection, consistent, output),
         album_words=partial(write_album_words, consistent, output),
         artist_summary=partial(write_artist_summary, passed, output),
-        previews=partial(write_previews, lines, keep_consistent_rows(rows), output),
+        previews=partial(write_previews, export.lines, full_width, output),
         rejects=partial(write_reject_log, gated, output),
-        consistent=partial(write_consistent_lines, consistent, output),
+        consistent=partial(write_consistent_lines, consistent, export.header, output),
         name_lengths=partial(write_name_lengths, consistent, output),
     )
     # The append comes last, so that a run which fails and is repeated does not add its lines twice.
     return results | {"passed": append_passed_lines(passed, output)}
 
 
-def write_consistent_lines(consistent: DataFrame, output: str) -> DataFrame:
-    """Write the normalised lines as CSV files with headers."""
-    text_sink(consistent, f"{output}/consistent", EXPORT_HEADER)
+def gated_rows(export: Export) -> DataFrame:
+    """The lines without quoted commas, normalised, split and gated. Columns that the export lacks are empty."""
+    rows = with_absent_columns(normalized_rows(export.lines, export.columns), REPORTED_FIELDS)
+    return apply_gate(rows, track_rules(rows, len(export.columns)))
+
+
+def write_consistent_lines(consistent: DataFrame, header: str, output: str) -> DataFrame:
+    """Write the normalised lines in order, as CSV files that start with the header."""
+    text_sink(consistent.orderBy("line_id"), f"{output}/consistent", header)
     return consistent.select("line_id", "line")
 
 
 def append_passed_lines(passed: DataFrame, output: str) -> DataFrame:
-    """Add the passing lines to those of earlier runs."""
-    append_text_sink(passed, f"{output}/passed")
+    """Add the passing lines, in order, to those of earlier runs."""
+    append_text_sink(passed.orderBy("line_id"), f"{output}/passed")
     return passed.select("line_id", "line")
 
 

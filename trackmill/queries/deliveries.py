@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.operators import deliveries
+from trackmill.plans import delivery_cleaning, popularity_study
 from trackmill.plans.artist_graph import write_energy_lookup
 from trackmill.plans.ingest import load_deliveries
 from trackmill.sources.delimited import tsv_sink
@@ -35,3 +36,14 @@ def track_energy_lookup(spark: SparkSession, data_dir: str, output: str | None =
     files, folder, columns = read_deliveries(spark, data_dir), output_folder(spark, output), ["track_id", "energy"]
     tsv_sink(deliveries.refused_files(files, columns), f"{folder}/refused", header=True)
     return write_energy_lookup(deliveries.scan_by_name(files, columns, required=columns), folder)
+
+
+def delivery_study_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the popularity study over the delivered files; return the plotted points and each feature's two fits."""
+    results = popularity_study.run_on_deliveries(spark, read_deliveries(spark, data_dir), output_folder(spark, output))
+    return popularity_study.points_and_fits(results)
+
+
+def delivery_cleaning_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Filter, normalise and gate the delivered files under their own headers; return every line's outcome."""
+    return delivery_cleaning.run(spark, read_deliveries(spark, data_dir), output_folder(spark, output))["outcomes"]

@@ -87,3 +87,27 @@ SELECT DISTINCT * FROM (
     FROM well_formed)
 WHERE track_id <> '' AND energy <> ''
 """
+
+DELIVERED_LINE_OUTCOMES = f"""
+WITH {_FILES},
+edited AS (
+    SELECT file_id, line_no, line AS raw_line, line_no > 1 AND {sql.HAS_QUOTED_COMMA} AS is_quoted,
+        {sql.NORMALIZED_LINE} AS new_line, if(new_line = '', [], string_split(new_line, ',')) AS f
+    FROM (SELECT file_id, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line FROM split_files)),
+headers AS (SELECT file_id, list_transform(f, lambda v: replace(v, '"', '')) AS names FROM edited WHERE line_no = 1)
+SELECT file_id, line_no,
+    CASE WHEN line_no = 1 THEN 'header' WHEN is_quoted THEN 'quoted_comma' WHEN len(f) <> len(names) THEN 'field_count'
+        WHEN ({_field("track_id")} <> '' AND {_field("artists")} <> '' AND {_field("track_name")} <> '') IS NOT TRUE
+            THEN 'empty_key'
+        WHEN coalesce({sql.number(_field("duration_ms"))}, 0) <= 0 THEN 'non_positive_duration'
+        WHEN coalesce({sql.number(_field("popularity"))}, 0) = 0 THEN 'zero_popularity'
+        ELSE 'passed' END AS outcome,
+    if(is_quoted, raw_line, new_line) AS line
+FROM edited JOIN headers USING (file_id)
+"""
+
+_STUDIED_ROWS = f"(FROM ({DELIVERED_TRACKS}) WHERE {sql.IS_CLEAN})"
+DELIVERED_FEATURE_PAIRS = f"""
+SELECT feature, file_id, line_no, x, y FROM {sql.feature_pairs(_STUDIED_ROWS, "file_id, line_no")}
+WHERE x + y IS NOT NULL
+"""

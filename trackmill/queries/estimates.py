@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.operators import sketches
 from trackmill.operators.hubs import hub_track_values
-from trackmill.operators.skew import spread
 from trackmill.schema import FEATURES
 from trackmill.sources.storage import output_folder
 from trackmill.sources.tables import parquet_sink, read_tracks
@@ -18,8 +17,7 @@ def approx_hub_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate seven percentiles of popularity, duration and every audio feature."""
-    tracks = spread(read_tracks(spark, data_dir), "row_idx")
-    return sketches.approx_quantiles(tracks, ["popularity", "duration_ms", *FEATURES])
+    return sketches.approx_quantiles(read_tracks(spark, data_dir), ["popularity", "duration_ms", *FEATURES])
 
 
 def approx_frequent_albums(spark: SparkSession, data_dir: str) -> DataFrame:

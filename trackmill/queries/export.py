@@ -1,4 +1,7 @@
-"""Single steps on the lines of the raw export: filtering, normalising, gating and counting."""
+"""Single steps on the lines of the raw export: filtering, normalising, gating and counting.
+
+Fields are named by the standard layout that the archive keeps. The batch jobs take exports of any layout.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,24 +10,24 @@ from trackmill.operators import lines, quality
 from trackmill.operators.cleaning import cast_numeric
 from trackmill.operators.profiling import SORTED_COLUMNS
 from trackmill.operators.sampling import sample_n
-from trackmill.operators.skew import spread
 from trackmill.plans import quality_report
-from trackmill.schema import EXPORT_HEADER, FEATURES
+from trackmill.schema import FEATURES
 from trackmill.sources.delimited import text_sink
+from trackmill.sources.export import Export, open_export
 from trackmill.sources.storage import freeze, materialize, output_folder
 from trackmill.sources.tables import read_lines
 
 
-def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_lines(spark, data_dir), "line_id")
+def _export(spark: SparkSession, data_dir: str) -> Export:
+    return open_export(spark, read_lines(spark, data_dir))
 
 
 def _data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.data_lines(_all_lines(spark, data_dir))
+    return lines.data_lines(read_lines(spark, data_dir))
 
 
 def _consistent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.consistent_rows(_all_lines(spark, data_dir))
+    return lines.consistent_rows(read_lines(spark, data_dir))
 
 
 def _gated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +43,11 @@ def drop_quoted_comma_lines(spark: SparkSession, data_dir: str, output: str | No
 
 def sample_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a repeatable uniform sample of 1,000 filtered data lines as one CSV file with a header."""
-    candidates = lines.drop_quoted_comma_lines(lines.data_lines(read_lines(spark, data_dir)))
+    export = _export(spark, data_dir)
+    candidates = lines.drop_quoted_comma_lines(lines.data_lines(export.lines))
     sample = freeze(sample_n(candidates.select("line_id", "line"), ["line_id"]))
     one_file = sample.coalesce(1).sortWithinPartitions("line_id")
-    text_sink(one_file, f"{output_folder(spark, output)}/sample", EXPORT_HEADER)
+    text_sink(one_file, f"{output_folder(spark, output)}/sample", export.header)
     return sample
 
 
@@ -54,7 +58,7 @@ def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every line of the export without padding around its fields and without brackets."""
-    return lines.normalize_lines(_all_lines(spark, data_dir)).select("line_id", "line")
+    return lines.normalize_lines(read_lines(spark, data_dir)).select("line_id", "line")
 
 
 def numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +69,14 @@ def numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consistent_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Normalise the data lines and write those with the header's number of fields as CSV."""
-    kept = materialize(_consistent(spark, data_dir).select("line_id", "line"))
-    return quality_report.write_consistent_lines(kept, output_folder(spark, output))
+    export = _export(spark, data_dir)
+    kept = materialize(lines.consistent_rows(export.lines, export.columns).select("line_id", "line"))
+    return quality_report.write_consistent_lines(kept, export.header, output_folder(spark, output))
 
 
 def before_after_preview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show the first ten lines of the export before and after cleaning."""
-    cleaned = lines.keep_consistent_rows(lines.normalized_rows(_all_lines(spark, data_dir)))
+    cleaned = lines.keep_consistent_rows(lines.normalized_rows(read_lines(spark, data_dir)))
     return quality_report.write_previews(read_lines(spark, data_dir), cleaned, output_folder(spark, output))
 
 

@@ -38,15 +38,11 @@ def hub_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.hub_genre_lift(_cluster_counts(spark, data_dir))
 
 
-def top_genres_append_log(spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2) -> DataFrame:
-    """Append the 50 commonest genre spellings to a log ``runs`` times, and count the copies of each logged line."""
-    if runs < 1:
-        raise ValueError("runs must be at least 1")
+def top_genres_append_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append the 50 commonest genre spellings to the log under ``output``, and count the copies of each line."""
     ranking = top_k_values(read_tracks(spark, data_dir).fillna("", "track_genre"), "track_genre")
-    folder = output_folder(spark, output)
-    for _ in range(runs):
-        log = append_top_genres(ranking, folder)
-    return log.groupBy(*log.columns).agg(F.count("*").alias("copies"))
+    log = append_top_genres(ranking, output_folder(spark, output))
+    return log.groupBy("rank", "track_genre", "freq").agg(F.count("*").alias("copies"))
 
 
 def top_artists_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:

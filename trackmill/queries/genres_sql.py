@@ -34,8 +34,8 @@ SELECT genre, overall_freq, cluster_freq,
 FROM ranked
 """
 
-TOP_GENRES_LOGGED_TWICE = """
-SELECT row_number() OVER (ORDER BY freq DESC, track_genre DESC) AS rank, track_genre, freq, 2::BIGINT AS copies
+TOP_GENRES_LOGGED_ONCE = """
+SELECT row_number() OVER (ORDER BY freq DESC, track_genre DESC) AS rank, track_genre, freq, 1::BIGINT AS copies
 FROM (SELECT coalesce(track_genre, '') AS track_genre, count(*) AS freq FROM tracks GROUP BY 1)
 QUALIFY rank <= 50
 """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.operators import hubs
+from trackmill.operators.spellings import merge_spellings
 from trackmill.plans import artist_graph
 from trackmill.schema import FEATURES
 from trackmill.sources.storage import materialize, output_folder
@@ -28,6 +29,13 @@ def artist_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return hubs.degree_histogram(_edges(spark, data_dir))
 
 
+def artist_spelling_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge names that differ only in case, spacing or Unicode form, and write the edges under one name each."""
+    merged = merge_spellings(_edges(spark, data_dir))
+    artist_graph.write_edges(merged.edges, output_folder(spark, output))
+    return merged.artists
+
+
 def hub_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hubs with their degree."""
     return hubs.significant_entities(hubs.entity_degrees(_edges(spark, data_dir)))

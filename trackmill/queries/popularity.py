@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.operators import segments, statistics
 from trackmill.operators.cleaning import clean_tracks, with_genre
-from trackmill.operators.skew import spread
 from trackmill.plans import popularity_study
 from trackmill.sources.storage import output_folder
 from trackmill.sources.tables import read_tracks, read_tracks_as_stored
@@ -54,12 +53,12 @@ def genre_feature_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two of the audio features and popularity, to see which carry the same signal."""
-    return statistics.correlation_matrix(spread(_cleaned(spark, data_dir), "row_idx"))
+    return statistics.correlation_matrix(_cleaned(spark, data_dir))
 
 
 def feature_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature's rank correlation with popularity, which skew and outliers distort less."""
-    return statistics.rank_correlations(spread(_cleaned(spark, data_dir), "row_idx"))
+    return statistics.rank_correlations(_cleaned(spark, data_dir))
 
 
 def feature_popularity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +68,10 @@ def feature_popularity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_trend_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a 5% sample of each feature against popularity, and the trend line through it, for plotting."""
-    return popularity_study.write_plot_data(_cleaned(spark, data_dir), output_folder(spark, output))
+    written = popularity_study.write_plot_data(_cleaned(spark, data_dir), output_folder(spark, output))
+    return written["plots"].select("feature", "kind", "idx", "x", "y")
+
+
+def popularity_variance_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of popularity's variance genre, artist, album and the other categories each explain."""
+    return segments.variance_by_category(read_tracks(spark, data_dir))

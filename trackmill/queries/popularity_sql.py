@@ -76,3 +76,21 @@ SELECT feature, if(hi = lo, 0, least(floor((20 * (x - lo)) / (hi - lo)), 19))::I
     {sql.POPULARITY_BUCKET} AS popularity_bucket, count(*) AS n, avg(x) AS avg_value, avg(popularity) AS avg_popularity
 FROM ranged GROUP BY feature, bin, popularity_bucket
 """
+
+VARIANCE_BY_CATEGORY = f"""
+WITH {sql.CATALOGUE},
+described AS (
+    SELECT popularity::DOUBLE AS y, explicit::VARCHAR AS explicit, key::VARCHAR AS key, mode::VARCHAR AS mode,
+        time_signature::VARCHAR AS time_signature, lower(track_genre) AS genre,
+        trim(split_part(artists, ';', 1), {sql.BLANKS}) AS artist,
+        nullif(artist, '') || ';' || nullif(album_name, '') AS album
+    FROM first_rows WHERE popularity IS NOT NULL),
+centred AS (
+    SELECT *, avg(y) OVER (PARTITION BY factor) AS mean, avg(y) OVER (PARTITION BY factor, level) AS level_mean
+    FROM (UNPIVOT described ON COLUMNS(* EXCLUDE y) INTO NAME factor VALUE level) WHERE level <> ''),
+factors AS (SELECT unnest(['explicit', 'key', 'mode', 'time_signature', 'genre', 'artist', 'album']) AS factor)
+SELECT factor, count(y) AS n, count(DISTINCT level) AS n_levels,
+    CASE WHEN min(y) < max(y) THEN sum((level_mean - mean) ** 2) / sum((y - mean) ** 2) END AS eta_squared,
+    1 - (1 - eta_squared) * (n - 1) / nullif(n - n_levels, 0) AS adjusted
+FROM factors LEFT JOIN centred USING (factor) GROUP BY factor
+"""

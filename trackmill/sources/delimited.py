@@ -10,6 +10,9 @@ from trackmill.sources.tables import small_table
 
 TAB = "\t"
 
+# Quoted line breaks keep a delimited file from being split, so none is written larger than one task should read.
+ROWS_PER_FILE = 500_000
+
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
 
@@ -34,7 +37,7 @@ def delimited_sink(
     A field with the separator, a quote or a line break is quoted. Null is an empty field and empty
     text is ``""``. A sorted DataFrame gives files that follow its order when taken by name.
     """
-    df.write.csv(
+    df.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         mode=mode,
         sep=sep,

@@ -1,97 +1,164 @@
 """Raw CSV exports as text files, and as tables of numbered lines."""
 
-from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trackmill.operators.lines import HeaderError, header_columns
+from trackmill.operators.ranking import with_running_totals
 from trackmill.schema import EXPORT_HEADER
-from trackmill.sources.storage import materialize
-from trackmill.sources.tables import broadcast_if_few, small_table
+from trackmill.sources.storage import is_file, materialize_measured, write_note
+from trackmill.sources.tables import broadcast_if_few
 
-LINES_PER_FILE = 100_000
+# An unpacked file is written by one task per this many lines. Its lines keep their names and numbers regardless.
+LINES_PER_PIECE = 100_000
+PIECE_SCHEMA = "value string, file_name string, first_id bigint, first_no bigint"
+UNPACKED_MARK = "_UNPACKED"
+RENUMBERED_TABLE = "_renumbered/lines"
+
+# Files may quote or pad their common header in up to this many ways.
+MAX_HEADER_SPELLINGS = 20
 
 # An export is given as the location of its text files, or as a table of its numbered lines.
-Export = str | DataFrame
+ExportSource = str | DataFrame
 
 
-def export_lines(spark: SparkSession, source: Export) -> DataFrame:
-    """The numbered lines of an export in either form. A table of lines is used as it is, without a copy."""
-    return source if isinstance(source, DataFrame) else read_export(spark, source)
+@dataclass(frozen=True)
+class Export:
+    """All numbered ``lines``, headers included, the first file's ``header``, and the ``columns`` that it names."""
 
+    lines: DataFrame
+    header: str
+    columns: tuple[str, ...]
 
-def read_export(spark: SparkSession, path: str, crlf: bool = True) -> DataFrame:
-    """Read all text files under a path as (line_id, file_name, line_no, line).
 
-    Files are taken in name order and blank lines are kept. Lines end in LF or, unless ``crlf`` is off, in
-    CRLF. A large file is read by many tasks; each numbers its own split and is then told how many lines
-    come before it. The text is read once and kept in a scratch table, because a second scan may be split
-    differently.
+def open_export(spark: SparkSession, source: ExportSource, required: Sequence[str] = (), crlf: bool = True) -> Export:
+    """An export in either form, laid out as its own headers say. One without any line has the standard layout.
+
+    Raises ``HeaderError`` if a required column is missing, or if the files disagree on their columns.
     """
-    line = F.col("value")
-    if crlf:
-        line = F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
-    scanned = materialize(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("scan_id"),
-            line.alias("line"),
-        )
-    )
-    return scanned.join(_split_offsets(scanned), ["file_name", "split_start"]).select(
-        (F.col("scan_id") + F.col("to_line_id")).alias("line_id"),
-        "file_name",
-        (F.col("scan_id") + F.col("to_line_no")).alias("line_no"),
-        "line",
-    )
+    if isinstance(source, DataFrame):
+        spellings = source.where(F.col("line_no") == 1).groupBy("line").agg(F.min("file_name").alias("file_name"))
+        lines, headers = source, spellings.orderBy("file_name").take(MAX_HEADER_SPELLINGS + 1)
+    else:
+        files = _TextFiles(spark, source, crlf)
+        lines, headers = files.lines(), files.headers()
+    if len(headers) > MAX_HEADER_SPELLINGS:
+        raise HeaderError(f"the files have more than {MAX_HEADER_SPELLINGS} different headers")
+    if not headers and not lines.isEmpty():
+        raise HeaderError("no file has a header")
+    (header, first_file), *others = headers or [(EXPORT_HEADER, None)]
+    columns = header_columns(header)
+    if missing := [name for name in dict.fromkeys(required) if name not in columns]:
+        raise HeaderError(f"the header of {first_file} lacks {', '.join(missing)}")
+    for other, file_name in others:
+        if header_columns(other) != columns:
+            raise HeaderError(f"{first_file} and {file_name} lay their columns out differently")
+    return Export(lines, header, columns)
 
 
-def _split_offsets(scanned: DataFrame) -> DataFrame:
-    """Per split, what turns a scan id into a line id and a line number.
+def read_export(spark: SparkSession, path: str, crlf: bool = True) -> DataFrame:
+    """Read all text files under a path as (line_id, file_name, line_no, line), whatever their headers say.
 
-    One row per split is collected, which is no more than Spark holds to plan the scan.
+    Files are taken in name order and blank lines are kept. Lines end in LF or, unless ``crlf`` is off, in CRLF.
     """
-    splits = scanned.groupBy("file_name", "split_start").agg(F.min("scan_id"), F.count("*")).collect()
-    offsets, in_export, in_file = [], 0, Counter()
-    for file_name, start, first_id, n_lines in sorted(splits):
-        offsets.append((file_name, start, in_export + 1 - first_id, in_file[file_name] + 1 - first_id))
-        in_export += n_lines
-        in_file[file_name] += n_lines
-    schema = "file_name string, split_start bigint, to_line_id bigint, to_line_no bigint"
-    return broadcast_if_few(small_table(scanned.sparkSession, offsets, schema), len(offsets))
+    return _TextFiles(spark, path, crlf).lines()
 
 
-def unpack_export(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Write an archived table of lines to a new folder, as the text files that it came from.
+class _TextFiles:
+    """Numbers the lines of text files without copying them.
 
-    A file with more than ``lines_per_file`` data lines is cut into pieces, so that no task has to write it
-    alone. Every piece starts with its file's header, or with the standard one if the table holds none.
+    A first scan only counts the lines of each split. Running totals of those counts say where a split starts,
+    and every later scan looks that up, so a large file is still read by many tasks.
     """
-    is_header, line_id = F.col("line_no") == 1, F.col("line_id").cast("double")
-    files = materialize(
-        lines.groupBy("file_name").agg(
-            F.min(line_id).alias("first_id"),
-            (F.max(line_id) - F.min(line_id) + 1).alias("id_span"),
-            F.greatest(F.ceil(F.count_if(~is_header) / lines_per_file), F.lit(1)).alias("n_pieces"),
+
+    def __init__(self, spark: SparkSession, path: str, crlf: bool):
+        # Left unset, this follows the size of the cluster, and two scans might be split differently.
+        min_splits = "spark.sql.files.minPartitionNum"
+        spark.conf.set(min_splits, spark.conf.get(min_splits, None) or spark.sparkContext.defaultParallelism)
+        self.spark, self.path = spark, path
+        self.is_unpacked = is_file(spark, f"{path}/{UNPACKED_MARK}")
+        reader = spark.read.schema(PIECE_SCHEMA) if self.is_unpacked else spark.read.option("recursiveFileLookup", True)
+        text = reader.text(path, lineSep="\n")
+        line = F.col("value")
+        if crlf:
+            line = F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
+        place = {"path": F.col("_metadata.file_path"), "start": F.col("_metadata.file_block_start"), "line": line}
+        self.text = text.withColumns(place).drop("value")
+        self.scan = self.text.withColumn("scan_id", F.monotonically_increasing_id())
+        self.splits, measured = materialize_measured(self._placed_splits(), n=F.count("*"))
+        self.n_splits = measured["n"]
+
+    def lines(self) -> DataFrame:
+        splits = broadcast_if_few(self.splits, self.n_splits)
+        placed = self.scan.select("path", "start", "scan_id", "line").join(splits, ["path", "start"], "left")
+        in_split = F.col("scan_id") - F.col("first_scan_id")
+
+        def counted_from(first: Column | int) -> Column:
+            number = F.when(in_split.between(0, F.col("n") - 1), first + F.col("n_before") + in_split)
+            return number.otherwise(F.raise_error("the files or their splits changed after their lines were counted"))
+
+        line_id, line_no = counted_from(F.col("first_id")), counted_from(F.col("first_no"))
+        if is_file(self.spark, f"{self.path}/{RENUMBERED_TABLE}/{UNPACKED_MARK}"):
+            renumbered = self.spark.read.parquet(f"{self.path}/{RENUMBERED_TABLE}")
+            placed = placed.withColumn("place", counted_from(0)).join(renumbered, ["first_id", "place"], "left")
+            line_id, line_no = F.coalesce("line_id", line_id), F.coalesce("line_no", line_no)
+        return placed.select(line_id.alias("line_id"), "file_name", line_no.alias("line_no"), "line")
+
+    def headers(self) -> list[tuple[str, str]]:
+        """Each different first line with a file that has it. Only one line of one file is read for each."""
+        openings = self.splits.where("n_before = 0 AND first_no = 1")
+        spellings = openings.groupBy("first_hash").agg(F.min(F.struct("file_name", "path")).alias("file"))
+        examples = spellings.select("file.*").orderBy("file_name").take(MAX_HEADER_SPELLINGS + 1)
+        first_splits = self.text.where(F.col("start") == 0)
+        return [(first_splits.where(F.col("path") == path).first().line, file_name) for file_name, path in examples]
+
+    def _placed_splits(self) -> DataFrame:
+        """Per split: its ``n`` lines, those of its file before it, and the name and first numbers of that file."""
+        counted = self.scan.groupBy(*self.text.drop("line").columns).agg(
+            F.min("scan_id").alias("first_scan_id"),
+            F.count("*").alias("n"),
+            F.min_by(F.xxhash64("line"), "scan_id").alias("first_hash"),
         )
+        so_far = F.sum("n").over(Window.partitionBy("path").orderBy("start"))
+        splits = counted.withColumn("n_before", so_far - F.col("n"))
+        if self.is_unpacked:
+            return splits.fillna("", "file_name")
+        origin = {"file_name": F.col("path"), "first_id": F.expr("running_n - n - n_before + 1"), "first_no": F.lit(1)}
+        return with_running_totals(splits, [], ["path", "start"], ["n"]).withColumns(origin)
+
+
+def unpack_export(lines: DataFrame, path: str, lines_per_piece: int | None = None) -> None:
+    """Write an archived table of lines to a new folder of text files, from which ``read_export`` restores it.
+
+    A long file is written in pieces, whose folders give its name and the numbers of their first line. Lines
+    whose numbers do not follow on from those, if there are any, are listed in a table beside them.
+    """
+    piece = F.expr(f"line_no DIV {lines_per_piece or LINES_PER_PIECE}")
+    in_piece = Window.partitionBy("file_name", piece).orderBy(F.col("line_no") != 1, "line_id")
+    placed = lines.select(
+        "*",
+        F.first("line_id").over(in_piece).alias("first_id"),
+        F.first("line_no").over(in_piece).alias("first_no"),
+        (F.row_number().over(in_piece) - 1).alias("place"),
     )
-    last_piece = F.col("n_pieces") - 1
-    piece = F.least(F.floor((line_id - F.col("first_id")) * F.col("n_pieces") / F.col("id_span")), last_piece)
-    data = lines.where(~is_header).join(files, "file_name").select("file_name", piece.alias("piece"), "line_id", "line")
-    own_headers = lines.where(is_header).groupBy("file_name").agg(F.min("line").alias("line"))
-    headers = files.join(own_headers, "file_name", "left").fillna(EXPORT_HEADER, "line")
-    headers = headers.select("file_name", F.explode(F.sequence(F.lit(0), last_piece)).alias("piece"), "line")
+    is_irregular = F.expr("NOT (line_id <=> try_add(first_id, place) AND line_no <=> try_add(first_no, place))")
+    folders, written = ("file_name", "first_id", "first_no"), Observation()
     (
-        data.unionByName(headers, allowMissingColumns=True)
-        .withColumn("piece", F.lpad(F.col("piece").cast("string"), 9, "0"))
-        .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", F.asc_nulls_first("line_id"))
-        .drop("line_id")
+        placed.observe(written, F.count_if(is_irregular).alias("n_irregular"))
+        .sortWithinPartitions(*folders, "place")
+        .select(*folders, "line")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_name", "piece")
+        .partitionBy(*folders)
         .text(path, lineSep="\r\n")
     )
+    if written.get["n_irregular"]:
+        renumbered = placed.where(is_irregular).select("first_id", "place", "line_id", "line_no")
+        renumbered.write.parquet(f"{path}/{RENUMBERED_TABLE}")
+        write_note(lines.sparkSession, f"{path}/{RENUMBERED_TABLE}/{UNPACKED_MARK}")
+    write_note(lines.sparkSession, f"{path}/{UNPACKED_MARK}")
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
@@ -99,3 +166,8 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     name = F.col("_metadata.file_path")
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("content"))
+
+
+def open_deliveries(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """Delivered files, given as their folder or as a table of them."""
+    return source if isinstance(source, DataFrame) else read_delivered_files(spark, source)

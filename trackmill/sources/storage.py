@@ -112,12 +112,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
-    file_system, path = _locate(spark, spark._jvm.java.net.URI(uri))
-    return file_system.getFileStatus(path).getLen()
-
-
 def write_note(spark: SparkSession, location: str, content: str | bytes = "") -> None:
     """Write a small bookkeeping file, such as the mark that an output is complete."""
     file_system, path = _locate(spark, location)
