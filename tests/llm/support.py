@@ -19,7 +19,8 @@ ODD_TEXTS = (
     "",
     " \t\r\n\v\f ",
     "one",
-    "İSTANBUL ΣΟΦΟΣ J̌ café 日本語 \U0001f3b8 no break line\x85next \x00 \x1f �",
+    "İSTANBUL ΣΟΦΟΣ J\N{COMBINING CARON} cafe\N{COMBINING ACUTE ACCENT} 日本語 \N{GUITAR} \x00 \x1f "
+    "no\N{NO-BREAK SPACE}break\N{LINE SEPARATOR}line\x85next \N{REPLACEMENT CHARACTER}",
     "a\r\nb\r\n\r\na\r\nb\r\n",
     "x" * 5_000,
     " ".join(f"w{n % 7919}" for n in range(60_000)),

@@ -62,7 +62,7 @@ def test_the_query_places_every_token_once_with_little_padding(spark, medium_dir
     assert sum(piece.start > 0 and piece.doc_tokens <= 4096 for piece in pieces) < 0.08 * len(texts)
 
 
-@given(st.lists(st.text() | st.sampled_from([" ", "\n", "'s", "'", ".", ",", "́", "Σ", "A", "<|endoftext|>"])))
+@given(st.lists(st.text() | st.sampled_from([*" \n'.,ΣA\N{COMBINING ACUTE ACCENT}", "'s", "<|endoftext|>"])))
 @settings(deadline=None, max_examples=300)
 def test_remembered_words_give_the_ids_of_the_whole_text(encoder, parts):
     text = "".join(parts)

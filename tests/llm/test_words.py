@@ -57,7 +57,7 @@ def test_a_worker_keeps_only_the_latest_state():
 def test_routines_see_neither_nulls_nor_broken_text(spark):
     texts = spark.sql("SELECT string(raw) AS text FROM VALUES (X'61FF'), (NULL) AS rows(raw)")
     echo = text_function(spark, lambda: lambda chunk: {"seen": chunk}, "seen string")
-    assert_rows(texts.select(echo("text")["seen"]), [("a�",), ("",)])
+    assert_rows(texts.select(echo("text")["seen"]), [("a\N{REPLACEMENT CHARACTER}",), ("",)])
 
 
 @pytest.mark.parametrize(("k", "n"), [(0, 0), (0, 150), (3, 150), (150, 150), (20, 1000), (40, 1000)])
