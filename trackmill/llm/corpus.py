@@ -36,6 +36,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("doc"))
 
 
+def join_by_key(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows with texts to a narrow table by ``key``, in the same way at every size.
+
+    The narrow side is hashed per partition, so the texts are shuffled once and never sorted.
+    """
+    return rows.join(findings.hint("shuffle_hash"), "key", how)
+
+
 def held_out(folds: int) -> Column:
     """True for one document in ``folds``, chosen by the CRC-32 of its id as text. A null id is not held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)

@@ -1,13 +1,13 @@
 """Removing passages that recur across a corpus, by overlapping windows of consecutive lines.
 
-Only window hashes and line numbers are shuffled to find the repeats. The texts move at most once, to meet
+Only window hashes and line numbers are shuffled to find the repeats. The texts move once, to meet
 the ranges that they lose.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.llm.corpus import evaluated_once, keyed, merged_ranges, row_key
+from trackmill.llm.corpus import evaluated_once, join_by_key, keyed, merged_ranges, row_key
 from trackmill.operators.skew import materialize_sizes
 from trackmill.sources.storage import materialize, release
 
@@ -47,7 +47,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
 
 def _cut_repeats(docs: DataFrame, window_lines: int) -> DataFrame:
     lines, removed = F.col("lines"), F.col("removed")
-    joined = keyed(docs).join(_later_ranges(docs, window_lines), "key", "left")
+    joined = join_by_key(keyed(docs), _later_ranges(docs, window_lines), "left")
     split = joined.withColumns({"lines": F.split("doc.text", "\n"), "removed": F.coalesce(removed, F.array())})
     gaps = F.zip_with(
         F.array_prepend(removed["end"], 0),
