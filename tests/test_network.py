@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from tests.support import assert_rows, run_sql, track_rows, write_tables
 from trackmill.concurrency import run_together
 from trackmill.operators import skew
+from trackmill.operators.hubs import build_edges
 from trackmill.operators.network import casts, components, core, pagerank
 from trackmill.queries import hubs_sql, network
+from trackmill.sources.tables import read_tracks
 
 
 class Graph:
@@ -83,8 +85,9 @@ def test_components(data_dir, results):
     assert_rows(results["components"], expected)
 
 
-def test_components_of_long_chains(spark):
-    # Too long for any one batch of links to see a chain whole.
+def test_components_of_long_chains(spark, monkeypatch):
+    # Too long for any one block of links to see a chain whole.
+    monkeypatch.setattr(components, "LINKS_PER_BLOCK", 5_000)
     edges = spark.range(90_000).selectExpr("id % 3 chain", "id div 3 place", "explode(array(id, id + 3)) track")
     edges = edges.selectExpr("format_string('%d-%05d', chain, place) artist", "string(track) track_id")
     found = components.artist_components(edges).groupBy("component", "n_artists", "n_tracks").count()
@@ -177,6 +180,28 @@ def test_communities_keep_collaborations_inside(data_dir, results):
         assert found >= 0.97 * modularity(graph, greedy_communities(graph))
 
 
+def test_communities_of_duets_end_with_no_merger_that_gains(spark, scratch_tables, tmp_path):
+    rng = random.Random(5)
+    duets = [[f"a{n}", f"a{(n + rng.randint(1, 6)) % 200}"] for n in rng.choices(range(200), k=500)]
+    data_dir = cast_tables(tmp_path, duets + [["busy", "pair"]] * 3000)
+    labels = {row.artist: row.community for row in network.artist_communities(spark, data_dir).collect()}
+    weights = weights_between(Graph(data_dir), labels)
+    total = sum(row.total() for row in weights.values())
+    assert all(weights[a][b] * total <= weights[a].total() * weights[b].total() for a, b in combinations(weights, 2))
+    assert sum(table.folder.exists() for table in scratch_tables) <= 5
+
+
+def test_each_hop_and_each_wave_leaves_less_to_scan(spark, scratch_tables, tmp_path):
+    data_dir = cast_tables(tmp_path, [["a0"], ["a0"], *pairwise(f"a{n}" for n in range(6))])
+    network.hops_from_top_hub(spark, data_dir)
+    core.core_members(casts.ArtistNetwork.of(build_edges(read_tracks(spark, data_dir))), 2)
+    per_hop = [table for table in scratch_tables if "via" in table.columns]
+    per_wave = [table for table in scratch_tables if "partner" in table.columns]
+    assert [table.n_rows for table in per_hop] == [10, 8, 6, 4, 2, 0]
+    assert [table.n_rows for table in per_wave] == [10, 6, 2, 0]
+    assert not any(table.folder.exists() for table in per_hop + per_wave)
+
+
 def test_a_hub_does_not_fuse_the_scenes_that_it_visits(spark, tmp_path):
     scenes = {genre: [f"{genre}{n}" for n in range(6)] for genre in ("folk", "jazz", "punk", "soul")}
     listings = [
@@ -201,3 +226,19 @@ def test_giant_casts_are_not_expanded_into_their_pairs(spark):
     n_links = pagerank.artist_pagerank(graph).groupBy("n_links").count()
     assert_rows(n_links, [(39_999, 39_998), (40_000, 2), (59_999, 20_000)])
     assert core.core_members(graph, 5).count() == 60_000
+
+
+def test_links_are_counted_without_pairing_artists_whose_large_casts_all_differ(spark, scratch_tables):
+    # Everyone is on one track, and artist i is also on track b for every bit b of i.
+    edges = spark.range(20_000).selectExpr("string(id) artist", "id", "explode(sequence(-1, 14)) bit")
+    edges = edges.where("bit = -1 OR shiftright(id, bit) % 2 = 1").selectExpr("artist", "string(bit) track_id")
+    assert_rows(casts.count_links(casts.ArtistNetwork.of(edges)).groupBy("n_links").count(), [(19_999, 20_000)])
+    assert max(table.n_rows for table in scratch_tables) == edges.count()
+
+
+def test_links_through_overlapping_casts_of_any_size_count_once(spark, many_tasks, tmp_path):
+    rng = random.Random(6)
+    names = [f"a{n}" for n in range(400)]
+    data_dir = cast_tables(tmp_path, [rng.sample(names, size) for size in [*range(28, 44), 120, *[2, 3] * 200]])
+    counted = casts.count_links(casts.ArtistNetwork.of(build_edges(read_tracks(spark, data_dir))))
+    assert_rows(counted, [(artist, len(links)) for artist, links in Graph(data_dir).links.items() if links])

@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.overlap import crowded_tracks
 from trackmill.operators.skew import HotKeys, materialize_sizes
-from trackmill.sources.storage import materialize, materialize_measured
+from trackmill.sources.storage import materialize, materialize_measured, release
 
 # Only casts up to this size are ever expanded into pairs, which keeps the pairs linear in the edges.
 SMALL_CAST = 32
@@ -57,40 +56,63 @@ def small_cast_pairs(credits: DataFrame, max_size: int = SMALL_CAST, member: str
     return small.join(partners, "track_id").where(F.col(member) != F.col("partner"))
 
 
-def count_links(network: ArtistNetwork, among: DataFrame | None = None) -> DataFrame:
-    """The number ``n_links`` of distinct partners of each artist that has any, optionally ``among`` some artists.
+def count_links(network: ArtistNetwork) -> DataFrame:
+    """The exact number ``n_links`` of distinct partners of each artist that has any.
 
-    Partners from small casts are listed. Those from large casts are counted a whole circle at a time, a
-    circle being the artists who are in exactly the same large casts.
+    Sets of artists are bitmaps, one row per ``word`` of 64 ids. An artist's largest large cast, its anchor,
+    counts by its size alone. Only the partners that its other casts add to that are ever listed.
     """
-    credits = network.credits
-    if among is not None:
-        credits = materialize(network.hot_artists.join(credits, among, "track_id", "left_semi"))
-    pairs = small_cast_pairs(credits).select("artist", "partner").distinct()
+    ids = network.artists.select("artist", "id")
+    credits = materialize(network.hot_artists.join(network.credits, ids, "track_id").drop("artist"))
+    listed = small_cast_pairs(credits, member="id").groupBy("id", _word("partner")).agg(_bits("partner"))
     if network.largest_cast <= SMALL_CAST:
-        return pairs.groupBy("artist").agg(F.count("*").alias("n_links"))
-
-    members, touching = _circles(network, credits.where(F.col("cast_size") > SMALL_CAST))
-    sizes = materialize_sizes(members.groupBy("circle").count(), "circle", "count")
-    reach = touching.join(sizes.table.toDF("their_circle", "count"), "their_circle")
-    reach = reach.groupBy("circle").agg(F.expr("sum(count) - 1 AS n"))
-    in_large_casts = sizes.hot.join(members, reach, "artist").select("artist", "n")
-
-    pairs = network.hot_artists.join(pairs, members, "partner", "left")
-    theirs = members.toDF("partner", "their_circle")
-    pairs = network.hot_artists.renamed("partner").join(pairs, theirs, "artist", "left")
-    # Only two artists who both have a circle can have been counted already.
-    in_circles = F.expr("circle IS NOT NULL AND their_circle IS NOT NULL")
-    uncounted = pairs.where(in_circles).join(touching, ["circle", "their_circle"], "left_anti")
-    others = pairs.where(~in_circles).unionByName(uncounted).selectExpr("artist", "1 AS n")
-    totals = in_large_casts.unionByName(others).groupBy("artist").agg(F.sum("n").alias("n_links"))
-    return totals.where("n_links > 0")
-
-
-def _circles(network: ArtistNetwork, large: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each artist's ``circle``, named by a 128-bit hash of its large casts, and the circles that share a cast."""
-    name = F.expr("concat(bit_xor(xxhash64(1, track_id)), ':', bit_xor(xxhash64(2, track_id)))")
-    members = materialize(large.groupBy("artist").agg(name.alias("circle")))
-    presence = materialize(network.hot_artists.join(large, members, "track_id").select("track_id", "circle").distinct())
-    meetings = crowded_tracks(presence).join(presence, presence.toDF("track_id", "their_circle"), "circle")
-    return members, meetings.select("circle", "their_circle").distinct()
+        counts = listed.selectExpr("id", "bit_count(bits) AS n")
+    else:
+        counts = _with_large_casts(listed, credits.where(F.col("cast_size") > SMALL_CAST))
+    return ids.join(counts.groupBy("id").agg(F.sum("n").alias("n_links")), "id").drop("id")
+
+
+def _with_large_casts(listed: DataFrame, large: DataFrame) -> DataFrame:
+    """Rows of ``id`` and ``n`` that add up to each artist's partners, given those ``listed`` from small casts.
+
+    Artists with exactly the same large casts form a circle, named by a 128-bit hash, and are worked out together.
+    """
+    casts = materialize(large.groupBy("track_id", _word("id")).agg(_bits("id")))
+    members = large.groupBy("id").agg(
+        F.expr("concat(bit_xor(xxhash64(1, track_id)), ':', bit_xor(xxhash64(2, track_id))) AS circle"),
+        F.expr("max(struct(cast_size, track_id)).track_id AS anchor"),
+        F.expr("max(cast_size) - 1 AS in_anchor"),
+        F.expr("count(*) AS n_casts"),
+    )
+    members = materialize_sizes(members, "id", "n_casts")
+    further = members.hot.join(large, members.table, "track_id").where("track_id != anchor")
+    further = materialize(further.select("circle", F.struct("anchor", "track_id").alias("overlap")).distinct())
+
+    overlaps = materialize_sizes(further.groupBy("overlap").count(), "overlap", "count")
+    added = _without(overlaps.table.select("overlap", "overlap.*").join(casts, "track_id"), casts, "anchor")
+    beyond = overlaps.hot.join(further, added.select("overlap", "word", "bits"), "circle")
+    beyond = materialize(beyond.groupBy("circle", "word").agg(F.bit_or("bits").alias("bits")))
+    release(further, overlaps.table)
+
+    n_beyond = beyond.groupBy("circle").agg(F.sum(F.bit_count("bits")).alias("n_beyond"))
+    wide_circles = HotKeys.of(members.table.groupBy("circle").count(), "circle", "count")
+    in_large_casts = wide_circles.join(members.table, n_beyond, "id", "left")
+    uncounted = _without(_without(listed.join(members.table, "id"), casts, "anchor"), beyond, "circle")
+    in_small_casts = listed.join(members.table, "id", "left_anti").unionByName(uncounted.select(*listed.columns))
+    return in_large_casts.selectExpr("id", "in_anchor + zeroifnull(n_beyond) AS n").unionByName(
+        in_small_casts.selectExpr("id", "bit_count(bits) AS n")
+    )
+
+
+def _without(rows: DataFrame, known: DataFrame, owner: str) -> DataFrame:
+    """Clear from each row the ``bits`` that its ``owner`` has in a table of owner, word and bits."""
+    joined = rows.join(known.toDF(owner, "word", "known"), [owner, "word"], "left")
+    return joined.withColumn("bits", F.expr("bits & ~zeroifnull(known)")).where("bits != 0").drop("known")
+
+
+def _word(member: str) -> Column:
+    return F.shiftright(member, 6).alias("word")
+
+
+def _bits(member: str) -> Column:
+    return F.expr(f"bit_or(shiftleft(1L, int({member} & 63))) AS bits")

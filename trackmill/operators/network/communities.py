@@ -1,98 +1,130 @@
 """Communities of artists who mostly work with each other, found by raising modularity (Newman, 2004).
 
-All artists start alone. At every level each group picks the neighbour whose merger gains the most
-modularity, and joins it if that neighbour is larger and is staying put itself. A last sweep lets single
-artists leave a group that an early merger dragged them into. Modularity discounts the links that a busy
-artist would have by chance, so one big hub does not swallow the network.
+Every shared track adds a weight of 1 to each of its artists, divided evenly among the partners on it. The pairs
+of a cast are not listed for that. Groups are weighed only against the leading groups of their tracks: one
+leader at first, and twice as many at each level, while the groups on a track grow fewer. A weight found in this
+way is never too high, so every merger really gains, and in the end it is exact.
+
+All artists start alone. At every level each group picks the neighbour whose merger gains the most modularity,
+and joins it if that neighbour is larger and is staying put itself, until no merger gains. Single artists may
+then leave a group that an early merger dragged them into, and merging runs to its end once more. Modularity
+discounts the links that a busy artist would have by chance, so one big hub does not swallow the network.
 """
 
-import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.artists import ARTIST_SEPARATOR
 from trackmill.operators.genres import genre_tracks
-from trackmill.operators.hubs import build_edges, edge_outcomes, track_values
-from trackmill.operators.network.casts import ArtistNetwork, small_cast_pairs
-from trackmill.operators.network.contraction import Level, both_directions, final_labels, relabel
-from trackmill.operators.skew import HotKeys, SizedKeys, materialize_sizes
-from trackmill.sources.storage import materialize, materialize_measured
+from trackmill.operators.hubs import build_edges, track_values
+from trackmill.operators.network.casts import ArtistNetwork
+from trackmill.operators.network.contraction import Level, final_labels
+from trackmill.operators.ranking import top_k_per_group
+from trackmill.operators.skew import SizedKeys, materialize_sizes
+from trackmill.sources.storage import materialize, materialize_measured, release
 
-# Up to this size a cast is linked directly. A larger one is linked through a node that stands for the track.
-DIRECT_CAST_SIZE = 8
-MIN_MODULARITY_GAIN = 0.002
 
+class Grouping(NamedTuple):
+    """Linked artists in groups.
 
-def detect_communities(network: ArtistNetwork, min_gain: float = MIN_MODULARITY_GAIN) -> DataFrame:
-    """Add a community ``label`` to ``network.artists``. An artist without links is a community of one.
-
-    Merging stops after the first level that is expected to gain no more than ``min_gain`` of modularity.
+    ``members`` has each artist's ``label`` and its ``volume`` of shared tracks, and ``groups`` each label, as
+    ``node``, with its members' volume. ``places`` has the groups on every track that has several.
     """
-    links, nodes = first_links, first_nodes = _weigh(_weighted_links(network))
-    if not nodes.measured["n_keys"]:
-        return network.artists.withColumn("label", F.col("artist"))
-    levels = []
+
+    members: DataFrame
+    groups: SizedKeys
+    places: DataFrame
+
+
+def detect_communities(network: ArtistNetwork) -> DataFrame:
+    """Store ``network.artists`` with a community ``label``. An artist without links is a community of one."""
+    alone = network.credits.groupBy("artist").agg(F.count("*").alias("volume")).withColumn("label", F.col("artist"))
+    merged, n_leaders = _merge_fully(network, materialize(alone), n_leaders=1)
+    final, _ = _merge_fully(network, materialize(_best_groups(network, merged)), n_leaders)
+    labelled = network.artists.join(final.members.drop("volume"), "artist", "left")
+    communities = materialize(labelled.withColumn("label", F.coalesce("label", "artist")))
+    for members, groups, places in (merged, final):
+        release(members, groups.table, places)
+    return communities
+
+
+def _merge_fully(network: ArtistNetwork, members: DataFrame, n_leaders: int) -> tuple[Grouping, int]:
+    """Merge the members' groups until no merger gains. Also returns how many leaders that took."""
+    moves = members.selectExpr("artist", "volume", "label AS target")
+    seats = network.hot_artists.join(network.credits, moves, "track_id").withColumn("n", F.lit(1))
+    levels, superseded = [], ()
     while True:
-        moves, measured = materialize_measured(_best_mergers(links, nodes), gain=F.sum("gain"))
-        levels.append(Level(moves, nodes.hot))
-        if (measured["gain"] or 0) <= min_gain:
+        volumes = moves.groupBy(F.col("target").alias("node")).agg(F.sum("volume").alias("volume"))
+        groups = materialize_sizes(volumes, "node", "volume", total=F.sum("volume"))
+        places, crowding = materialize_measured(_places(seats, groups), most_others=F.expr("max(cast_size - n)"))
+        release(*superseded)
+        links = _links_to_leaders(network, places, n_leaders)
+        moves, measured = materialize_measured(_best_mergers(links, groups), n=F.expr("count_if(node != target)"))
+        levels.append(Level(moves, groups.hot))
+        if not measured["n"] and places.groupBy("track_id").count().where(F.col("count") > n_leaders + 1).isEmpty():
             break
-        links, nodes = _weigh(relabel(links, levels[-1]))
-    merged = materialize(final_labels(first_nodes.table, "node", levels))
-    labels = _best_groups(first_links, first_nodes._replace(table=merged)).toDF("artist", "label")
-    return network.artists.join(labels, "artist", "left").withColumn("label", F.coalesce("label", "artist"))
-
-
-def _weighted_links(network: ArtistNetwork) -> DataFrame:
-    """Links in both directions, weighted so that every shared track adds the same to each of its artists."""
-    size = F.col("cast_size")
-    # Divisible by every number of partners, so weights are whole and their sums do not depend on row order.
-    unit = F.lit(math.lcm(*range(1, DIRECT_CAST_SIZE))).cast("bigint")
-    direct = small_cast_pairs(network.credits, DIRECT_CAST_SIZE).select(
-        "artist", "partner", (unit / (size - 1)).cast("bigint")
-    )
-    # No artist's name holds the separator, so these nodes cannot be mistaken for one.
-    through_track = network.credits.where(size > DIRECT_CAST_SIZE).select(
-        "artist", F.concat(F.lit(ARTIST_SEPARATOR), "track_id"), unit
-    )
-    names = ("node", "neighbour", "weight")
-    return direct.toDF(*names).unionByName(both_directions(through_track.toDF(*names)))
-
-
-def _weigh(links: DataFrame) -> tuple[DataFrame, SizedKeys]:
-    """Add up parallel links, and each node's links as its ``volume``. Links within a group count too."""
-    links = materialize(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-    volumes = links.groupBy("node").agg(F.sum("weight").alias("volume"), F.count("*").alias("n_links"))
-    return links, materialize_sizes(volumes, "node", "n_links", volume=F.sum("volume"))
-
-
-def _best_mergers(links: DataFrame, nodes: SizedKeys) -> DataFrame:
-    """Every node's ``target`` at this level, and the modularity ``gain`` of those that move."""
-    total = float(nodes.measured["volume"])
-    own = nodes.table.select("node", "volume")
-    offers = nodes.hot.join(links.where("node != neighbour"), own, "neighbour")
-    offers = nodes.hot.renamed("neighbour").join(offers, own.toDF("neighbour", "their_volume"), "node")
-    gain = 2 * (F.col("weight") / total - (F.col("volume") / total) * (F.col("their_volume") / total))
-    offer = F.struct(gain.alias("gain"), "their_volume", F.col("neighbour").alias("target"))
-    best = offers.where(gain > 0).groupBy("node", "volume").agg(F.max(offer).alias("best"))
-    wishes = best.where("(best.their_volume, best.target) > (volume, node)").select("node", "best.target", "best.gain")
-    leaving = wishes.select(F.col("node").alias("target"))
-    granted = nodes.hot.renamed("target").join(wishes, leaving, "node", "left_anti")
-    return own.join(granted, "node", "left").select("node", F.coalesce("target", "node").alias("target"), "gain")
+        seats = groups.hot.join(places, moves.drop("volume"), "track_id")
+        n_leaders, superseded = min(2 * n_leaders, crowding["most_others"]), (places, groups.table)
+    labelled = materialize(final_labels(members.withColumnRenamed("label", "start"), "start", levels).drop("start"))
+    release(members, *(level.moves for level in levels))
+    return Grouping(labelled, groups, places), n_leaders
 
 
-def _best_groups(links: DataFrame, nodes: SizedKeys) -> DataFrame:
-    """For every labelled node, the ``label`` among its neighbours' that it is tied to most beyond chance."""
-    groups = nodes.table.groupBy("label").agg(F.sum("volume").alias("group_volume"), F.count("*").alias("n_nodes"))
-    members = HotKeys.of(groups, "label", "n_nodes").join(nodes.table, groups, "node")
-    theirs = members.selectExpr("node AS neighbour", "label", "group_volume")
-    ties = nodes.hot.renamed("neighbour").join(links, theirs, "node")
-    ties = ties.groupBy("node", "label", "group_volume").agg(F.sum("weight").alias("weight"))
-    ties = nodes.hot.join(ties, nodes.table.selectExpr("node", "volume", "label AS own_label"), "label")
-    others = F.expr("group_volume - IF(label = own_label, volume, 0)")
-    excess = F.col("weight") - F.col("volume") * (others / nodes.measured["volume"])
-    return ties.groupBy("node").agg(F.max(F.struct(excess, F.expr("label = own_label"), "label"))["label"])
+def _places(seats: DataFrame, groups: SizedKeys) -> DataFrame:
+    """The ``n`` artists that each group has on a track, and its ``standing`` there: most artists, then least volume."""
+    counted = seats.groupBy("track_id", "cast_size", F.col("target").alias("node")).agg(F.sum("n").alias("n"))
+    divided = groups.hot.join(counted.where("n < cast_size"), groups.table, "track_id")
+    return divided.withColumn("standing", F.expr("struct(-n AS minus_n, volume, node)"))
+
+
+def _leaders(places: DataFrame, n_leaders: int) -> DataFrame:
+    return top_k_per_group(places, ["track_id"], ["standing"], n_leaders).selectExpr("track_id", "standing AS leader")
+
+
+def _links_to_leaders(network: ArtistNetwork, places: DataFrame, n_leaders: int) -> DataFrame:
+    """Links in both directions between a track's leaders and the groups behind them, summed over the tracks."""
+    pairs = network.hot_tracks.join(places, _leaders(places, n_leaders), "node").where("leader < standing")
+    ends = "inline(array(struct(standing AS own, leader AS other), struct(leader AS own, standing AS other)))"
+    # Decimals, so that the sums do not depend on the order of the rows.
+    links = pairs.selectExpr(ends, "CAST(-leader.minus_n * (n / (cast_size - 1)) AS decimal(28, 14)) AS weight")
+    return links.groupBy(
+        "own.node", "own.volume", F.col("other.node").alias("target"), F.col("other.volume").alias("their_volume")
+    ).agg(F.sum("weight").cast("double").alias("weight"))
+
+
+def _best_mergers(links: DataFrame, groups: SizedKeys) -> DataFrame:
+    """Every group's ``target`` at this level."""
+    loss = F.col("volume").cast("double") * F.col("their_volume") - F.col("weight") * groups.measured["total"]
+    offer = F.struct(loss.alias("loss"), "their_volume", "target")
+    best = links.where(loss < 0).groupBy("node", "volume").agg(F.min(offer).alias("best"))
+    wishes = best.where("(best.their_volume, best.target) > (volume, node)").select("node", "best.target")
+    leaving = wishes.select(F.col("node").alias("target"))
+    granted = groups.hot.renamed("target").join(wishes, leaving, "node", "left_anti")
+    return groups.table.join(granted, "node", "left").withColumn("target", F.coalesce("target", "node"))
+
+
+def _best_groups(network: ArtistNetwork, grouping: Grouping) -> DataFrame:
+    """Label each member with its own group or a leader of its tracks, whichever it is tied to most beyond chance."""
+    members, groups, places = grouping
+    members = groups.hot.join(members.toDF("artist", "own_volume", "node"), groups.table, "artist")
+    seats = network.hot_artists.join(network.credits, members, "track_id")
+    seats = network.hot_tracks.join(seats, _leaders(places, 1), "artist", "left")
+    # The leader's number is known already, which keeps the largest group of a huge cast out of this join.
+    guests = seats.where("leader.node != node").join(places.select("track_id", "node", "n"), ["track_id", "node"])
+    hosts = seats.where("(leader.node != node) IS NOT TRUE").withColumn("n", F.expr("nvl(-leader.minus_n, cast_size)"))
+    at_home = "struct(true AS is_own, node AS label, volume - own_volume AS others) AS choice", "n - 1 AS partners"
+    away = "struct(false AS is_own, leader.node AS label, leader.volume AS others)", "-leader.minus_n"
+    of_seat = ("artist", "own_volume", "cast_size")
+    ties = (
+        hosts.unionByName(guests)
+        .selectExpr(*of_seat, *at_home)
+        .union(guests.selectExpr(*of_seat, *away))
+        .groupBy("artist", F.col("own_volume").alias("volume"), "choice")
+        .agg(F.expr("sum(CAST(partners / (cast_size - 1) AS decimal(28, 14))) AS weight"))
+    )
+    excess = F.col("weight") - F.col("volume") * (F.col("choice.others") / groups.measured["total"])
+    return ties.groupBy("artist", "volume").agg(F.max(F.struct(excess, "choice"))["choice"]["label"].alias("label"))
 
 
 def artist_communities(tracks: DataFrame) -> DataFrame:
@@ -103,7 +135,7 @@ def artist_communities(tracks: DataFrame) -> DataFrame:
     collaborations that stay inside the community; it is null for an artist who always works alone.
     """
     network = ArtistNetwork.of(build_edges(tracks))
-    members = materialize(detect_communities(network))
+    members = detect_communities(network)
     busiest = F.max(F.struct("degree", "artist"))["artist"]
     named = members.groupBy("label").agg(busiest.alias("community"), F.count("*").alias("n_artists"))
     profiles = materialize_sizes(named.join(_profiles(tracks, network, members), "label"), "label", "n_artists")
@@ -115,7 +147,7 @@ def _profiles(tracks: DataFrame, network: ArtistNetwork, members: DataFrame) ->
     repertoire = materialize(labelled.groupBy("label", "track_id", "cast_size").agg(F.count("*").alias("n_members")))
     n, size = F.col("n_members"), F.col("cast_size")
     sound = (
-        edge_outcomes(repertoire, track_values(tracks, ["energy"]))
+        network.hot_tracks.join(repertoire, track_values(tracks, ["energy"]), "label", "left")
         .groupBy("label")
         .agg(
             F.count("*").alias("n_tracks"),
@@ -123,7 +155,7 @@ def _profiles(tracks: DataFrame, network: ArtistNetwork, members: DataFrame) ->
             F.avg("energy").alias("avg_energy"),
         )
     )
-    per_genre = repertoire.join(genre_tracks(tracks), "track_id").groupBy("label", "genre").count()
+    per_genre = network.hot_tracks.join(repertoire, genre_tracks(tracks), "label").groupBy("label", "genre").count()
     top_genres = per_genre.groupBy("label").agg(F.max(F.struct("count", "genre")).alias("top"))
     return sound.join(top_genres, "label", "left").select(
         *sound.columns,

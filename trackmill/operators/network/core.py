@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.operators.network.casts import ArtistNetwork, count_links, small_cast_pairs
-from trackmill.sources.storage import materialize, materialize_measured
+from trackmill.sources.storage import materialize, materialize_measured, release
 from trackmill.sources.tables import broadcast_if_few
 
 CORE_LINKS = 5
@@ -15,29 +15,37 @@ def collaboration_core(network: ArtistNetwork, k: int = CORE_LINKS) -> DataFrame
 
     ``core_links`` counts an artist's partners in the core, and ``n_links`` those in the whole network.
     """
-    core_links = count_links(network, among=core_members(network, k)).withColumnRenamed("n_links", "core_links")
-    return core_links.join(count_links(network), "artist")
+    members = core_members(network, k)
+    outsiders = network.hot_artists.join(_links_in_small_casts(network, k), members, "partner", "left_anti")
+    lost = outsiders.groupBy(F.col("partner").alias("artist")).agg(F.count("*").alias("n_lost"))
+    counted = count_links(network).join(members, "artist", "left_semi").join(lost, "artist", "left")
+    return counted.selectExpr("artist", "n_links - zeroifnull(n_lost) AS core_links", "n_links")
 
 
 def core_members(network: ArtistNetwork, k: int) -> DataFrame:
     """The artists left once those with fewer than ``k`` partners have been removed again and again.
 
     The members of a cast larger than ``k`` hold each other in the core whatever else goes. So only the
-    other artists' links are listed, and each of their tracks gives fewer than ``k``.
+    other artists' links are listed, and each wave of removals leaves fewer of them to the next.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     safe = network.credits.where(F.col("cast_size") > k).select("artist").distinct()
-    pairs = small_cast_pairs(network.credits, k).select("artist", "partner").distinct()
-    links = materialize(network.hot_artists.join(pairs, safe, "partner", "left_anti"))
-    tallies = links.selectExpr("artist", "1 AS n")
-    is_weak = F.col("n") < k
+    links = materialize(network.hot_artists.join(_links_in_small_casts(network, k), safe, "partner", "left_anti"))
     while True:
-        standing = tallies.groupBy("artist").agg(F.sum("n").alias("n")).where("n > 0")
-        standing, measured = materialize_measured(standing, weak=F.count_if(is_weak))
-        if not measured["weak"]:
-            return safe.unionByName(standing.select("artist"))
-        # Each weak artist leaves, and takes one link from each of its partners.
-        leaving = broadcast_if_few(standing.where(is_weak).selectExpr("artist AS partner"), measured["weak"])
-        lost = network.hot_artists.renamed("partner").join(links, leaving, "artist", "left_semi")
-        tallies = standing.where(~is_weak).unionByName(lost.selectExpr("artist", "-1 AS n"))
+        weak = links.groupBy("artist").count().where(F.col("count") < k).select("artist")
+        weak, measured = materialize_measured(weak, n=F.count("*"))
+        if not measured["n"]:
+            members = materialize(safe.unionByName(links.select("artist").distinct()))
+            release(links, weak)
+            return members
+        remaining = links
+        for end, other in (("artist", "partner"), ("partner", "artist")):
+            leaving = broadcast_if_few(weak.toDF(end), measured["n"])
+            remaining = network.hot_artists.renamed(end).join(remaining, leaving, other, "left_anti")
+        superseded, links = links, materialize(remaining)
+        release(superseded, weak)
+
+
+def _links_in_small_casts(network: ArtistNetwork, k: int) -> DataFrame:
+    return small_cast_pairs(network.credits, k).select("artist", "partner").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackmill.operators.network.casts import ArtistNetwork
 from trackmill.operators.ranking import most_first
-from trackmill.sources.storage import materialize_measured, scratch_folder
+from trackmill.sources.storage import materialize_measured, release, scratch_folder
 from trackmill.sources.tables import parquet_sink
 
 
@@ -20,22 +20,25 @@ def hops_from(network: ArtistNetwork, sources: DataFrame) -> DataFrame:
     """Every artist's least number of links to one of the source artists, as (artist, hops, via).
 
     ``via`` is the least name among its partners one hop closer. Both are null for an artist that cannot
-    be reached. Each ring of artists, and its tracks, is stored before it is joined. Spark thus knows
-    when a ring is small, and then scans the edges without shuffling them.
+    be reached. Each hop crosses the tracks of the latest ring of artists and then drops them, so no artist is
+    found twice and the table of credits shrinks as the search goes on.
     """
     spark = sources.sparkSession
     rings = scratch_folder(spark)
-    previous = frontier = parquet_sink(sources.selectExpr("artist", "string(NULL) AS via"), f"{rings}/hops=0")
+    frontier = parquet_sink(sources.selectExpr("artist", "string(NULL) AS via"), f"{rings}/hops=0")
+    uncrossed = marked = network.credits.select("artist", "track_id")
     for hops in count(1):
-        exits = network.hot_artists.join(network.credits, frontier.select("artist"), "track_id", "left_semi")
-        tracks = exits.groupBy("track_id").agg(F.min("artist").alias("via"))
-        tracks, measured = materialize_measured(tracks, n=F.count("*"))
-        if not measured["n"]:
+        exits = network.hot_artists.join(uncrossed, frontier.select("artist"), "track_id", "left_semi")
+        crossed = exits.groupBy("track_id").agg(F.min("artist").alias("via"))
+        superseded = marked
+        marked = network.hot_tracks.join(uncrossed, crossed, "artist", "left")
+        marked, measured = materialize_measured(marked, n_reached=F.count("via"))
+        release(superseded)
+        if not measured["n_reached"]:
             break
-        reached = network.hot_tracks.join(network.credits, tracks, "artist")
-        # Links run both ways, so an artist seen before can only be in one of the last two rings.
-        seen = frontier.unionByName(previous).select("artist")
-        ring = reached.groupBy("artist").agg(F.min("via").alias("via")).join(seen, "artist", "left_anti")
-        previous, frontier = frontier, parquet_sink(ring, f"{rings}/hops={hops}")
+        reached = marked.where("via IS NOT NULL").groupBy("artist").agg(F.min("via").alias("via"))
+        frontier = parquet_sink(reached.join(frontier, "artist", "left_anti"), f"{rings}/hops={hops}")
+        uncrossed = marked.where("via IS NULL").drop("via")
+    release(marked)
     distances = spark.read.schema("artist string, via string, hops int").parquet(rings)
     return network.artists.join(distances, "artist", "left").select("artist", "hops", "via")

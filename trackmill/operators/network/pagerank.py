@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.numbers import sql_double
 from trackmill.operators.network.casts import SMALL_CAST, ArtistNetwork, count_links, small_cast_pairs
 from trackmill.operators.skew import HotKeys, materialize_sizes
-from trackmill.sources.storage import materialize, materialize_measured
+from trackmill.sources.storage import materialize, materialize_measured, release
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
@@ -76,7 +76,9 @@ def _legs(network: ArtistNetwork, linked: DataFrame) -> list[Routes]:
     direct = small_cast_pairs(credits, member="id").withColumnRenamed("partner", "target")
     to_self = linked.selectExpr("id", "id AS target", "0D AS share")
     if network.largest_cast <= SMALL_CAST:
-        return [_routes(direct, to_self)]
+        legs = [_routes(direct, to_self)]
+        release(credits)
+        return legs
 
     large = credits.where(F.col("cast_size") > SMALL_CAST)
     pools = materialize(large.select("track_id").distinct().withColumn("pool", -1 - F.monotonically_increasing_id()))
@@ -85,13 +87,17 @@ def _legs(network: ArtistNetwork, linked: DataFrame) -> list[Routes]:
     drawn = members.selectExpr("pool AS id", "id AS target", "1D AS share")
     # An artist is not its own partner, so what it paid in itself is taken out again.
     own_part = members.selectExpr("id", "id AS target", "-share AS share")
-    return [_routes(paid_in, to_self.withColumn("share", F.lit(1.0))), _routes(direct, to_self, drawn, own_part)]
+    legs = [_routes(paid_in, to_self.withColumn("share", F.lit(1.0))), _routes(direct, to_self, drawn, own_part)]
+    release(credits, pools)
+    return legs
 
 
 def _routes(*parts: DataFrame) -> Routes:
     rows = reduce(DataFrame.unionByName, (part.select("id", "target", "share") for part in parts))
     table = materialize(rows.groupBy("id", "target").agg(F.sum("share").alias("share")))
-    return Routes(table, materialize_sizes(table.groupBy("id").count(), "id", "count").hot)
+    sizes = materialize_sizes(table.groupBy("id").count(), "id", "count")
+    release(sizes.table)
+    return Routes(table, sizes.hot)
 
 
 def _send(state: DataFrame, routes: Routes) -> DataFrame:
@@ -125,10 +131,13 @@ def _step(state: DataFrame, legs: Sequence[Routes], damping: float, weight: floa
 def _solve(state: DataFrame, legs: Sequence[Routes], damping: float, tolerance: float) -> DataFrame:
     weights = _chebyshev_weights(damping)
     for _ in range(MAX_TABLES):
+        superseded = state
         for weight in islice(weights, STEPS_PER_TABLE):
             state = _step(state, legs, damping, weight)
         state, measured = materialize_measured(state, residual=F.max("residual"))
+        release(superseded)
         if (measured["residual"] or 0) <= tolerance:
+            release(*(routes.table for routes in legs))
             return state.selectExpr("id", "balanced AS mass")
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
 
