@@ -173,9 +173,7 @@ def _learn_lexicons(examples: DataFrame, known: Mapping[str, float]) -> list[dic
     words, totals = materialize_measured(
         by_word.where(F.length("term") <= MAX_TERM_LENGTH), **{name: F.sum(name) for name in counts}
     )
-    stems = (F.when(F.length("term") >= n, F.concat(F.left("term", F.lit(n)), F.lit(ANY_ENDING))) for n in STEM_LENGTHS)
-    by_stem = words.withColumn("term", F.explode(F.array_compact(F.array(*stems)))).groupBy("term")
-    entries = words.unionByName(by_stem.agg(*(F.sum(name).alias(name) for name in counts)))
+    entries = words.unionByName(_stems(words, list(counts)))
 
     def weight(view: int) -> Column:
         toxic, n = F.col(f"toxic_{view}"), F.col(f"all_{view}")
@@ -204,3 +202,16 @@ def _learn_lexicons(examples: DataFrame, known: Mapping[str, float]) -> list[dic
         return {term: values[view] for term, values in rows if values[view] is not None}
 
     return [seen_by(innocent, view) | dict(known) | seen_by(learnt, view) for view in views]
+
+
+def _stems(words: DataFrame, counts: list[str]) -> DataFrame:
+    """The beginnings from which toxic texts' words go on in different ways, with the counts of all their words.
+
+    Any other beginning adds nothing to a longer one, and ``path*`` would be a poor lesson from "pathetic".
+    """
+    cut = words.withColumn("n", F.explode(F.lit(list(STEM_LENGTHS)))).where("length(term) >= n")
+    sequel = F.expr(f"IF(2 * toxic_{FOLDS} > all_{FOLDS}, ascii(substring(term, n + 1, 1)), NULL)")
+    stems = cut.groupBy(F.concat(F.left("term", "n"), F.lit(ANY_ENDING)).alias("term")).agg(
+        (F.min(sequel) < F.max(sequel)).alias("branches"), *(F.sum(name).alias(name) for name in counts)
+    )
+    return stems.where("branches").drop("branches")
