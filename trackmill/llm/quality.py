@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm.calibration import binomial_cdf, upper_rate
-from trackmill.llm.corpus import binary_labels, keyed, row_key
+from trackmill.llm.corpus import binary_labels, join_by_key, keyed, row_key
 from trackmill.llm.tasks import text_function
 from trackmill.llm.words import Words, extend_hashes, window_hashes
 from trackmill.sources.storage import materialize, materialize_measured, release
@@ -96,7 +96,7 @@ def judge_quality(
 def drop_low_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The rows that ``judge_quality`` keeps with the same options, unchanged and with their repeats."""
     rejected = judge_quality(docs, labels, **options).where("NOT kept").select("key")
-    return keyed(docs).join(rejected, "key", "left_anti").select("doc.*")
+    return join_by_key(keyed(docs), rejected.distinct(), "left_anti").select("doc.*")
 
 
 def measure_quality(docs: DataFrame, strata: Sequence[str] = ("lang",), rules: Sequence[Rule] = RULES) -> DataFrame:
