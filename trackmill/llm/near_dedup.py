@@ -4,8 +4,8 @@
 2. Nodes that agree in a MinHash band share a bucket. Each is compared only with the bucket's centre, so a
    bucket of n nodes gives n - 1 candidates and not n squared.
 3. Candidates are confirmed on their full sets, and the links are merged into components.
-4. A star whose edges all hold is one component. In any other, two nodes might resemble each other and not
-   the centre. An exact prefix filter over just those stars finds such links, so that the stars lose none.
+4. Where the nodes around a centre end up in different components, two of them might resemble each other and
+   not the centre. An exact prefix filter over just those nodes finds such links, so that the stars lose none.
 """
 
 from fractions import Fraction
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm import minhash
-from trackmill.llm.corpus import keyed, row_key
+from trackmill.llm.corpus import join_by_key, keyed, row_key
 from trackmill.operators.network.components import with_component_labels
 from trackmill.operators.skew import HotKeys, materialize_sizes
 from trackmill.sources.storage import materialize, materialize_measured, release
@@ -81,19 +81,17 @@ def _links(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_words
     """Enough confirmed links to connect every two similar nodes that share a bucket."""
     edges, n_edges = _stored(_star_edges(nodes))
     wanted = nodes.select("node", "key").join(_ends(edges), "node", "left_semi")
-    texts = docs.select(row_key(), "text").join(wanted, "key").dropDuplicates(["node"])
+    texts = join_by_key(docs.select(row_key(), "text"), wanted).dropDuplicates(["node"])
     sets = materialize(texts.select("node", minhash.shingles(docs.sparkSession, "text", shingle_words).alias("set")))
 
-    checked, measured = materialize_measured(
-        _confirmed(edges, n_edges, sets, threshold), n_failed=F.count_if(~F.col("linked"))
-    )
-    links = checked.where("linked").drop("linked")
-    if measured["n_failed"]:
-        open_stars = checked.join(checked.where("NOT linked").select("neighbour").distinct(), "neighbour", "left_semi")
-        unsettled = with_component_labels(_ends(open_stars), "node", links)
+    links, n_links = _stored(_confirmed(edges, n_edges, sets, threshold))
+    if n_links < n_edges:
+        labels = with_component_labels(sets.select("node"), "node", links)
+        unsettled = _in_divided_stars(edges.join(labels, "node")).hint("shuffle_hash")
         pairs, n_pairs = _stored(_prefix_pairs(sets.join(unsettled, "node"), threshold))
-        links = links.union(materialize(_confirmed(pairs, n_pairs, sets, threshold)).where("linked").drop("linked"))
-        release(unsettled, pairs)
+        if n_pairs:
+            links = links.union(materialize(_confirmed(pairs, n_pairs, sets, threshold)))
+        release(labels, pairs)
     release(edges, sets)
     return links
 
@@ -108,14 +106,21 @@ def _star_edges(nodes: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, n_pairs: int, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Mark each pair as ``linked`` or not by its full sets. A node in very many pairs is spread over tasks."""
+    """The pairs whose full sets are similar enough. A node in very many pairs is spread over tasks."""
     compared = pairs
     for end, other in (("neighbour", "node"), ("node", "neighbour")):
         hot = HotKeys.settled(pairs.groupBy(end).count(), end, "count", largest=n_pairs)
         compared = hot.join(compared, sets.toDF(end, f"{end}_set"), spread_by=other)
     overlap = F.size(F.array_intersect("node_set", "neighbour_set"))
     linked = _suffices(overlap, F.size("node_set"), F.size("neighbour_set"), threshold)
-    return compared.select("node", "neighbour", linked.alias("linked"))
+    return compared.where(linked).select("node", "neighbour")
+
+
+def _in_divided_stars(edges: DataFrame) -> DataFrame:
+    """The ``node`` and ``label`` of everything around a centre that has more than one label around it."""
+    stars = edges.groupBy("neighbour").agg((F.min("label") < F.max("label")).alias("divided"), F.count("*").alias("n"))
+    divided = materialize_sizes(stars.where("divided"), "neighbour", "n")
+    return divided.hot.join(edges, divided.table, "node", "left_semi").select("node", "label").distinct()
 
 
 def _prefix_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -127,7 +132,7 @@ def _prefix_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     listed whose parity bitmaps also allow the overlap (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
     """
     size, left = F.col("size"), F.col("left")
-    prefixes = materialize(_prefixes(sets, threshold))
+    prefixes = _prefixes(sets, threshold)
     # The smaller set of a pair needs at least the overlap that it would need with one of its own size.
     as_smaller = prefixes.where(_suffices(left, size, size, threshold)).select(
         F.struct("shingle", "label", "size", "left").alias("cell"),
@@ -155,6 +160,7 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     A node with many shingles of its own, such as one that only shares boilerplate, has none.
     """
     size, shared = F.col("size"), F.col("shared")
+    sets = materialize(sets)
     entries = sets.select("node", "label", F.size("set").alias("size"), F.explode("set").alias("shingle"))
     common = materialize_sizes(entries.groupBy("shingle").count().where("count > 1"), "shingle", "count")
     bits = (
@@ -172,13 +178,15 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     least_overlap = F.ceil(size.cast("bigint") * threshold.numerator / threshold.denominator)
     prefix = F.slice(shared, 1, F.greatest(F.size(shared) - least_overlap + 1, F.lit(0)).cast("int"))
     listed = ordered.select("node", "label", "size", "parity", F.posexplode(prefix).alias("place", "shingle"))
-    return listed.withColumn("left", F.expr("parity.n_shared - place")).drop("place")
+    prefixes = materialize(listed.withColumn("left", F.expr("parity.n_shared - place")).drop("place"))
+    release(sets, common.table)
+    return prefixes
 
 
 def _suffices(overlap: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
     """Whether sets of these sizes reach the threshold with this overlap, in whole numbers."""
-    overlap = overlap.cast("bigint")
-    return overlap * threshold.denominator >= (size - overlap + other_size) * threshold.numerator
+    above, below = threshold.as_integer_ratio()
+    return overlap.cast("bigint") * (above + below) >= (size.cast("bigint") + other_size) * above
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
