@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.kernels import in_blocks
 from trackmill.llm.lattice import END_OF_TEXT, Lattice, PieceModel
-from trackmill.llm.tasks import PerWorker, chunks, ship_package, text_function, whole_text
+from trackmill.llm.tasks import PerWorker, ship_package, text_chunks, text_function, whole_text
 from trackmill.llm.words import WordCache, Words, find_words, lists_by_owner
 from trackmill.sources.storage import materialize
 
@@ -152,7 +152,7 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         spellings = pa.concat_arrays([words.distinct, pa.array([""], words.distinct.type)])
         return pa.record_batch({"word": spellings, "count": np.append(np.bincount(words.codes), len(texts))})
 
-    by_chunk = (count(batch["text"][chunk]) for batch in batches for chunk in chunks(batch["text"]))
+    by_chunk = (count(chunk) for batch in batches for chunk in text_chunks(batch["text"]))
     for block in in_blocks(by_chunk, COUNTS_PER_MERGE):
         coded = block["word"].dictionary_encode()
         totals = np.bincount(coded.indices.to_numpy(), block["count"].to_numpy()).astype(np.int64)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from trackmill.llm.tasks import PerWorker, chunks, ship_package, whole_text
+from trackmill.llm.tasks import PerWorker, chunks, ship_package, text_chunks, whole_text
 from trackmill.llm.words import WordCache, Words, lists_by_owner
 from trackmill.sources.storage import materialize
 
@@ -122,14 +122,14 @@ class Encoder:
         self.cache = WordCache(self._encode_words) if by_word else None
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for chunk in chunks(texts):
+        for chunk in text_chunks(texts):
             if self.cache:
-                words = Words.of(texts[chunk])
+                words = Words.of(chunk)
                 by_word = self.cache(words.distinct).take(words.codes)
                 ids = by_word.values.to_numpy().astype(ID_TYPE, copy=False)
                 yield from (ids[start:end] for start, end in pairwise(by_word.offsets.to_numpy()[words.offsets]))
             else:
-                for text in texts[chunk].to_pylist():
+                for text in chunk.to_pylist():
                     yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:

@@ -76,6 +76,13 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """The ``chunks`` of a batch of documents. What one needed is handed back to the system before the next."""
+    for chunk in chunks(texts):
+        yield texts[chunk]
+        pa.default_memory_pool().release_unused()
+
+
 def text_function(spark: SparkSession, make: Callable[[], Routine], fields: str) -> Callable[[Column | str], Column]:
     """Turn a routine into a column function that returns a struct of ``fields``. Each worker calls ``make`` once."""
     ship_package(spark)
@@ -85,7 +92,7 @@ def text_function(spark: SparkSession, make: Callable[[], Routine], fields: str)
 
     @F.arrow_udf(struct)
     def on_texts(texts: pa.Array) -> pa.Array:
-        results = [pa.RecordBatch.from_pydict(routine.get()(texts[chunk]), schema) for chunk in chunks(texts)]
+        results = [pa.RecordBatch.from_pydict(routine.get()(chunk), schema) for chunk in text_chunks(texts)]
         return pa.concat_batches(results).to_struct_array()
 
     return lambda column: on_texts(whole_text(column))
