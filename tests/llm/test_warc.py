@@ -135,7 +135,7 @@ def test_pushed_filters_select_what_spark_would(spark, tmp_path):
         assert_same_table(read(where=condition), copy.where(condition))
     requests, responses = (archive.where(f"warc_type = '{kind}'") for kind in kinds[:2])
     assert_same_table(requests.union(responses), copy.where("warc_type != 'metadata'"))
-    assert "EqualTo(warc_type,response)" in physical_plan(read(where="warc_type = 'response'"))
+    assert "Filter (" not in physical_plan(read(where=conditions[0])) and "Filter (" in physical_plan(responses)
 
 
 def test_files_are_dealt_to_partitions_by_size(tmp_path):

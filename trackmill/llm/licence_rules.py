@@ -56,6 +56,12 @@ def _version(number: str) -> str:
     return rf"{major}(?:\.0)?(?!\.)" if minor == "0" else rf"{major}\.{minor}"
 
 
+def _short_name(name: str) -> str:
+    """A name that also means other things, and so counts only next to a word about licensing."""
+    announced = "(?:licensed under|released under|license|license identifier)"
+    return rf"{_NAMED} {name} license|{announced}(?: the|(?: \S+){{1,3}} or)? {name}"
+
+
 def _commons(conditions: str) -> str:
     words = " ".join(_CONDITIONS[condition] for condition in conditions.split("-"))
     return rf"{_NAMED} (?:cc|creative commons) {words}(?! (?:{'|'.join(_CONDITIONS.values())})\b)"
@@ -65,11 +71,11 @@ SENTENCES = {
     "copyright": r"copyright(?: c)? \d{4}",
     "all_rights_reserved": r"all rights reserved",
     "no_reproduction": r"no part of this \w+ may be (?:reproduced|copied)",
-    "mit_name": rf"{_NAMED} (?:mit|expat)",
+    "mit_name": _short_name("(?:mit|expat)"),
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"the above copyright notice and this permission notice .{0,40}shall be included",
     "as_is": r"(?:the|this) software is provided .{0,60}as is",
-    "isc_name": rf"{_NAMED} isc",
+    "isc_name": _short_name("isc"),
     "isc_permission": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
     "bsd_redistribution": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
@@ -154,7 +160,7 @@ RULES = (
         for conditions, category in _COMMONS.items()
         for name in (*(f"CC-{conditions}-{version}" for version in _COMMONS_VERSIONS), f"CC-{conditions}")
     ),
-    Rule("Unlicense", "public_domain", "unlicense public_domain?"),
+    Rule("Unlicense", "public_domain", "public_domain? unlicense"),
     Rule("CC0-1.0", "public_domain", "public_domain? cc0"),
     Rule("Public-Domain", "public_domain", "public_domain"),
     Rule("Unknown", "unknown", "unknown_grant|mit_permission|bsd_redistribution"),
