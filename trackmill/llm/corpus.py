@@ -2,11 +2,13 @@
 
 import os
 import string
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackmill.operators.sampling import sample_fraction, sample_n
 from trackmill.sources.tables import table_path
 
 
@@ -55,6 +57,16 @@ def binary_labels(labels: DataFrame, name: str) -> DataFrame:
     return known.groupBy("doc_id").agg((F.max(name) == 1).alias("label"))
 
 
+def bounded_sample(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows whose distinct keys hash lowest, or all if there are fewer.
+
+    Rows that hash far too high to be among them are dropped first, so that what the tasks pass on to the final
+    choice does not grow with their number.
+    """
+    share = min(1, (2 * max_rows + 1000) / max(rows.count(), 1))
+    return sample_n(sample_fraction(rows, key, share), key, max_rows)
+
+
 def lower_ascii(text: Column | str) -> Column:
     """Lower-case A to Z and nothing else, so that lengths and offsets stay as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trackmill.llm.calibration import binomial_cdf, fit_logistic, sigmoid
 from trackmill.llm.char_cnn import CharCnn, Snippet
+from trackmill.llm.corpus import bounded_sample
 from trackmill.llm.tasks import text_function
 
 
@@ -80,7 +81,7 @@ def fit_secret_model(
     are skipped, and null surroundings are empty.
     """
     usable = findings.select(*Snippet._fields, "is_secret").dropna(subset=["value", "is_secret"]).fillna("").distinct()
-    sample = usable.orderBy(F.xxhash64(*usable.columns)).limit(max_rows)
+    sample = bounded_sample(usable, usable.columns, max_rows)
     rows = sample.withColumn("part", F.pmod(F.xxhash64("value"), 5)).toArrow()
 
     def part(*numbers: int) -> tuple[list[Snippet], np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trackmill.llm import minhash
 from trackmill.llm.calibration import fit_logistic
-from trackmill.llm.corpus import binary_labels
+from trackmill.llm.corpus import binary_labels, bounded_sample
 from trackmill.llm.lexicon import ANY_ENDING, MAX_TERM_LENGTH, Lexicon
 from trackmill.llm.tasks import text_function, whole_text
 from trackmill.llm.words import WordCache, Words, lists_by_owner
@@ -50,7 +50,7 @@ STEM_LENGTHS = range(4, 9)
 MIN_SURPRISE = 9.0
 MIN_TOXIC_SHARE = 0.7
 
-WORD = r"[\p{L}\p{N}]+"
+WORD = r"([\pL\pN]+)"
 HIT_FIELDS = "n_words bigint, evidence double, n_quoted bigint, hits array<string>"
 
 
@@ -147,11 +147,14 @@ def _features() -> list[Column]:
 
 
 def _training_examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The sample's ``text``, ``label`` and ``fold``. A much-copied toxic text would make all its words look toxic."""
-    sample = binary_labels(labels, "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    """The sample's ``text``, ``label`` and ``fold``. A much-copied toxic text would make all its words look toxic.
+
+    Everything that is broadcast here has at most a few rows for each of the sample's ids.
+    """
+    sample = bounded_sample(binary_labels(labels, "toxic"), ["doc_id"], max_rows)
     texts = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
     buckets = minhash.sketch(docs.sparkSession, "text", shingle_words=3, bins_per_band=4, n_bins=48)["buckets"]
-    rows = materialize(texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text", "label", buckets.alias("bands")))
+    rows = materialize(texts.withColumns({"draw": F.xxhash64("doc_id", "text"), "bands": buckets}))
     members = rows.select("draw", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("draw").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = members.join(F.broadcast(shared), "bucket").where("draw != first").select("draw").distinct()
@@ -164,9 +167,7 @@ def _training_examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> Dat
 def _learn_lexicons(examples: DataFrame, known: Mapping[str, float]) -> list[dict[str, float]]:
     """A lexicon learnt without each fold, and last one learnt from all."""
     views = range(FOLDS + 1)
-    uses = examples.select(
-        "label", "fold", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))).alias("term")
-    )
+    uses = examples.withColumn("term", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD)))))
     counts = {f"all_{view}": F.col("fold") != view for view in views}
     counts |= {f"toxic_{view}": (F.col("fold") != view) & F.col("label") for view in views}
     by_word = uses.groupBy("term").agg(*(F.count_if(rows).alias(name) for name, rows in counts.items()))
