@@ -51,10 +51,13 @@ def test_overlapping_short_and_odd_items_with_one_automaton_or_several(spark):
     rng = random.Random(2)
 
     def text(n_words):
-        return "".join(rng.choice(["a", "B", "ab", "é", "É", "7"]) + rng.choice([" ", ", ", "_\n"]) for _ in range(n_words))
+        words = rng.choices(["a", "B", "ab", "é", "É", "7"], k=n_words)
+        return "".join(word + rng.choice([" ", ", ", "_\n"]) for word in words)
 
-    items = [*((n % 11, text(rng.randint(2, 7))) for n in range(14)), (None, "7 7"), (20, None), (21, "?!"), (22, "ONE")]
-    rows = [*enumerate([*(text(rng.randrange(40)) for _ in range(80)), *ODD_TEXTS]), (None, "one"), (3, "one"), (3, "one")]
+    items = [(n % 11, text(rng.randint(2, 7))) for n in range(14)]
+    items += [(None, "7 7"), (20, None), (21, "?!"), (22, "ONE")]
+    rows = list(enumerate([*(text(rng.randrange(40)) for _ in range(80)), *ODD_TEXTS]))
+    rows += [(None, "one"), (3, "one"), (3, "one")]
     docs, benchmark = documents(spark, rows), small_table(spark, items, ITEM_SCHEMA)
     found = find_contamination(docs, benchmark, window_words=4)
     assert_rows(found.drop("spans"), brute_force(rows, items, width=4))

@@ -40,7 +40,7 @@ def test_the_query_matches_its_sql(spark, medium_dir):
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(None, "a\nb\nc\nno id"), (7, "a\nb\nc"), (7, "a\nb\nc"), (8, "a\nb\nc\nd"), (8, "a\nb\nc\nd"), (None, None)]
+    rows = [(None, "a\nb\nc\nno id"), *[(7, "a\nb\nc"), (8, "a\nb\nc\nd")] * 2, (None, None)]
     expected = [(None, "no id"), (7, "a\nb\nc"), (7, "a\nb\nc"), (8, "d"), (8, "d"), (None, None)]
     assert_rows(dedup_lines(documents(spark, rows)).select("doc_id", "text"), expected)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows
+from trackmill.llm import __main__ as command_line
 from trackmill.llm import queries
 from trackmill.llm.corpus import read_table
 from trackmill.sources.storage import materialize
@@ -84,3 +85,10 @@ def test_the_pipeline_packs_exactly_what_is_left(spark, planted_dir):
 )
 def test_empty_tables_give_empty_results(spark, empty_corpus_dir, query):
     assert query(spark, empty_corpus_dir).collect() == []
+
+
+def test_the_command_line_stores_a_result_and_its_archives(spark, monkeypatch, small_dir, tmp_path):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["archive", small_dir, str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == read_table(spark, small_dir, "pages").count()
+    assert list((tmp_path / "archives").glob("part-*.warc.gz"))

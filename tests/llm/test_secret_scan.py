@@ -96,10 +96,13 @@ def test_the_model_adds_spans_and_base_spans_stay(spark, model):
 
 def test_the_report_matches_plain_patterns_even_without_findings(spark, medium_dir):
     rng = random.Random(3)
-    parts = ["token", "API_KEY", "paſſword", "secret", "=", ": ", '"', " ", "AKIA", "ABCD1234", "abc", "0123456789ab", "é"]
-    tricky = ["".join(rng.choices(parts, [2] * 9 + [6, 2, 8, 1], k=40)) for _ in range(300)]
-    rows = [*stored_rows(medium_dir, "documents", "doc_id", "text"), *enumerate([*ODD_TEXTS, *tricky]), (None, "f" * 9000)]
-    report = queries.secret_report(with_clashing_columns(documents(spark, rows)), small_table(spark, [], FINDING_SCHEMA))
+    parts = ["token", "API_KEY", "paſſword", "secret", "=", ": ", '"', " ", "AKIA", "abc", "é"]
+    parts += ["ABCD1234"] * 3 + ["0123456789ab"] * 4
+    tricky = ["".join(rng.choices(parts, k=40)) for _ in range(300)]
+    rows = [*stored_rows(medium_dir, "documents", "doc_id", "text"), *enumerate([*ODD_TEXTS, *tricky])]
+    rows.append((None, "f" * 9000))
+    no_findings = small_table(spark, [], FINDING_SCHEMA)
+    report = queries.secret_report(with_clashing_columns(documents(spark, rows)), no_findings)
     expected = [base_report(*row) for row in rows]
     assert_rows(report.select(report.columns[:5]), expected)
     assert all(any(row[column] for row in expected) for column in (1, 2, 3))

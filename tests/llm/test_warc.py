@@ -42,7 +42,8 @@ def expected_listing(pages, min_revisit_bytes=0):
 def read_directly(path, columns, filters=(), **options):
     reader = WarcReader(StructType.fromDDL(columns), {"path": str(path), **options})
     assert not reader.pushFilters(list(filters))
-    return [tuple(row.values()) for part in reader.partitions() for rows in reader.read(part) for row in rows.to_pylist()]
+    batches = (batch for partition in reader.partitions() for batch in reader.read(partition))
+    return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
 
 
 class CountingFile(io.BytesIO):
@@ -120,7 +121,8 @@ def test_only_wanted_payloads_are_checked(spark, tmp_path):
 
 def test_pushed_filters_select_what_spark_would(spark, tmp_path):
     kinds = ("request", "response", "metadata")
-    headers = [{"WARC-Type": kinds[n % 3]} | ({"WARC-Target-URI": f"http://{n}.org"} if n % 4 else {}) for n in range(24)]
+    targets = [{"WARC-Target-URI": f"http://{n}.org"} if n % 4 else {} for n in range(24)]
+    headers = [{"WARC-Type": kinds[n % 3], **target} for n, target in enumerate(targets)]
     (tmp_path / "a.warc").write_bytes(b"".join(records.encode_record(own, b"x" * n) for n, own in enumerate(headers)))
     read = partial(read_warc, spark, str(tmp_path), f"{HEADER_COLUMNS}, payload binary")
     archive = read()
@@ -139,7 +141,8 @@ def test_pushed_filters_select_what_spark_would(spark, tmp_path):
 
 
 def test_files_are_dealt_to_partitions_by_size(tmp_path):
-    for name, size in {"a.warc": 90, "b.warc.gz": 50, "c.warc": 40, "d.warc": 10, ".e.warc": 10, "notes.txt": 10}.items():
+    sizes = {"a.warc": 90, "b.warc.gz": 50, "c.warc": 40, "d.warc": 10, ".e.warc": 10, "notes.txt": 10}
+    for name, size in sizes.items():
         (tmp_path / name).write_bytes(b"x" * size)
     partitions = WarcReader(StructType(), {"path": str(tmp_path), "partition_bytes": "100"}).partitions()
     assert [[path.rpartition("/")[2][0] for path in part.paths] for part in partitions] == [["a"], ["b", "c", "d"]]

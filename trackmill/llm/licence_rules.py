@@ -76,8 +76,8 @@ SENTENCES = {
     "mit_notice": r"the above copyright notice and this permission notice .{0,40}shall be included",
     "as_is": r"(?:the|this) software is provided .{0,60}as is",
     "isc_name": _short_name("isc"),
-    "isc_permission": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
-    "bsd_redistribution": r"redistribution and use in source and binary forms with or without modification are permitted",
+    "isc_permission": r"permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "bsd_redistribution": r"redistribution and use in source and binary forms with or without modification",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd_advertising": r"all advertising materials mentioning features or use of this software must display",
@@ -95,7 +95,7 @@ SENTENCES = {
     "unlicense": rf"free and unencumbered software released into the public domain|{_NAMED} unlicense",
     "cc0": rf"{_NAMED} (?:cc0|cc zero|creative commons (?:zero|cc0))",
     "public_domain": r"(?:dedicated to|released into|placed in|this \w+ is in) the public domain",
-    "or_later": r"or at your option any later version|(?<=gpl \d |gpl \d\.\d |license \d |license \d\.\d )or(?: any)? later",
+    "or_later": r"or at your option any later version|(?<=gpl \d |gpl \d\.\d |license \d |license \d\.\d )or later",
     "gnu_no_warranty": r"is distributed in the hope that it will be useful",
     **{
         f"{family}-{version}": rf"{_NAMED} {name}{_BY_FSF} {_version(version)}"

@@ -6,7 +6,8 @@ WITH lines AS (
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ),
 content AS (
-    SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM lines WHERE bare <> ''
+    SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare
+    FROM lines WHERE bare <> ''
 ),
 windows AS (
     SELECT doc_id, number AS first_line, max(number) OVER three AS last_line, list(bare) OVER three AS passage

@@ -56,7 +56,7 @@ def archive_pages(
 
 
 def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Read back per record: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``url``.
+    """Per record: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``url``.
 
     Responses are measured and checked against their digests. A revisit gives the figures of the payload that
     it stands for. Records of other types are passed over by their headers.

@@ -96,7 +96,8 @@ class _GzipMember(io.RawIOBase):
         self.inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
         self.finished = False
         self.packed = file.read(SIZED_GZIP_HEADER.size)
-        _, _, flags, *_, name, _, n_packed, n_plain = SIZED_GZIP_HEADER.unpack(self.packed.ljust(SIZED_GZIP_HEADER.size))
+        header = SIZED_GZIP_HEADER.unpack(self.packed.ljust(SIZED_GZIP_HEADER.size))
+        _, _, flags, *_, name, _, n_packed, n_plain = header
         self.n_packed, self.n_plain = (n_packed, n_plain) if flags & HAS_EXTRA_FIELD and name == b"sl" else (None, None)
 
     def readable(self) -> bool:

@@ -186,7 +186,7 @@ class WarcReader(ds.DataSourceReader):
             if checkable and self._is_set("verify_digests") and stated != records.sha1_digest(payload):
                 raise records.WarcError(f"{path}: the payload at byte {offset} does not have its stated digest")
             payload = records.decode_body(payload, http_headers or {})
-        return row | {"file": path, "offset": offset, "headers": headers, "http_headers": http_headers, "payload": payload}
+        return dict(row, file=path, offset=offset, headers=headers, http_headers=http_headers, payload=payload)
 
     def _test_for(self, condition: ds.Filter) -> Callable[[dict], bool | None] | None:
         """A filter as a function of a record's headers, giving None for SQL's unknown; or None if it is not one."""
@@ -200,16 +200,22 @@ class WarcReader(ds.DataSourceReader):
         if isinstance(condition, ds.IsNull | ds.IsNotNull):
             return lambda headers: (_header_value(headers, field) is None) == isinstance(condition, ds.IsNull)
         compare = COMPARISONS.get(type(condition))
-        return compare and (
-            lambda headers: None if (value := _header_value(headers, field)) is None else compare(value, condition.value)
-        )
+
+        def compared(headers: dict) -> bool | None:
+            value = _header_value(headers, field)
+            return None if value is None else compare(value, condition.value)
+
+        return compare and compared
 
     def _is_set(self, option: str) -> bool:
         return self.options.get(option, "").lower() == "true"
 
 
 class WarcWriter(ds.DataSourceArrowWriter):
-    """Tasks write hidden files, and only those of the attempts that count are given their real names."""
+    """Tasks write hidden files, and only those of the attempts that count are given their real names.
+
+    What a lost attempt leaves behind stays hidden, and is never read.
+    """
 
     def __init__(self, options: dict[str, str]):
         self.folder = options["path"]
