@@ -19,9 +19,10 @@ from trackmill.sources.tables import small_table
 CLUSTERS = 8
 RESTARTS = 3
 
-# k-means stops when no centre moves by more than this many standard deviations.
+# k-means stops when no centre moves by more than this many standard deviations, and only then. Every step
+# lowers its cost, so that moment comes.
 TOLERANCE = 0.02
-MAX_ITERATIONS = 100
+NO_ITERATION_LIMIT = 2**31 - 1
 
 AXES = range(len(FEATURES))
 
@@ -55,7 +56,7 @@ def cluster_tracks(tracks: DataFrame, k: int = CLUSTERS, restarts: int = RESTART
 def _best_kmeans(points: DataFrame, k: int, restarts: int, seed: int) -> DataFrame:
     """Add each point's ``group`` in the best of several runs, since one run can settle in a poor local optimum."""
     vectors = points.withColumn("features", array_to_vector("point"))
-    learner = partial(KMeans, k=k, tol=TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="group")
+    learner = partial(KMeans, k=k, tol=TOLERANCE, maxIter=NO_ITERATION_LIMIT, predictionCol="group")
     runs = {f"run_{index}": partial(learner(seed=seed + index).fit, vectors) for index in range(restarts)}
     models = run_together(points.sparkSession, **runs).values()
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")

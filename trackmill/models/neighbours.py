@@ -6,8 +6,8 @@ point. A single curve parts many true neighbours, so differently rotated curves
 of tracks, whose true neighbours are worked out exactly, shows that enough have been found.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.functions.kernels import as_matrix, nearest, z_order
+from trackmill.functions.kernels import as_matrix, in_blocks, nearest, z_order
 from trackmill.models.inputs import Scaling
 from trackmill.operators.ranking import top_k_per_group
 from trackmill.operators.sampling import SEED, sample_n
-from trackmill.sources.storage import materialize, materialize_measured
+from trackmill.sources.storage import materialize, materialize_measured, release
 from trackmill.sources.tables import small_table
 
 NEIGHBOURS = 5
@@ -27,9 +27,8 @@ TARGET_RECALL = 0.95
 BLOCK_ROWS = 3000
 PROBES = 400
 CURVES_PER_PASS = 4
-MAX_PASSES = 12
-
-log = logging.getLogger(__name__)
+# A pass that finds less than this share of the neighbours still missing makes the next one's blocks twice as long.
+MIN_PROGRESS = 0.25
 
 
 def similar_tracks(
@@ -42,7 +41,8 @@ def similar_tracks(
     """For each complete track, ``k`` close others by ``rank``, with the exact ``distance`` and their popularity.
 
     Distance is Euclidean over the standardised features. About ``target_recall`` of the rows, or more,
-    are true nearest neighbours.
+    are true nearest neighbours. The search goes on until they are, and raises ``ArithmeticError`` if even
+    blocks that could hold all tracks bring it no closer.
     """
     tracks, measured = materialize_measured(tracks, n=F.count("*"))
     points = tracks.select("track_id", "popularity", Scaling.fit(tracks).standardised().alias("point"))
@@ -55,16 +55,20 @@ def similar_tracks(
     sample = np.array([probe.point for probe in probes])
     radii = _true_radii(points, [probe.track_id for probe in probes], sample, k)
     rng = np.random.default_rng(seed)
-    best = None
-    for _ in range(MAX_PASSES):
+    earlier, missing = [], 1.0
+    while True:
         curves = [_random_curve(sample, rng) for _ in range(CURVES_PER_PASS)]
-        found = _search_along(points, measured["n"], curves, k, block_rows)
-        merged = _keep_nearest(found if best is None else found.unionByName(best), k)
-        best, lists = materialize_measured(merged, shortest=F.min(F.size("near")))
-        if lists["shortest"] == k and _recall(best, radii, k) >= target_recall:
+        found = reduce(DataFrame.unionByName, earlier, _search_along(points, measured["n"], curves, k, block_rows))
+        best, lists = materialize_measured(_keep_nearest(found, k), shortest=F.min(F.size("near")))
+        release(*earlier)
+        missing_before, missing, earlier = missing, 1 - _recall(best, radii, k), [best]
+        if lists["shortest"] == k and missing <= 1 - target_recall:
             break
-    else:
-        log.warning("the neighbour search ended below its target recall of %s", target_recall)
+        if missing >= missing_before and block_rows >= measured["n"] * CURVES_PER_PASS:
+            raise ArithmeticError(f"the neighbour search stalled at a recall of {1 - missing:.3f}")
+        if missing >= (1 - MIN_PROGRESS) * missing_before:
+            block_rows *= 2
+    release(tracks, radii)
     return best.select("track_id", F.posexplode("near").alias("index", "other")).select(
         "track_id",
         (F.col("index") + 1).cast("bigint").alias("rank"),
@@ -101,7 +105,7 @@ def _search_along(points: DataFrame, n: int, curves: Sequence[tuple], k: int, bl
         return pa.record_batch({"track_id": block["track_id"], "near": pa.ListArray.from_arrays(offsets, near)})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches, 3 * block_rows):
             _, starts, lengths = np.unique(batch["curve"].to_numpy(), return_index=True, return_counts=True)
             for start, length in zip(starts, lengths):
                 bounds = np.linspace(start, start + length, max(round(length / block_rows), 1) + 1).astype(int)
