@@ -32,7 +32,8 @@ def lines_by_header(folder):
 @pytest.mark.parametrize("lines_per_copy", [3, 1000])
 def test_cleaning_keeps_each_header_and_accounts_for_every_line(spark, monkeypatch, tmp_path, lines_per_copy):
     monkeypatch.setattr(delivery_cleaning, "LINES_PER_COPY", lines_per_copy)
-    lines = ["a , Ann,Song (Live),9,5", 'b,"Bo, Cy",x,9,5', "", "c,,x,9,5", 'd,Di,x,"9",5', "e,Ed,x,9,n/a", "f,Fi,x,9,-1"]
+    lines = ["a , Ann,Song (Live),9,5", 'b,"Bo, Cy",x,9,5', "", "c,,x,9,5"]
+    lines += ['d,Di,x,"9",5', "e,Ed,x,9,n/a", "f,Fi,x,9,-1"]
     data_dir = delivered(tmp_path, "\r\n".join([HEADER, *lines]) + "\r\n", "energy\n1", None, "", "key\n", HEADER)
     out = tmp_path / "out"
     for _ in range(2):
@@ -41,7 +42,8 @@ def test_cleaning_keeps_each_header_and_accounts_for_every_line(spark, monkeypat
     edited = [EDITED_HEADER, "a,Ann,Song Live,9,5", *lines[1:]]
     outcomes = "header passed quoted_comma field_count empty_key non_positive_duration zero_popularity passed".split()
     expected = [(0, n, *line) for n, line in enumerate(zip(outcomes, edited), 1)]
-    expected += [(1, 1, "header", "energy"), (1, 2, "empty_key", "1"), (4, 1, "header", "key"), (5, 1, "header", edited[0])]
+    expected += [(1, 1, "header", "energy"), (1, 2, "empty_key", "1")]
+    expected += [(4, 1, "header", "key"), (5, 1, "header", edited[0])]
     assert_rows(result, expected)
     others = {"energy": ["1"], "key": []}
     assert lines_by_header(out / "filtered") == {HEADER: [lines[0], *lines[2:]], **others}
@@ -65,7 +67,8 @@ def test_the_study_fits_all_pairs_and_a_fair_sample_of_them(spark, request, fold
         r = own.x.corr(own.y)
         assert (fit.file_id, fit.line_no, fit.n, fit.pearson_corr, fit.r2) == pytest.approx((0, 0, len(own), r, r * r))
         assert [fit.slope, fit.intercept] == pytest.approx(np.polyfit(own.x, own.y, 1))
-        assert len(points.merge(own)) == len(points) and abs(len(points) - len(own) / 20) <= 5 * math.sqrt(len(own) / 20)
+        assert len(points.merge(own)) == len(points)
+        assert abs(len(points) - len(own) / 20) <= 5 * math.sqrt(len(own) / 20)
         if points.x.nunique() > 1:
             assert [fit.trend_slope, fit.trend_intercept] == pytest.approx(np.polyfit(points.x, points.y, 1), abs=1e-6)
 

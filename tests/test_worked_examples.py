@@ -50,7 +50,8 @@ def test_correlations_use_the_rows_that_have_both_values(spark, tracks):
     data_dir = tracks("energy tempo popularity", (1.0, 2.0, 10), (2.0, 1.0, 30), (3.0, None, 20), (math.inf, 5.0, None))
     matrix = popularity.feature_correlation_matrix(spark, data_dir)
     chosen = matrix.where("variable_a = 'energy' AND variable_b IN ('popularity', 'tempo', 'valence')")
-    assert_rows(chosen.drop("variable_a"), [("popularity", 3, 5.0, 0.5), ("tempo", 2, -0.5, -1.0), ("valence", 3, 0.0, None)])
+    expected = [("popularity", 3, 5.0, 0.5), ("tempo", 2, -0.5, -1.0), ("valence", 3, 0.0, None)]
+    assert_rows(chosen.drop("variable_a"), expected)
     assert matrix.count() == 45
 
 
@@ -80,8 +81,9 @@ def test_variance_explained_by_each_category(spark, tracks):
     ]
     data_dir = tracks("track_id popularity track_genre artists album_name mode", *rows)
     one_level = [(factor, 4, 1, 0.0, 0.0) for factor in ("explicit", "key", "time_signature")]
-    expected = [("genre", 4, 2, 0.8, 0.7), ("artist", 3, 2, 0.75, 0.5), ("album", 3, 3, 1.0, None), ("mode", 1, 1, None, None)]
-    assert_rows(popularity.popularity_variance_by_category(spark, data_dir), expected + one_level)
+    expected = [("genre", 4, 2, 0.8, 0.7), ("artist", 3, 2, 0.75, 0.5), ("album", 3, 3, 1.0, None)]
+    expected += [("mode", 1, 1, None, None), *one_level]
+    assert_rows(popularity.popularity_variance_by_category(spark, data_dir), expected)
 
 
 def test_spellings_merge_across_case_spacing_and_unicode_form(spark, tracks, tmp_path):
@@ -109,19 +111,20 @@ def test_leading_artists_share_all_of_a_genres_tracks(spark, tracks):
 
 
 def test_genres_overlap_by_distinct_tracks(spark, tracks):
-    rows = [("a", "Pop"), ("a", "pop"), ("a", "rock"), ("b", "rock"), ("A", "pop"), ("c", "pop"), ("d", "jazz"), ("d", "")]
+    rows = [("a", "Pop"), ("a", "pop"), ("a", "rock"), ("b", "rock"), ("A", "pop"), ("c", "pop"), ("c", "")]
     assert_rows(genres.genre_overlap(spark, tracks("track_id track_genre", *rows)), [("pop", "rock", 3, 2, 1, 0.25)])
 
 
 def test_typical_words_are_ranked_after_rare_ones_have_counted(spark, tracks):
-    rows = [("pop", "Love, love and LOVE"), ("Pop", "love, love and love"), ("pop", "la la la x"), ("rock", "love stone")]
+    rows = [("pop", "Love, love or LOVE"), ("Pop", "love, love or love"), ("pop", "la la la x"), ("rock", "love stone")]
     result = genres.distinctive_album_words(spark, tracks("track_genre album_name", *rows))
     assert_rows(result, [("pop", 1, "la", 3, 3, 4 / 3), ("pop", 2, "love", 3, 4, 1.0)])
 
 
 def test_each_threshold_keeps_the_artists_from_that_degree_up(spark, tracks):
     rows = [("Ann;Bo", "a"), ("Ann;Bo", "b"), ("Bo;Ann;Cy", "c"), ("Di;Di", "d"), ("Ann", "a")]
-    assert_rows(hubs.artist_degree_histogram(spark, tracks("artists track_id", *rows)), [(3, 2, 2, 6, 3), (1, 2, 4, 8, 4)])
+    result = hubs.artist_degree_histogram(spark, tracks("artists track_id", *rows))
+    assert_rows(result, [(3, 2, 2, 6, 3), (1, 2, 4, 8, 4)])
 
 
 def test_collaborations_meet_on_a_track_even_in_different_rows(spark, tracks):
@@ -153,7 +156,8 @@ def test_each_line_is_lost_at_one_step_under_its_true_genre(spark, tmp_path):
 
 def test_headers_are_checked_name_by_name(spark, files):
     renamed = EXPORT_HEADER.replace("valence", '"energy"').replace("mode", "Mode") + ",b,b\r\n"
-    result = deliveries.file_header_check(spark, files("", 'a"b\n', EXPORT_HEADER.replace(",energy", ", energy"), renamed))
+    padded = EXPORT_HEADER.replace(",energy", ", energy")
+    result = deliveries.file_header_check(spark, files("", 'a"b\n', padded, renamed))
     expected = [
         (0, "empty", None, None, None, None, None),
         (1, "malformed", None, None, None, None, None),

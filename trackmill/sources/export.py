@@ -147,7 +147,7 @@ def unpack_export(lines: DataFrame, path: str, lines_per_piece: int | None = Non
     is_irregular = F.expr("NOT (line_id <=> try_add(first_id, place) AND line_no <=> try_add(first_no, place))")
     folders, written = ("file_name", "first_id", "first_no"), Observation()
     (
-        placed.observe(written, F.count_if(is_irregular).alias("n_irregular"))
+        placed.observe(written, F.count("*").alias("n"), F.count_if(is_irregular).alias("n_irregular"))
         .sortWithinPartitions(*folders, "place")
         .select(*folders, "line")
         .write.option("maxRecordsPerFile", 0)
@@ -158,7 +158,8 @@ def unpack_export(lines: DataFrame, path: str, lines_per_piece: int | None = Non
         renumbered = placed.where(is_irregular).select("first_id", "place", "line_id", "line_no")
         renumbered.write.parquet(f"{path}/{RENUMBERED_TABLE}")
         write_note(lines.sparkSession, f"{path}/{RENUMBERED_TABLE}/{UNPACKED_MARK}")
-    write_note(lines.sparkSession, f"{path}/{UNPACKED_MARK}")
+    if written.get["n"]:
+        write_note(lines.sparkSession, f"{path}/{UNPACKED_MARK}")
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
