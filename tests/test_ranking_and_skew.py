@@ -13,7 +13,7 @@ from trackmill.operators.deliveries import load_tracks
 from trackmill.operators.hubs import edge_outcomes
 from trackmill.queries import genres, genres_sql, hubs, hubs_sql, network, network_sql, popularity, popularity_sql
 from trackmill.schema import DELIVERY_SCHEMA
-from trackmill.sources.tables import MAX_BROADCAST_ROWS, broadcast_if_few, small_table
+from trackmill.sources.tables import MAX_BROADCAST_BYTES, broadcast_if_small, small_table, total_bytes
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -55,9 +55,10 @@ def test_joins_that_would_repeat_lookup_rows_are_refused(skewed):
         skew.HotKeys("key").join(skewed, skewed, "id", "full")
 
 
-def test_a_table_is_broadcast_only_while_it_is_short(skewed):
-    for n_rows, strategy in ((MAX_BROADCAST_ROWS, "BroadcastHashJoin"), (MAX_BROADCAST_ROWS + 1, "SortMergeJoin")):
-        assert strategy in physical_plan(skewed.join(broadcast_if_few(skewed, n_rows), "id"))
+def test_a_table_is_broadcast_only_while_it_is_small(skewed):
+    assert skewed.withColumn("long", F.lit("x" * 100_000)).agg(total_bytes("long")).first()[0] > MAX_BROADCAST_BYTES
+    for n_bytes, strategy in ((MAX_BROADCAST_BYTES, "BroadcastHashJoin"), (MAX_BROADCAST_BYTES + 1, "SortMergeJoin")):
+        assert strategy in physical_plan(skewed.join(broadcast_if_small(skewed, n_bytes), "id"))
 
 
 def test_one_large_delivered_file_is_parsed_by_all_tasks(spark):

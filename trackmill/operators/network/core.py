@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackmill.operators.network.casts import ArtistNetwork, count_links, small_cast_pairs
 from trackmill.sources.storage import materialize, materialize_measured, release
-from trackmill.sources.tables import broadcast_if_few
+from trackmill.sources.tables import broadcast_if_small, total_bytes
 
 CORE_LINKS = 5
 
@@ -34,14 +34,14 @@ def core_members(network: ArtistNetwork, k: int) -> DataFrame:
     links = materialize(network.hot_artists.join(_links_in_small_casts(network, k), safe, "partner", "left_anti"))
     while True:
         weak = links.groupBy("artist").count().where(F.col("count") < k).select("artist")
-        weak, measured = materialize_measured(weak, n=F.count("*"))
-        if not measured["n"]:
+        weak, measured = materialize_measured(weak, n_bytes=total_bytes("artist"))
+        if not measured["n_bytes"]:
             members = materialize(safe.unionByName(links.select("artist").distinct()))
             release(links, weak)
             return members
         remaining = links
         for end, other in (("artist", "partner"), ("partner", "artist")):
-            leaving = broadcast_if_few(weak.toDF(end), measured["n"])
+            leaving = broadcast_if_small(weak.toDF(end), measured["n_bytes"])
             remaining = network.hot_artists.renamed(end).join(remaining, leaving, other, "left_anti")
         superseded, links = links, materialize(remaining)
         release(superseded, weak)

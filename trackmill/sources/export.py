@@ -10,7 +10,7 @@ from trackmill.operators.lines import HeaderError, header_columns
 from trackmill.operators.ranking import with_running_totals
 from trackmill.schema import EXPORT_HEADER
 from trackmill.sources.storage import is_file, materialize_measured, write_note
-from trackmill.sources.tables import broadcast_if_few
+from trackmill.sources.tables import broadcast_if_small, total_bytes
 
 # An unpacked file is written by one task per this many lines. Its lines keep their names and numbers regardless.
 LINES_PER_PIECE = 100_000
@@ -20,6 +20,8 @@ RENUMBERED_TABLE = "_renumbered/lines"
 
 # Files may quote or pad their common header in up to this many ways.
 MAX_HEADER_SPELLINGS = 20
+# True of a split that starts with a header.
+OPENS_FILE = "n_before = 0 AND first_no = 1"
 
 # An export is given as the location of its text files, or as a table of its numbered lines.
 ExportSource = str | DataFrame
@@ -88,11 +90,15 @@ class _TextFiles:
         place = {"path": F.col("_metadata.file_path"), "start": F.col("_metadata.file_block_start"), "line": line}
         self.text = text.withColumns(place).drop("value")
         self.scan = self.text.withColumn("scan_id", F.monotonically_increasing_id())
-        self.splits, measured = materialize_measured(self._placed_splits(), n=F.count("*"))
-        self.n_splits = measured["n"]
+        self.splits, self.measured = materialize_measured(
+            self._placed_splits(),
+            n_bytes=total_bytes("path", "file_name"),
+            least=F.min(F.when(F.expr(OPENS_FILE), F.struct("first_hash", "file_name", "path"))),
+            greatest_hash=F.max(F.when(F.expr(OPENS_FILE), F.col("first_hash"))),
+        )
 
     def lines(self) -> DataFrame:
-        splits = broadcast_if_few(self.splits, self.n_splits)
+        splits = broadcast_if_small(self.splits, self.measured["n_bytes"])
         placed = self.scan.select("path", "start", "scan_id", "line").join(splits, ["path", "start"], "left")
         in_split = F.col("scan_id") - F.col("first_scan_id")
 
@@ -109,9 +115,13 @@ class _TextFiles:
 
     def headers(self) -> list[tuple[str, str]]:
         """Each different first line with a file that has it. Only one line of one file is read for each."""
-        openings = self.splits.where("n_before = 0 AND first_no = 1")
-        spellings = openings.groupBy("first_hash").agg(F.min(F.struct("file_name", "path")).alias("file"))
-        examples = spellings.select("file.*").orderBy("file_name").take(MAX_HEADER_SPELLINGS + 1)
+        least = self.measured["least"]
+        if least and least.first_hash == self.measured["greatest_hash"]:
+            examples = [(least.file_name, least.path)]
+        else:
+            example = F.min(F.struct("file_name", "path")).alias("file")
+            spellings = self.splits.where(OPENS_FILE).groupBy("first_hash").agg(example).select("file.*")
+            examples = spellings.orderBy("file_name").take(MAX_HEADER_SPELLINGS + 1)
         first_splits = self.text.where(F.col("start") == 0)
         return [(first_splits.where(F.col("path") == path).first().line, file_name) for file_name, path in examples]
 

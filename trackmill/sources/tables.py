@@ -3,15 +3,16 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trackmill.schema import CATALOGUE_SCHEMA, DELIVERY_SCHEMA, FEED_SCHEMA, LINE_SCHEMA
 
-# A table of keys or paths with up to this many rows is worth sending to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+# A table of keys or paths up to this size is worth sending to every executor.
+MAX_BROADCAST_BYTES = 256 << 20
+ROW_OVERHEAD_BYTES = 64
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -68,6 +69,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def broadcast_if_few(df: DataFrame, n_rows: int) -> DataFrame:
-    """Have a narrow table of known length broadcast if it is short enough. Otherwise its joins shuffle."""
-    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
+def total_bytes(*columns: str) -> Column:
+    """An aggregate for ``broadcast_if_small``: the size of rows whose only long columns are the named ones."""
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *columns)) + ROW_OVERHEAD_BYTES))
+
+
+def broadcast_if_small(df: DataFrame, n_bytes: int) -> DataFrame:
+    """Have a table of measured size broadcast if it is small enough. Otherwise its joins shuffle."""
+    return F.broadcast(df) if n_bytes <= MAX_BROADCAST_BYTES else df

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from trackmill.sources.storage import list_folder, read_note, write_note
-from trackmill.sources.tables import broadcast_if_few, small_table
+from trackmill.sources.tables import broadcast_if_small, small_table, total_bytes
 
 BUCKETS = 8
 CHANGES_PER_SNAPSHOT = 20
@@ -53,13 +53,13 @@ class VersionedTable:
     ) -> DataFrame:
         """The current rows, or those that the table held before a version.
 
-        ``parts`` keeps only those parts, or else ``matching`` only the keys that occur in it. It is counted, and
-        if it is short the parts of its keys are only scanned, not shuffled.
+        ``parts`` keeps only those parts, or else ``matching`` only the keys that occur in it. It is measured, and
+        if it is small the parts of its keys are only scanned, not shuffled.
         """
         chains = self._chains(before)
         if chains and matching is not None:
-            n_keys, parts = matching.agg(F.count("*"), F.collect_set(F.expr(self.part))).first()
-            matching = broadcast_if_few(matching.select(*self.key), n_keys)
+            n_bytes, parts = matching.agg(total_bytes(*self.key), F.collect_set(F.expr(self.part))).first()
+            matching = broadcast_if_small(matching.select(*self.key), n_bytes)
         return self._resolve(chains if parts is None else {part: chains.get(part, []) for part in parts}, matching)
 
     def changes_after(self, version: int) -> DataFrame:
