@@ -1,6 +1,7 @@
 """The array helpers that the operators share, and their statistics."""
 
 import math
+from copy import copy
 from fractions import Fraction
 
 import numpy as np
@@ -48,10 +49,12 @@ def test_the_cache_computes_a_word_once_and_stays_small():
     assert asked.count("the") == 1 and len(cache.words) < 20
 
 
-def test_a_worker_keeps_only_the_latest_state():
-    first, second = PerWorker(object), PerWorker(object)
-    kept = first.get()
-    assert first.get() is kept and second.get() is not kept and first.get() is not kept
+def test_a_worker_keeps_the_latest_state_between_tasks_and_a_task_keeps_its_own():
+    step, next_step = PerWorker(object), PerWorker(object)
+    task = copy(step)
+    made = task.value
+    assert copy(step).value is made
+    assert copy(next_step).value is not made and copy(step).value is not made and task.value is made
 
 
 def test_routines_see_neither_nulls_nor_broken_text(spark):

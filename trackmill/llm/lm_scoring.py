@@ -74,7 +74,7 @@ def adapt_pieces(model: PieceModel, counts: WordCounts, prior_pieces: float = PR
     def expectations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(model.pieces))
         for batch in batches:
-            uses += lattice.get().expected_pieces(batch["word"], batch["count"].to_numpy())
+            uses += lattice.value.expected_pieces(batch["word"], batch["count"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     by_task = counts.table.where("word != ''").mapInArrow(expectations, "piece bigint, uses double")

@@ -75,7 +75,7 @@ def pack_documents(
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.get().encode(batch["text"]), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"]), strict=True):
                 yield Piece(doc_id, 0, len(ids) + 1, len(ids) + 1, ids.tobytes() + end)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

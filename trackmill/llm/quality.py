@@ -24,7 +24,7 @@ from trackmill.llm.corpus import binary_labels, join_by_key, keyed, row_key
 from trackmill.llm.tasks import text_function
 from trackmill.llm.words import Words, extend_hashes, window_hashes
 from trackmill.sources.storage import materialize, release
-from trackmill.sources.tables import broadcast_if_few
+from trackmill.sources.tables import broadcast_if_small, total_bytes
 
 
 class Rule(NamedTuple):
@@ -88,7 +88,8 @@ def judge_quality(
     measures = measure_quality(docs, strata, rules)
     cutoffs = calibrate_cutoffs(measures, labels, max_false_rejection, confidence)
     certified = cutoffs.where("cutoff IS NOT NULL").select("stratum", "cutoff")
-    judged = measures.join(broadcast_if_few(certified, certified.count()), "stratum", "left")
+    (n_bytes,) = certified.agg(total_bytes("stratum")).first()
+    judged = measures.join(broadcast_if_small(certified, n_bytes), "stratum", "left")
     too_severe = F.coalesce(F.col("severity") > F.col("cutoff"), F.lit(False))
     return judged.select(*measures.columns, "cutoff", (~F.col("base_failed") & ~too_severe).alias("kept"))
 

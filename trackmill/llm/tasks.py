@@ -1,9 +1,11 @@
 """Running Arrow and NumPy routines over a text column, in chunks of bounded size."""
 
+import gc
 import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -49,16 +51,18 @@ def ship_package(spark: SparkSession) -> None:
 class PerWorker[T]:
     """Something costly, such as an automaton or a cache, that a Python worker makes once for all tasks of a step.
 
-    A worker keeps only the latest, so one step's memory is free for the next.
+    Between tasks a worker keeps only the latest, so one step's memory is free for the next.
     """
 
     def __init__(self, make: Callable[[], T]):
         self.make = make
         self.step = uuid.uuid4().hex
 
-    def get(self) -> T:
+    @cached_property
+    def value(self) -> T:
         if self.step not in _worker_state:
             _worker_state.clear()
+            gc.collect()
             _worker_state[self.step] = self.make()
         return _worker_state[self.step]
 
@@ -92,7 +96,7 @@ def text_function(spark: SparkSession, make: Callable[[], Routine], fields: str)
 
     @F.arrow_udf(struct)
     def on_texts(texts: pa.Array) -> pa.Array:
-        results = [pa.RecordBatch.from_pydict(routine.get()(chunk), schema) for chunk in text_chunks(texts)]
+        results = [pa.RecordBatch.from_pydict(routine.value(chunk), schema) for chunk in text_chunks(texts)]
         return pa.concat_batches(results).to_struct_array()
 
     return lambda column: on_texts(whole_text(column))
