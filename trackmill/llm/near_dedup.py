@@ -10,11 +10,12 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm import minhash
 from trackmill.llm.corpus import join_by_key, keyed, row_key
+from trackmill.llm.prefix_filter import possible_pairs, suffices
 from trackmill.operators.network.components import with_component_labels
 from trackmill.operators.skew import HotKeys, materialize_sizes
 from trackmill.sources.storage import materialize, materialize_measured, release
@@ -22,9 +23,6 @@ from trackmill.sources.storage import materialize, materialize_measured, release
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# The 64-bit words of the bitmap that rules pairs out before their sets are fetched.
-PARITY_WORDS = 4
-
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
@@ -87,11 +85,12 @@ def _links(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_words
     links, n_links = _stored(_confirmed(edges, n_edges, sets, threshold))
     if n_links < n_edges:
         labels = with_component_labels(sets.select("node"), "node", links)
-        unsettled = _in_divided_stars(edges.join(labels, "node")).hint("shuffle_hash")
-        pairs, n_pairs = _stored(_prefix_pairs(sets.join(unsettled, "node"), threshold))
+        divided = _in_divided_stars(edges.join(labels, "node"))
+        unsettled = materialize(sets.join(divided.hint("shuffle_hash"), "node"))
+        pairs, n_pairs = _stored(possible_pairs(unsettled, threshold))
         if n_pairs:
             links = links.union(materialize(_confirmed(pairs, n_pairs, sets, threshold)))
-        release(labels, pairs)
+        release(labels, unsettled, pairs)
     release(edges, sets)
     return links
 
@@ -112,7 +111,7 @@ def _confirmed(pairs: DataFrame, n_pairs: int, sets: DataFrame, threshold: Fract
         hot = HotKeys.settled(pairs.groupBy(end).count(), end, "count", largest=n_pairs)
         compared = hot.join(compared, sets.toDF(end, f"{end}_set"), spread_by=other)
     overlap = F.size(F.array_intersect("node_set", "neighbour_set"))
-    linked = _suffices(overlap, F.size("node_set"), F.size("neighbour_set"), threshold)
+    linked = suffices(overlap, F.size("node_set"), F.size("neighbour_set"), threshold)
     return compared.where(linked).select("node", "neighbour")
 
 
@@ -123,72 +122,6 @@ def _in_divided_stars(edges: DataFrame) -> DataFrame:
     return divided.hot.join(edges, divided.table, "node", "left_semi").select("node", "label").distinct()
 
 
-def _prefix_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair of differently labelled nodes that might be linked (Xiao, Wang, Lin and Yu, WWW 2008).
-
-    With shingles ordered rarest first, two sets overlap by at most what is left of each from the first
-    shingle that they share. Nodes of one label that are alike in those figures are matched as one cell,
-    so the members of a large group are never paired with each other. Of the pairs that remain, only those are
-    listed whose parity bitmaps also allow the overlap (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
-    """
-    size, left = F.col("size"), F.col("left")
-    prefixes = _prefixes(sets, threshold)
-    # The smaller set of a pair needs at least the overlap that it would need with one of its own size.
-    as_smaller = prefixes.where(_suffices(left, size, size, threshold)).select(
-        F.struct("shingle", "label", "size", "left").alias("cell"),
-        F.col("node").alias("neighbour"),
-        F.col("parity").alias("their_parity"),
-    )
-    cells = materialize_sizes(as_smaller.groupBy("cell").count(), "cell", "count")
-    hot_shingles = HotKeys.of(prefixes.groupBy("shingle").count(), "shingle", "count")
-    matches = hot_shingles.join(prefixes, cells.table.select("cell.shingle", "cell"), spread_by="node").where(
-        (F.col("cell.label") != F.col("label"))
-        & (F.struct("cell.size", "cell.label") < F.struct("size", "label"))
-        & _suffices(F.least(left, "cell.left"), size, F.col("cell.size"), threshold)
-    )
-    pairs = cells.hot.join(as_smaller, matches.select("cell", "node", "size", "parity"), spread_by="neighbour")
-    # Every bit in which the bitmaps differ stands for a shingle that only one of the two has.
-    n_unmatched = " + ".join(f"bit_count(parity.bits[{n}] ^ their_parity.bits[{n}])" for n in range(PARITY_WORDS))
-    most_overlap = F.expr(f"(parity.n_shared + their_parity.n_shared - ({n_unmatched})) DIV 2")
-    possible = pairs.where(_suffices(most_overlap, size, F.col("cell.size"), threshold))
-    return possible.select("node", "neighbour").distinct()
-
-
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The shingles that could be the rarest which a node shares with a similar one, with the number ``left``.
-
-    A node with many shingles of its own, such as one that only shares boilerplate, has none.
-    """
-    size, shared = F.col("size"), F.col("shared")
-    sets = materialize(sets)
-    entries = sets.select("node", "label", F.size("set").alias("size"), F.explode("set").alias("shingle"))
-    common = materialize_sizes(entries.groupBy("shingle").count().where("count > 1"), "shingle", "count")
-    bits = (
-        F.expr(f"bit_xor(IF(pmod(shiftright(shingle, 6), {PARITY_WORDS}) = {n}, shiftleft(1L, int(shingle & 63)), 0))")
-        for n in range(PARITY_WORDS)
-    )
-    ordered = (
-        common.hot.join(entries, common.table, spread_by="node")
-        .groupBy("node", "label", "size")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"),
-            F.struct(F.count("*").alias("n_shared"), F.array(*bits).alias("bits")).alias("parity"),
-        )
-    )
-    least_overlap = F.ceil(size.cast("bigint") * threshold.numerator / threshold.denominator)
-    prefix = F.slice(shared, 1, F.greatest(F.size(shared) - least_overlap + 1, F.lit(0)).cast("int"))
-    listed = ordered.select("node", "label", "size", "parity", F.posexplode(prefix).alias("place", "shingle"))
-    prefixes = materialize(listed.withColumn("left", F.expr("parity.n_shared - place")).drop("place"))
-    release(sets, common.table)
-    return prefixes
-
-
-def _suffices(overlap: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
-    """Whether sets of these sizes reach the threshold with this overlap, in whole numbers."""
-    above, below = threshold.as_integer_ratio()
-    return overlap.cast("bigint") * (above + below) >= (size.cast("bigint") + other_size) * above
-
-
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
 
