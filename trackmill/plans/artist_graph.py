@@ -3,8 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackmill.concurrency import run_together
+from trackmill.functions.text import has_quoted_comma
 from trackmill.operators import genres, hubs
 from trackmill.operators.deliveries import extract_key_value
 from trackmill.operators.lines import data_lines, delimited_scan, drop_quoted_comma_lines, quoted_scan
@@ -26,20 +28,25 @@ def run(
     Energies are read with full CSV quoting, so lines that the graph leaves out still supply them.
     """
     export = open_export(spark, source, [*EDGE_COLUMNS, "track_genre", "energy"])
-    lines = data_lines(export.lines)
-    quoted = quoted_scan(lines, export.columns)
-    plain = delimited_scan(drop_quoted_comma_lines(lines), export.columns).select(*EDGE_COLUMNS, "track_genre")
-    parsed = run_together(spark, rows=partial(materialize, plain), lookup=partial(write_energy_lookup, quoted, output))
-    edges = materialize(hubs.build_edges(parsed["rows"]))
+    quoted = quoted_scan(data_lines(export.lines), export.columns)
+    both = delimited_scan(quoted.selectExpr("line", "struct(well_formed, track_id, energy) AS quoted"), export.columns)
+    is_plain = ~has_quoted_comma(F.col("line"))
+    parsed = materialize(both.select("quoted", is_plain.alias("is_plain"), *EDGE_COLUMNS, "track_genre"))
+    rows = parsed.where("is_plain")
+    edges, lookup = run_together(
+        spark,
+        edges=partial(materialize, hubs.build_edges(rows)),
+        lookup=partial(write_energy_lookup, parsed.select("quoted.*"), output),
+    ).values()
     degrees = materialize(hubs.entity_degrees(edges))
     hub_artists = hubs.significant_entities(degrees, min_degree)
-    energies = hubs.track_values(parsed["lookup"], ["energy"])
+    energies = hubs.track_values(lookup, ["energy"])
     outcomes = materialize(hubs.edge_outcomes(hubs.threshold_edges(edges, hub_artists), energies))
     hub_edges = outcomes.drop("energy")
     return run_together(
         spark,
         hub_outcomes=partial(write_hub_outcomes, outcomes, output),
-        genre_rankings=partial(write_genre_rankings, parsed["rows"], hub_edges, output),
+        genre_rankings=partial(write_genre_rankings, rows, hub_edges, output),
         degrees=partial(write_degrees, degrees, output, min_degree),
         hub_edges=partial(write_hub_edges, hub_edges, output),
         top_hub_edges=partial(write_top_hub_edges, hub_edges, hub_artists, output),
