@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -54,9 +55,11 @@ class CountingFile(io.BytesIO):
         return n
 
 
-def test_the_query_lists_every_page(spark, medium_dir):
+def test_the_query_lists_every_page_from_any_thread(spark, medium_dir):
     expected = expected_listing(stored_rows(medium_dir, "pages", "page_id", "html"))
-    assert_rows(queries.archived_pages(spark, medium_dir).drop("url"), expected)
+    with ThreadPoolExecutor(1) as pool:
+        listing = pool.submit(lambda: queries.archived_pages(spark, medium_dir).drop("url").toArrow())
+    assert_rows(listing.result(), expected)
 
 
 @pytest.mark.parametrize(("min_revisit_bytes", "gzip_level"), [(0, 3), (4, 0)])

@@ -58,6 +58,8 @@ def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available, and let the session push filters into Python sources."""
     ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks Python sources up in the thread's active session, which a new thread does not have.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcSource)
 
 
