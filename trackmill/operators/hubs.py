@@ -82,19 +82,24 @@ def track_values(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return df.where(is_filled(F.col("track_id"))).groupBy("track_id").agg(*greatest)
 
 
-def edge_outcomes(edges: DataFrame, values: DataFrame) -> DataFrame:
+def huge_casts(edges: DataFrame) -> HotKeys:
+    """The tracks with too many edges for one task."""
+    return HotKeys.of(edges.groupBy("track_id").count(), "track_id", "count")
+
+
+def edge_outcomes(edges: DataFrame, values: DataFrame, hot_tracks: HotKeys | None = None) -> DataFrame:
     """Attach the rows of ``track_values`` to the edges. An edge whose track has none gets nulls.
 
-    The edges of a track with a huge cast are shared among tasks.
+    The edges of ``hot_tracks``, by default their own ``huge_casts``, are shared among tasks.
     """
     measures = [name for name in values.columns if name != "track_id"]
-    crowded = HotKeys.of(edges.groupBy("track_id").count(), "track_id", "count")
-    return crowded.join(edges, values, "artist", "left").select(*edges.columns, *measures)
+    return (hot_tracks or huge_casts(edges)).join(edges, values, "artist", "left").select(*edges.columns, *measures)
 
 
 def hub_track_values(df: DataFrame, measures: Sequence[str], min_degree: int = HUB_DEGREE) -> DataFrame:
     """From catalogue rows to every hub's edges, each with its track's value of the measures."""
-    return edge_outcomes(hub_edges(build_edges(df), min_degree), track_values(df, measures))
+    edges = build_edges(df)
+    return edge_outcomes(hub_edges(edges, min_degree), track_values(df, measures), huge_casts(edges))
 
 
 def cluster_outcomes(outcomes: DataFrame, measure: str = "energy") -> DataFrame:

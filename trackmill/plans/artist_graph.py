@@ -40,18 +40,28 @@ def run(
     ).values()
     degrees = materialize(hubs.entity_degrees(edges))
     hub_artists = hubs.significant_entities(degrees, min_degree)
-    energies = hubs.track_values(lookup, ["energy"])
-    outcomes = materialize(hubs.edge_outcomes(hubs.threshold_edges(edges, hub_artists), energies))
+    results = run_together(
+        spark,
+        of_hubs=partial(_write_hub_reports, rows, edges, hub_artists, lookup, output),
+        degrees=partial(write_degrees, degrees, output, min_degree),
+        top_hub_edges=partial(write_top_hub_edges, edges, hub_artists, output),
+        edges=partial(write_edges, edges, output),
+    )
+    return results.pop("of_hubs") | results
+
+
+def _write_hub_reports(
+    rows: DataFrame, edges: DataFrame, hub_artists: DataFrame, lookup: DataFrame, output: str
+) -> dict[str, DataFrame]:
+    kept, energies = hubs.threshold_edges(edges, hub_artists), hubs.track_values(lookup, ["energy"])
+    outcomes = materialize(hubs.edge_outcomes(kept, energies, hubs.huge_casts(edges)))
     hub_edges = outcomes.drop("energy")
     return run_together(
-        spark,
+        rows.sparkSession,
         hub_outcomes=partial(write_hub_outcomes, outcomes, output),
         genre_rankings=partial(write_genre_rankings, rows, hub_edges, output),
-        degrees=partial(write_degrees, degrees, output, min_degree),
         hub_edges=partial(write_hub_edges, hub_edges, output),
-        top_hub_edges=partial(write_top_hub_edges, hub_edges, hub_artists, output),
         hub_edge_energy=partial(write_edge_energy, outcomes, output),
-        edges=partial(write_edges, edges, output),
     )
 
 

@@ -9,10 +9,10 @@ from trackmill.concurrency import run_together
 from trackmill.operators.cleaning import project_columns
 from trackmill.operators.lines import data_lines, drop_quoted_comma_lines, typed_rows
 from trackmill.operators.profiling import describe_table, top_k_values
-from trackmill.plans.ingest import set_malformed_aside
+from trackmill.plans.ingest import EXPORT_LINE, set_malformed_aside
 from trackmill.schema import TRACK_COLUMNS
 from trackmill.sources.delimited import text_sink
-from trackmill.sources.export import ExportSource, open_export, read_export
+from trackmill.sources.export import ExportSource, open_export, read_written_lines
 from trackmill.sources.storage import write_note
 from trackmill.sources.tables import parquet_sink
 
@@ -30,11 +30,11 @@ def run(spark: SparkSession, source: ExportSource, output: str) -> dict[str, Dat
     export = open_export(spark, source, RANKED_COLUMNS)
     filtered = drop_quoted_comma_lines(data_lines(export.lines))
     text_sink(filtered.orderBy("line_id"), f"{output}/filtered", export.header)
-    copy = read_export(spark, f"{output}/filtered", crlf=False)
-    rows = set_malformed_aside(typed_rows(copy, export.columns), ["line_id", *TRACK_COLUMNS], output)
+    copy = read_written_lines(spark, f"{output}/filtered")
+    rows = set_malformed_aside(typed_rows(copy, export.columns), [*EXPORT_LINE, *TRACK_COLUMNS], output)
     tracks = project_columns(rows)
     write_note(spark, f"{output}/schema.txt", tracks.schema.treeString())
-    preview = project_columns(rows.orderBy("line_id").limit(PREVIEW_ROWS))
+    preview = project_columns(rows.orderBy(*EXPORT_LINE).limit(PREVIEW_ROWS))
     return run_together(
         spark,
         preview=partial(parquet_sink, preview, f"{output}/preview"),

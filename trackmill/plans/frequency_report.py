@@ -26,6 +26,17 @@ def run(spark: SparkSession, source: ExportSource, output: str) -> dict[str, Dat
     export = open_export(spark, source, [*COUNTED_COLUMNS, *COMBINED_COLUMNS, "track_genre"])
     lines = drop_quoted_comma_lines(data_lines(export.lines))
     rows = delimited_scan(lines, export.columns).withColumn(COMBINATIONS, F.concat_ws(",", *COMBINED_COLUMNS))
+    written = run_together(
+        spark,
+        filtered=partial(text_sink, lines.orderBy("line_id"), f"{output}/filtered", export.header),
+        reports=partial(_write_reports, rows, output),
+    )
+    # The append comes last, so that a run which fails and is repeated does not log its list twice.
+    append_top_genres(written["reports"]["top_genres"], output)
+    return written["reports"]
+
+
+def _write_reports(rows: DataFrame, output: str) -> dict[str, DataFrame]:
     counts = materialize(frequency_tables(rows, [*COUNTED_COLUMNS, "track_genre", COMBINATIONS]))
 
     def counts_of(report: str) -> DataFrame:
@@ -40,15 +51,11 @@ def run(spark: SparkSession, source: ExportSource, output: str) -> dict[str, Dat
         return combinations
 
     written = run_together(
-        spark,
-        filtered=partial(text_sink, lines.orderBy("line_id"), f"{output}/filtered", export.header),
+        rows.sparkSession,
         **{column: partial(write_frequencies, column) for column in COUNTED_COLUMNS},
         **{COMBINATIONS: write_combinations},
     )
-    # The append comes last, so that a run which fails and is repeated does not log its list twice.
-    top_genres = rank_frequencies(counts_of("track_genre"), TOP_VALUES)
-    append_top_genres(top_genres, output)
-    return {name: written[name] for name in (*COUNTED_COLUMNS, COMBINATIONS)} | {"top_genres": top_genres}
+    return written | {"top_genres": rank_frequencies(counts_of("track_genre"), TOP_VALUES)}
 
 
 def append_top_genres(ranking: DataFrame, output: str) -> DataFrame:

@@ -69,6 +69,11 @@ def read_export(spark: SparkSession, path: str, crlf: bool = True) -> DataFrame:
     return _TextFiles(spark, path, crlf).lines()
 
 
+def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read back what ``text_sink`` wrote as (file_name, line_no, line), without numbering across the files."""
+    return _TextFiles(spark, path, crlf=False, across_files=False).lines().drop("line_id")
+
+
 class _TextFiles:
     """Numbers the lines of text files without copying them.
 
@@ -76,7 +81,7 @@ class _TextFiles:
     and every later scan looks that up, so a large file is still read by many tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, crlf: bool):
+    def __init__(self, spark: SparkSession, path: str, crlf: bool, across_files: bool = True):
         # Left unset, this follows the size of the cluster, and two scans might be split differently.
         min_splits = "spark.sql.files.minPartitionNum"
         spark.conf.set(min_splits, spark.conf.get(min_splits, None) or spark.sparkContext.defaultParallelism)
@@ -91,7 +96,7 @@ class _TextFiles:
         self.text = text.withColumns(place).drop("value")
         self.scan = self.text.withColumn("scan_id", F.monotonically_increasing_id())
         self.splits, self.measured = materialize_measured(
-            self._placed_splits(),
+            self._placed_splits(across_files),
             n_bytes=total_bytes("path", "file_name"),
             least=F.min(F.when(F.expr(OPENS_FILE), F.struct("first_hash", "file_name", "path"))),
             greatest_hash=F.max(F.when(F.expr(OPENS_FILE), F.col("first_hash"))),
@@ -125,7 +130,7 @@ class _TextFiles:
         first_splits = self.text.where(F.col("start") == 0)
         return [(first_splits.where(F.col("path") == path).first().line, file_name) for file_name, path in examples]
 
-    def _placed_splits(self) -> DataFrame:
+    def _placed_splits(self, across_files: bool) -> DataFrame:
         """Per split: its ``n`` lines, those of its file before it, and the name and first numbers of that file."""
         counted = self.scan.groupBy(*self.text.drop("line").columns).agg(
             F.min("scan_id").alias("first_scan_id"),
@@ -136,8 +141,11 @@ class _TextFiles:
         splits = counted.withColumn("n_before", so_far - F.col("n"))
         if self.is_unpacked:
             return splits.fillna("", "file_name")
-        origin = {"file_name": F.col("path"), "first_id": F.expr("running_n - n - n_before + 1"), "first_no": F.lit(1)}
-        return with_running_totals(splits, [], ["path", "start"], ["n"]).withColumns(origin)
+        splits = splits.selectExpr("*", "path AS file_name", "1 AS first_no", "1 AS first_id")
+        if not across_files:
+            return splits
+        in_order = with_running_totals(splits, [], ["path", "start"], ["n"])
+        return in_order.withColumn("first_id", F.expr("running_n - n - n_before + 1"))
 
 
 def unpack_export(lines: DataFrame, path: str, lines_per_piece: int | None = None) -> None:
