@@ -2,6 +2,7 @@
 
 import math
 import statistics
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -46,16 +47,16 @@ def vocabulary():
     return PieceModel.from_sentencepiece(tokenizer_file(queries.SCORING_VOCABULARY))
 
 
-@given(st.lists(st.text("abéz", min_size=1, max_size=7), min_size=1, max_size=4))
-@settings(deadline=None)
-def test_the_recursions_sum_over_all_segmentations(words):
+@given(st.lists(st.text("abéz", min_size=1, max_size=7), min_size=1, max_size=4), st.sampled_from([1, 2, 3, 5, 8, 100]))
+@settings(deadline=None, max_examples=300)
+def test_the_recursions_sum_over_all_segmentations_in_blocks_of_any_size(words, block_bytes):
     likelihoods, uses = [], np.zeros(len(TOY_MODEL.pieces))
     for count, word in enumerate(words, 1):
         paths = {path: math.exp(TOY_MODEL.log_probs[list(path)].sum()) for path in segmentations(f" {word}".encode())}
         likelihoods.append(sum(paths.values()))
         for path, chance in paths.items():
             np.add.at(uses, list(path), count * chance / likelihoods[-1])
-    lattice = Lattice(TOY_MODEL)
+    lattice = Lattice(TOY_MODEL, block_bytes)
     assert lattice.log_likelihoods(pa.array(words)) == pytest.approx(np.log(likelihoods))
     assert lattice.expected_pieces(pa.array(words), np.arange(len(words)) + 1) == pytest.approx(uses)
 
@@ -99,3 +100,14 @@ def test_scoring_without_any_training_text(spark, vocabulary):
     counts = count_words(documents(spark, []))
     scored = score_documents(documents(spark, [(1, "a b")]), adapt_pieces(vocabulary, counts), counts)
     assert_rows(scored.drop("score", "perplexity"), base_scores([(1, "a b")], []))
+
+
+def test_memory_hardly_grows_with_the_length_of_a_word():
+    lattice, peaks = Lattice(TOY_MODEL, block_bytes=1000), []
+    for word in ("ab" * 1000, "ab" * 10_000):
+        tracemalloc.start()
+        uses = lattice.expected_pieces(pa.array([word]), np.ones(1))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert uses @ list(map(len, TOY_MODEL.pieces)) == pytest.approx(len(word) + 1)
+    assert peaks[1] < 1.5 * peaks[0]

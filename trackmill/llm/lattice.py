@@ -2,10 +2,11 @@
 
 A word's lattice has a node between every two bytes and an edge for every piece that fits. The forward
 recursion adds up all paths in log space (Kudo, "Subword Regularization", 2018). All words of a block advance
-together, one byte position per step.
+together, one byte position per step. A word longer than a block is taken in overlapping stretches, each of
+which hands its last sums to the next, so that memory does not grow with the length of a word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple, Self
@@ -72,36 +73,76 @@ class Edges(NamedTuple):
 
 
 class Lattice:
-    """Scores words with a ``PieceModel``."""
+    """Scores words with a ``PieceModel``, holding the edges of about ``block_bytes`` of them at a time."""
 
-    def __init__(self, model: PieceModel):
+    def __init__(self, model: PieceModel, block_bytes: int = BLOCK_BYTES):
         self.log_probs = model.log_probs
+        self.block_bytes = block_bytes
+        self.overlap = max(map(len, model.pieces)) - 1
         self.trie = Trie(model.pieces)
         self.piece_at = np.zeros(len(self.trie), np.int64)
         self.piece_at[self.trie.ends] = np.arange(len(model.pieces))
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's probability, its leading space included."""
-        return np.concatenate([np.zeros(0), *(self._forward(e)[e.last_node] for _, e in self._blocks(words))])
+        likelihoods = np.zeros(len(words))
+        for block, edges in self._blocks(words):
+            likelihoods[block] = self._forward(edges)[edges.last_node]
+        for number, text in self._long_words(words):
+            likelihoods[number] = self._sums_between_stretches(text)[-1][-1]
+        return likelihoods
 
     def expected_pieces(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used in so many of each word, weighing each spelling by its probability."""
         expected = np.zeros(len(self.log_probs))
         for block, edges in self._blocks(words):
             before = self._forward(edges)
-            after = self._sum_paths(edges, edges.target, edges.source, edges.last_node)
-            through = before[edges.source] + self.log_probs[edges.piece] + after[edges.target]
-            share = np.exp(through - before[edges.last_node][edges.word])
+            share = np.exp(self._through(edges, before, self._backward(edges)) - before[edges.last_node][edges.word])
             expected += np.bincount(edges.piece, share * counts[block][edges.word], len(expected))
+        for number, text in self._long_words(words):
+            expected += counts[number] * self._expected_in_long_word(text)
+        return expected
+
+    def _sums_between_stretches(self, text: np.ndarray) -> list[np.ndarray]:
+        """The forward sums of the nodes that each stretch starts with, and last those that the word ends with."""
+        handed = [np.zeros(1)]
+        for start in range(0, len(text), self.block_bytes):
+            handed.append(self._forward(self._stretch(text, start), handed[-1])[-self.overlap - 1 :].copy())
+        return handed
+
+    def _expected_in_long_word(self, text: np.ndarray) -> np.ndarray:
+        *entries, ending = self._sums_between_stretches(text)
+        expected, handed = np.zeros(len(self.log_probs)), np.zeros(1)
+        for number, entry in reversed(list(enumerate(entries))):
+            edges = self._stretch(text, number * self.block_bytes)
+            after = self._backward(edges, handed)
+            share = np.exp(self._through(edges, self._forward(edges, entry), after) - ending[-1])
+            expected += np.bincount(edges.piece, share, len(expected))
+            handed = after[: len(entry)]
         return expected
 
-    def _forward(self, edges: Edges) -> np.ndarray:
-        return self._sum_paths(edges, edges.source, edges.target, edges.first_node)
+    def _through(self, edges: Edges, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Per edge, the log of the total probability of all paths that use it."""
+        return before[edges.source] + self.log_probs[edges.piece] + after[edges.target]
 
-    def _sum_paths(self, edges: Edges, tails: np.ndarray, heads: np.ndarray, origins: np.ndarray) -> np.ndarray:
-        """Per node, the log of the total probability of all paths to it from its word's origin."""
+    def _forward(self, edges: Edges, first_sums: Sequence[float] = (0,)) -> np.ndarray:
+        """Per node, the log of the total probability of all paths to it from the start of its word."""
         totals = np.full(edges.last_node[-1] + 1, -np.inf)
-        totals[origins] = 0
+        totals[edges.first_node] = 0
+        totals[: len(first_sums)] = first_sums
+        return self._sum_paths(edges, edges.source, edges.target, edges.first_node, totals)
+
+    def _backward(self, edges: Edges, last_sums: Sequence[float] = (0,)) -> np.ndarray:
+        """Per node, the log of the total probability of all paths from it to the end of its word."""
+        totals = np.full(edges.last_node[-1] + 1, -np.inf)
+        totals[edges.last_node] = 0
+        totals[-len(last_sums) :] = last_sums
+        return self._sum_paths(edges, edges.target, edges.source, edges.last_node, totals)
+
+    def _sum_paths(
+        self, edges: Edges, tails: np.ndarray, heads: np.ndarray, origins: np.ndarray, totals: np.ndarray
+    ) -> np.ndarray:
+        """Pass ``totals`` along the edges, those nearest to their word's origin first."""
         distance = np.abs(tails - origins[edges.word])
         order = np.argsort(distance.astype(np.min_scalar_type(distance.max())), kind="stable")
         for step in np.split(order, np.flatnonzero(np.diff(distance[order])) + 1):
@@ -110,15 +151,31 @@ class Lattice:
             totals[heads[step]] = np.logaddexp(totals[heads[step]], arriving)
         return totals
 
-    def _blocks(self, words: pa.Array) -> Iterator[tuple[slice, Edges]]:
-        return ((block, self._edges(words[block])) for block in chunks(words, BLOCK_BYTES) if len(words))
-
-    def _edges(self, words: pa.Array) -> Edges:
-        """Walk the trie from every byte at once."""
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.binary())), b" ")
-        text = np.frombuffer(b" " + joined[0].as_py(), np.uint8)
+    def _blocks(self, words: pa.Array) -> Iterator[tuple[np.ndarray, Edges]]:
+        """The positions and lattices of the words that fit in a block."""
         lengths = pc.binary_length(words).to_numpy() + 1
-        numbers, ends = np.arange(len(words)), np.cumsum(lengths)
+        positions = np.flatnonzero(lengths <= self.block_bytes)
+        short = words.take(positions).cast(pa.binary())
+        for block in chunks(short, self.block_bytes) if len(short) else ():
+            joined = pc.binary_join(pa.ListArray.from_arrays([block.start, block.stop], short), b" ")
+            text = np.frombuffer(b" " + joined[0].as_py(), np.uint8)
+            yield positions[block], self._edges(text, lengths[positions[block]])
+
+    def _long_words(self, words: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        """The position and the bytes of each other word."""
+        for position in np.flatnonzero(pc.binary_length(words).to_numpy() + 1 > self.block_bytes).tolist():
+            yield position, np.frombuffer(b" " + words[position].as_buffer().to_pybytes(), np.uint8)
+
+    def _stretch(self, text: np.ndarray, start: int) -> Edges:
+        """The edges of a long word that end in the block from ``start``. They may begin before it."""
+        lead = min(start, self.overlap)
+        part = text[start - lead : start + self.block_bytes]
+        *per_edge, first_node, last_node = edges = self._edges(part, np.array([len(part)]))
+        return Edges(*(values[edges.target > lead] for values in per_edge), first_node, last_node)
+
+    def _edges(self, text: np.ndarray, lengths: np.ndarray) -> Edges:
+        """Walk the trie from every byte of some consecutive words at once."""
+        numbers, ends = np.arange(len(lengths)), np.cumsum(lengths)
         word_at = np.repeat(numbers, lengths)
         room = ends[word_at] - np.arange(len(text))
         start, node, found = np.arange(len(text)), np.zeros(len(text), np.int64), []
