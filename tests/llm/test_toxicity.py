@@ -90,6 +90,13 @@ def test_labels_teach_new_stems_and_innocent_words_but_not_copied_filler(spark):
     assert [(row.score >= 0.7, len(row.hits)) for row in rows] == [(True, 2), (False, 0), (False, 0)]
 
 
+def test_a_much_repeated_row_teaches_no_more_than_a_single_one(spark):
+    rows = [(n, prose(n)) for n in range(30)]
+    labels = small_table(spark, [(doc_id, int(doc_id == 0)) for doc_id, _ in rows], LABEL_SCHEMA)
+    once, often = (fit_toxicity(documents(spark, rows + rows[:1] * n_repeats), labels) for n_repeats in (0, 40))
+    assert often.terms == once.terms and often.coefficients == pytest.approx(once.coefficients)
+
+
 def test_odd_rows_and_labels(spark):
     docs = with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), (None, "idiot idiot"), (3, "one")]))
     labels = small_table(spark, [(0, 1), (1, None), (None, 1), (3, 0), (3, 1), (4, 0), (99, 1)], LABEL_SCHEMA)

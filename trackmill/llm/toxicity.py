@@ -79,8 +79,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Extend a model from at most ``max_rows`` labelled documents, drawn by a hash of their ids.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; null is no label. Copies and near copies count once. The
-    slopes are fitted on hits of lexicons that have not seen the document. Without labels, ``start`` stays as it is.
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; null is no label. Rows with one id count once, and so do
+    copies and near copies. The slopes are fitted on hits of lexicons that have not seen the document. Without
+    labels, ``start`` stays as it is.
     """
     examples = _training_examples(docs, labels, max_rows)
     *blind_lexicons, terms = _learn_lexicons(examples, start.terms)
@@ -154,13 +155,16 @@ def _training_examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> Dat
     sample = bounded_sample(binary_labels(labels, "toxic"), ["doc_id"], max_rows)
     texts = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
     buckets = minhash.sketch(docs.sparkSession, "text", shingle_words=3, bins_per_band=4, n_bins=48)["buckets"]
-    rows = materialize(texts.withColumns({"draw": F.xxhash64("doc_id", "text"), "bands": buckets}))
+    described = {"draw": F.xxhash64("doc_id", "text"), "bands": buckets, "row": F.monotonically_increasing_id()}
+    stored = materialize(texts.withColumns(described))
+    one_per_id = stored.groupBy("doc_id").agg(F.min(F.struct("draw", "row"))["row"].alias("row"))
+    rows = stored.join(F.broadcast(one_per_id.select("row")), "row", "left_semi")
     members = rows.select("draw", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("draw").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = members.join(F.broadcast(shared), "bucket").where("draw != first").select("draw").distinct()
     originals = rows.join(F.broadcast(copies), "draw", "left_anti")
     examples = materialize(originals.select("text", "label", F.pmod(F.xxhash64("text"), FOLDS).alias("fold")))
-    release(rows)
+    release(stored)
     return examples
 
 
