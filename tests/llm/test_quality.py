@@ -1,11 +1,12 @@
 """Quality counts against SQL, and the guarantee of the cutoffs by simulation. The junk texts are made up."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, stored_rows, with_clashing_columns
-from tests.support import assert_rows, assert_same_table
-from trackmill.llm import queries, queries_sql
+from tests.support import assert_rows, assert_same_table, physical_plan
+from trackmill.llm import quality, queries, queries_sql
 from trackmill.llm.corpus import read_table
 from trackmill.llm.quality import CUTOFFS, choose_cutoff, drop_low_quality, judge_quality, measure_quality
 from trackmill.sources.tables import small_table
@@ -51,8 +52,8 @@ def test_each_stratum_gets_its_own_cutoff_or_none(spark, many_tasks):
     strata = {"prose": (200, 0), "code": (200, 0.6), None: (200, 0), "rare": (120, 0)}
     rows, labels = [], []
     for lang, (n_good, symbols) in strata.items():
-        for quality, per_word in [(1, symbols)] * n_good + [(0, 2 * symbols + 0.3)] * 20:
-            labels.append((len(rows), quality))
+        for label, per_word in [(1, symbols)] * n_good + [(0, 2 * symbols + 0.3)] * 20:
+            labels.append((len(rows), label))
             rows.append((len(rows), with_symbols(len(rows), per_word), lang))
     rows += [(-n, with_symbols(-n, per_word), lang) for lang in strata for n, per_word in enumerate((0, 0.5, 4), 1)]
     docs = small_table(spark, rows, "doc_id bigint, text string, lang string")
@@ -74,3 +75,14 @@ def test_the_filter_keeps_repeated_rows_and_all_columns(spark):
     docs = with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), *kept, (20, "too short")]))
     labels = small_table(spark, [(20, 1), (20, 0), (None, 1), (0, None)], LABEL_SCHEMA)
     assert_same_table(drop_low_quality(docs, labels), with_clashing_columns(documents(spark, kept)))
+
+
+@pytest.mark.parametrize("max_labels", [0, quality.MAX_BROADCAST_LABELS])
+def test_the_filter_follows_the_verdicts_and_counts_each_text_once_in_place(spark, medium_dir, monkeypatch, max_labels):
+    monkeypatch.setattr(quality, "MAX_BROADCAST_LABELS", max_labels)
+    docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    judged, kept = judge_quality(docs, labels), drop_low_quality(docs, labels)
+    plan = physical_plan(kept)
+    assert "hashpartitioning" not in plan and plan.count("on_texts(") == 1
+    assert not judged.where("NOT kept AND NOT base_failed").isEmpty()
+    assert_same_table(kept, docs.join(judged.where("kept"), "doc_id", "left_semi"))

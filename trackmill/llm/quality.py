@@ -16,11 +16,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm.calibration import binomial_cdf, upper_rate
-from trackmill.llm.corpus import binary_labels, join_by_key, keyed, row_key
+from trackmill.llm.corpus import binary_labels, evaluated_once, row_key
 from trackmill.llm.tasks import text_function
 from trackmill.llm.words import Words, extend_hashes, window_hashes
 from trackmill.sources.storage import materialize, release
@@ -68,6 +68,9 @@ CONFIDENCE = 0.95
 # The cutoffs that are tested: from 64 times the customary limits down to a quarter, in steps of 9%.
 CUTOFFS = tuple(2 ** (step / 8) for step in range(48, -17, -1))
 
+# The ids of up to this many labels are broadcast, so that calibration need not measure the unlabelled texts.
+MAX_BROADCAST_LABELS = 4_000_000
+
 CUTOFF_FIELDS = "stratum string, cutoff double, n_good bigint, n_good_rejected bigint, false_rejection_bound double"
 
 
@@ -86,18 +89,33 @@ def judge_quality(
     like any other. Null and empty texts fail the base rules. Every row is judged, whatever its id.
     """
     measures = measure_quality(docs, strata, rules)
+    return _with_verdicts(measures, calibrate_cutoffs(measures, labels, max_false_rejection, confidence))
+
+
+def drop_low_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    strata: Sequence[str] = ("lang",),
+    max_false_rejection: float = MAX_FALSE_REJECTION,
+    confidence: float = CONFIDENCE,
+    rules: Sequence[Rule] = RULES,
+) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, unchanged and with their repeats.
+
+    No text is shuffled: one scan calibrates the cutoffs, and a second judges each row where it lies.
+    """
+    measures = measure_quality(_possibly_labelled(docs, labels), strata, rules)
     cutoffs = calibrate_cutoffs(measures, labels, max_false_rejection, confidence)
-    certified = cutoffs.where("cutoff IS NOT NULL").select("stratum", "cutoff")
-    (n_bytes,) = certified.agg(total_bytes("stratum")).first()
-    judged = measures.join(broadcast_if_small(certified, n_bytes), "stratum", "left")
-    too_severe = F.coalesce(F.col("severity") > F.col("cutoff"), F.lit(False))
-    return judged.select(*measures.columns, "cutoff", (~F.col("base_failed") & ~too_severe).alias("kept"))
+    release(measures)
+    return apply_cutoffs(docs, cutoffs, strata, rules)
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The rows that ``judge_quality`` keeps with the same options, unchanged and with their repeats."""
-    rejected = judge_quality(docs, labels, **options).where("NOT kept").select("key")
-    return join_by_key(keyed(docs), rejected.distinct(), "left_anti").select("doc.*")
+def apply_cutoffs(
+    docs: DataFrame, cutoffs: DataFrame, strata: Sequence[str] = ("lang",), rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """The rows that pass the base rules and a table from ``calibrate_cutoffs`` for the same strata and rules."""
+    measures = _measures(docs, [F.struct("*").alias("doc")], strata, rules)
+    return _with_verdicts(measures, cutoffs).where("kept").select("doc.*")
 
 
 def measure_quality(docs: DataFrame, strata: Sequence[str] = ("lang",), rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -105,9 +123,13 @@ def measure_quality(docs: DataFrame, strata: Sequence[str] = ("lang",), rules: S
 
     The base rules fail a text of under 20 words, and one with over 30% of its words in repeated windows.
     """
+    return materialize(_measures(docs, ["doc_id", row_key()], strata, rules))
+
+
+def _measures(docs: DataFrame, carried: list[Column | str], strata: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     count = text_function(docs.sparkSession, lambda: count_signals, ", ".join(f"{name} bigint" for name in COUNTS))
     stratum = F.to_json(F.struct(*strata)).alias("stratum")
-    counted = docs.select("doc_id", row_key(), stratum, count("text").alias("counts"))
+    counted = docs.select(*carried, stratum, count("text").alias("counts"))
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     severities = (
@@ -116,7 +138,22 @@ def measure_quality(docs: DataFrame, strata: Sequence[str] = ("lang",), rules: S
     )
     worst = F.array_max(F.array(*severities)).cast("struct<severity: double, rule: string>")
     verdicts = {"base_failed": base_failed, "severity": worst["severity"], "worst_rule": worst["rule"]}
-    return materialize(counted.select("doc_id", "key", "stratum", "counts.*").withColumns(verdicts))
+    counts = evaluated_once(*(F.col("counts")[name].alias(name) for name in COUNTS))
+    return counted.select("*", counts).drop("counts").withColumns(verdicts)
+
+
+def _possibly_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled rows, or all rows where picking them out would take a shuffle of the texts."""
+    ids = binary_labels(labels, "quality").select("doc_id")
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= MAX_BROADCAST_LABELS else docs
+
+
+def _with_verdicts(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    certified = cutoffs.where("cutoff IS NOT NULL").select("stratum", "cutoff")
+    (n_bytes,) = certified.agg(total_bytes("stratum")).first()
+    judged = measures.join(broadcast_if_small(certified, n_bytes), "stratum", "left")
+    too_severe = F.coalesce(F.col("severity") > F.col("cutoff"), F.lit(False))
+    return judged.select(*measures.columns, "cutoff", (~F.col("base_failed") & ~too_severe).alias("kept"))
 
 
 def calibrate_cutoffs(
