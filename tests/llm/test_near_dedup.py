@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, lower_ascii, prose, stored_rows, with_clashing_columns, words_of
-from tests.support import assert_rows, assert_same_table
+from tests.support import assert_rows, assert_same_table, physical_plan
 from trackmill.llm import minhash, near_dedup, queries
 from trackmill.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 
@@ -98,3 +98,9 @@ def test_the_filter_keeps_one_row_per_group_and_all_columns(spark):
     kept = [(1, a), (1, b), (None, c), (5, None), (6, None), (7, "")]
     docs = documents(spark, [*kept, (1, a), (2, a.upper()), (None, a), (3, b + " more")])
     assert_same_table(drop_near_duplicates(with_clashing_columns(docs)), with_clashing_columns(documents(spark, kept)))
+
+
+def test_the_filter_does_not_sort_the_texts_of_distinct_rows(spark):
+    kept = drop_near_duplicates(documents(spark, enumerate([prose(1), prose(1), prose(2)])))
+    assert "Sort" not in physical_plan(kept)
+    assert_rows(kept.select("doc_id"), [(0,), (2,)])

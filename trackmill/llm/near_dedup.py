@@ -43,8 +43,11 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, unchanged. Of rows with the same id and text, one stays."""
-    dropped = _groups(docs, threshold, shingle_words).where("NOT kept").select("key")
-    return keyed(docs).dropDuplicates(["key"]).join(dropped, "key", "left_anti").select("doc.*")
+    counted = _groups(docs, threshold, shingle_words).groupBy("key", "kept").count()
+    verdicts, measured = materialize_measured(counted, n_repeated=F.count_if(F.col("count") > 1))
+    # Dropping repeated rows sorts all the texts, so it is left out where there are none.
+    rows = keyed(docs).dropDuplicates(["key"]) if measured["n_repeated"] else keyed(docs)
+    return join_by_key(rows, verdicts.where("NOT kept").select("key"), "left_anti").select("doc.*")
 
 
 def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
@@ -79,7 +82,7 @@ def _links(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_words
     """Enough confirmed links to connect every two similar nodes that share a bucket."""
     edges, n_edges = _stored(_star_edges(nodes))
     wanted = nodes.select("node", "key").join(_ends(edges), "node", "left_semi")
-    texts = join_by_key(docs.select(row_key(), "text"), wanted).dropDuplicates(["node"])
+    texts = join_by_key(docs.select(row_key(), "text"), wanted).dropDuplicates(["key"])
     sets = materialize(texts.select("node", minhash.shingles(docs.sparkSession, "text", shingle_words).alias("set")))
 
     links, n_links = _stored(_confirmed(edges, n_edges, sets, threshold))
