@@ -49,23 +49,29 @@ class HotKeys:
         """The same hot values in a column of another name, such as the other end of a link."""
         return replace(self, key=key)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner", hint: str | None = None
+    ) -> DataFrame:
         """Join ``rows`` to ``lookup`` on the key, as an inner, left, semi or anti join.
 
         The rows of a hot key are salted by the hash of ``spread_by``, which should vary among them,
-        and the key's lookup rows are copied to each slice.
+        and the key's lookup rows are copied to each slice. ``hint`` names a join strategy for the lookup side.
         """
+
+        def hinted(side: DataFrame) -> DataFrame:
+            return side.hint(hint) if hint else side
+
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
         if self.slices is None:
-            return rows.join(lookup, self.key, how)
+            return rows.join(hinted(lookup), self.key, how)
         hot = F.broadcast(self.slices.toDF(self.key, "_slice"))
         n_slices = F.coalesce("_slice", F.lit(1))
         own_slice = F.pmod(F.xxhash64(spread_by), n_slices)
         every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
         salted = rows.join(hot, self.key, "left").withColumn("_slice", own_slice)
         copied = lookup.join(hot, self.key, "left").withColumn("_slice", every_slice)
-        return salted.join(copied, [self.key, "_slice"], how).drop("_slice")
+        return salted.join(hinted(copied), [self.key, "_slice"], how).drop("_slice")
 
 
 class SizedKeys(NamedTuple):
