@@ -1,6 +1,10 @@
 """Line deduplication, against hand-worked cases and SQL that compares the lines themselves."""
 
 import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, run_sql, stored_rows, with_clashing_columns
 from tests.support import assert_rows, assert_same_table, physical_plan
@@ -49,3 +53,15 @@ def test_the_filter_drops_only_emptied_documents_and_keeps_other_columns(spark):
     docs = documents(spark, enumerate(["a\nb\nc", "a\nb\nc\n\n", "a\nb\nc\ndé", "", None]))
     expected = documents(spark, [(0, "a\nb\nc"), (2, "dé"), (3, ""), (4, None)])
     assert_same_table(remove_repeated_lines(with_clashing_columns(docs)), with_clashing_columns(expected))
+
+
+@pytest.mark.parametrize(("text", "left"), [("a\nb\nc\nflood", "flood"), (None, None)])
+def test_one_row_that_is_a_third_of_the_table_is_spread_over_tasks(spark, many_tasks, text, left):
+    own = F.col("id") % 3 != 2
+    own_text = F.concat(F.lit("a\nb\nc\n"), "id")
+    columns = F.when(own, F.col("id")).alias("doc_id"), F.when(own, own_text).otherwise(text).alias("text")
+    result = dedup_lines(spark.range(3000, numPartitions=40).select(*columns))
+    rows = result.select("doc_id", "text", F.spark_partition_id().alias("task")).collect()
+    expected = {(n, str(n) if n else "a\nb\nc\n0"): 1 for n in range(3000) if n % 3 != 2} | {(None, left): 1000}
+    assert Counter((row.doc_id, row.text) for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < 750

@@ -104,3 +104,11 @@ def test_the_filter_does_not_sort_the_texts_of_distinct_rows(spark):
     kept = drop_near_duplicates(documents(spark, enumerate([prose(1), prose(1), prose(2)])))
     assert "Sort" not in physical_plan(kept)
     assert_rows(kept.select("doc_id"), [(0,), (2,)])
+
+
+def test_one_row_that_is_a_third_of_the_table_is_spread_over_tasks(spark, many_tasks):
+    rows = [(None, prose(0))] * 400 + [(0, prose(0) + " more")] + [(n, prose(n)) for n in range(1, 800)]
+    groups = near_duplicate_groups(documents(spark, rows).repartition(8))
+    placed = groups.select("doc_id", "component_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.component_id for row in placed) == [0] * 400 + list(range(800))
+    assert len({row.task for row in placed if row.doc_id is None}) > 1

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.operators.sampling import sample_fraction, sample_n
+from trackmill.operators.skew import HotKeys
 from trackmill.sources.tables import table_path
 
 
@@ -38,12 +39,22 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("doc"))
 
 
-def join_by_key(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+def row_salt(column: str) -> Column:
+    """A value to spread a hot key by, which varies even among rows that are exact repeats.
+
+    Equal rows differ by the partition that they are read from. Unlike a random salt, that stays the same when a
+    lost task is run again.
+    """
+    return F.xxhash64(column, F.spark_partition_id())
+
+
+def join_by_key(rows: DataFrame, findings: DataFrame, how: str = "inner", hot: HotKeys = HotKeys("key")) -> DataFrame:
     """Join rows with texts to a narrow table by ``key``, in the same way at every size.
 
-    The narrow side is hashed per partition, so the texts are shuffled once and never sorted.
+    The narrow side is hashed per partition, so the texts are shuffled once and never sorted. The rows of the
+    ``hot`` keys, such as a flood of one text without an id, are spread over many tasks.
     """
-    return rows.join(findings.hint("shuffle_hash"), "key", how)
+    return hot.join(rows, findings, row_salt("key"), how, hint="shuffle_hash")
 
 
 def held_out(folds: int) -> Column:

@@ -7,8 +7,8 @@ the ranges that they lose.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.llm.corpus import evaluated_once, join_by_key, keyed, merged_ranges, row_key
-from trackmill.operators.skew import materialize_sizes
+from trackmill.llm.corpus import evaluated_once, join_by_key, keyed, merged_ranges, row_key, row_salt
+from trackmill.operators.skew import HotKeys, materialize_sizes
 from trackmill.sources.storage import materialize, release
 
 WINDOW_LINES = 3
@@ -47,7 +47,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
 
 def _cut_repeats(docs: DataFrame, window_lines: int) -> DataFrame:
     lines, removed = F.col("lines"), F.col("removed")
-    joined = join_by_key(keyed(docs), _later_ranges(docs, window_lines), "left")
+    windows = materialize(_windows(docs, window_lines))
+    joined = join_by_key(keyed(docs), _later_ranges(windows), "left", _much_repeated_rows(windows))
+    release(windows)
     split = joined.withColumns({"lines": F.split("doc.text", "\n"), "removed": F.coalesce(removed, F.array())})
     gaps = F.zip_with(
         F.array_prepend(removed["end"], 0),
@@ -59,21 +61,32 @@ def _cut_repeats(docs: DataFrame, window_lines: int) -> DataFrame:
     return split.select("doc", "removed", evaluated_once(text.alias("text"), n_lines.alias("n_lines")))
 
 
-def _later_ranges(docs: DataFrame, window_lines: int) -> DataFrame:
+def _much_repeated_rows(windows: DataFrame) -> HotKeys:
+    """The keys that too many rows share for one task to take them."""
+    rows = windows.where("is_first OR window IS NULL")
+    repeats = materialize_sizes(rows.groupBy("key").count().where("count > 1"), "key", "count")
+    release(repeats.table)
+    return repeats.hot
+
+
+def _later_ranges(windows: DataFrame) -> DataFrame:
     """The ``removed`` ranges of each document that repeats an earlier window."""
-    windows = materialize(_windows(docs, window_lines))
-    placed = windows.withColumn("place", F.struct(F.isnull("key.doc_id").alias("no_id"), "key", "start"))
+    place = F.struct(F.isnull("key.doc_id").alias("no_id"), "key", "start")
+    placed = windows.where("window IS NOT NULL").select("window", place.alias("place"), "end")
     counts = placed.groupBy("window").agg(F.min("place").alias("first_place"), F.count("*").alias("n"))
     repeated = materialize_sizes(counts.where("n > 1"), "window", "n")
-    later = repeated.hot.join(placed, repeated.table, spread_by="place").where("place != first_place")
+    later = repeated.hot.join(placed, repeated.table, row_salt("place")).where("place != first_place")
     covered = merged_ranges(F.collect_set(F.struct("start", "end")))
-    ranges = materialize(later.groupBy("key").agg(covered.alias("removed")))
-    release(windows, repeated.table)
+    ranges = materialize(later.select("place.*", "end").groupBy("key").agg(covered.alias("removed")))
+    release(repeated.table)
     return ranges
 
 
 def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
-    """Every window's 128-bit hash and its range of lines. Fewer bits would collide in a large corpus."""
+    """Every window's 128-bit hash and its range of lines. Fewer bits would collide in a large corpus.
+
+    A row without any window is listed once, with nulls.
+    """
     lines = F.col("lines")
 
     def numbered(line: Column, number: Column) -> Column:
@@ -83,9 +96,10 @@ def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
         texts = [lines[i + shift]["line"] for shift in range(window_lines)]
         halves = (F.xxhash64(F.lit(half), *texts).alias(half) for half in ("high", "low"))
         end = lines[i + window_lines - 1]["number"] + 1
-        return F.struct(F.struct(*halves).alias("window"), first["number"].alias("start"), end.alias("end"))
+        fields = {"window": F.struct(*halves), "start": first["number"], "end": end, "is_first": i == 0}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     non_blank = F.filter(F.transform(F.split("text", "\n"), numbered), lambda entry: entry["line"] != "")
     first_lines = F.slice(lines, 1, F.greatest(F.array_size(lines) - window_lines + 1, F.lit(0)))
     split = docs.select(row_key(), non_blank.alias("lines"))
-    return split.select("key", F.inline(F.transform(first_lines, window_from)))
+    return split.select("key", F.inline_outer(F.transform(first_lines, window_from)))

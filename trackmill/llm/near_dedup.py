@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.llm import minhash
-from trackmill.llm.corpus import join_by_key, keyed, row_key
+from trackmill.llm.corpus import join_by_key, keyed, row_key, row_salt
 from trackmill.llm.prefix_filter import possible_pairs, suffices
 from trackmill.operators.network.components import with_component_labels
 from trackmill.operators.skew import HotKeys, materialize_sizes
@@ -66,23 +66,26 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("n_rows")), 57)
     nodes = materialize_sizes(distinct.withColumn("node", node), "fingerprint", "n_rows")
 
-    links = _links(docs, nodes.table, Fraction(threshold).limit_denominator(10_000), shingle_words)
+    # Rows with one key have one fingerprint, so no key is hot unless a fingerprint is.
+    hot_rows = HotKeys.settled(with_words.groupBy("key").count(), "key", "count", nodes.measured["largest"] or 0)
+    links = _links(docs, hot_rows, nodes.table, Fraction(threshold).limit_denominator(10_000), shingle_words)
     labelled = with_component_labels(nodes.table.select("node", "fingerprint", "least_id"), "node", links)
     release(nodes.table)
     components = labelled.groupBy("label").agg(F.min("least_id").alias("component_id"), F.count("*").alias("n_nodes"))
     components = materialize_sizes(components, "label", "n_nodes")
     named = components.hot.join(labelled, components.table, spread_by="node").select("fingerprint", "component_id")
 
-    grouped = nodes.hot.join(with_words, named, spread_by="key").select("key", "n_shingles", "component_id")
+    grouped = nodes.hot.join(with_words, named, row_salt("key")).select("key", "n_shingles", "component_id")
     alone = sketches.where("n_shingles = 0").select("key", "n_shingles", "key.doc_id")
     return grouped.union(alone).withColumn("kept", F.col("key.doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _links(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
+def _links(docs: DataFrame, hot_rows: HotKeys, nodes: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
     """Enough confirmed links to connect every two similar nodes that share a bucket."""
     edges, n_edges = _stored(_star_edges(nodes))
     wanted = nodes.select("node", "key").join(_ends(edges), "node", "left_semi")
-    texts = join_by_key(docs.select(row_key(), "text"), wanted).dropDuplicates(["key"])
+    with_words = docs.where(F.col("text").rlike(r"\S")).select(row_key(), "text")
+    texts = join_by_key(with_words, wanted, hot=hot_rows).dropDuplicates(["key"])
     sets = materialize(texts.select("node", minhash.shingles(docs.sparkSession, "text", shingle_words).alias("set")))
 
     links, n_links = _stored(_confirmed(edges, n_edges, sets, threshold))

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackmill.llm.corpus import row_salt
 from trackmill.llm.warc.source import read_warc, write_warc
 from trackmill.operators.skew import materialize_sizes
 from trackmill.sources.storage import release
@@ -33,7 +34,7 @@ def archive_pages(
         .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n_pages"))
     )
     repeated = materialize_sizes(payloads.where("n_pages > 1"), "sha256", "n_pages")
-    joined = repeated.hot.join(rows, repeated.table, spread_by="page_id", how="left")
+    joined = repeated.hot.join(rows, repeated.table, row_salt("page_id"), "left")
 
     is_revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     url = F.replace(F.replace(F.coalesce("url", F.lit(NO_URL)), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
