@@ -1,8 +1,11 @@
 """Packing: every token lands exactly once, and sequences are nearly full."""
 
+import base64
+import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
-from trackmill.llm import queries
+from trackmill.llm import packing, queries
 from trackmill.llm.corpus import tokenizer_file
 from trackmill.llm.packing import Encoder, Piece, assemble_sequences, best_fit, merge_leftovers, pack_documents
 
@@ -24,7 +27,7 @@ def path():
 
 @pytest.fixture(scope="module")
 def encoder(path):
-    return Encoder(Path(path).read_text(), by_word=True)
+    return Encoder(Path(path).read_text(), by_word=True, word_breaks=queries.PACKING_WORD_BREAKS)
 
 
 def plain_ids(path, texts):
@@ -70,6 +73,23 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoder, parts):
     assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@given(st.lists(st.text(max_size=2) | st.sampled_from([*"07aSΣ'./=-，。語\u0301\u0338", "'s", "<|endoftext|>"])))
+@settings(deadline=None, max_examples=1000)
+def test_a_word_cut_at_every_break_keeps_its_ids(encoder, parts):
+    text = "".join(parts)
+    with patch.object(packing, "ENCODE_BYTES", 1):
+        (ids,) = encoder.encode(pa.array([text]))
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_an_embedded_file_reaches_the_tokenizer_in_short_stretches(encoder):
+    text = f"see data:image/png;base64,{base64.b64encode(random.Random(0).randbytes(200_000)).decode()} above"
+    with patch.object(encoder, "tokenizer", Mock(wraps=encoder.tokenizer)) as watched:
+        (ids,) = encoder.encode(pa.array([text]))
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert max(len("".join(call.args[0])) for call in watched.encode.call_args_list) < 2 * packing.ENCODE_BYTES
+
+
 def test_pieces_go_to_the_tightest_window_and_the_fullest_is_emitted():
     windows = list(best_fit(of_lengths(6, 7, 2, 5, 23), size=10, n_open=2, max_free=10))
     assert layout(windows) == [[7, 2], [10], [10], [6, 3], [5]]

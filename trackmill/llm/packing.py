@@ -6,6 +6,7 @@ Token ids are held as little-endian unsigned 32-bit integers in binary columns.
 """
 
 import math
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from trackmill.llm.tasks import PerWorker, chunks, ship_package, text_chunks, whole_text
-from trackmill.llm.words import WordCache, Words, lists_by_owner
+from trackmill.llm.words import WordCache, Words
 from trackmill.sources.storage import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -53,6 +54,7 @@ def pack_documents(
     open_windows: int = OPEN_WINDOWS,
     max_padding: float = MAX_PADDING,
     by_word: bool = False,
+    word_breaks: str | None = None,
 ) -> DataFrame:
     """One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``sequence_id``, ``offset``, ``ids``.
 
@@ -63,14 +65,15 @@ def pack_documents(
 
     ``tokenizer_path`` is a file of the ``tokenizers`` library, and only the submitting machine needs it. Set
     ``by_word`` for a tokenizer that drops white space: words are then tokenised once and remembered, which
-    gives the same ids several times faster.
+    gives the same ids several times faster. ``word_breaks`` is then a pattern for places inside a word that no
+    token spans. A very long word, such as an embedded file, is tokenised in stretches between such places.
 
     A null or empty text is the end id alone. Every row is packed, whether or not its id is null or repeated.
     """
     spark = docs.sparkSession
     ship_package(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    encoder = PerWorker(lambda: Encoder(definition.value, by_word))
+    encoder = PerWorker(lambda: Encoder(definition.value, by_word, word_breaks))
     end = np.array(end_id, ID_TYPE).tobytes()
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
@@ -115,10 +118,11 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SE
 class Encoder:
     """A tokenizer that gives the ids of whole texts as arrays."""
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str, by_word: bool, word_breaks: str | None = None):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.word_breaks = re.compile(word_breaks) if word_breaks else None
         self.cache = WordCache(self._encode_words) if by_word else None
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -129,18 +133,32 @@ class Encoder:
                 ids = by_word.values.to_numpy().astype(ID_TYPE, copy=False)
                 yield from (ids[start:end] for start, end in pairwise(by_word.offsets.to_numpy()[words.offsets]))
             else:
-                for text in chunk.to_pylist():
-                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+                yield from map(self._encode_text, chunk.to_pylist())
+
+    def _encode_text(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         lists = []
         for chunk in chunks(words, ENCODE_BYTES):
             spellings = words[chunk].to_numpy(zero_copy_only=False).tolist()
+            rest = []
+            if spellings:
+                # Only the last word of a chunk can be longer than a chunk.
+                spellings[-1], *rest = self._stretches(spellings[-1])
             encoding = self.tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
-            ids = pa.array(encoding.ids, pa.uint32())
-            lists.append(lists_by_owner(np.array(encoding.word_ids), ids, len(spellings)))
+            ids = np.concatenate([np.array(encoding.ids, ID_TYPE), *map(self._encode_text, rest)])
+            starts = np.searchsorted(encoding.word_ids, np.arange(len(spellings)))
+            lists.append(pa.ListArray.from_arrays(np.append(starts, len(ids)), ids))
         return pa.concat_arrays(lists)
 
+    def _stretches(self, word: str) -> Iterator[str]:
+        start = 0
+        while self.word_breaks and (cut := self.word_breaks.search(word, start + ENCODE_BYTES)):
+            yield word[start : cut.start()]
+            start = cut.start()
+        yield word[start:]
+
 
 class Piece(NamedTuple):
     """Consecutive ids of one document."""

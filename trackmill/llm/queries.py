@@ -18,6 +18,8 @@ from trackmill.llm.warc.pages import archive_pages, list_archived_pages
 from trackmill.sources.storage import scratch_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+# Places that no token of that tokenizer spans: after a digit, and between punctuation and a letter or digit.
+PACKING_WORD_BREAKS = r"(?<=[0-9])(?=[!-~])|(?<=[.,;:/=+_&%，。、-])(?=[0-9A-Za-z\u4e00-\u9fa5])"
 END_OF_DOCUMENT_ID = 2
 SCORING_VOCABULARY = "piece_bpe_32k.model"
 TOXIC_FROM = 0.7
@@ -64,7 +66,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The packed pieces of any documents, with their ``ids`` and ``ids_crc32``."""
-    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID, by_word=True)
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    pieces = pack_documents(docs, tokenizer, END_OF_DOCUMENT_ID, by_word=True, word_breaks=PACKING_WORD_BREAKS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
