@@ -2,6 +2,7 @@
 
 import math
 import statistics
+import struct
 import tracemalloc
 import zlib
 from collections import Counter
@@ -111,3 +112,21 @@ def test_memory_hardly_grows_with_the_length_of_a_word():
         tracemalloc.stop()
         assert uses @ list(map(len, TOY_MODEL.pieces)) == pytest.approx(len(word) + 1)
     assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_the_scores_of_a_unigram_vocabulary_are_used_as_they_are(tmp_path):
+    def entry(piece, score, kind):
+        """One piece in the protocol buffer of a SentencePiece model. Kind 1 is ordinary and 2 is unknown."""
+        fields = bytes([0x0A, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    # A vocabulary made up for the test.
+    scores = {"▁": -1.5, "a": -2.25, "b": -3.0, "▁a": -2.5, "ab": -3.75}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(entry("<unk>", 0, 2) + b"".join(entry(piece, score, 1) for piece, score in scores.items()))
+    lattice = Lattice(PieceModel.from_sentencepiece(str(path)))
+    # The end of a text and the 253 other bytes join with the lowest score.
+    whole = sum(map(math.exp, scores.values())) + 254 * math.exp(-3.75)
+    spellings = (("▁", "a", "b"), ("▁a", "b"), ("▁", "ab"))
+    expected = sum(math.prod(math.exp(scores[piece]) / whole for piece in pieces) for pieces in spellings)
+    assert lattice.log_likelihoods(pa.array(["ab"])).tolist() == pytest.approx([math.log(expected)])
