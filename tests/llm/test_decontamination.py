@@ -3,14 +3,16 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, lower_ascii, stored_rows, with_clashing_columns
 from tests.support import assert_rows, assert_same_table, physical_plan
 from trackmill.llm import queries
-from trackmill.llm.decontamination import drop_contaminated, find_contamination
+from trackmill.llm.decontamination import WindowMatcher, drop_contaminated, find_contamination
 from trackmill.sources.tables import small_table
 
 ITEM_SCHEMA = "item_id bigint, text string"
@@ -77,3 +79,14 @@ def test_the_filter_keeps_clean_rows_as_they_are(spark, items, kept):
     docs = with_clashing_columns(documents(spark, enumerate(["The Leaked, answer.", "leaked answers", "", None])))
     result = drop_contaminated(docs, small_table(spark, items, ITEM_SCHEMA))
     assert_same_table(result, docs.where(docs.doc_id.isin(kept)))
+
+
+def test_a_hit_at_the_end_of_a_very_long_text_needs_little_memory():
+    matcher = WindowMatcher(pa.table({"window": ["the answer"], "item_id": ["7"]}))
+    text = "où, 語 ab " * 500_000 + "The... ANSWER!"
+    tracemalloc.start()
+    found = matcher(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["spans"] == ([(1_500_000, 1_500_002, text.index("The"), len(text) - 1)],)
+    assert peak < 16 * len(text.encode())

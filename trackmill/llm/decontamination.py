@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -89,17 +90,30 @@ class WindowMatcher:
     def _scan(self, text: bytes) -> tuple[int, list[str], list[tuple]]:
         normal = _normalise(text)
         n_words = normal.count(" ") - 1
-        matches = list(self.automaton.iter(normal)) if self.items else []
-        if not matches:
+        matches = np.fromiter(chain.from_iterable(self.automaton.iter(normal) if self.items else ()), np.int64)
+        if not len(matches):
             return n_words, [], []
-        last_spaces, windows = np.array(matches).T
+        last_spaces, windows = matches.reshape(-1, 2).T
         spaces = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == ord(" "))
         ends = np.searchsorted(spaces, last_spaces)
         opened, closed = (np.bincount(at, minlength=n_words + 1) for at in (ends - self.widths[windows], ends))
-        runs = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2).tolist()
-        places = [word.span() for word in re.finditer(WORD, text.decode())]
-        spans = [(first, end, places[first][0], places[end - 1][1]) for first, end in runs]
-        return n_words, sorted(set().union(*(self.items[window] for window in np.unique(windows)))), spans
+        first_words, end_words = _runs(np.cumsum(opened - closed) > 0)
+        word_starts, word_ends = _runs(_in_word(text))
+        spans = np.column_stack([first_words, end_words, word_starts[first_words], word_ends[end_words - 1]])
+        item_ids = sorted(set().union(*(self.items[window] for window in np.unique(windows))))
+        return n_words, item_ids, list(map(tuple, spans.tolist()))
+
+
+def _runs(mask: np.ndarray) -> np.ndarray:
+    """The starts, and the exclusive ends, of the runs of true values."""
+    return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).T
+
+
+def _in_word(text: bytes) -> np.ndarray:
+    """For each code point of a UTF-8 text, whether it belongs to a word."""
+    normal = np.frombuffer(text.translate(_NORMAL_BYTES), np.uint8)
+    continues_code_point = normal >> 6 == 0b10
+    return normal[~continues_code_point] != ord(" ")
 
 
 def _normalise(text: bytes) -> str:
