@@ -158,3 +158,11 @@ def test_the_files_of_a_lost_attempt_are_never_read(spark, tmp_path):
     assert read_directly(tmp_path, "payload binary") == []
     writer.commit([second_attempt])
     assert read_directly(tmp_path, "payload binary") == [(b"once",)]
+
+
+def test_a_body_that_would_inflate_too_far_stays_compressed():
+    body, headers = gzip.compress(bytes(100_000)), {"content-encoding": "gzip"}
+    assert records.decode_body(body, headers, max_inflated_bytes=100_000) == bytes(100_000)
+    assert records.decode_body(body, headers, max_inflated_bytes=99_999) == body
+    # A body cut short, made up for the test.
+    assert records.decode_body(body[:-10], headers) == body[:-10]

@@ -11,6 +11,8 @@ from typing import BinaryIO, NamedTuple
 VERSION_LINE = b"WARC/1.1\r\n"
 RECORD_END = b"\r\n\r\n"
 MAX_HEADER_LINE = 1 << 20
+# Some servers answer crawlers with a small body that inflates to gigabytes.
+MAX_INFLATED_BYTES = 128 << 20
 
 GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header whose one extra field, "sl", gives the member's packed and unpacked lengths, as Wget writes it:
@@ -55,13 +57,19 @@ def split_http(block: bytes) -> tuple[dict[str, str], bytes]:
     return {":start": start, **_read_fields(stream)}, stream.read()
 
 
-def decode_body(body: bytes, http_headers: Mapping[str, str]) -> bytes:
-    """Undo chunking and gzip or deflate coding. A body that is not coded as its headers say is left as it is."""
+def decode_body(body: bytes, http_headers: Mapping[str, str], max_inflated_bytes: int = MAX_INFLATED_BYTES) -> bytes:
+    """Undo chunking and gzip or deflate coding.
+
+    A body that is not coded as its headers say is left as it is. One that would inflate beyond
+    ``max_inflated_bytes`` stays whole but compressed.
+    """
     try:
         if "chunked" in http_headers.get("transfer-encoding", "").lower():
             body = b"".join(_chunks_of(io.BytesIO(body)))
         if http_headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-            return zlib.decompress(body, zlib.MAX_WBITS | 32)
+            inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
+            inflated = inflater.decompress(body, max_inflated_bytes + 1)
+            return inflated if inflater.eof and len(inflated) <= max_inflated_bytes else body
         return body
     except (ValueError, zlib.error):
         return body

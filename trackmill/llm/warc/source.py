@@ -74,7 +74,8 @@ def read_warc(
     whole block of any other. A header that is absent or not of its column's type is null.
 
     Options: ``partition_bytes`` of files per task; ``verify_digests`` to check each SHA-1 payload digest that
-    is read; ``skip_damaged`` to end a file at its first bad record instead of failing.
+    is read; ``skip_damaged`` to end a file at its first bad record instead of failing; ``max_inflated_bytes``,
+    beyond which a compressed HTTP body is returned as it was sent.
     """
     register(spark)
     settings = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
@@ -128,6 +129,7 @@ class WarcReader(ds.DataSourceReader):
 
     def __init__(self, schema: StructType, options: dict[str, str]):
         self.schema, self.options = schema, options
+        self.max_inflated_bytes = int(options.get("max_inflated_bytes", records.MAX_INFLATED_BYTES))
         self.filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
@@ -187,7 +189,7 @@ class WarcReader(ds.DataSourceReader):
             checkable = stated.startswith("sha1:") and headers.get("warc-type") != "revisit"
             if checkable and self._is_set("verify_digests") and stated != records.sha1_digest(payload):
                 raise records.WarcError(f"{path}: the payload at byte {offset} does not have its stated digest")
-            payload = records.decode_body(payload, http_headers or {})
+            payload = records.decode_body(payload, http_headers or {}, self.max_inflated_bytes)
         return dict(row, file=path, offset=offset, headers=headers, http_headers=http_headers, payload=payload)
 
     def _test_for(self, condition: ds.Filter) -> Callable[[dict], bool | None] | None:
