@@ -25,8 +25,8 @@ _UNDER = r"(?:under|subject to|governed by|covered by|license(?: identifier)?)(?
 _GRANT = rf"{_UNDER}(?: (?:the|a|an|either))?"
 _OR = rf"{_GRANT}(?: \S+){{0,6}}? (?:or|and)(?: the)?"
 _NAMED = rf"(?:{_GRANT}|{_OR})"
-# What may stand between a GNU licence and its version, each at most twice in practice. Java matches a repeated
-# group by recursion, so an unbounded one would overflow the stack on a text that repeats these words.
+# What may stand between a GNU licence and its version. Java matches a repeated group by recursion, so an
+# unbounded one would overflow the stack on a text that repeats these words.
 _BY_FSF = r"(?: (?:license|\w?gpl|as published by the free software foundation|either)){0,8}"
 
 # The GNU licences: category, names and versions.
