@@ -85,6 +85,18 @@ def scratch_tables(monkeypatch: pytest.MonkeyPatch) -> list[ScratchTable]:
     return written
 
 
+@pytest.fixture
+def shuffled_bytes(spark: SparkSession) -> Callable[[], int]:
+    """Tells the size of the shuffle files that the test has written so far."""
+    folders = spark.sparkContext._jsc.env().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    earlier = files()
+    return lambda: sum(path.stat().st_size for path in files() - earlier)
+
+
 def _sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from trackmill.functions.kernels import least_connected, nearest, poisson_weights, z_order
+from trackmill.functions.kernels import least_connected, nearest, nearest_in_boxes, poisson_weights, z_order
 
 
 def test_bootstrap_weights_are_independent_poisson_draws():
@@ -22,6 +22,12 @@ def test_nearest_points_include_copies_but_never_the_point_itself(n):
     assert all(own not in others and len(set(others)) == len(others) for own, others in enumerate(chosen))
 
 
+def test_skipping_far_boxes_loses_no_neighbour():
+    points, asking = np.random.default_rng(1).normal(size=(5000, 4)), np.arange(0, 5000, 3)
+    for found, expected in zip(nearest_in_boxes(points, asking, 5), nearest(points, points, 5, same=True)):
+        np.testing.assert_array_equal(found, expected[asking])
+
+
 def test_the_z_order_visits_one_quadrant_after_another():
     cells = np.array([(x, y) for y in range(4) for x in range(4)], dtype=float)
     places = z_order(cells, np.eye(2), np.array([[0.5, 1.5, 2.5]] * 2))

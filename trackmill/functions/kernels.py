@@ -3,6 +3,7 @@
 import math
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Distances are worked out for this many queries at a time, so that they stay in the processor's cache.
 QUERIES_IN_CACHE = 32
+# A search compares a query with all the points of a box of up to this many, or with none of them.
+BOX_ROWS = 600
 
 
 def in_blocks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
@@ -68,6 +71,87 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int, same: bool = False)
     return chosen, np.sqrt(squares)
 
 
+def nearest_in_boxes(points: np.ndarray, asking: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``nearest``, for the points at the indexes ``asking``, among over ``k`` points. None is its own neighbour.
+
+    A query starts in its own box of points and skips every box that lies beyond its ``k``-th best so far.
+    """
+    boxes = [np.arange(len(points))]
+    while len(boxes[-1]) > max(BOX_ROWS, 2 * k + 1):
+        ordered = (rows[points[rows, points[rows].var(axis=0).argmax()].argsort()] for rows in boxes)
+        boxes = [np.sort(half) for rows in ordered for half in np.array_split(rows, 2)]
+    low, high = (np.array([edge(points[rows], axis=0) for rows in boxes]) for edge in (np.min, np.max))
+    own_box = np.empty(len(points), dtype=np.int64)
+    chosen, distances = np.empty((len(points), k), dtype=np.int64), np.empty((len(points), k))
+    for box, rows in enumerate(boxes):
+        found, distances[rows] = nearest(points[rows], points[rows], k, same=True)
+        own_box[rows], chosen[rows] = box, rows[found]
+
+    waiting = [(0, len(boxes), asking)]
+    while waiting:
+        start, end, queries = waiting.pop()
+        gaps = points.take(queries, axis=0)
+        gaps -= np.minimum(np.maximum(gaps, low[start:end].min(axis=0)), high[start:end].max(axis=0))
+        queries = queries[np.sqrt(np.einsum("ij,ij->i", gaps, gaps)) <= distances[queries, -1]]
+        if end - start > 1:
+            waiting += [(start, (start + end) // 2, queries), ((start + end) // 2, end, queries)]
+            continue
+        rows, queries = boxes[start], queries[own_box[queries] != start]
+        queries = queries[_may_reach(points[queries], points[rows], distances[queries, -1])]
+        found, apart = nearest(points[queries], points[rows], k)
+        found, apart = np.hstack([chosen[queries], rows[found]]), np.hstack([distances[queries], apart])
+        best = np.lexsort((found, apart))[:, :k]
+        chosen[queries], distances[queries] = (np.take_along_axis(both, best, axis=1) for both in (found, apart))
+    return chosen[asking], distances[asking]
+
+
+def _may_reach(queries: np.ndarray, points: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """False for queries that surely have no point within their radius. Single precision is quick and allowed for."""
+    queries, points = queries - points[0], points - points[0]
+    own, theirs = np.einsum("ij,ij->i", queries, queries), np.einsum("ij,ij->i", points, points)
+    left = np.column_stack([-2 * points, theirs]).astype(np.float32)
+    right = np.column_stack([queries, np.ones(len(queries))]).astype(np.float32)
+    least, step = np.empty(len(queries)), 8 * QUERIES_IN_CACHE
+    for start in range(0, len(queries), step):
+        least[start : start + step] = (left @ right[start : start + step].T).min(axis=0)
+    return least + own <= radii**2 + 1e-5 * (own + theirs.max()) + np.finfo(np.float32).tiny
+
+
+class Cut(NamedTuple):
+    """A plane across ``axis`` at ``middle``. Points between ``low`` and ``high`` are also copied to its other side."""
+
+    axis: np.ndarray
+    low: float
+    middle: float
+    high: float
+
+    def sides(self, points: np.ndarray, strayed: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For both sides, the indexes of their points and how far these have then ``strayed`` from home.
+
+        That is the sum of the squared shares of the margins that a copy has crossed. None strays as far as 1.
+        """
+        offset, tiny = (points * self.axis).sum(axis=1) - self.middle, np.finfo(float).eps
+        margin = np.where(offset > 0, self.high - self.middle, self.middle - self.low)
+        across = strayed + ((np.abs(offset) + tiny) / (margin + tiny)) ** 2
+        both = (np.where(own_side, strayed, across) for own_side in (offset <= 0, offset > 0))
+        return [(np.flatnonzero(further < 1), further[further < 1]) for further in both]
+
+
+def blocks_of(points: np.ndarray, tree: tuple) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each block of a tree in turn, the indexes of the points in it and whether each is at home there.
+
+    A tree is a ``Cut`` followed by the trees of its two sides, or empty for a single block.
+    """
+    waiting = [(tree, np.arange(len(points)), np.zeros(len(points)))]
+    while waiting:
+        tree, rows, strayed = waiting.pop()
+        if tree:
+            sides = tree[0].sides(points[rows], strayed)
+            waiting += [(branch, rows[own], further) for branch, (own, further) in zip(tree[1:], sides)]
+        else:
+            yield rows, strayed == 0
+
+
 def z_order(points: np.ndarray, rotation: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Each point's place on a Z-order curve through a rotated grid. ``cuts`` has each axis's grid lines."""
     width, bits = len(cuts), cuts.shape[1].bit_length()

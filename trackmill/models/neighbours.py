@@ -1,34 +1,42 @@
 """Each track's nearest neighbours in sound, without comparing it with all the others.
 
-Tracks are sorted along space-filling curves and compared only within blocks of consecutive rows (after Yao,
-Li and Kumar, ICDE 2010). Blocks have a fixed size however dense a region is, even among copies of one
-point. A single curve parts many true neighbours, so differently rotated curves are added until a sample
-of tracks, whose true neighbours are worked out exactly, shows that enough have been found.
+The space of sounds is cut into blocks of bounded size that overlap at their borders (a spill tree, after Liu, Moore,
+Gray and Yang, 2004). A track is at home in one block and is looked up only there, exactly, so tracks are shuffled
+once and their neighbours never. Before any track is moved, the overlap is widened until a sample of tracks, whose
+true neighbours are worked out exactly, shows that enough will be found.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import pairwise
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.functions.kernels import as_matrix, in_blocks, nearest, z_order
+from trackmill.functions.kernels import Cut, as_matrix, blocks_of, nearest, nearest_in_boxes
 from trackmill.models.inputs import Scaling
 from trackmill.operators.ranking import top_k_per_group
-from trackmill.operators.sampling import SEED, sample_n
-from trackmill.sources.storage import materialize, materialize_measured, release
+from trackmill.operators.sampling import SEED, sample_fraction, sample_n
+from trackmill.sources.storage import materialize, materialize_measured
 from trackmill.sources.tables import small_table
 
 NEIGHBOURS = 5
 TARGET_RECALL = 0.95
-BLOCK_ROWS = 3000
+BLOCK_ROWS = 400_000
 PROBES = 400
-CURVES_PER_PASS = 4
-# A pass that finds less than this share of the neighbours still missing makes the next one's blocks twice as long.
-MIN_PROGRESS = 0.25
+# A small catalogue gets smaller blocks, so that there is still work for many tasks.
+MIN_BLOCKS = 16
+MIN_BLOCK_ROWS = 10_000
+# The cuts are placed on a sample of this many tracks, or of this many per block if that is more.
+SAMPLE_ROWS = 50_000
+SAMPLE_ROWS_PER_BLOCK = 200
+# The shares of a region's tracks that may be copied across a cut in each direction, tried in this order.
+OVERLAPS = (0.04, 0.05, 0.06, 0.07, 0.08, 0.1, 0.12, 0.15, 0.2)
+# If the average track would be in more blocks than this, blocks are made twice as large instead.
+MAX_COPIES = 8
+
+NEAR_SCHEMA = "track_id string, near array<struct<distance double, track_id string, popularity int>>"
 
 
 def similar_tracks(
@@ -41,35 +49,25 @@ def similar_tracks(
     """For each complete track, ``k`` close others by ``rank``, with the exact ``distance`` and their popularity.
 
     Distance is Euclidean over the standardised features. About ``target_recall`` of the rows, or more,
-    are true nearest neighbours. The search goes on until they are, and raises ``ArithmeticError`` if even
-    blocks that could hold all tracks bring it no closer.
+    are true nearest neighbours. Overlaps and then blocks are widened until they are; ``ArithmeticError`` is
+    raised if even one block of all tracks is not enough.
     """
     tracks, measured = materialize_measured(tracks, n=F.count("*"))
     points = tracks.select("track_id", "popularity", Scaling.fit(tracks).standardised().alias("point"))
-    k = min(k, measured["n"] - 1)
+    n = measured["n"]
+    k = min(k, n - 1)
     if k < 1:
         schema = "track_id string, rank bigint, similar_id string, distance double, similar_popularity int"
         return small_table(tracks.sparkSession, [], schema)
 
-    probes = sample_n(points, ["track_id"], PROBES, seed).collect()
-    sample = np.array([probe.point for probe in probes])
-    radii = _true_radii(points, [probe.track_id for probe in probes], sample, k)
-    rng = np.random.default_rng(seed)
-    earlier, missing = [], 1.0
-    while True:
-        curves = [_random_curve(sample, rng) for _ in range(CURVES_PER_PASS)]
-        found = reduce(DataFrame.unionByName, earlier, _search_along(points, measured["n"], curves, k, block_rows))
-        best, lists = materialize_measured(_keep_nearest(found, k), shortest=F.min(F.size("near")))
-        release(*earlier)
-        missing_before, missing, earlier = missing, 1 - _recall(best, radii, k), [best]
-        if lists["shortest"] == k and missing <= 1 - target_recall:
-            break
-        if missing >= missing_before and block_rows >= measured["n"] * CURVES_PER_PASS:
-            raise ArithmeticError(f"the neighbour search stalled at a recall of {1 - missing:.3f}")
-        if missing >= (1 - MIN_PROGRESS) * missing_before:
-            block_rows *= 2
-    release(tracks, radii)
-    return best.select("track_id", F.posexplode("near").alias("index", "other")).select(
+    block_rows = min(block_rows, max(n // MIN_BLOCKS, MIN_BLOCK_ROWS))
+    fraction = min(1.0, max(SAMPLE_ROWS / n, SAMPLE_ROWS_PER_BLOCK / block_rows))
+    points, settled = _settle_copies(points, sample_fraction(points, ["track_id"], fraction, seed), k)
+    sample = _collect_points(sample_fraction(points, ["track_id"], fraction, seed).orderBy("track_id"))
+    probes = _collect_points(sample_n(points, ["track_id"], PROBES, seed + 1))
+    tree = _plan_blocks(sample, _true_neighbours(points, probes, k), block_rows * fraction, target_recall)
+    best = _search_blocks(points, tree, len(list(blocks_of(sample, tree))), k).unionByName(settled)
+    return best.select("track_id", F.posexplode(F.sort_array("near")).alias("index", "other")).select(
         "track_id",
         (F.col("index") + 1).cast("bigint").alias("rank"),
         F.col("other.track_id").alias("similar_id"),
@@ -78,76 +76,104 @@ def similar_tracks(
     )
 
 
-def _random_curve(sample: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """A random rotation, and grid lines at quantiles of the rotated sample, as many as a 63-bit key allows."""
-    width = sample.shape[1]
-    rotation, _ = np.linalg.qr(rng.normal(size=(width, width)))
-    cells = 1 << min(63 // width, 8)
-    levels = np.arange(1, cells) / cells
-    return rotation, np.quantile(sample @ rotation, levels, axis=0).T
-
-
-def _search_along(points: DataFrame, n: int, curves: Sequence[tuple], k: int, block_rows: int) -> DataFrame:
-    """One row per track and curve with ``near``, its nearest neighbours in its block on that curve."""
+def _collect_points(points: DataFrame) -> np.ndarray:
+    return as_matrix(points.select("point").toArrow()["point"].combine_chunks())
 
-    @F.arrow_udf("array<bigint>")
-    def places(point: pa.Array) -> pa.Array:
-        matrix = as_matrix(point)
-        keys = np.column_stack([z_order(matrix, *curve) for curve in curves])
-        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * len(curves), keys.ravel())
 
-    def search_block(block: pa.RecordBatch) -> pa.RecordBatch:
-        matrix = as_matrix(block["point"])
-        chosen, distances = nearest(matrix, matrix, k, same=True)
-        others = block.select(["track_id", "popularity"]).take(chosen.ravel())
-        near = pa.StructArray.from_arrays([distances.ravel(), *others.columns], ["distance", *others.column_names])
-        offsets = np.arange(len(block) + 1) * chosen.shape[1]
-        return pa.record_batch({"track_id": block["track_id"], "near": pa.ListArray.from_arrays(offsets, near)})
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_blocks(batches, 3 * block_rows):
-            _, starts, lengths = np.unique(batch["curve"].to_numpy(), return_index=True, return_counts=True)
-            for start, length in zip(starts, lengths):
-                bounds = np.linspace(start, start + length, max(round(length / block_rows), 1) + 1).astype(int)
-                for low, high in pairwise(bounds):
-                    yield search_block(batch.slice(low, high - low))
-
-    spark = points.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    tasks = max(min(tasks, n * len(curves) // (2 * block_rows)), 1)
-    # Sorting by the point keeps copies of it together, and the id lets a range cut through them.
-    order = ["curve", "place", F.col("point")[0], "track_id"]
-    return (
-        points.select("*", F.posexplode(places("point")).alias("curve", "place"))
-        .repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(search, "track_id string, near array<struct<distance double, track_id string, popularity int>>")
-    )
+def _settle_copies(points: DataFrame, sample: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The tracks that need a search, and the others with their neighbours, ``near``.
 
-
-def _keep_nearest(found: DataFrame, k: int) -> DataFrame:
-    """Merge each track's lists, of which it has one per curve, into that of its ``k`` nearest."""
-    nearest_first = F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))))
-    return found.groupBy("track_id").agg(F.slice(nearest_first, 1, k).alias("near"))
+    No cut can part the copies of a point. Where the sample has over ``k`` of them, ``k + 1`` stay in the search,
+    which is all that any track can need, and are the neighbours of the rest. There is at most one list per sample row.
+    """
+    first = f"slice(sort_array(collect_list(struct(0D AS distance, track_id, popularity))), 1, {k + 1}) AS near"
+    crowds = materialize(sample.groupBy("point").agg(F.expr(first)).where(F.size("near") > k))
+    marked = points.join(F.broadcast(crowds), "point", "left")
+    is_settled = F.expr("array_contains(near.track_id, track_id) IS FALSE")
+    settled = marked.where(is_settled).select("track_id", F.slice("near", 1, k).alias("near"))
+    return marked.where(~is_settled).drop("near"), settled
 
 
-def _true_radii(points: DataFrame, ids: Sequence[str], sample: np.ndarray, k: int) -> DataFrame:
-    """Each probe's exact distance to its ``k``-th nearest other track, from one scan of all tracks."""
+def _true_neighbours(points: DataFrame, probes: np.ndarray, k: int) -> np.ndarray:
+    """For each probe, its own point and then those of its ``k`` nearest other tracks, from one scan of all tracks."""
 
     def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = np.empty((len(ids), 0))
+        kept = []
         for batch in batches:
-            _, distances = nearest(sample, as_matrix(batch["point"]), k + 1)
-            least = np.sort(np.hstack([least, distances]))[:, : k + 1]
-        probe = pa.array(ids).take(np.repeat(np.arange(len(ids)), least.shape[1]))
-        yield pa.record_batch({"track_id": probe, "radius": least.ravel()})
+            candidates = pa.concat_arrays([*kept, batch["point"]])
+            chosen, distances = nearest(probes, as_matrix(candidates), k + 1)
+            kept = [candidates.take(np.unique(chosen))]
+        if kept:
+            probe, point = np.repeat(np.arange(len(probes)), chosen.shape[1]), candidates.take(chosen.ravel())
+            yield pa.record_batch({"probe": probe, "distance": distances.ravel(), "point": point})
+
+    found = points.select("point").mapInArrow(closest, "probe bigint, distance double, point array<double>")
+    ranked = top_k_per_group(found, ["probe"], ["distance"], k + 1).select("probe", "rank", "point")
+    return np.array([row.point for row in sorted(ranked.collect())]).reshape(len(probes), k + 1, -1)
 
-    distances = points.select("point").mapInArrow(closest, "track_id string, radius double")
-    # A probe finds itself first.
-    return materialize(top_k_per_group(distances, ["track_id"], ["radius"], k + 1).where(F.col("rank") == k + 1))
 
+def _plan_blocks(sample: np.ndarray, truth: np.ndarray, block_rows: float, target_recall: float) -> tuple:
+    """The tree of least overlap that reaches the target, with up to ``block_rows`` of the sample in a block."""
+    while True:
+        for overlap in OVERLAPS:
+            depth = math.log(block_rows / len(sample), 0.5 + overlap)
+            if (1 + 2 * overlap) ** depth > MAX_COPIES:
+                break
+            tree = _grow(sample, np.zeros(len(sample)), overlap, truth.shape[1], block_rows)
+            if _recall(tree, truth) >= target_recall:
+                return tree
+        if block_rows >= len(sample):
+            raise ArithmeticError(f"the neighbour search cannot reach a recall of {target_recall}")
+        block_rows *= 2
+
+
+def _grow(points: np.ndarray, strayed: np.ndarray, overlap: float, fewest: int, most: float) -> tuple:
+    """Cut sampled points near their middle, where they lie thinnest, until there are no more than ``most``."""
+    if len(points) <= max(most, fewest):
+        return ()
+    _, axes = np.linalg.eigh(np.cov(points.T))
+    levels = np.linspace(0.4, 0.6, 5) + np.array([[-overlap], [0], [overlap]])
+    low, middle, high = np.quantile(points @ axes, levels, axis=0)
+    best = np.unravel_index((high - low).argmax(), middle.shape)
+    cut = Cut(axes[:, best[1]], low[best], middle[best], high[best])
+    sides = cut.sides(points, strayed)
+    if not all(fewest <= len(rows) < len(points) for rows, _ in sides):
+        return ()
+    return cut, *(_grow(points[rows], further, overlap, fewest, most) for rows, further in sides)
+
+
+def _recall(tree: tuple, truth: np.ndarray) -> float:
+    """The share of the probes' true neighbours that their home blocks hold, less three standard errors."""
+    n_probes, per_probe, width = truth.shape
+    found = np.zeros(n_probes)
+    for rows, at_home in blocks_of(truth.reshape(-1, width), tree):
+        probe, place = np.divmod(rows, per_probe)
+        asking = probe[at_home & (place == 0)]
+        found[asking] = np.bincount(probe[place > 0], minlength=n_probes)[asking] / (per_probe - 1)
+    return found.mean() - 3 * found.std() / math.sqrt(n_probes)
+
+
+def _search_blocks(points: DataFrame, tree: tuple, n_blocks: int, k: int) -> DataFrame:
+    """One row per track with ``near``, its nearest neighbours in its home block. Each block is one task."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, at_home = zip(*blocks_of(as_matrix(batch["point"]), tree))
+            block = np.repeat(np.arange(n_blocks, dtype=np.int32), [len(own) for own in rows])
+            dealt = batch.take(np.concatenate(rows)).append_column("at_home", pa.array(np.concatenate(at_home)))
+            yield dealt.append_column("block", pa.array(block))
 
-def _recall(best: DataFrame, radii: DataFrame, k: int) -> float:
-    """The share of the probes' neighbours that are within their true radius. There are at most ``PROBES``."""
-    hits = F.size(F.filter("near", lambda other: other["distance"] <= F.col("radius")))
-    return best.join(F.broadcast(radii), "track_id").agg(F.avg(hits / k)).first()[0]
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            # Of equally distant tracks, the earlier one is chosen.
+            block = pa.concat_batches(batches).sort_by("track_id")
+            asking = np.flatnonzero(block["at_home"].to_numpy(zero_copy_only=False))
+            chosen, distances = nearest_in_boxes(as_matrix(block["point"]), asking, k)
+            others = block.select(["track_id", "popularity"]).take(chosen.ravel())
+            near = pa.StructArray.from_arrays([distances.ravel(), *others.columns], ["distance", *others.column_names])
+            lists = pa.ListArray.from_arrays(np.arange(len(asking) + 1) * k, near)
+            yield pa.record_batch({"track_id": block["track_id"].take(asking), "near": lists})
+
+    schema = "track_id string, popularity int, point array<double>, at_home boolean, block int"
+    dealt = points.select("track_id", "popularity", "point").mapInArrow(deal, schema)
+    return dealt.repartitionById(n_blocks, "block").mapInArrow(search, NEAR_SCHEMA)
