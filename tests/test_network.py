@@ -125,6 +125,18 @@ def test_pagerank(data_dir, results):
         assert sum(row.score for row in result) == pytest.approx(1, abs=1e-9)
 
 
+def test_a_larger_hub_costs_pagerank_no_more_steps(spark, scratch_tables):
+    n_tables = []
+    for n_chains in (20, 20_000):
+        # Chains of one to three artists hang on one hub.
+        duets = spark.range(n_chains).selectExpr("id", "explode(sequence(0, id % 3)) place")
+        ends = "explode(array(IF(place = 0, 'hub', concat(id, '-', place)), concat(id, '-', place + 1))) artist"
+        scratch_tables.clear()
+        pagerank.artist_pagerank(casts.ArtistNetwork.of(duets.selectExpr(ends, "concat(id, '/', place) track_id")))
+        n_tables.append(sum("mass" in table.columns for table in scratch_tables))
+    assert n_tables[1] <= n_tables[0]
+
+
 def weights_between(graph, labels):
     """The weight between each two groups, every shared track adding 1 to each of its artists."""
     weights = defaultdict(Counter)

@@ -3,21 +3,30 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackmill.operators.sampling import sample_fraction
 from trackmill.operators.skew import HotKeys, materialize_sizes
 from trackmill.sources.storage import materialize, materialize_measured, release
+from trackmill.sources.tables import small_table
 
 # Only casts up to this size are ever expanded into pairs, which keeps the pairs linear in the edges.
 SMALL_CAST = 32
+# The share of the edges that is counted to find the casts that need several tasks.
+CAST_SAMPLE = 0.01
+
+# The join strategy for lookups that grow with the network. Left to itself, Spark collects and broadcasts them while
+# their compressed files look small, and after that sorts the much larger table that they are joined to.
+SHUFFLED = "shuffle_hash"
 
 
 @dataclass(frozen=True)
 class ArtistNetwork:
     """Edges prepared for repeated joins.
 
-    ``edges`` has every (artist, track_id) with the track's ``cast_size``. ``artists`` has every artist with
+    ``edges`` has every (artist, track_id) with the track's ``cast_size`` and, if that is over 1, a numeric
+    ``cast_id``, which is much shorter to shuffle than the track's id. ``artists`` has every artist with
     a unique numeric ``id``, its ``degree``, and its ``strength``: the shared tracks summed over its links.
     """
 
@@ -25,19 +34,20 @@ class ArtistNetwork:
     artists: DataFrame
     hot_artists: HotKeys
     hot_tracks: HotKeys
+    hot_casts: HotKeys
     largest_cast: int
 
     @classmethod
     def of(cls, edges: DataFrame) -> Self:
         """Prepare distinct (artist, track_id) edges."""
-        casts = _cast_sizes(edges).where("cast_size > 1")
-        sized = HotKeys.of(casts, "track_id", "cast_size").join(edges, casts, "artist", "left").fillna(1, "cast_size")
-        edges, measured = materialize_measured(sized, largest=F.max("cast_size"))
+        edges, measured = materialize_measured(_with_casts(edges), largest=F.max("cast_size"))
         largest_cast = measured["largest"] or 0
-        hot_tracks = HotKeys.settled(_cast_sizes(edges.where("cast_size > 1")), "track_id", "cast_size", largest_cast)
+        casts = edges.where("cast_size > 1").select("track_id", "cast_id", "cast_size").distinct()
+        hot_tracks = HotKeys.settled(casts, "track_id", "cast_size", largest_cast)
+        hot_casts = HotKeys.settled(casts, "cast_id", "cast_size", largest_cast)
         per_artist = edges.groupBy("artist").agg(F.expr("count(*) AS degree"), F.expr("sum(cast_size - 1) AS strength"))
         artists = materialize_sizes(per_artist.withColumn("id", F.monotonically_increasing_id()), "artist", "degree")
-        return cls(edges, artists.table, artists.hot, hot_tracks, largest_cast)
+        return cls(edges, artists.table, artists.hot, hot_tracks, hot_casts, largest_cast)
 
     @property
     def credits(self) -> DataFrame:
@@ -45,15 +55,36 @@ class ArtistNetwork:
         return self.edges.where("cast_size > 1")
 
 
-def _cast_sizes(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("track_id").agg(F.count("*").alias("cast_size"))
+def _with_casts(edges: DataFrame) -> DataFrame:
+    """Add ``cast_size`` and ``cast_id`` in one shuffle by track.
+
+    Casts that a sample shows to be too large for one task stay out of it. There are at most ``MAX_HOT_KEYS`` of
+    them, and they take the odd numbers.
+    """
+    sampled = sample_fraction(edges, ["artist", "track_id"], CAST_SAMPLE).groupBy("track_id")
+    huge = HotKeys.of(sampled.agg((F.count("*") / CAST_SAMPLE).alias("estimate")), "track_id", "estimate")
+    huge_ids = [row.track_id for row in huge.slices.collect()]
+    is_huge, track = F.col("track_id").isin(huge_ids), Window.partitionBy("track_id")
+    ordinary = (
+        edges.where(~is_huge)
+        .repartition("track_id")
+        .withColumn("cast_id", 2 * F.monotonically_increasing_id())
+        .withColumns({"cast_size": F.count("*").over(track), "cast_id": F.min("cast_id").over(track)})
+        .withColumn("cast_id", F.expr("IF(cast_size > 1, cast_id, NULL)"))
+    )
+    if not huge_ids:
+        return ordinary
+    sizes = edges.where(is_huge).groupBy("track_id").count().collect()
+    numbered = [(*row, 2 * index + 1) for index, row in enumerate(sizes)]
+    casts = small_table(edges.sparkSession, numbered, "track_id string, cast_size bigint, cast_id bigint")
+    return ordinary.unionByName(edges.where(is_huge).join(F.broadcast(casts), "track_id"))
 
 
 def small_cast_pairs(credits: DataFrame, max_size: int = SMALL_CAST, member: str = "artist") -> DataFrame:
     """Join each credit in a cast of at most ``max_size`` to the other members of that cast, as ``partner``."""
     small = credits.where(F.col("cast_size") <= max_size)
-    partners = small.select("track_id", F.col(member).alias("partner"))
-    return small.join(partners, "track_id").where(F.col(member) != F.col("partner"))
+    partners = small.select("cast_id", F.col(member).alias("partner"))
+    return small.join(partners, "cast_id").where(F.col(member) != F.col("partner"))
 
 
 def count_links(network: ArtistNetwork) -> DataFrame:
@@ -63,7 +94,8 @@ def count_links(network: ArtistNetwork) -> DataFrame:
     counts by its size alone. Only the partners that its other casts add to that are ever listed.
     """
     ids = network.artists.select("artist", "id")
-    credits = materialize(network.hot_artists.join(network.credits, ids, "track_id").drop("artist"))
+    credits = network.hot_artists.join(network.credits, ids, "cast_id", hint=SHUFFLED)
+    credits = materialize(credits.drop("artist", "track_id"))
     listed = small_cast_pairs(credits, member="id").groupBy("id", _word("partner")).agg(_bits("partner"))
     if network.largest_cast <= SMALL_CAST:
         counts = listed.selectExpr("id", "bit_count(bits) AS n")
@@ -77,19 +109,19 @@ def _with_large_casts(listed: DataFrame, large: DataFrame) -> DataFrame:
 
     Artists with exactly the same large casts form a circle, named by a 128-bit hash, and are worked out together.
     """
-    casts = materialize(large.groupBy("track_id", _word("id")).agg(_bits("id")))
+    casts = materialize(large.groupBy("cast_id", _word("id")).agg(_bits("id")))
     members = large.groupBy("id").agg(
-        F.expr("concat(bit_xor(xxhash64(1, track_id)), ':', bit_xor(xxhash64(2, track_id))) AS circle"),
-        F.expr("max(struct(cast_size, track_id)).track_id AS anchor"),
+        F.expr("concat(bit_xor(xxhash64(1, cast_id)), ':', bit_xor(xxhash64(2, cast_id))) AS circle"),
+        F.expr("max(struct(cast_size, cast_id)).cast_id AS anchor"),
         F.expr("max(cast_size) - 1 AS in_anchor"),
         F.expr("count(*) AS n_casts"),
     )
     members = materialize_sizes(members, "id", "n_casts")
-    further = members.hot.join(large, members.table, "track_id").where("track_id != anchor")
-    further = materialize(further.select("circle", F.struct("anchor", "track_id").alias("overlap")).distinct())
+    further = members.hot.join(large, members.table, "cast_id").where("cast_id != anchor")
+    further = materialize(further.select("circle", F.struct("anchor", "cast_id").alias("overlap")).distinct())
 
     overlaps = materialize_sizes(further.groupBy("overlap").count(), "overlap", "count")
-    added = _without(overlaps.table.select("overlap", "overlap.*").join(casts, "track_id"), casts, "anchor")
+    added = _without(overlaps.table.select("overlap", "overlap.*").join(casts, "cast_id"), casts, "anchor")
     beyond = overlaps.hot.join(further, added.select("overlap", "word", "bits"), "circle")
     beyond = materialize(beyond.groupBy("circle", "word").agg(F.bit_or("bits").alias("bits")))
     release(further, overlaps.table)

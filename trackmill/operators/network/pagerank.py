@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.functions.numbers import sql_double
-from trackmill.operators.network.casts import SMALL_CAST, ArtistNetwork, count_links, small_cast_pairs
+from trackmill.operators.network.casts import SHUFFLED, SMALL_CAST, ArtistNetwork, count_links, small_cast_pairs
 from trackmill.operators.skew import HotKeys, materialize_sizes
 from trackmill.sources.storage import materialize, materialize_measured, release
 
@@ -25,13 +25,15 @@ TOLERANCE = 1e-3
 
 STEPS_PER_TABLE = 4
 MAX_TABLES = 100
+# The part of the tolerance that is set aside for residuals in proportion to an artist's strength.
+HUB_SHARE = 0.25
 
 
 class Routes(NamedTuple):
     """Rows of ``id``, ``target`` and the ``share`` of the id's mass that the target receives.
 
-    Every artist has a route to itself, along which its own state travels. A step thus reads the state only
-    once, and several steps can be one plan.
+    Every artist has a route to itself, which holds its ``strength`` and along which its own state travels. A step
+    thus reads the state only once, and several steps can be one plan.
     """
 
     table: DataFrame
@@ -41,7 +43,7 @@ class Routes(NamedTuple):
 def artist_pagerank(network: ArtistNetwork, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Each artist's ``n_links`` and ``score``. Scores sum to 1.
 
-    Iteration stops once no artist's equation is off by more than ``tolerance``. That bounds the relative
+    Iteration stops once the amounts by which the artists' equations are off bound the relative
     error of every single score by ``tolerance``, however small the score is.
     """
     if not 0 <= damping < 1:
@@ -72,29 +74,28 @@ def _legs(network: ArtistNetwork, linked: DataFrame) -> list[Routes]:
     and draws from it on the last.
     """
     senders = linked.select("artist", "id", (1 / F.col("strength")).alias("share"))
-    credits = materialize(network.hot_artists.join(network.credits, senders, "track_id").drop("artist"))
+    credits = network.hot_artists.join(network.credits, senders, "cast_id", hint=SHUFFLED)
+    credits = materialize(credits.drop("artist", "track_id"))
     direct = small_cast_pairs(credits, member="id").withColumnRenamed("partner", "target")
-    to_self = linked.selectExpr("id", "id AS target", "0D AS share")
+    to_self = linked.selectExpr("id", "id AS target", "0D AS share", "strength")
     if network.largest_cast <= SMALL_CAST:
         legs = [_routes(direct, to_self)]
         release(credits)
         return legs
 
-    large = credits.where(F.col("cast_size") > SMALL_CAST)
-    pools = materialize(large.select("track_id").distinct().withColumn("pool", -1 - F.monotonically_increasing_id()))
-    members = network.hot_tracks.join(large, pools, "id")
+    members = credits.where(F.col("cast_size") > SMALL_CAST).withColumn("pool", -1 - F.col("cast_id"))
     paid_in = members.selectExpr("id", "pool AS target", "share")
     drawn = members.selectExpr("pool AS id", "id AS target", "1D AS share")
     # An artist is not its own partner, so what it paid in itself is taken out again.
     own_part = members.selectExpr("id", "id AS target", "-share AS share")
     legs = [_routes(paid_in, to_self.withColumn("share", F.lit(1.0))), _routes(direct, to_self, drawn, own_part)]
-    release(credits, pools)
+    release(credits)
     return legs
 
 
 def _routes(*parts: DataFrame) -> Routes:
-    rows = reduce(DataFrame.unionByName, (part.select("id", "target", "share") for part in parts))
-    table = materialize(rows.groupBy("id", "target").agg(F.sum("share").alias("share")))
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    table = materialize(rows.groupBy("id", "target").agg(*(F.sum(name).alias(name) for name in ("share", "strength"))))
     sizes = materialize_sizes(table.groupBy("id").count(), "id", "count")
     release(sizes.table)
     return Routes(table, sizes.hot)
@@ -103,12 +104,13 @@ def _routes(*parts: DataFrame) -> Routes:
 def _send(state: DataFrame, routes: Routes) -> DataFrame:
     """The ``inflow`` of every target, beside its own ``mass`` and ``previous`` mass."""
     return (
-        routes.hot_ids.join(routes.table, state, spread_by="target")
+        routes.hot_ids.join(routes.table, state.drop("strength"), spread_by="target", hint=SHUFFLED)
         .groupBy("target")
         .agg(
             F.expr("sum(share * mass) AS inflow"),
             F.expr("max(IF(id = target, mass, NULL)) AS mass"),
             F.expr("max(IF(id = target, previous, NULL)) AS previous"),
+            F.expr("max(strength) AS strength"),
         )
         .withColumnRenamed("target", "id")
     )
@@ -125,20 +127,31 @@ def _step(state: DataFrame, legs: Sequence[Routes], damping: float, weight: floa
         "mass AS previous",
         f"{balanced} AS balanced",
         f"abs({balanced} - mass) AS residual",
+        "strength",
     )
 
 
 def _solve(state: DataFrame, legs: Sequence[Routes], damping: float, tolerance: float) -> DataFrame:
-    weights = _chebyshev_weights(damping)
+    """Step until every mass is within a share ``tolerance`` of its limit.
+
+    Residuals of at most ``a + (1 - damping) * slack * strength`` leave errors of at most
+    ``a * mass + slack * strength``, because the flow maps the strengths to themselves. Without slack a hub
+    would have to be as exact as the smallest artist, which takes more steps the larger the network is.
+    """
+    weights, slack = _chebyshev_weights(damping), 0.0
     for _ in range(MAX_TABLES):
         superseded = state
         for weight in islice(weights, STEPS_PER_TABLE):
             state = _step(state, legs, damping, weight)
-        state, measured = materialize_measured(state, residual=F.max("residual"))
+        excess = F.greatest(F.max(F.col("residual") - (1 - damping) * slack * F.col("strength")), F.lit(0.0))
+        thinnest = F.min(F.greatest("balanced", F.lit(1.0)) / F.col("strength"))
+        error = F.least(F.max("residual"), excess + slack * (1 + tolerance) / thinnest)
+        state, measured = materialize_measured(state, error=error, thinnest=thinnest)
         release(superseded)
-        if (measured["residual"] or 0) <= tolerance:
+        if (measured["error"] or 0) <= tolerance:
             release(*(routes.table for routes in legs))
             return state.selectExpr("id", "balanced AS mass")
+        slack = HUB_SHARE * tolerance * measured["thinnest"]
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
