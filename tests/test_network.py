@@ -7,7 +7,7 @@ from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import assert_rows, run_sql, track_rows, write_tables
 from trackmill.concurrency import run_together
@@ -203,6 +203,17 @@ def test_communities_of_duets_end_with_no_merger_that_gains(spark, scratch_table
     assert sum(table.folder.exists() for table in scratch_tables) <= 5
 
 
+def test_communities_broadcast_no_table_that_grows_with_the_network(spark, monkeypatch, capsys, tmp_path):
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or write(writer, path))
+    result = network.artist_communities(spark, cast_tables(tmp_path, ["abc", "def"] * 4 + ["cd"]))
+    result.explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert any("Join" in step for step in steps)
+    assert all("LocalTableScan" in source for step, source in pairwise(steps) if "BroadcastExchange" in step)
+    assert_rows(result.select("artist", "community"), list(zip("abcdef", "cccfff")))
+
+
 def test_each_hop_and_each_wave_leaves_less_to_scan(spark, scratch_tables, tmp_path):
     data_dir = cast_tables(tmp_path, [["a0"], ["a0"], *pairwise(f"a{n}" for n in range(6))])
     network.hops_from_top_hub(spark, data_dir)

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from trackmill.operators.genres import genre_tracks
 from trackmill.operators.hubs import build_edges, track_values
-from trackmill.operators.network.casts import ArtistNetwork
+from trackmill.operators.network.casts import SHUFFLED, ArtistNetwork
 from trackmill.operators.network.contraction import Level, final_labels
-from trackmill.operators.ranking import top_k_per_group
+from trackmill.operators.ranking import top_k_per_group, with_position
 from trackmill.operators.skew import SizedKeys, materialize_sizes
 from trackmill.sources.storage import materialize, materialize_measured, release
 
@@ -39,10 +39,14 @@ class Grouping(NamedTuple):
 
 def detect_communities(network: ArtistNetwork) -> DataFrame:
     """Store ``network.artists`` with a community ``label``. An artist without links is a community of one."""
-    alone = network.credits.groupBy("artist").agg(F.count("*").alias("volume")).withColumn("label", F.col("artist"))
+    alone = network.credits.groupBy("artist").agg(F.count("*").alias("volume"))
+    # Numbers are shorter to shuffle than names, and in the order of the names they break ties alike.
+    alone = with_position(alone, ["artist"], "label")
     merged, n_leaders = _merge_fully(network, materialize(alone), n_leaders=1)
     final, _ = _merge_fully(network, materialize(_best_groups(network, merged)), n_leaders)
-    labelled = network.artists.join(final.members.drop("volume"), "artist", "left")
+    names = alone.selectExpr("label AS node", "artist AS label")
+    named = final.groups.hot.join(final.members.selectExpr("artist", "label AS node"), names, "artist", hint=SHUFFLED)
+    labelled = network.artists.join(named.drop("node").hint(SHUFFLED), "artist", "left")
     communities = materialize(labelled.withColumn("label", F.coalesce("label", "artist")))
     for members, groups, places in (merged, final):
         release(members, groups.table, places)
@@ -52,7 +56,7 @@ def detect_communities(network: ArtistNetwork) -> DataFrame:
 def _merge_fully(network: ArtistNetwork, members: DataFrame, n_leaders: int) -> tuple[Grouping, int]:
     """Merge the members' groups until no merger gains. Also returns how many leaders that took."""
     moves = members.selectExpr("artist", "volume", "label AS target")
-    seats = network.hot_artists.join(network.credits, moves, "track_id").withColumn("n", F.lit(1))
+    seats = network.hot_artists.join(network.credits, moves, "cast_id", hint=SHUFFLED).withColumn("n", F.lit(1))
     levels, superseded = [], ()
     while True:
         volumes = moves.groupBy(F.col("target").alias("node")).agg(F.sum("volume").alias("volume"))
@@ -62,29 +66,31 @@ def _merge_fully(network: ArtistNetwork, members: DataFrame, n_leaders: int) ->
         links = _links_to_leaders(network, places, n_leaders)
         moves, measured = materialize_measured(_best_mergers(links, groups), n=F.expr("count_if(node != target)"))
         levels.append(Level(moves, groups.hot))
-        if not measured["n"] and places.groupBy("track_id").count().where(F.col("count") > n_leaders + 1).isEmpty():
+        if not measured["n"] and places.groupBy("cast_id").count().where(F.col("count") > n_leaders + 1).isEmpty():
             break
-        seats = groups.hot.join(places, moves.drop("volume"), "track_id")
+        seats = groups.hot.join(places, moves.drop("volume"), "cast_id", hint=SHUFFLED)
         n_leaders, superseded = min(2 * n_leaders, crowding["most_others"]), (places, groups.table)
-    labelled = materialize(final_labels(members.withColumnRenamed("label", "start"), "start", levels).drop("start"))
+    labelled = final_labels(members.withColumnRenamed("label", "start"), "start", levels, SHUFFLED)
+    labelled = materialize(labelled.drop("start"))
     release(members, *(level.moves for level in levels))
     return Grouping(labelled, groups, places), n_leaders
 
 
 def _places(seats: DataFrame, groups: SizedKeys) -> DataFrame:
     """The ``n`` artists that each group has on a track, and its ``standing`` there: most artists, then least volume."""
-    counted = seats.groupBy("track_id", "cast_size", F.col("target").alias("node")).agg(F.sum("n").alias("n"))
-    divided = groups.hot.join(counted.where("n < cast_size"), groups.table, "track_id")
+    counted = seats.groupBy("cast_id", "cast_size", F.col("target").alias("node")).agg(F.sum("n").alias("n"))
+    divided = groups.hot.join(counted.where("n < cast_size"), groups.table, "cast_id", hint=SHUFFLED)
     return divided.withColumn("standing", F.expr("struct(-n AS minus_n, volume, node)"))
 
 
 def _leaders(places: DataFrame, n_leaders: int) -> DataFrame:
-    return top_k_per_group(places, ["track_id"], ["standing"], n_leaders).selectExpr("track_id", "standing AS leader")
+    return top_k_per_group(places, ["cast_id"], ["standing"], n_leaders).selectExpr("cast_id", "standing AS leader")
 
 
 def _links_to_leaders(network: ArtistNetwork, places: DataFrame, n_leaders: int) -> DataFrame:
     """Links in both directions between a track's leaders and the groups behind them, summed over the tracks."""
-    pairs = network.hot_tracks.join(places, _leaders(places, n_leaders), "node").where("leader < standing")
+    pairs = network.hot_casts.join(places, _leaders(places, n_leaders), "node", hint=SHUFFLED)
+    pairs = pairs.where("leader < standing")
     ends = "inline(array(struct(standing AS own, leader AS other), struct(leader AS own, standing AS other)))"
     # Decimals, so that the sums do not depend on the order of the rows.
     links = pairs.selectExpr(ends, "CAST(-leader.minus_n * (n / (cast_size - 1)) AS decimal(28, 14)) AS weight")
@@ -100,18 +106,19 @@ def _best_mergers(links: DataFrame, groups: SizedKeys) -> DataFrame:
     best = links.where(loss < 0).groupBy("node", "volume").agg(F.min(offer).alias("best"))
     wishes = best.where("(best.their_volume, best.target) > (volume, node)").select("node", "best.target")
     leaving = wishes.select(F.col("node").alias("target"))
-    granted = groups.hot.renamed("target").join(wishes, leaving, "node", "left_anti")
-    return groups.table.join(granted, "node", "left").withColumn("target", F.coalesce("target", "node"))
+    granted = groups.hot.renamed("target").join(wishes, leaving, "node", "left_anti", SHUFFLED)
+    return groups.table.join(granted.hint(SHUFFLED), "node", "left").withColumn("target", F.coalesce("target", "node"))
 
 
 def _best_groups(network: ArtistNetwork, grouping: Grouping) -> DataFrame:
     """Label each member with its own group or a leader of its tracks, whichever it is tied to most beyond chance."""
     members, groups, places = grouping
-    members = groups.hot.join(members.toDF("artist", "own_volume", "node"), groups.table, "artist")
-    seats = network.hot_artists.join(network.credits, members, "track_id")
-    seats = network.hot_tracks.join(seats, _leaders(places, 1), "artist", "left")
+    members = groups.hot.join(members.toDF("artist", "own_volume", "node"), groups.table, "artist", hint=SHUFFLED)
+    seats = network.hot_artists.join(network.credits, members, "cast_id", hint=SHUFFLED)
+    seats = network.hot_casts.join(seats, _leaders(places, 1), "artist", "left", SHUFFLED)
+    counts = places.select("cast_id", "node", "n").hint(SHUFFLED)
     # The leader's number is known already, which keeps the largest group of a huge cast out of this join.
-    guests = seats.where("leader.node != node").join(places.select("track_id", "node", "n"), ["track_id", "node"])
+    guests = seats.where("leader.node != node").join(counts, ["cast_id", "node"])
     hosts = seats.where("(leader.node != node) IS NOT TRUE").withColumn("n", F.expr("nvl(-leader.minus_n, cast_size)"))
     at_home = "struct(true AS is_own, node AS label, volume - own_volume AS others) AS choice", "n - 1 AS partners"
     away = "struct(false AS is_own, leader.node AS label, leader.volume AS others)", "-leader.minus_n"
@@ -138,16 +145,17 @@ def artist_communities(tracks: DataFrame) -> DataFrame:
     members = detect_communities(network)
     busiest = F.max(F.struct("degree", "artist"))["artist"]
     named = members.groupBy("label").agg(busiest.alias("community"), F.count("*").alias("n_artists"))
-    profiles = materialize_sizes(named.join(_profiles(tracks, network, members), "label"), "label", "n_artists")
-    return profiles.hot.join(members.select("artist", "label"), profiles.table, spread_by="artist").drop("label")
+    profiles = named.join(_profiles(tracks, network, members).hint(SHUFFLED), "label")
+    profiles = materialize_sizes(profiles, "label", "n_artists")
+    return profiles.hot.join(members.select("artist", "label"), profiles.table, "artist", hint=SHUFFLED).drop("label")
 
 
 def _profiles(tracks: DataFrame, network: ArtistNetwork, members: DataFrame) -> DataFrame:
-    labelled = network.hot_artists.join(network.edges, members.select("artist", "label"), "track_id")
+    labelled = network.hot_artists.join(network.edges, members.select("artist", "label"), "track_id", hint=SHUFFLED)
     repertoire = materialize(labelled.groupBy("label", "track_id", "cast_size").agg(F.count("*").alias("n_members")))
     n, size = F.col("n_members"), F.col("cast_size")
     sound = (
-        network.hot_tracks.join(repertoire, track_values(tracks, ["energy"]), "label", "left")
+        network.hot_tracks.join(repertoire, track_values(tracks, ["energy"]), "label", "left", "merge")
         .groupBy("label")
         .agg(
             F.count("*").alias("n_tracks"),
@@ -155,9 +163,10 @@ def _profiles(tracks: DataFrame, network: ArtistNetwork, members: DataFrame) ->
             F.avg("energy").alias("avg_energy"),
         )
     )
-    per_genre = network.hot_tracks.join(repertoire, genre_tracks(tracks), "label").groupBy("label", "genre").count()
+    per_genre = network.hot_tracks.join(repertoire, genre_tracks(tracks), "label", hint="merge")
+    per_genre = per_genre.groupBy("label", "genre").count()
     top_genres = per_genre.groupBy("label").agg(F.max(F.struct("count", "genre")).alias("top"))
-    return sound.join(top_genres, "label", "left").select(
+    return sound.join(top_genres.hint(SHUFFLED), "label", "left").select(
         *sound.columns,
         F.col("top.genre").alias("top_genre"),
         (F.col("top.count") / F.col("n_tracks")).alias("top_genre_share"),

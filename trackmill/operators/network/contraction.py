@@ -38,27 +38,29 @@ def relabel(links: DataFrame, level: Level) -> DataFrame:
     )
 
 
-def final_labels(nodes: DataFrame, column: str, levels: Sequence[Level]) -> DataFrame:
+def final_labels(nodes: DataFrame, column: str, levels: Sequence[Level], hint: str | None = None) -> DataFrame:
     """Add ``label``, the node that each of the original nodes has become after all levels.
 
     The levels are composed from the last to the first, so each join is only as large as its own level.
+    ``hint`` names a strategy for these joins.
     """
     composed = None
     for level in reversed(levels):
         moves = level.moves.select("node", "target")
         if composed is not None:
             # Nodes move only to their neighbours, so a much-used target is one of this level's hot nodes.
-            onward = _follow(moves, "target", Level(composed, level.hot_nodes), spread_by="node")
+            onward = _follow(moves, "target", Level(composed, level.hot_nodes), spread_by="node", hint=hint)
             moves = onward.select("node", F.col("new_target").alias("target"))
         composed = moves
     if composed is None:
         return nodes.withColumn("label", F.col(column))
-    return nodes.join(composed.toDF(column, "label"), column, "left").withColumn("label", F.coalesce("label", column))
+    labels = (composed.hint(hint) if hint else composed).toDF(column, "label")
+    return nodes.join(labels, column, "left").withColumn("label", F.coalesce("label", column))
 
 
-def _follow(rows: DataFrame, column: str, level: Level, spread_by: str) -> DataFrame:
+def _follow(rows: DataFrame, column: str, level: Level, spread_by: str, hint: str | None = None) -> DataFrame:
     """Add ``new_<column>``: the target of the node in that column."""
     new = f"new_{column}"
     moves = level.moves.select(F.col("node").alias(column), F.col("target").alias(new))
-    moved = level.hot_nodes.renamed(column).join(rows, moves, spread_by, "left")
+    moved = level.hot_nodes.renamed(column).join(rows, moves, spread_by, "left", hint)
     return moved.withColumn(new, F.coalesce(new, column))
