@@ -55,6 +55,17 @@ def test_cleaning_keeps_each_header_and_accounts_for_every_line(spark, monkeypat
     assert [line.split("\t", 2)[2] for line in totals] == ["2\t5", "0\t1", *["0\t0"] * 4]
 
 
+def test_many_headers_leave_few_folders_to_commit(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    files = {f"{EDITED_HEADER},extra{n}": [f"a{n},Ann,x,9,5,1", f"b{n},Bo,x,9,5,2"] for n in range(30 * n_cores)}
+    data_dir = delivered(tmp_path, *("\n".join([header, *lines]) for header, lines in files.items()))
+    deliveries.delivery_cleaning_job(spark, data_dir, str(tmp_path / "out"))
+    for copy in (tmp_path / "out" / name for name in ("filtered", "consistent", "passed")):
+        assert lines_by_header(copy) == files
+        assert len({path.parent for path in copy.rglob("part-*")}) == len(files)
+        assert sum(path.is_dir() for path in copy.iterdir()) <= 12 * n_cores
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_the_study_fits_all_pairs_and_a_fair_sample_of_them(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -14,6 +14,9 @@ from trackmill.sources.export import open_deliveries
 from trackmill.sources.storage import materialize_measured
 
 LINES_PER_COPY = 500_000
+# Several of each, so that parts dealt out by their hash keep all cores about equally busy.
+TASKS_PER_CORE = 3
+PARTS_PER_TASK = 4
 
 
 def run(spark: SparkSession, source: str | DataFrame, output: str) -> dict[str, DataFrame]:
@@ -45,16 +48,21 @@ def run(spark: SparkSession, source: str | DataFrame, output: str) -> dict[str,
 
 
 def _write_under_headers(lines: DataFrame, path: str, n_shares: int, mode: str = "overwrite") -> None:
-    """Write CSV files that each start with their lines' ``header``, in one folder per different header.
+    """Write CSV files that each start with their lines' ``header``, in folders ``part=<n>/layout=<header's MD5>``.
 
-    Small deliveries share an output file and a very long one goes on in the next, in name order.
+    Small deliveries share an output file and a very long one goes on in the next, in name order. Spark commits an
+    output by moving its top folders one after another. Those are therefore a few parts, each written by a single
+    task, and not the headers, of which there may be as many as deliveries.
     """
-    part = F.expr(f"format_string('%06d-%09d', line_no DIV {LINES_PER_COPY}, pmod(xxhash64(file_id), {n_shares}))")
-    folders, order = ("layout", "part"), ("file_id", "line_no")
+    n_tasks = max(n_shares, TASKS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism)
+    share = f"pmod(crc32(header) + pmod(xxhash64(file_id), {n_shares}), {PARTS_PER_TASK * n_tasks})"
+    part = F.expr(f"format_string('%06d-%09d', line_no DIV {LINES_PER_COPY}, {share})")
+    folders, order = ("part", "layout"), ("file_id", "line_no")
     opens_file = F.row_number().over(Window.partitionBy(*folders).orderBy(*order)) == 1
     data_line = F.when(F.col("line_no") > 1, F.col("line"))
     (
         lines.withColumns({"layout": F.md5("header"), "part": part})
+        .repartition(n_tasks, "part")
         .withColumn("text", F.when(opens_file, F.concat_ws("\n", "header", data_line)).otherwise(data_line))
         .dropna(subset="text")
         .sortWithinPartitions(*folders, *order)
