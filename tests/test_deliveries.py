@@ -66,6 +66,16 @@ def test_many_headers_leave_few_folders_to_commit(spark, tmp_path):
         assert sum(path.is_dir() for path in copy.iterdir()) <= 12 * n_cores
 
 
+def test_a_header_costs_one_file_per_copy_and_other_outputs_keep_their_checksums(spark, tmp_path):
+    data_dir = delivered(tmp_path, *(f"{EDITED_HEADER},extra{n}\na,Ann,x,9,5,1" for n in range(3)))
+    out = tmp_path / "out"
+    deliveries.delivery_cleaning_job(spark, data_dir, str(out)).write.parquet(str(out / "later"))
+    for name in ("filtered", "consistent", "passed"):
+        assert [len(list(folder.iterdir())) for folder in (out / name).glob("*/*")] == [1, 1, 1]
+    for name in ("totals", "later"):
+        assert list((out / name).glob(".part-*.crc"))
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_the_study_fits_all_pairs_and_a_fair_sample_of_them(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
