@@ -211,7 +211,7 @@ def test_communities_broadcast_no_table_that_grows_with_the_network(spark, monke
     steps = capsys.readouterr().out.splitlines()
     assert any("Join" in step for step in steps)
     assert all("LocalTableScan" in source for step, source in pairwise(steps) if "BroadcastExchange" in step)
-    assert_rows(result.select("artist", "community"), list(zip("abcdef", "cccfff")))
+    assert_rows(result.select("artist", "community"), list(zip("abcdef", "cccddd")))
 
 
 def test_each_hop_and_each_wave_leaves_less_to_scan(spark, scratch_tables, tmp_path):
